@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.series import Series, last_known
 
+_PLACE = ("_time", "_goes_last", "_tie")
+
 
 def as_of_join(
     events: DataFrame,
@@ -19,26 +21,18 @@ def as_of_join(
 ) -> DataFrame:
     """Attach to each event, as the struct ``into``, its key's latest update up to the event's time.
 
-    Each order is a time column and a whole-number tie-break; of updates with one time the highest
-    tie-break wins. An update at the event's very time counts only if ``inclusive``. Both sides are
-    merged into one timeline, so no event is ever paired with more than one update.
+    Each order is a time column and a whole-number id. Rows equal in both are copies and count once;
+    of updates with one time the highest id wins. An update at the event's very time counts only if
+    ``inclusive``. Both sides are merged into one timeline, so no pairs are ever formed.
     """
 
-    def on_timeline(rows: DataFrame, order: tuple[str, str], goes_last: bool, name: str) -> DataFrame:
-        time, tie = order
-        content = F.struct(*[column for column in rows.columns if column not in keys])
-        return rows.select(
-            *keys,
-            F.col(time).alias("_time"),
-            F.lit(goes_last).alias("_goes_last"),
-            F.col(tie).alias("_tie"),
-            content.alias(name),
-        )
-
-    timeline = on_timeline(events, event_order, inclusive, "_event").unionByName(
-        on_timeline(updates, update_order, not inclusive, into), allowMissingColumns=True
-    )
-    filled = Series.of(timeline, keys, ["_time", "_goes_last", "_tie"]).accumulate(
-        **{into: last_known(F.col(into))}
+    def place(order: tuple[str, str], goes_last: bool) -> list[Column]:
+        parts = (F.col(order[0]), F.lit(goes_last), F.col(order[1]))
+        return [part.alias(name) for part, name in zip(parts, _PLACE)]
+
+    content = F.struct(*[name for name in updates.columns if name not in keys]).alias(into)
+    timeline = events.select("*", *place(event_order, inclusive)).unionByName(
+        updates.select(*keys, content, *place(update_order, not inclusive)), allowMissingColumns=True
     )
-    return filled.rows.where(F.col("_goes_last") == inclusive).select(*keys, "_event.*", into)
+    filled = Series.of(timeline, keys, _PLACE, drop_copies=True).accumulate(**{into: last_known(F.col(into))})
+    return filled.rows.where(F.col("_goes_last") == inclusive).select(*events.columns, into)

@@ -14,6 +14,7 @@ TRIP = ("vehicle_id", "trip_id")
 TIME_ORDER = ("ts", "reading_id")
 ARRIVAL_ORDER = ("received_at", "reading_id")
 
+VERDICT_COLUMNS = ("reading_id", *TRIP, "ts", "abnormal_run", "impact_duration", "confidence", "crash_status")
 WINDOW_FEATURES = (
     "max_acc_mag",
     "mean_acc_mag",
@@ -37,14 +38,16 @@ def step_change(series: Series, name: str) -> Column:
     return F.coalesce(F.col(name) - F.lag(name).over(series.window), F.lit(0.0))
 
 
-def reading_series(telemetry: DataFrame, lookback: int, keys: Sequence[str] = TRIP) -> Series:
+def reading_series(
+    telemetry: DataFrame, lookback: int, keys: Sequence[str] = TRIP, like: DataFrame | None = None
+) -> Series:
     """The distinct usable readings in time order, with magnitudes and their signed changes.
 
     ``depth`` counts the readings in view up to each row. It is exact up to ``lookback + 1``, which
     is enough to tell whether a trailing window is full.
     """
     usable = telemetry.where(is_usable()).withColumns(magnitudes())
-    series = Series.of(usable, keys, TIME_ORDER, lookback, drop_copies=True)
+    series = Series.of(usable, keys, TIME_ORDER, lookback, drop_copies=True, like=like or telemetry)
     return series.with_columns(
         depth=F.row_number().over(series.window),
         acc_change=step_change(series, "acc_mag"),

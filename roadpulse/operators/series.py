@@ -92,14 +92,15 @@ class Series:
         order: Sequence[str],
         lookback: int = 0,
         drop_copies: bool = False,
+        like: DataFrame | None = None,
     ) -> "Series":
-        """Measure ``rows`` and cut their long series. Materialize costly input first.
+        """Cut the long series in ``rows``, measured on the cheaper table ``like`` if one is given.
 
         Expressions over :attr:`window` may reach ``lookback`` rows back in total, up to the first
         running value. ``drop_copies`` keeps one of the rows that are equal in keys and order; that
         shares the series' own shuffle unless a single row has enough copies to overload a task.
         """
-        chunked = cut_long_keys(rows, keys, order)
+        chunked = cut_long_keys(rows, keys, order, like)
         frame = chunked.rows.withColumn(_BORROWED, F.lit(False))
         if drop_copies and chunked.has_heavy_ties:
             frame, drop_copies = frame.dropDuplicates([*keys, CHUNK, *order]), False
@@ -122,10 +123,19 @@ class Series:
         """The result, with each input row once."""
         return self._own_rows().drop(CHUNK, _BORROWED)
 
+    @property
+    def chunked_rows(self) -> DataFrame:
+        """:attr:`rows` with their ``_chunk``, for operators that carry their own state across cuts."""
+        return self._own_rows().drop(_BORROWED)
+
     def with_columns(self, **columns: Column) -> "Series":
         """Add or replace columns."""
         return replace(self, frame=self.frame.withColumns(columns))
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
+        """Apply a row-by-row step that keeps all columns, such as scoring, to own and borrowed rows."""
+        return replace(self, frame=step(self.frame))
+
     def where(self, condition: Column) -> "Series":
         """Keep the matching rows. Nothing can look back across a cut afterwards."""
         return replace(self, frame=self._own_rows().where(condition))

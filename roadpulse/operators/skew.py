@@ -50,22 +50,25 @@ def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(F.broadcast(bounded.withColumnsRenamed(twins)), same_key, "left").drop(*twins.values())
 
 
-def cut_long_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Chunked:
+def cut_long_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+) -> Chunked:
     """Cut each oversized key into chunks of consecutive rows.
 
     Cut points are evenly spaced rows of a sample, so chunks are balanced even when a clock is stuck
-    or a burst is dense. Rows that tie on ``order`` stay together.
+    or a burst is dense. Rows that tie on ``order`` stay together. If ``rows`` are costly to compute,
+    pass as ``like`` a cheap table with about the same keys and order, such as the one they come from.
     """
-    spark = rows.sparkSession
+    spark, measured = rows.sparkSession, rows if like is None else like
     whole = Chunked(rows.withColumn(CHUNK, F.lit(None).cast("int")), is_cut=False)
-    total = rows.count()
+    total = measured.count()
     size = _chunk_rows(spark, total)
     if total <= size:
         return whole
 
     stride = min(_SAMPLES_PER_CHUNK, size)
     cuts = (
-        rows.select(*keys, F.struct(*order).alias("_cut"))
+        measured.select(*keys, F.struct(*order).alias("_cut"))
         .sample(stride / size, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
         .where(F.col("_rank") % stride == 0)
@@ -92,7 +95,9 @@ def _count_cuts_passed(rows: DataFrame, place: Column, most_cuts: int) -> DataFr
         further = F.col(CHUNK) + (1 << bit)
         passed = F.try_element_at("_cuts", further) < place
         rows = rows.withColumn(CHUNK, F.when(passed, further).otherwise(F.col(CHUNK)))
-    return rows
+    # Filters stop at a generator. Pushed further, one would be inlined into every step above and
+    # grow exponentially.
+    return rows.withColumn(CHUNK, F.explode(F.array(CHUNK)))
 
 
 def salt_hot_keys(

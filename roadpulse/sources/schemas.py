@@ -2,7 +2,9 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -14,7 +16,8 @@ from pyspark.sql.types import (
 
 from roadpulse.functions.motion import AXES
 
-DOUBLE, INT, LONG, TEXT, TIME = DoubleType(), IntegerType(), LongType(), StringType(), TimestampType()
+BOOLEAN, INT, LONG, DOUBLE = BooleanType(), IntegerType(), LongType(), DoubleType()
+TEXT, DATE, TIME = StringType(), DateType(), TimestampType()
 
 
 def record(**fields: DataType) -> StructType:
@@ -22,6 +25,11 @@ def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def extended(schema: StructType, **fields: DataType) -> StructType:
+    """A new struct with more fields at its end."""
+    return StructType([*schema, *record(**fields)])
+
+
 def doubles(*names: str) -> dict[str, DataType]:
     """Several double fields, to be unpacked into :func:`record`."""
     return dict.fromkeys(names, DOUBLE)

@@ -1,8 +1,10 @@
 """Read and write whole tables. A path's suffix gives its format: ``.csv``, ``.json``, else Parquet."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from roadpulse.sources import files, schemas
@@ -105,3 +107,9 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a table and return it as stored, so that later steps don't compute it again."""
     write_table(rows, path)
     return read_table(rows.sparkSession, path, rows.schema)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few report or settings rows as a DataFrame. Going through Arrow starts no Python workers."""
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -45,6 +45,8 @@ def _chunk_rows(spark: SparkSession, total: int) -> int:
 
 def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table of at most a few times ``MAX_PIECES`` rows by broadcast; null keys match."""
+    if not keys:
+        return rows.withColumns({name: bounded.select(name).scalar() for name in bounded.columns})
     twins = {key: f"_bounded_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(F.broadcast(bounded.withColumnsRenamed(twins)), same_key, "left").drop(*twins.values())

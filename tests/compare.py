@@ -1,6 +1,10 @@
 """Compare query results with plain SQL run by DuckDB, or with one another."""
 
+import io
 import math
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -56,3 +60,19 @@ def assert_same_rows(
     for got, wanted in zip(records(actual, *exact), records(expected, *exact)):
         wrong = {name: (got[name], wanted[name]) for name in got if not _is_close(got[name], wanted[name], tolerance)}
         assert not wrong, f"(actual, expected) {wrong} in {got}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of a DataFrame's formatted plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def assert_has_rank(estimate: float, values: Iterable[float], share: float, error: float) -> None:
+    """The estimate is one of the values, and ranks within the error of the given share of them."""
+    ordered = sorted(values)
+    lowest, highest = bisect_left(ordered, estimate - 1e-9) + 1, bisect_right(ordered, estimate + 1e-9)
+    slack = error * len(ordered) + 1
+    assert lowest <= highest, f"{estimate} is not among the values"
+    assert lowest - slack <= share * len(ordered) <= highest + slack, f"{estimate} ranks {lowest} of {len(ordered)}"

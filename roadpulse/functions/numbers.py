@@ -16,8 +16,7 @@ def as_column(value: Column | str) -> Column:
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null. (Spark sorts NaN above infinity.)"""
-    value = as_column(value)
-    return (value > -INFINITY) & (value < INFINITY)
+    return F.abs(as_column(value).cast("double")) < INFINITY
 
 
 def is_positive(value: Column | str) -> Column:
@@ -41,14 +40,20 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def parse_number(text: Column | str, allow_infinite: bool = False) -> Column:
-    """Read decimal or exponent notation, ignoring outer spaces; anything else is null.
+def are_numbers(*texts: Column | str, allow_infinite: bool = False) -> Column:
+    """Whether all the texts are in decimal or exponent notation, ignoring outer spaces; null if any is null.
 
     A plain cast is too generous: it also takes ``NaN``, ``1.5d`` and hexadecimal floats.
     """
-    text = as_column(text)
-    notation = f"{_DECIMAL}|-?inf" if allow_infinite else _DECIMAL
-    return F.when(text.rlike(rf"\A *+(?:{notation}) *+\z"), text.try_cast("double"))
+    number = rf" *+(?:{_DECIMAL}|-?inf) *+" if allow_infinite else rf" *+{_DECIMAL} *+"
+    # One match of the joined texts is much cheaper than one for each.
+    joined = F.concat(*[part for text in texts for part in (text, F.lit(";"))])
+    return joined.rlike(rf"\A(?:{number};){{{len(texts)}}}\z")
+
+
+def parse_number(text: Column | str, allow_infinite: bool = False) -> Column:
+    """The number that a text stands for by :func:`are_numbers`; anything else is null."""
+    return F.when(are_numbers(text, allow_infinite=allow_infinite), as_column(text).try_cast("double"))
 
 
 def floor_div(value: Column, divisor: Column | int) -> Column:

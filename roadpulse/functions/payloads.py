@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadpulse.functions.numbers import finite_or_null, holds
+from roadpulse.functions.numbers import holds, is_finite
 
 OK, MALFORMED, BAD_FIELD, BAD_TIME = "OK", "MALFORMED", "BAD_FIELD", "BAD_TIME"
 
@@ -50,20 +50,19 @@ def payload_fields(payload: Column) -> Column:
     return F.transform(F.array(items), unsealed)[0]
 
 
-def _finite_number(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(is_number, finite_or_null(value.try_cast("double")))
+def _number(value: Column) -> Column:
+    # Printed back as JSON, a quoted number keeps its quotes and so fails the cast.
+    return F.to_json(value).try_cast("double")
 
 
 def payload_numbers(fields: Column) -> dict[str, Column]:
-    """The six axes and ``epoch_s``; each is null unless it was sent as a finite JSON number."""
-    axes = {axis: _finite_number(F.coalesce(fields[axis], fields[f"{axis}_fallback"])) for axis in AXIS_KEYS}
-    return {**axes, "epoch_s": _finite_number(fields["time"])}
+    """The six axes and ``epoch_s``; each is null unless it was sent as a JSON number."""
+    axes = {axis: _number(F.coalesce(fields[axis], fields[f"{axis}_fallback"])) for axis in AXIS_KEYS}
+    return {**axes, "epoch_s": _number(fields["time"])}
 
 
-def payload_outcome(fields: Column) -> Column:
+def payload_outcome(is_object: Column) -> Column:
     """The first check that a payload fails, or ``OK``, given the columns of :func:`payload_numbers`."""
-    complete = reduce(and_, [F.col(name).isNotNull() for name in (*AXIS_KEYS, "epoch_s")])
+    complete = reduce(and_, [is_finite(name) for name in (*AXIS_KEYS, "epoch_s")])
     on_time = (F.col("epoch_s") >= 0) & (F.col("epoch_s") < LATEST_TIME_S)
-    return F.when(fields.isNull(), MALFORMED).when(~complete, BAD_FIELD).when(~holds(on_time), BAD_TIME).otherwise(OK)
+    return F.when(~is_object, MALFORMED).when(~holds(complete), BAD_FIELD).when(~on_time, BAD_TIME).otherwise(OK)

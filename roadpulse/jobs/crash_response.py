@@ -14,9 +14,9 @@ from roadpulse.models.severity import score_impacts
 from roadpulse.operators import corridors, response, trips
 from roadpulse.operators.alerts import MESSAGE_KEY
 from roadpulse.operators.cleaning import conform
-from roadpulse.operators.detector import TRIP
+from roadpulse.operators.detector import TRIP, judge_trips
 from roadpulse.operators.impacts import reported_impacts
-from roadpulse.operators.tracks import frozen_track
+from roadpulse.operators.tracks import attach_positions, freeze_at_crashes, with_position
 from roadpulse.sources.logs import append_once
 from roadpulse.sources.run_logs import write_audit_log
 from roadpulse.sources.tables import load, read_table, store, write_table
@@ -63,11 +63,12 @@ def respond_to_crashes(
     )
 
     # The only pass over the telemetry. Stored as Parquet, later steps read just the columns they need.
-    logged = (*AXES, "acc_mag", "gyro_mag", "drive_mode", "crash_status", "crashed", "lat", "lon")
-    track = frozen_track(telemetry, fixes, settings).select(*response.CRASH_COLUMNS, *logged)
-    track = store(track, new_folder(spark, "track"))
+    logged = (*AXES, "acc_mag", "gyro_mag", "drive_mode", "crash_status")
+    judged = judge_trips(telemetry, settings).rows.select(*response.CRASH_COLUMNS, *logged)
+    judged = store(judged, new_folder(spark, "judged"))
 
-    decisions = materialize(response.decide(trips.first_crashes(track), model, settings))
+    detected = materialize(trips.first_crashes(judged).select(*response.CRASH_COLUMNS))
+    decisions = materialize(response.decide(with_position(detected, fixes), model, settings))
     mobilised = response.mobilise(decisions, ambulances, vehicles, corridors.corridor_index(signals), called_at="ts")
 
     dated = decisions.withColumn("decision_date", utc_date("ts"))
@@ -80,9 +81,8 @@ def respond_to_crashes(
     write_table(corridors.activate(signals, mobilised.dispatches), f"{output_dir}/signals")
 
     verdicts = decisions.select(*TRIP, "severity", "action")
-    write_table(trips.summarise(track).join(verdicts, list(TRIP), "left"), f"{output_dir}/trips")
-    from_the_crash_on = F.when(F.col("crashed"), F.col("severity"))
-    readings = track.join(verdicts, list(TRIP), "left").withColumn("severity", from_the_crash_on)
+    write_table(trips.summarise(judged).join(verdicts, list(TRIP), "left"), f"{output_dir}/trips")
+    readings = freeze_at_crashes(attach_positions(judged, fixes), decisions, "severity", like=judged)
     write_audit_log(readings, f"{output_dir}/readings.csv")
 
     crashes = store(mobilised.outcomes, f"{output_dir}/crashes")

@@ -5,15 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.functions.motion import AXES
 from roadpulse.operators.motion_features import FEATURE_TABLE, row_audit, window_features
-from roadpulse.sources.schemas import MOTION_SAMPLES
+from roadpulse.sources.recordings import read_recordings
 from roadpulse.sources.tables import read_checked, store
 
 logger = logging.getLogger(__name__)
 
-REQUIRED_COLUMNS = ("row_id", "recording_id", *AXES, "drive_class", "tick")
-
 
 @dataclass(frozen=True)
 class MotionFeatureReport:
@@ -26,7 +23,7 @@ class MotionFeatureReport:
 
 def build_motion_features(spark: SparkSession, samples_path: str, features_path: str) -> MotionFeatureReport:
     """Turn labelled motion samples, usually CSV files with a header, into the window feature table."""
-    samples = read_checked(spark, samples_path, MOTION_SAMPLES, REQUIRED_COLUMNS)
+    samples = read_recordings(spark, samples_path)
     windows = store(window_features(samples), features_path)
     audit = row_audit(samples).first()
     report = MotionFeatureReport(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.cases import FEATURES, HOSPITAL_OUTCOMES, SEVERITY_TABLE, severity_table
-from roadpulse.sources.sas import read_releases
+from roadpulse.sources.sas import COLUMN_ALIASES, read_releases
 from roadpulse.sources.schemas import CASE_TABLES, TABLES
 from roadpulse.sources.tables import find_table, read_checked, store, write_table
 from roadpulse.workspace import materialize
@@ -44,7 +44,7 @@ def read_case_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
     def read(name: str) -> DataFrame:
         required = ("row_id", "caseno", "vehno", *(HOSPITAL_OUTCOMES if name == "crash_cases" else ()))
-        return read_checked(spark, find_table(spark, data_dir, name), TABLES[name], required)
+        return read_checked(spark, find_table(spark, data_dir, name), TABLES[name], required, aliases=COLUMN_ALIASES)
 
     return [read(name) for name in CASE_TABLES]
 

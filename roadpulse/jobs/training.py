@@ -1,7 +1,6 @@
 """Train, evaluate and save the models."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,11 @@ from pyspark.sql import functions as F
 from roadpulse.jobs.motion_features import read_motion_features
 from roadpulse.jobs.severity_table import read_severity_table
 from roadpulse.models import behaviour, severity
-from roadpulse.models.classifier import Classifier, ForestSettings
+from roadpulse.models.classifier import Classifier, Target
+from roadpulse.models.forest import ForestSettings
 from roadpulse.models.pruning import CONSTANT, EMPTY, KEPT, SPARSE, decisions_by_column
 from roadpulse.operators import metrics
-from roadpulse.operators.motion_features import WINDOW_KEY
+from roadpulse.operators.skew import spread
 from roadpulse.sources.tables import store
 from roadpulse.workspace import materialize
 
@@ -54,31 +54,29 @@ def train_behaviour_model(
 ) -> TrainingReport:
     """Train the driving-behaviour model on the motion feature table."""
     split = behaviour.hold_out(read_motion_features(spark, features_path))
-    return _save_and_report(behaviour.fit(split, forest), split, WINDOW_KEY, "drive_class", model_path, {})
+    return _report(behaviour.train(split, forest, model_path), split, behaviour.DRIVING_STYLE, model_path, {})
 
 
 def read_training_predictions(spark: SparkSession, model_path: str) -> DataFrame:
-    """What a model predicted, before it was saved, for its training and hold-out rows."""
+    """What a model predicts for its own training and hold-out rows."""
     return spark.read.parquet(f"{model_path}/predictions")
 
 
 def _train_severity(
     table: DataFrame, judged: DataFrame, usable: list[str], forest: ForestSettings, model_path: str
 ) -> TrainingReport:
-    decisions = decisions_by_column(judged)
+    decisions = decisions_by_column(judged, table)
     features = severity.columns_judged(decisions, *usable)
     removed = {name: why for name, why in decisions.items() if why in (EMPTY, SPARSE, CONSTANT) and why not in usable}
     split = severity.hold_out(table)
-    return _save_and_report(severity.fit(split, features, forest), split, ["row_id"], "severity", model_path, removed)
+    return _report(severity.train(split, features, forest, model_path), split, severity.SEVERITY, model_path, removed)
 
 
-def _save_and_report(
-    model: Classifier, split: DataFrame, key: Sequence[str], label: str, model_path: str, removed: dict[str, str]
-) -> TrainingReport:
-    model.save(split.sparkSession, model_path)
-    scored = model.score(split).select(*key, label, "is_test", "predicted", *model.probability_columns)
-    predictions = store(scored, f"{model_path}/predictions")
-    counts = materialize(metrics.confusion_counts(predictions.where("is_test"), F.col(label), F.col("predicted")))
+def _report(model: Classifier, split: DataFrame, target: Target, model_path: str, removed: dict) -> TrainingReport:
+    scored = model.score(spread(split, *target.key))
+    columns = [*target.key, target.label, "is_test", "predicted", *model.probability_columns]
+    held_out = store(scored.select(*columns), f"{model_path}/predictions").where("is_test")
+    counts = materialize(metrics.confusion_counts(held_out, F.col(target.label), F.col("predicted"))).coalesce(1)
     summary = metrics.summary_scores(counts).first()
     report = TrainingReport(
         features=model.inputs.names,

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.motion import DRIVING_STYLES
 from roadpulse.functions.numbers import holds
-from roadpulse.models.classifier import Classifier, ForestSettings
+from roadpulse.models.classifier import Classifier, Target
+from roadpulse.models.forest import ForestSettings
+from roadpulse.models.imputation import means
 from roadpulse.models.split import SEED, stratified_split
 from roadpulse.operators.detector import TRIP
 from roadpulse.operators.motion_features import FEATURES, WINDOW_KEY, live_features
 from roadpulse.workspace import materialize
 
+DRIVING_STYLE = Target(WINDOW_KEY, "drive_class", DRIVING_STYLES)
 BEHAVIOUR_FOREST = ForestSettings(trees=60, max_depth=8, min_leaf_rows=2)
 
 
@@ -33,9 +36,9 @@ def hold_out_recordings(windows: DataFrame, samples: DataFrame) -> DataFrame:
     return materialize(labelled_windows(windows).join(marks, "recording_id"))
 
 
-def fit(split: DataFrame, settings: ForestSettings = BEHAVIOUR_FOREST) -> Classifier:
-    """Fit the behaviour model on the windows outside the hold-out."""
-    return Classifier.fit(split.where(~F.col("is_test")), WINDOW_KEY, FEATURES, "drive_class", DRIVING_STYLES, settings)
+def train(split: DataFrame, settings: ForestSettings = BEHAVIOUR_FOREST, path: str | None = None) -> Classifier:
+    """Train the behaviour model on the windows outside the hold-out."""
+    return Classifier.train(split.where(~F.col("is_test")), DRIVING_STYLE, FEATURES, settings, path, means)
 
 
 def check_predictions(windows: DataFrame, model: Classifier, seed: int = SEED) -> DataFrame:
@@ -52,7 +55,7 @@ def check_predictions(windows: DataFrame, model: Classifier, seed: int = SEED) -
 
 def vehicle_summary(telemetry: DataFrame, model: Classifier) -> DataFrame:
     """Score every full trailing window, and sum up each vehicle's style and warnings."""
-    scored = live_features(telemetry, extra_lookback=1).transform(lambda rows: model.score(rows.where("is_full")))
+    scored = live_features(telemetry, extra_lookback=1).transform(model.score)
     aggressive = F.col("predicted") == "AGGRESSIVE"
     marked = scored.with_columns(warns=aggressive & ~holds(F.lag(aggressive).over(scored.window)))
     counts = {style: f"n_{style.lower()}" for style in DRIVING_STYLES}

@@ -1,46 +1,39 @@
 """A random forest together with all that is needed to prepare its inputs the same way every time."""
 
 import json
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.numbers import finite_or_null
+from roadpulse.functions.numbers import is_finite
 from roadpulse.models.encoding import VOCABULARY, encode, learn_vocabulary
+from roadpulse.models.forest import Forest, ForestSettings, grow_forest
 from roadpulse.models.imputation import exact_medians
-from roadpulse.models.split import SEED, per_class
+from roadpulse.models.split import per_class
 from roadpulse.operators.cleaning import split_by_type
 from roadpulse.sources import files
-from roadpulse.sources.schemas import TEXT, record
-from roadpulse.sources.tables import read_table, small_table, write_table
-from roadpulse.workspace import materialize
+from roadpulse.sources.tables import read_table, write_table
+from roadpulse.workspace import materialize, new_folder
 
-DEEPEST_TREE = 30
-_ROWS_PER_PARTITION = 500_000
-_MIN_PARTITIONS = 8
 # Weights on this grid add up exactly in any order, which keeps distributed training repeatable.
 _WEIGHT_GRID = 2.0**-24
 
+LearnFills = Callable[[DataFrame, Sequence[str]], dict[str, float]]
+
 
 class ModelNotFoundError(FileNotFoundError):
-    """No complete model is saved at a path."""
+    """No model is saved at a path."""
 
 
 @dataclass(frozen=True)
-class ForestSettings:
-    """How a forest is grown. Every split tries the square root of the number of inputs."""
+class Target:
+    """What a model learns: the ``label`` column and its ``classes``, in rows identified by ``key``."""
 
-    trees: int
-    max_depth: int
-    min_leaf_rows: int = 1
-    balanced: bool = True
-    learn_fills: Callable[[DataFrame, Sequence[str]], dict[str, float]] = exact_medians
-    seed: int = SEED
+    key: Sequence[str]
+    label: str
+    classes: Sequence[str]
 
 
 def probability_column(label: str) -> str:
@@ -48,6 +41,12 @@ def probability_column(label: str) -> str:
     return f"p_{label.lower()}"
 
 
+def balancing_weights(sizes: dict[str, int]) -> dict[str, float]:
+    """The row weight that gives every class the same total weight."""
+    per_label = sum(sizes.values()) / len(sizes)
+    return {label: round(per_label / size / _WEIGHT_GRID) * _WEIGHT_GRID for label, size in sizes.items()}
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A model's ordered inputs: numeric ones with their fill value, and text ones with a vocabulary."""
@@ -57,10 +56,10 @@ class Inputs:
     vocabulary: DataFrame | None
 
     @classmethod
-    def learn(cls, rows: DataFrame, features: Sequence[str], settings: ForestSettings) -> "Inputs":
+    def learn(cls, rows: DataFrame, features: Sequence[str], learn_fills: LearnFills) -> "Inputs":
         """Learn fill values and vocabulary from training rows."""
         numeric, texts = split_by_type(rows, features)
-        learned = settings.learn_fills(rows, numeric)
+        learned = learn_fills(rows, numeric)
         vocabulary = materialize(learn_vocabulary(rows, texts)) if texts else None
         return cls({name: learned.get(name, 0.0) for name in numeric}, texts, vocabulary)
 
@@ -73,78 +72,72 @@ class Inputs:
         """The numeric inputs as the forest gets them: absent, null and non-finite ones are filled."""
         given = set(rows.columns)
         return [
-            (F.coalesce(finite_or_null(name), F.lit(fill)) if name in given else F.lit(fill)).alias(name)
+            (F.when(is_finite(name), F.col(name)).otherwise(fill) if name in given else F.lit(fill)).alias(name)
             for name, fill in self.fills.items()
         ]
 
     def assemble(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``_features``."""
+        """Add all inputs as the array ``_inputs``."""
         given, values = rows.columns, F.array(*self.numeric_values(rows))
         if self.texts:
             rows = rows.withColumns({name: F.lit(None) for name in self.texts if name not in given})
             rows = encode(rows, self.vocabulary, self.texts)
             values = F.concat(values, *[F.col(f"{name}_code.one_hot").cast("array<double>") for name in self.texts])
-        return rows.select(*given, array_to_vector(values).alias("_features"))
+        return rows.select(*given, values.alias("_inputs"))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted forest, its classes and its inputs."""
+    """A saved forest, its classes and its inputs.
+
+    A model's folder holds the MLlib ``forest``, the ``vocabulary`` of any text inputs, and
+    ``manifest.json`` with the classes, the ordered inputs and their fill values.
+    """
 
     labels: tuple[str, ...]
     inputs: Inputs
-    forest: RandomForestClassificationModel
+    forest: Forest
 
     @classmethod
-    def fit(
+    def train(
         cls,
         rows: DataFrame,
-        key: Sequence[str],
+        target: Target,
         features: Sequence[str],
-        label: str,
-        labels: Sequence[str],
         settings: ForestSettings,
+        path: str | None = None,
+        learn_fills: LearnFills = exact_medians,
     ) -> "Classifier":
-        """Grow a forest on ``rows``, whose ``label`` is always one of ``labels``.
+        """Grow a class-balanced forest and save it, replacing any model at ``path``.
 
-        MLlib's bootstrap depends on the partitions and their order. Both are derived here from the
-        unique ``key`` and the row count alone, so the same rows give the same forest on any cluster
-        and after any retry.
+        Every row's label must be one of the target's classes. Without a path the model is kept in the workspace.
         """
-        sizes = dict(rows.groupBy(label).count().collect())
-        total = sum(sizes.values())
-        if not total or not features:
-            raise ValueError(f"can't learn {label} from {total} rows and {len(features)} inputs")
-        partitions = max(math.ceil(total / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
-        rows = rows.select(*key, *features, label)
-        inputs = Inputs.learn(rows, features, settings)
-
-        weights = {name: round(total / (len(sizes) * size) / _WEIGHT_GRID) * _WEIGHT_GRID for name, size in sizes.items()}
-        index = (F.array_position(F.lit(list(labels)), F.col(label)) - 1).cast("double")
-        examples = materialize(
-            inputs.assemble(rows)
-            .repartition(partitions, *key)
-            .sortWithinPartitions(*key)
-            .select(
-                "_features",
-                index.alias("_label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(labels)}}),
-                per_class(label, weights if settings.balanced else {}, 1.0).alias("_weight"),
-            )
+        spark, sizes = rows.sparkSession, dict(rows.groupBy(target.label).count().collect())
+        if not sizes or not features:
+            raise ValueError(f"can't learn {target.label} from {sum(sizes.values())} rows and {len(features)} inputs")
+        path, inputs = path or new_folder(spark, "model"), Inputs.learn(rows, features, learn_fills)
+        examples = inputs.assemble(rows).select(
+            F.struct(*target.key).alias("key"),
+            F.col("_inputs").alias("inputs"),
+            (F.array_position(F.lit(list(target.classes)), F.col(target.label)) - 1).alias("label"),
+            per_class(target.label, balancing_weights(sizes), 1.0).alias("weight"),
         )
-        forest = RandomForestClassifier(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="_weight",
-            probabilityCol="_probability",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            # Remembering each row's node saves sending the half-grown forest with every task.
-            cacheNodeIds=True,
-            seed=settings.seed,
-        ).fit(examples)
-        return cls(tuple(labels), inputs, forest.setPredictionCol("").setRawPredictionCol(""))
+        grove_nodes = grow_forest(examples, sum(sizes.values()), len(target.classes), settings, f"{path}/forest")
+        if inputs.texts:
+            write_table(inputs.vocabulary, f"{path}/vocabulary")
+        manifest = {"labels": target.classes, "fills": inputs.fills, "texts": inputs.texts, "grove_nodes": grove_nodes}
+        files.write_text(spark, f"{path}/manifest.json", json.dumps(manifest, indent=2))
+        return cls.load(spark, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        """Read a saved model."""
+        if not files.exists(spark, f"{path}/manifest.json"):
+            raise ModelNotFoundError(f"no model is saved at {path}; run its training job first")
+        manifest = json.loads(files.read_text(spark, f"{path}/manifest.json"))
+        vocabulary = read_table(spark, f"{path}/vocabulary", VOCABULARY) if manifest["texts"] else None
+        inputs = Inputs(manifest["fills"], manifest["texts"], vocabulary)
+        return cls(tuple(manifest["labels"]), inputs, Forest.load(spark, f"{path}/forest", manifest["grove_nodes"]))
 
     @property
     def probability_columns(self) -> list[str]:
@@ -153,29 +146,11 @@ class Classifier:
 
     def score(self, rows: DataFrame, confidence: str = "confidence") -> DataFrame:
         """Add ``predicted``, its probability as ``confidence``, and one probability per class."""
-        scored = self.forest.transform(self.inputs.assemble(rows))
+        polled = self.inputs.assemble(rows).withColumn("_chances", self.forest.chances(F.col("_inputs")))
         chances, best = F.col("_chances"), F.array_max("_chances")
-        return scored.withColumn("_chances", vector_to_array(F.col("_probability"))).select(
+        return polled.select(
             *rows.columns,
             F.element_at(F.lit(list(self.labels)), F.array_position(chances, best).cast("int")).alias("predicted"),
             best.alias(confidence),
             *[chances[i].alias(name) for i, name in enumerate(self.probability_columns)],
         )
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a folder, replacing the one that is there."""
-        self.forest.write().overwrite().save(f"{path}/forest")
-        if self.inputs.texts:
-            write_table(self.inputs.vocabulary, f"{path}/vocabulary")
-        manifest = json.dumps({"labels": self.labels, "fills": self.inputs.fills, "texts": self.inputs.texts})
-        small_table(spark, [(manifest,)], record(value=TEXT)).write.mode("overwrite").text(f"{path}/manifest")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        """Read a saved model."""
-        if not files.exists(spark, f"{path}/manifest"):
-            raise ModelNotFoundError(f"no model is saved at {path}; run its training job first")
-        manifest = json.loads(spark.read.text(f"{path}/manifest").first()[0])
-        vocabulary = read_table(spark, f"{path}/vocabulary", VOCABULARY) if manifest["texts"] else None
-        inputs = Inputs(manifest["fills"], manifest["texts"], vocabulary)
-        return cls(tuple(manifest["labels"]), inputs, RandomForestClassificationModel.load(f"{path}/forest"))

@@ -23,7 +23,7 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """
     if not names:
         return {}
-    cells = rows.select(*[F.col(name).cast("double") for name in names]).unpivot([], list(names), "feature", "value")
+    cells = rows.select(F.posexplode(F.array(*names).cast("array<double>")).alias("feature", "value"))
     counts = materialize(cells.where(is_finite("value")).groupBy("feature", "value").count())
     ranked = Series.of(counts, ["feature"], ["value"]).accumulate(up_to=running_sum(F.col("count"))).rows
     totals = counts.groupBy("feature").agg(F.sum("count").alias("total"))
@@ -32,7 +32,8 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
         return F.min(F.when(F.col("up_to") >= rank, F.col("value")))
 
     lower, upper = value_at(floor_div(F.col("total") + 1, 2)), value_at(floor_div(F.col("total"), 2) + 1)
-    return dict(join_bounded(ranked, totals, ["feature"]).groupBy("feature").agg(lower / 2 + upper / 2).collect())
+    medians = join_bounded(ranked, totals, ["feature"]).groupBy("feature").agg(lower / 2 + upper / 2)
+    return {names[feature]: median for feature, median in sorted(medians.collect())}
 
 
 def means(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:

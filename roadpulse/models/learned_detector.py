@@ -5,28 +5,32 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
 from roadpulse.functions.motion import is_labelled_crash
-from roadpulse.models.classifier import Classifier, ForestSettings
+from roadpulse.models.classifier import Classifier, Target
+from roadpulse.models.forest import ForestSettings
 from roadpulse.models.imputation import means
 from roadpulse.models.split import group_split
-from roadpulse.operators.detector import WINDOW_FEATURES, judge_trips
+from roadpulse.operators.detector import WINDOW_FEATURES, judge_trips, window_features
 from roadpulse.workspace import materialize
 
-DETECTOR_FOREST = ForestSettings(trees=20, max_depth=7, min_leaf_rows=5, learn_fills=means)
+CRASH_OR_CALM = Target(["reading_id"], "label", ["CALM", "CRASH"])
+DETECTOR_FOREST = ForestSettings(trees=20, max_depth=7, min_leaf_rows=5)
 
 
 def labelled_windows(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
     """Each full window's features, the rule's status, and whether it holds a reading labelled a crash."""
     judged = judge_trips(telemetry, settings)
-    marked = judged.with_columns(is_crash=F.max(is_labelled_crash()).over(judged.trailing(settings.window)))
-    return marked.rows.where(F.col("depth") >= settings.window).select(
-        "reading_id", "vehicle_id", "is_crash", F.col("crash_status").alias("rule_status"), *WINDOW_FEATURES
+    marked = judged.with_columns(
+        is_crash=F.max(is_labelled_crash()).over(judged.trailing(settings.window)),
+        is_full=F.col("depth") >= settings.window,
+        rule_status=F.col("crash_status"),
     )
+    return window_features(marked, settings, keep=["is_crash", "rule_status", "is_full"]).where("is_full").drop("is_full")
 
 
 def learn_and_compare(windows: DataFrame, forest: ForestSettings = DETECTOR_FOREST) -> DataFrame:
     """Fit on most vehicles and score all windows; ``is_test`` marks the vehicles held out."""
     split = group_split(materialize(windows), "vehicle_id")
     training = split.where(~F.col("is_test")).withColumn("label", F.when(F.col("is_crash"), "CRASH").otherwise("CALM"))
-    model = Classifier.fit(training, ["reading_id"], WINDOW_FEATURES, "label", ["CALM", "CRASH"], forest)
+    scored = Classifier.train(training, CRASH_OR_CALM, WINDOW_FEATURES, forest, learn_fills=means).score(split)
     predicted = (F.col("p_crash") >= 0.5).alias("predicted_crash")
-    return model.score(split).select("reading_id", "vehicle_id", "is_crash", "rule_status", "is_test", "p_crash", predicted)
+    return scored.select("reading_id", "vehicle_id", "is_crash", "rule_status", "is_test", "p_crash", predicted)

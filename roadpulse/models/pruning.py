@@ -38,6 +38,7 @@ def judge_columns(
     return column_summary(rows, names).select(name, kind.alias("column_kind"), missing, decision.alias("decision"))
 
 
-def decisions_by_column(judged: DataFrame) -> dict[str, str]:
-    """The result of :func:`judge_columns`, one row per column, as a mapping."""
-    return dict(judged.select("column_name", "decision").collect())
+def decisions_by_column(judged: DataFrame, table: DataFrame) -> dict[str, str]:
+    """The result of :func:`judge_columns`, one row per column, as a mapping in the table's order."""
+    decisions = dict(judged.select("column_name", "decision").collect())
+    return {name: decisions[name] for name in table.columns if name in decisions}

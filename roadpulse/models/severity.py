@@ -1,15 +1,15 @@
 """The models that predict a crash's severity from the investigation table."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.severity import CRITICAL, SEVERITIES
 from roadpulse.models import pruning
-from roadpulse.models.classifier import DEEPEST_TREE, Classifier, ForestSettings
-from roadpulse.models.imputation import means
+from roadpulse.models.classifier import Classifier, LearnFills, Target
+from roadpulse.models.forest import DEEPEST_TREE, ForestSettings
+from roadpulse.models.imputation import exact_medians, means
 from roadpulse.models.split import stratified_split
 from roadpulse.operators import metrics
 from roadpulse.operators.cases import HOSPITAL_OUTCOMES, IDENTIFIERS, OUTCOMES
@@ -17,9 +17,9 @@ from roadpulse.operators.cleaning import union_all
 from roadpulse.operators.impacts import with_severity_inputs
 from roadpulse.workspace import materialize
 
+SEVERITY = Target(["row_id"], "severity", SEVERITIES)
 LIVE_FOREST = ForestSettings(trees=400, max_depth=15, min_leaf_rows=2)
 RETROSPECTIVE_FOREST = ForestSettings(trees=500, max_depth=DEEPEST_TREE, min_leaf_rows=2)
-COMPARISON_FOREST = replace(LIVE_FOREST, learn_fills=means)
 
 
 def judge_columns(table: DataFrame, with_hospital_outcomes: bool = False) -> DataFrame:
@@ -36,7 +36,7 @@ def columns_judged(decisions: dict[str, str], *wanted: str) -> list[str]:
 
 def honest_features(table: DataFrame) -> list[str]:
     """The usable features that are known at the roadside, before any hospital outcome."""
-    return columns_judged(pruning.decisions_by_column(judge_columns(table)), pruning.KEPT)
+    return columns_judged(pruning.decisions_by_column(judge_columns(table), table), pruning.KEPT)
 
 
 def hold_out(table: DataFrame) -> DataFrame:
@@ -44,9 +44,15 @@ def hold_out(table: DataFrame) -> DataFrame:
     return stratified_split(table, "severity", ["row_id"]).drop("class_test_rows")
 
 
-def fit(split: DataFrame, features: Sequence[str], settings: ForestSettings) -> Classifier:
-    """Fit a severity model on the rows outside the hold-out."""
-    return Classifier.fit(split.where(~F.col("is_test")), ["row_id"], features, "severity", SEVERITIES, settings)
+def train(
+    split: DataFrame,
+    features: Sequence[str],
+    settings: ForestSettings,
+    path: str | None = None,
+    learn_fills: LearnFills = exact_medians,
+) -> Classifier:
+    """Train a severity model on the rows outside the hold-out."""
+    return Classifier.train(split.where(~F.col("is_test")), SEVERITY, features, settings, path, learn_fills)
 
 
 def score_impacts(impacts: DataFrame, key: str, model: Classifier, confidence: str = "confidence") -> DataFrame:
@@ -57,13 +63,13 @@ def score_impacts(impacts: DataFrame, key: str, model: Classifier, confidence: s
     return model.score(with_severity_inputs(impacts, key), confidence)
 
 
-def leakage_comparison(table: DataFrame, settings: ForestSettings = COMPARISON_FOREST) -> DataFrame:
+def leakage_comparison(table: DataFrame, settings: ForestSettings = LIVE_FOREST) -> DataFrame:
     """Hold-out scores of the same forest with and without the hospital outcomes among its inputs."""
     honest, split, n_rows = honest_features(table), hold_out(table), table.count()
     support, recall = F.col("support"), F.col("class_recall")
 
     def trial(input_set: str, features: list[str]) -> DataFrame:
-        scored = fit(split, features, settings).score(split.where("is_test"))
+        scored = train(split, features, settings, learn_fills=means).score(split.where("is_test"))
         counts = materialize(metrics.confusion_counts(scored, F.col("severity"), F.col("predicted")))
         return metrics.class_scores(counts).agg(
             F.lit(input_set).alias("input_set"),

@@ -7,12 +7,13 @@ vehicles that are bound to hear the same, so a crowded spot costs one row.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.geo import Point, point
+from roadpulse.functions.geo import Point, is_valid, point
 from roadpulse.functions.numbers import fixed_text, holds
 from roadpulse.operators.dispatch import DISPATCHED, EN_ROUTE, units_with_status
 from roadpulse.operators.nearest import SiteIndex
 from roadpulse.operators.proximity import is_within, radius_join
 from roadpulse.operators.series import Series
+from roadpulse.operators.skew import lookup_join
 from roadpulse.operators.triage import located
 from roadpulse.sources.schemas import DOUBLE, LONG, TEXT, TIME, record
 from roadpulse.workspace import materialize
@@ -42,6 +43,7 @@ MESSAGES = record(
     content=TEXT,
 )
 MESSAGE_KEY = ("accident_id", "ambulance_id", "kind", "vehicle_id")
+_CROWD = ("lat", "lon", "is_ordinary", "is_sender", "own_id")
 
 
 def message_text(kind: str) -> Column:
@@ -136,22 +138,28 @@ def alert_messages(responding: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def _with_crowd(vehicles: DataFrame, responding: DataFrame) -> DataFrame:
-    """Each listener's ``crowd``: all that decides what it hears. Only a sender's own id matters."""
-    senders = responding.select(F.col("ambulance_id").alias("vehicle_id"), F.lit(True).alias("is_sender"))
-    own_id = F.when(F.col("is_sender"), F.col("vehicle_id")).alias("vehicle_id")
-    marked = listeners(vehicles).join(senders, "vehicle_id", "left")
-    return marked.select("vehicle_id", F.struct("lat", "lon", "is_ordinary", own_id).alias("crowd"))
+    """Each vehicle's ``_CROWD`` columns: all that decides what it hears. Only a sender's own id matters."""
+    senders = responding.select(F.col("ambulance_id").alias("vehicle_id"), F.col("ambulance_id").alias("own_id"))
+    return vehicles.join(senders, "vehicle_id", "left").select(
+        "vehicle_id",
+        "loc.lat",
+        "loc.lon",
+        is_ordinary().alias("is_ordinary"),
+        F.col("own_id").isNotNull().alias("is_sender"),
+        F.coalesce("own_id", F.lit(0)).alias("own_id"),
+    )
 
 
 def _crowd_receptions(responding: DataFrame, members: DataFrame) -> DataFrame:
-    crowds = materialize(members.groupBy("crowd").agg(F.count("*").alias("size")))
-    return _receptions(responding, crowds.select("crowd", "crowd.*", "size"))
+    crowds = materialize(members.where(is_valid(point())).groupBy(*_CROWD).agg(F.count("*").alias("size")))
+    return _receptions(responding, crowds.withColumn("vehicle_id", F.when(F.col("is_sender"), F.col("own_id"))))
 
 
 def alert_totals(responding: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per response: its messages by kind, and the distinct vehicles that got any of them."""
-    from_unit = F.col("from_unit")
-    hears_unit = is_within(point("unit_"), point(), RADIO_RANGE_M) & ~holds(F.col("vehicle_id") == F.col("ambulance_id"))
+    responding, from_unit = materialize(responding), F.col("from_unit")
+    is_itself = holds(F.col("vehicle_id") == F.col("ambulance_id"))
+    hears_unit = is_within(point("unit_"), point(), RADIO_RANGE_M) & ~is_itself
 
     def vehicles_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("size")))
@@ -179,7 +187,8 @@ def alert_totals(responding: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def vehicle_alert_state(responding: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every vehicle's message count, and its alert flag as the last message that sets one left it."""
-    members, from_unit = _with_crowd(vehicles, responding), F.col("from_unit")
+    responding, from_unit = materialize(responding), F.col("from_unit")
+    members = _with_crowd(vehicles, responding)
     # Broadcasts go out in order of accident time and ambulance, and in each the site speaks last.
     message = F.struct(
         "ts",
@@ -189,11 +198,11 @@ def vehicle_alert_state(responding: DataFrame, vehicles: DataFrame) -> DataFrame
     )
     heard = (
         _crowd_receptions(responding, members)
-        .groupBy("crowd")
+        .groupBy(*_CROWD)
         .agg(F.sum(F.when(from_unit, 2).otherwise(1)).alias("n_messages"), F.max(message).alias("last"))
     )
     from_site = F.col("last.from_site")
-    return vehicles.select("vehicle_id").join(members.join(heard, "crowd"), "vehicle_id", "left").select(
+    return lookup_join(members, [heard], _CROWD, "vehicle_id").select(
         "vehicle_id",
         F.coalesce("n_messages", F.lit(0)).alias("n_messages"),
         holds(F.col("last.alerts")).alias("alert_active"),

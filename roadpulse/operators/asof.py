@@ -34,5 +34,5 @@ def as_of_join(
     timeline = events.select("*", *place(event_order, inclusive)).unionByName(
         updates.select(*keys, content, *place(update_order, not inclusive)), allowMissingColumns=True
     )
-    filled = Series.of(timeline, keys, _PLACE, drop_copies=True).accumulate(**{into: last_known(F.col(into))})
-    return filled.rows.where(F.col("_goes_last") == inclusive).select(*events.columns, into)
+    filled = Series.of(timeline, keys, _PLACE).accumulate(**{into: last_known(F.col(into))})
+    return filled.where(F.col("_goes_last") == inclusive).distinct().rows.select(*events.columns, into)

@@ -31,14 +31,15 @@ def threshold_sweep(
 
     All settings share one scan, shuffle and sort; they differ only in a few columns.
     """
-    series = detector.with_window_statistics(detector.reading_series(telemetry, base.lookback), base.window)
+    series = detector.reading_series(telemetry, base.lookback)
     variants = [replace(base, acc_limit=limit) for limit in acc_limits]
-    series = series.with_columns(
-        **{f"run_{i}": detector.recent_run(series, variant) for i, variant in enumerate(variants)},
-        **{f"duration_{i}": detector.impact_duration(series, variant) for i, variant in enumerate(variants)},
-    ).with_columns(
-        **{f"score_{i}": rules.crash_confidence(F.col(f"run_{i}"), variant) for i, variant in enumerate(variants)}
-    )
+    measures, scores = detector.window_peaks(series, base.window), {}
+    for i, variant in enumerate(variants):
+        measures[f"run_{i}"] = detector.recent_run(series, variant)
+        measures[f"spikes_{i}"] = detector.spike_ring(series, variant)
+        scores[f"score_{i}"] = rules.crash_confidence(F.col(f"run_{i}"), variant)
+        scores[f"duration_{i}"] = detector.impact_duration(F.col(f"spikes_{i}"), variant)
+    series = series.with_columns(**measures).with_columns(**scores)
 
     def verdict(i: int, confidence_percent: int) -> Column:
         settings = replace(variants[i], min_confidence=confidence_percent / 100 - CONFIDENCE_TOLERANCE)

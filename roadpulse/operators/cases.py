@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from roadpulse.functions.numbers import nan_to_null
 from roadpulse.functions.severity import severity_code, severity_label
 from roadpulse.operators.cleaning import conform, first_per_key, null_codes, to_numeric, union_all
+from roadpulse.operators.skew import lookup_join
 from roadpulse.sources.schemas import DOUBLE, INT, LONG, TEXT, doubles, extended, record
 
 # Column names of the investigation exports.
 VEHICLE_FEATURES = (
-    *("dvest", "dvtotal", "dvlat", "dvlong", "energy", "impactsp"),
-    *("acctype", "bodytype", "curbwgt"),
-    *("maneuver", "preevent", "premove", "preiloc", "preistab"),
-    *("rollover", "rolldist", "rolintyp"),
-    *("lanes", "lgtcond", "surcond", "surtype", "splimit", "travelsp", "weather"),
-    *("relinter", "trafcont", "trafflow"),
-    *("bagdepfv", "bagdepov"),
+    "dvest", "dvtotal", "dvlat", "dvlong", "energy", "impactsp",
+    "acctype", "bodytype", "curbwgt",
+    "maneuver", "preevent", "premove", "preiloc", "preistab",
+    "rollover", "rolldist", "rolintyp",
+    "lanes", "lgtcond", "surcond", "surtype", "splimit", "travelsp", "weather",
+    "relinter", "trafcont", "trafflow",
+    "bagdepfv", "bagdepov",
 )
 DAMAGE_FEATURES = (
-    *("dvc1", "dvc2", "dvc3", "dvc4", "dvc5", "dvc6"),
-    *("dvd", "dvl", "extent1", "extent2", "pdof1", "pdof2", "fire"),
+    "dvc1", "dvc2", "dvc3", "dvc4", "dvc5", "dvc6", "dvd", "dvl", "extent1", "extent2", "pdof1", "pdof2", "fire",
 )
 DERIVED_FEATURES = ("abs_dvlat", "abs_dvlong", "dv_component_mag")
 FEATURES = VEHICLE_FEATURES + DAMAGE_FEATURES + DERIVED_FEATURES
@@ -60,8 +60,8 @@ def with_vehicle_key(export: DataFrame) -> DataFrame:
     Joining on this one never-null column lets deduplication and join share a shuffle, which
     null-safe comparison of the two raw columns would not. Adding 0.0 makes -0.0 print as 0.0.
     """
-    key = F.struct(F.col("caseno").cast("string").alias("caseno"), (F.col("vehno") + 0.0).cast("string").alias("vehno"))
-    return to_numeric(export, ["vehno"]).withColumn("vehicle_key", key)
+    case, vehicle = F.concat(F.col("caseno").cast("string"), F.lit("/")), (F.col("vehno") + 0.0).cast("string")
+    return to_numeric(export, ["vehno"]).withColumn("vehicle_key", F.concat_ws("", case, vehicle))
 
 
 def first_records(export: DataFrame) -> DataFrame:
@@ -125,9 +125,8 @@ def severity_table(cases: DataFrame, vehicles: DataFrame, damage: DataFrame, kee
         return to_numeric(first, present).select("vehicle_key", *present, *absent)
 
     occupants = with_vehicle_key(labelled_cases(cases)).drop(*FEATURES)
-    joined = occupants.join(first_features(vehicles, VEHICLE_FEATURES), "vehicle_key", "left").join(
-        first_features(damage, DAMAGE_FEATURES), "vehicle_key", "left"
-    )
+    records = [first_features(vehicles, VEHICLE_FEATURES), first_features(damage, DAMAGE_FEATURES)]
+    joined = lookup_join(occupants, records, ["vehicle_key"], "row_id", like=with_vehicle_key(cases))
     schema = extended(SEVERITY_TABLE, **{name: cases.schema[name].dataType for name in keep})
     return conform(null_codes(joined, UNKNOWN_CODES).withColumns(speed_change_components()), schema)
 
@@ -138,9 +137,10 @@ def join_audit(cases: DataFrame, vehicles: DataFrame, damage: DataFrame) -> Data
     def known_keys(export: DataFrame, flag: str) -> DataFrame:
         return with_vehicle_key(export).select("vehicle_key").distinct().withColumn(flag, F.lit(True))
 
+    has_null_key = (F.col("caseno").isNull() | F.col("vehno").isNull()).alias("has_null_key")
     occupants = (
         with_vehicle_key(to_numeric(cases, ["mais"]))
-        .groupBy("caseyear", "vehicle_key", severity_code("mais").isNotNull().alias("kept"))
+        .groupBy("caseyear", "vehicle_key", has_null_key, severity_code("mais").isNotNull().alias("kept"))
         .count()
         .join(known_keys(vehicles, "has_vehicle"), "vehicle_key", "left")
         .join(known_keys(damage, "has_damage"), "vehicle_key", "left")
@@ -153,7 +153,7 @@ def join_audit(cases: DataFrame, vehicles: DataFrame, damage: DataFrame) -> Data
         "n_with_vehicle": kept & has_vehicle,
         "n_with_damage": kept & has_damage,
         "n_with_neither": kept & has_vehicle.isNull() & has_damage.isNull(),
-        "n_null_key": kept & (F.col("vehicle_key.caseno").isNull() | F.col("vehicle_key.vehno").isNull()),
+        "n_null_key": kept & F.col("has_null_key"),
     }
     return occupants.groupBy("caseyear").agg(
         *[F.sum(F.when(counts, F.col("count")).otherwise(0)).alias(name) for name, counts in tallies.items()]

@@ -25,7 +25,6 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; those that are absent are null."""
     present = {field.name: field.dataType for field in rows.schema}
 
-
     def typed(field: StructField) -> Column:
         if field.name not in present:
             return F.lit(None).cast(field.dataType).alias(field.name)
@@ -41,12 +40,12 @@ def split_by_type(rows: DataFrame, names: Sequence[str]) -> tuple[list[str], lis
     return numeric, [name for name in names if name not in numeric]
 
 
-def to_numeric(rows: DataFrame, names: Iterable[str], allow_infinite: bool = False) -> DataFrame:
+def to_numeric(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Make doubles of those named columns that exist; NaN and text that is no number become null."""
 
     def as_double(name: str) -> Column:
         if isinstance(rows.schema[name].dataType, StringType):
-            return parse_number(name, allow_infinite)
+            return parse_number(name)
         return nan_to_null(F.col(name).cast("double"))
 
     return rows.withColumns({name: as_double(name) for name in names if name in rows.columns})
@@ -64,6 +63,15 @@ def drop_non_finite(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.where(all_of(is_finite(name) for name in names))
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Shield costly columns from later filters.
+
+    Spark pushes a filter below the projection that it reads, computing the same values twice or
+    more. It doesn't push one below a generator, so the columns take a one-element detour through one.
+    """
+    return rows.select(*rows.drop(*names).columns, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n_rows: int, rank: str
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from roadpulse.functions.numbers import holds
 from roadpulse.operators.asof import as_of_join
 from roadpulse.operators.nearest import SiteIndex
 from roadpulse.operators.series import Series, running_count, running_sum
+from roadpulse.operators.skew import salt_hot_keys
 from roadpulse.operators.triage import distinct_reports, is_critical, located
 from roadpulse.workspace import materialize
 
@@ -17,6 +18,7 @@ RED, YELLOW, GREEN = "RED", "YELLOW", "GREEN"
 # The phases of a signal that has no cycle of its own, and how long every phase lasts.
 DEFAULT_CYCLE = [GREEN, YELLOW, RED, RED]
 PHASE_S = 30
+ACCIDENTS_PER_SALT = 1000
 
 
 def signal_route_distance(signals: DataFrame, corridors: DataFrame) -> DataFrame:
@@ -92,7 +94,8 @@ def signal_states(accidents: DataFrame, signals: DataFrame) -> DataFrame:
     )
     after_emergency = cycled_state(period_end, F.lit(RED), F.lit(0), now)
     shown = F.when(in_emergency, GREEN).when(period_end.isNull(), as_stored).otherwise(after_emergency)
-    return with_period.join(signals, "corridor_id").select(
+    asked, answering, keys = salt_hot_keys(with_period, signals, ["corridor_id"], ACCIDENTS_PER_SALT, like=moments)
+    return asked.join(answering, keys).select(
         "accident_id",
         "signal_id",
         "corridor_id",

@@ -2,20 +2,27 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import crash_rules as rules
+from roadpulse.functions.clock import seconds_between
 from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
-from roadpulse.functions.motion import ACC_AXES, is_usable, magnitudes
+from roadpulse.functions.motion import ACC_AXES, is_usable, magnitude, magnitudes
 from roadpulse.operators.series import Series, so_far
+from roadpulse.operators.skew import fits_broadcast
+from roadpulse.operators.sliding import Columns, WindowStatistics, with_window_statistics
+from roadpulse.sources.schemas import doubles, record
+from roadpulse.workspace import materialize
 
 TRIP = ("vehicle_id", "trip_id")
 TIME_ORDER = ("ts", "reading_id")
 ARRIVAL_ORDER = ("received_at", "reading_id")
 
+DETECTOR_CHANNELS = ("acc_mag", "gyro_mag", *ACC_AXES)
 VERDICT_COLUMNS = ("reading_id", *TRIP, "ts", "abnormal_run", "impact_duration", "confidence", "crash_status")
-WINDOW_FEATURES = (
+MOTION_FEATURES = (
     "max_acc_mag",
     "mean_acc_mag",
     "std_acc_mag",
@@ -29,8 +36,10 @@ WINDOW_FEATURES = (
     "max_acc_x",
     "max_acc_y",
     "max_acc_z",
-    "impact_duration",
 )
+WINDOW_FEATURES = (*MOTION_FEATURES, "impact_duration")
+
+_WORD_BITS = 64
 
 
 def step_change(series: Series, name: str) -> Column:
@@ -38,101 +47,121 @@ def step_change(series: Series, name: str) -> Column:
     return F.coalesce(F.col(name) - F.lag(name).over(series.window), F.lit(0.0))
 
 
+def step_seconds(series: Series) -> Column:
+    """The seconds since the previous row's ``ts``; null in the first row."""
+    return seconds_between(F.lag("ts").over(series.window), "ts")
+
+
 def reading_series(
     telemetry: DataFrame, lookback: int, keys: Sequence[str] = TRIP, like: DataFrame | None = None
 ) -> Series:
-    """The distinct usable readings in time order, with magnitudes and their signed changes.
+    """The distinct usable readings in time order, with magnitudes, signed ``acc_change`` and ``elapsed_s``.
 
     ``depth`` counts the readings in view up to each row. It is exact up to ``lookback + 1``, which
     is enough to tell whether a trailing window is full.
     """
     usable = telemetry.where(is_usable()).withColumns(magnitudes())
-    series = Series.of(usable, keys, TIME_ORDER, lookback, drop_copies=True, like=like or telemetry)
-    return series.with_columns(
-        depth=F.row_number().over(series.window),
+    series = Series.of(usable, keys, TIME_ORDER, lookback, like or telemetry)
+    return series.distinct(
+        depth=F.dense_rank().over(series.window),
         acc_change=step_change(series, "acc_mag"),
-        gyro_change=step_change(series, "gyro_mag"),
+        elapsed_s=step_seconds(series),
     )
 
 
-def with_window_statistics(series: Series, size: int) -> Series:
-    """Add the statistics of the last ``size`` readings; they are null until the window is full."""
-    acc, gyro, acc_step = F.col("acc_mag"), F.col("gyro_mag"), F.abs("acc_change")
+def window_peaks(series: Series, size: int) -> dict[str, Column]:
+    """What the verdict and the severity model need of the last ``size`` readings; null until there are that many."""
     # The oldest reading's change reaches outside the window, so changes use a frame one shorter.
     readings, steps = series.trailing(size), series.trailing(size - 1)
-    statistics = {
-        "max_acc_mag": F.max(acc).over(readings),
-        "mean_acc_mag": F.avg(acc).over(readings),
-        "std_acc_mag": F.stddev_pop(acc).over(readings),
-        "min_acc_mag": F.min(acc).over(readings),
-        "max_gyro_mag": F.max(gyro).over(readings),
-        "mean_gyro_mag": F.avg(gyro).over(readings),
-        "std_gyro_mag": F.stddev_pop(gyro).over(readings),
-        "max_acc_change": F.max(acc_step).over(steps),
-        "mean_acc_change": F.avg(acc_step).over(steps),
-        "max_gyro_change": F.max(F.abs("gyro_change")).over(steps),
-        **{f"max_{axis}": F.max(F.abs(axis)).over(readings) for axis in ACC_AXES},
+    peaks = {
+        **{f"max_{channel}": F.max(F.abs(channel)).over(readings) for channel in DETECTOR_CHANNELS},
+        "mean_acc_mag": F.avg("acc_mag").over(readings),
+        "max_acc_change": F.max(F.abs("acc_change")).over(steps),
     }
     is_full = F.col("depth") >= size
-    return series.with_columns(**{name: F.when(is_full, value) for name, value in statistics.items()})
+    return {name: F.when(is_full, value) for name, value in peaks.items()}
+
 
+def _ring_words(settings: DetectorSettings) -> int:
+    return settings.window // _WORD_BITS + 1
 
-def impact_duration(series: Series, settings: DetectorSettings) -> Column:
-    """The longest stretch of readings above the acceleration limit inside a full window, else 0."""
-    spike = F.when(F.col("acc_mag") > settings.acc_limit, F.col("depth"))
-    spikes = F.collect_list(spike).over(series.trailing(settings.window))
 
-    def state(previous: Column, current: Column, longest: Column) -> Column:
-        return F.struct(previous.alias("previous"), current.alias("current"), longest.alias("longest"))
+def spike_ring(series: Series, settings: DetectorSettings) -> Column:
+    """Which readings of the window exceed the acceleration limit, as bits in a ring that is longer than the window."""
+    depth, is_spike, n_words = F.col("depth"), F.col("acc_mag") > settings.acc_limit, _ring_words(settings)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), depth % _WORD_BITS)
+    word_no = F.floor(depth / _WORD_BITS) % n_words
+    words = [F.bit_or(F.when(is_spike & (word_no == number), bit)) for number in reversed(range(n_words))]
+    return F.array(*[word.over(series.trailing(settings.window)) for word in words])
 
-    def extend(seen: Column, depth: Column) -> Column:
-        current = F.when(depth == seen["previous"] + 1, seen["current"] + 1).otherwise(1)
-        return state(depth, current, F.greatest(seen["longest"], current))
 
-    zero = F.lit(0)
-    longest = F.aggregate(spikes, state(zero, zero, zero), extend)["longest"]
-    return F.when(F.col("depth") >= settings.window, longest).otherwise(0)
+def impact_duration(ring: Column, settings: DetectorSettings) -> Column:
+    """The longest stretch of spikes in a full window's :func:`spike_ring`, else 0."""
+    words = [ring[i] for i in range(_ring_words(settings))]
+    digits = F.concat(*[F.lpad(F.bin(F.coalesce(word, F.lit(0))), _WORD_BITS, "0") for word in words])
+    # Written out twice, a stretch that wraps around the ring's end is an unbroken string of ones too.
+    longest = F.length(F.array_max(F.split(F.repeat(digits, 2), "0+")))
+    return F.when((F.col("depth") >= settings.window) & F.coalesce(*words).isNotNull(), longest).otherwise(0)
 
 
 def recent_run(series: Series, settings: DetectorSettings) -> Column:
-    """The current run of abnormal readings, exact as far as the rules need to know it."""
+    """The current run of abnormal readings as far as it is in view, which is as far as the rules need."""
     depth = F.col("depth")
     boundary = F.when(~rules.is_abnormal(settings), depth).when(depth == 1, 0)
-    return depth - F.last(boundary, ignorenulls=True).over(so_far(series.window))
+    return (depth - F.last(boundary, ignorenulls=True).over(so_far(series.window))).cast("long")
 
 
 def restart_at(series: Series, is_start: Column) -> Series:
     """Make the detector treat each marked reading as the first of a fresh series."""
     depth = F.col("depth")
     start = F.max(F.when(is_start, depth).otherwise(1)).over(so_far(series.window))
-    changes = {name: F.when(is_start, 0.0).otherwise(F.col(name)) for name in ("acc_change", "gyro_change")}
-    return series.with_columns(depth=depth - start + 1, **changes)
+    return series.with_columns(depth=depth - start + 1, acc_change=F.when(is_start, 0.0).otherwise(F.col("acc_change")))
 
 
 def judge(series: Series, settings: DetectorSettings = DEFAULT_DETECTOR) -> Series:
-    """Add window features, ``abnormal``, ``confidence`` and ``crash_status`` to a reading series."""
+    """Add window peaks, ``abnormal``, ``confidence`` and ``crash_status`` to a reading series."""
     run, duration = F.col("recent_run"), F.col("impact_duration")
     return (
-        with_window_statistics(series, settings.window)
-        .with_columns(
+        series.with_columns(
+            **window_peaks(series, settings.window),
             abnormal=rules.is_abnormal(settings),
             recent_run=recent_run(series, settings),
-            impact_duration=impact_duration(series, settings),
+            spikes=spike_ring(series, settings),
+        )
+        .with_columns(
+            impact_duration=impact_duration(F.col("spikes"), settings),
+            confidence=rules.crash_confidence(run, settings),
         )
-        .with_columns(confidence=rules.crash_confidence(run, settings))
         .with_columns(crash_status=rules.crash_status(F.col("confidence"), run, duration, settings))
     )
 
 
 def judge_trips(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> Series:
-    """Run the detector over each trip. Features that go unused afterwards are never computed."""
+    """Run the detector over each trip. Peaks that go unused afterwards are never computed."""
     return judge(reading_series(telemetry, settings.lookback), settings)
 
 
+def crash_readings(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
+    """Just the ``CRASH_DETECTED`` readings.
+
+    A crash needs a few readings above the acceleration limit, which most trips never have. One scan
+    finds the trips that do, and if they are few enough to broadcast, only they are shuffled.
+    """
+    suspects = telemetry
+    if settings.min_impact > 0:
+        spikes = telemetry.where(magnitude(*ACC_AXES) > settings.acc_limit).groupBy(*TRIP).count()
+        shaken = materialize(spikes.where(F.col("count") >= settings.min_impact).select(*TRIP))
+        if fits_broadcast(shaken):
+            suspects = telemetry.join(F.broadcast(shaken), list(TRIP), "left_semi")
+    judged = judge(reading_series(suspects, settings.lookback, like=telemetry), settings)
+    return judged.rows.where(rules.has_status(rules.CRASH_DETECTED))
+
+
 def detect_crashes(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
-    """Every usable reading with its features, status, full ``abnormal_run`` and ``trigger_reason``."""
-    judged = judge_trips(telemetry, settings).run_length("abnormal_run", F.col("abnormal"))
-    return judged.rows.withColumn("trigger_reason", rules.trigger_reason(settings)).drop("depth", "recent_run")
+    """Every usable reading with its window peaks, status, full ``abnormal_run`` and ``trigger_reason``."""
+    judged = judge_trips(telemetry, settings).complete_runs("recent_run", F.col("abnormal"))
+    verdicts = judged.rows.withColumnRenamed("recent_run", "abnormal_run").drop("depth", "spikes")
+    return verdicts.withColumn("trigger_reason", rules.trigger_reason(settings))
 
 
 def abnormal_readings(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
@@ -144,3 +173,27 @@ def abnormal_readings(telemetry: DataFrame, settings: DetectorSettings = DEFAULT
         .withColumns(flags)
         .select("reading_id", *TRIP, "ts", "acc_mag", "gyro_mag", "acc_change", *flags)
     )
+
+
+def _motion_features(windows: Columns) -> Columns:
+    features = {f"max_{name}": np.abs(values).max(axis=0) for name, values in windows.items()}
+    for sensor in ("acc", "gyro"):
+        values = windows[f"{sensor}_mag"]
+        changes = np.abs(np.diff(values, axis=0))
+        features |= {
+            f"mean_{sensor}_mag": values.mean(axis=0),
+            f"std_{sensor}_mag": values.std(axis=0),
+            f"min_{sensor}_mag": values.min(axis=0),
+            f"max_{sensor}_change": changes.max(axis=0),
+            f"mean_{sensor}_change": changes.mean(axis=0),
+        }
+    return features
+
+
+def window_features(judged: Series, settings: DetectorSettings = DEFAULT_DETECTOR, keep: Sequence[str] = ()) -> DataFrame:
+    """Each judged reading's ids, ``keep`` columns and ``WINDOW_FEATURES``, null or 0 until its window is full."""
+    statistics = WindowStatistics(DETECTOR_CHANNELS, record(**doubles(*MOTION_FEATURES)), _motion_features)
+    measured = with_window_statistics(judged, settings.window, statistics, F.lit(True), [*keep, "depth", "impact_duration"])
+    is_full = F.col("depth") >= settings.window
+    features = [F.when(is_full, F.col(name)).alias(name) for name in MOTION_FEATURES]
+    return measured.rows.select("reading_id", *judged.keys, *keep, *features, "impact_duration")

@@ -15,13 +15,16 @@ from roadpulse.operators.cleaning import drop_non_finite
 
 DRAW_SEED = 42
 
+IMPACT_FIGURES = (
+    "peak_acc", "peak_gyro", "duration_samples", "max_acc_change", "mean_acc",
+    "max_acc_x", "max_acc_y", "max_acc_z", "delta_v", "energy",
+)
 SPEED_CHANGE_COLUMNS = (
-    *("dvest", "dvtotal", "impactsp", "dvlat", "dvlong"),
-    *("abs_dvlat", "abs_dvlong", "dv_component_mag", "energy", "pdof1"),
+    "dvest", "dvtotal", "impactsp", "dvlat", "dvlong", "abs_dvlat", "abs_dvlong", "dv_component_mag", "energy", "pdof1",
 )
 DAMAGE_COLUMNS = (
-    *("acctype", "rollover", "rolldist", "rolintyp"),
-    *("dvc1", "dvc2", "dvc3", "dvc4", "dvc5", "dvc6", "dvd", "dvl", "extent1", "extent2"),
+    "acctype", "rollover", "rolldist", "rolintyp",
+    "dvc1", "dvc2", "dvc3", "dvc4", "dvc5", "dvc6", "dvd", "dvl", "extent1", "extent2",
 )
 
 # Chances of each accident-type code above 40 g, above 20 g and below, and of each rollover-type code.

@@ -5,21 +5,16 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.motion import AXES
 from roadpulse.functions.payloads import OK, payload_fields, payload_numbers, payload_outcome
+from roadpulse.operators.cleaning import computed_once
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``outcome`` and, if that is ``OK``, its ``ts`` and axes. Works on streams too."""
     fields, is_ok = F.col("fields"), F.col("outcome") == OK
     ts = F.timestamp_millis(F.round(F.col("epoch_s") * 1000).cast("long"))
-    # Filters stop at the generator; pushed further, they would each parse the payload again.
-    parsed = messages.withColumn("fields", F.explode(F.array(payload_fields(F.col("payload")))))
-    return (
-        parsed.withColumns(payload_numbers(fields))
-        .withColumn("outcome", payload_outcome(fields))
-        .select(
-            *messages.columns,
-            "outcome",
-            F.when(is_ok, ts).alias("ts"),
-            *[F.when(is_ok, F.col(axis)).alias(axis) for axis in AXES],
-        )
-    )
+    parsed = computed_once(messages.withColumn("fields", payload_fields(F.col("payload"))), "fields")
+    values = {"is_object": fields.isNotNull(), **payload_numbers(fields)}
+    numbers = computed_once(parsed.withColumns(values).drop("fields"), *values)
+    judged = computed_once(numbers.withColumn("outcome", payload_outcome(F.col("is_object"))), "outcome")
+    axes = [F.when(is_ok, F.col(axis)).alias(axis) for axis in AXES]
+    return judged.select(*messages.columns, "outcome", F.when(is_ok, ts).alias("ts"), *axes)

@@ -6,15 +6,17 @@ before the window. Live scoring sees nothing but its own window, so there the fi
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.motion import ACC_AXES, AXES, CHANNELS, GYRO_AXES, magnitudes
-from roadpulse.functions.numbers import finite_or_null, floor_div, holds
-from roadpulse.operators.cleaning import all_of, drop_non_finite, to_numeric
+from roadpulse.functions.numbers import are_numbers, finite_or_null, floor_div, holds
+from roadpulse.operators.cleaning import computed_once, drop_non_finite
 from roadpulse.operators.detector import reading_series, step_change
 from roadpulse.operators.series import Series
-from roadpulse.sources.schemas import LONG, TEXT, doubles, record
+from roadpulse.operators.sliding import Columns, WindowStatistics, with_window_statistics
+from roadpulse.sources.schemas import LONG, TEXT, doubles, extended, record
 
 WINDOW_SIZE = 20
 WINDOW_STEP = 10
@@ -22,6 +24,7 @@ WINDOW_STEP = 10
 _SUMMARIES: dict[str, Callable[[str], Column]] = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
 JERK_FEATURES = ("jerk_mean", "jerk_std", "jerk_max")
 GYRO_CHANGE_FEATURES = ("gyro_change_mean", "gyro_change_max")
+CHANGE_FEATURES = JERK_FEATURES + GYRO_CHANGE_FEATURES
 FEATURES = (
     *[f"{channel}_{summary}" for channel in (*ACC_AXES, "acc_mag") for summary in _SUMMARIES],
     *JERK_FEATURES,
@@ -32,31 +35,72 @@ WINDOW_KEY = ("recording_id", "window_no")
 FEATURE_TABLE = record(recording_id=LONG, window_no=LONG, **doubles(*FEATURES), drive_class=TEXT)
 
 
-def _has_axes() -> Column:
-    return all_of(F.col(axis).isNotNull() for axis in AXES)
+def _channel_statistics(windows: Columns) -> Columns:
+    statistics = {}
+    for channel in CHANNELS:
+        values = windows[channel]
+        statistics |= {
+            f"{channel}_mean": values.mean(axis=0),
+            f"{channel}_std": values.std(axis=0, ddof=1),
+            f"{channel}_min": values.min(axis=0),
+            f"{channel}_max": values.max(axis=0),
+        }
+    return statistics
 
 
-def _has_class() -> Column:
-    return holds(F.col("drive_class") != "")
+def _change_statistics(jerk: np.ndarray, gyro_change: np.ndarray) -> Columns:
+    jolt, turn = np.abs(jerk), np.abs(gyro_change)
+    return {
+        "jerk_mean": jolt.mean(axis=0),
+        "jerk_std": jerk.std(axis=0, ddof=1),
+        "jerk_max": jolt.max(axis=0),
+        "gyro_change_mean": turn.mean(axis=0),
+        "gyro_change_max": turn.max(axis=0),
+    }
 
 
-def _channel_statistics() -> dict[str, Column]:
-    return {f"{channel}_{name}": summary(channel) for channel in CHANNELS for name, summary in _SUMMARIES.items()}
+def _inner_change_statistics(windows: Columns) -> Columns:
+    acc, gyro = windows["acc_mag"], windows["gyro_mag"]
+    return _change_statistics(np.diff(acc, axis=0, prepend=acc[:1]), np.diff(gyro, axis=0, prepend=gyro[:1]))
 
 
-def _change_statistics(jerk: Column, gyro_change: Column) -> dict[str, Column]:
-    return {
-        "jerk_mean": F.avg(F.abs(jerk)),
-        "jerk_std": F.stddev_samp(jerk),
-        "jerk_max": F.max(F.abs(jerk)),
-        "gyro_change_mean": F.avg(F.abs(gyro_change)),
-        "gyro_change_max": F.max(F.abs(gyro_change)),
-    }
+def _commonest(labels: np.ndarray) -> np.ndarray:
+    """Each window's commonest label; ties take the lowest by code point."""
+    votes = (labels[:, None] == labels).sum(axis=0)
+    return np.where(votes == votes.max(axis=0), labels, labels.max(axis=0)).min(axis=0)
+
+
+def _as_in_training(windows: Columns) -> Columns:
+    changes = _change_statistics(windows["jerk"], windows["gyro_change"])
+    return _channel_statistics(windows) | changes | {"drive_class": _commonest(windows["drive_class"])}
+
+
+def _as_in_live_scoring(windows: Columns) -> Columns:
+    return _channel_statistics(windows) | _inner_change_statistics(windows)
+
+
+def _both_ways(windows: Columns) -> Columns:
+    live = _inner_change_statistics(windows)
+    return _as_in_training(windows) | {f"live_{name}": values for name, values in live.items()}
+
+
+LIVE_STATISTICS = WindowStatistics(CHANNELS, record(**doubles(*FEATURES)), _as_in_live_scoring)
+TRAINING_STATISTICS = WindowStatistics(
+    (*CHANNELS, "jerk", "gyro_change", "drive_class"), record(**doubles(*FEATURES), drive_class=TEXT), _as_in_training
+)
+_COMPARED_STATISTICS = WindowStatistics(
+    TRAINING_STATISTICS.channels,
+    extended(TRAINING_STATISTICS.schema, **doubles(*[f"live_{name}" for name in CHANGE_FEATURES])),
+    _both_ways,
+)
 
 
-def _training_statistics() -> list[Column]:
-    statistics = _channel_statistics() | _change_statistics(F.col("jerk"), F.col("gyro_change"))
-    return [statistics[name].alias(name) for name in FEATURES]
+def _has_axes() -> Column:
+    return holds(are_numbers(*[F.col(axis).cast("string") for axis in AXES], allow_infinite=True))
+
+
+def _has_class() -> Column:
+    return F.col("drive_class").isNotNull() & (F.col("drive_class") != "")
 
 
 def valid_samples(samples: DataFrame) -> DataFrame:
@@ -64,82 +108,50 @@ def valid_samples(samples: DataFrame) -> DataFrame:
 
     Infinite axes stay, so they keep their place in the series and spoil only their own windows.
     """
-    return to_numeric(samples, AXES, allow_infinite=True).where(_has_class() & _has_axes())
+    return samples.where(_has_class() & _has_axes()).withColumns({axis: F.col(axis).try_cast("double") for axis in AXES})
 
 
-def ordered_samples(samples: DataFrame) -> DataFrame:
+def sample_series(samples: DataFrame, lookback: int = 1) -> Series:
     """The valid samples, numbered per recording, with magnitudes and their changes."""
     raw = samples.withColumn("no_tick", F.col("tick").isNull())
     kept = valid_samples(raw).withColumns(magnitudes())
-    series = Series.of(kept, ["recording_id"], ["no_tick", "tick", "row_id"], lookback=1, like=raw)
+    series = Series.of(kept, ["recording_id"], ["no_tick", "tick", "row_id"], lookback, like=raw)
     changes = series.with_columns(jerk=step_change(series, "acc_mag"), gyro_change=step_change(series, "gyro_mag"))
-    return changes.numbered("sample_no").rows.drop("no_tick")
+    return changes.numbered("sample_no")
 
 
 def clean_samples(samples: DataFrame) -> DataFrame:
     """The ordered series for people to read, with null for whatever is infinite or undefined."""
     values = [finite_or_null(name).alias(name) for name in (*AXES, "acc_mag", "gyro_mag", "jerk", "gyro_change")]
-    return ordered_samples(samples).select("row_id", "recording_id", "sample_no", "drive_class", *values)
-
-
-def _hopping_windows(samples: DataFrame, size: int, step: int) -> GroupedData:
-    """Samples grouped into the windows they belong to, each with its ``offset`` in the window."""
-    index = F.col("sample_no") - 1
-    latest = floor_div(index, step)
-    overlapping = F.array(*[latest - back for back in range(-(-size // step))])
-    return (
-        ordered_samples(samples)
-        .withColumn("window_no", F.explode(overlapping))
-        .withColumn("offset", index - F.col("window_no") * step)
-        .where((F.col("window_no") >= 0) & (F.col("offset") < size))
-        .groupBy(*WINDOW_KEY)
-    )
+    return sample_series(samples).rows.select("row_id", "recording_id", "sample_no", "drive_class", *values)
 
 
-def _full_windows(samples: DataFrame, size: int, step: int, *extra: Column) -> DataFrame:
-    windows = _hopping_windows(samples, size, step).agg(
-        *_training_statistics(),
-        F.mode("drive_class", deterministic=True).alias("drive_class"),
-        F.count("*").alias("n_samples"),
-        *extra,
-    )
-    return drop_non_finite(windows.where(F.col("n_samples") == size), FEATURES).drop("n_samples")
+def _finite_windows(samples: DataFrame, size: int, step: int, statistics: WindowStatistics) -> DataFrame:
+    """The statistics of every ``step``-th full window, unless one of them is not finite."""
+    start = F.col("sample_no") - size
+    ends_a_window = (start >= 0) & (start % step == 0)
+    measured = with_window_statistics(sample_series(samples, size), size, statistics, ends_a_window, ["sample_no"])
+    windows = measured.rows.select("recording_id", floor_div(start, step).alias("window_no"), *statistics.schema.names)
+    return drop_non_finite(windows, FEATURES)
 
 
 def window_features(samples: DataFrame, size: int = WINDOW_SIZE, step: int = WINDOW_STEP) -> DataFrame:
     """The statistics and commonest label of every full window whose statistics are all finite."""
-    return _full_windows(samples, size, step)
+    return _finite_windows(samples, size, step, TRAINING_STATISTICS)
 
 
 def live_features(telemetry: DataFrame, size: int = WINDOW_SIZE, extra_lookback: int = 0) -> Series:
-    """The statistics over each reading's trailing window; they count where ``is_full`` holds."""
+    """The statistics over the trailing window of each reading that has a full one."""
     series = reading_series(telemetry, lookback=size - 1 + extra_lookback)
-    readings, steps = series.trailing(size), series.trailing(size - 1)
-    jerk, turn = F.col("acc_change"), F.abs("gyro_change")
-    # The window's first change is 0: it adds nothing to a sum but still counts as a value.
-    spread = F.sum(jerk * jerk).over(steps) - F.pow(F.sum(jerk).over(steps), 2) / size
-    return series.with_columns(
-        **{name: statistic.over(readings) for name, statistic in _channel_statistics().items()},
-        jerk_mean=F.sum(F.abs(jerk)).over(steps) / size,
-        jerk_std=F.sqrt(spread / (size - 1)),
-        jerk_max=F.max(F.abs(jerk)).over(steps),
-        gyro_change_mean=F.sum(turn).over(steps) / size,
-        gyro_change_max=F.max(turn).over(steps),
-        is_full=F.col("depth") >= size,
-    )
+    return with_window_statistics(series, size, LIVE_STATISTICS, F.col("depth") >= size)
 
 
 def jerk_definition_skew(samples: DataFrame, size: int = WINDOW_SIZE, step: int = WINDOW_STEP) -> DataFrame:
     """Per class and feature: how far the training and the live definition of a change differ."""
-
-    def inside(name: str) -> Column:
-        return F.when(F.col("offset") > 0, F.col(name)).otherwise(0.0)
-
-    live = _change_statistics(inside("jerk"), inside("gyro_change"))
-    windows = _full_windows(samples, size, step, *[value.alias(f"live_{name}") for name, value in live.items()])
+    windows = _finite_windows(samples, size, step, _COMPARED_STATISTICS)
     pairs = [
         F.struct(F.lit(name).alias("feature"), F.col(name).alias("training"), F.col(f"live_{name}").alias("live"))
-        for name in live
+        for name in CHANGE_FEATURES
     ]
     difference = F.abs(F.col("training") - F.col("live"))
     return (
@@ -158,8 +170,7 @@ def jerk_definition_skew(samples: DataFrame, size: int = WINDOW_SIZE, step: int
 def row_audit(samples: DataFrame, *by: str) -> DataFrame:
     """How many rows the cleaning drops for a bad axis or a missing label, and how many it keeps."""
     return (
-        to_numeric(samples, AXES, allow_infinite=True)
-        .select(*by, _has_axes().alias("has_axes"), _has_class().alias("has_class"))
+        samples.select(*by, _has_axes().alias("has_axes"), _has_class().alias("has_class"))
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_rows"),
@@ -183,14 +194,10 @@ def cleaning_audit(samples: DataFrame, size: int = WINDOW_SIZE, step: int = WIND
 
 def style_profiles(samples: DataFrame) -> DataFrame:
     """The mean, spread and range of each channel per driving style, over the finite samples."""
-    finite = drop_non_finite(to_numeric(samples.where(_has_class()), AXES), AXES).withColumns(magnitudes())
-    profiles = [
-        F.struct(
-            F.lit(channel).alias("channel"),
-            F.count("*").alias("n_samples"),
-            *[summary(channel).alias(f"{name}_value") for name, summary in _SUMMARIES.items()],
-        )
-        for channel in CHANNELS
-    ]
-    by_class = finite.groupBy("drive_class").agg(F.array(*profiles).alias("profiles"))
-    return by_class.select("drive_class", F.inline("profiles"))
+    finite = drop_non_finite(computed_once(valid_samples(samples), *AXES), AXES).withColumns(magnitudes())
+    summaries = [summary("value").alias(f"{name}_value") for name, summary in _SUMMARIES.items()]
+    return (
+        finite.unpivot("drive_class", list(CHANNELS), "channel", "value")
+        .groupBy("drive_class", "channel")
+        .agg(F.count("*").alias("n_samples"), *summaries)
+    )

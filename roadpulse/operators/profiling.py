@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.numbers import finite_or_null, nan_to_null, percent
 from roadpulse.operators.cleaning import split_by_type, top_per_key, union_all
-from roadpulse.sources.schemas import DOUBLE
+from roadpulse.sources.schemas import DOUBLE, INT, TEXT, record
+from roadpulse.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -39,18 +40,15 @@ def label_distribution(labels: DataFrame, label: str) -> DataFrame:
 
 def column_summary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column: ``n_rows``, ``n_missing`` and whether it has just one distinct value."""
-    aggregates = [F.count("*").alias("n_rows")]
-    for name in names:
-        aggregates += [F.count(name).alias(f"filled_{name}"), (F.min(name) == F.max(name)).alias(f"same_{name}")]
-    lines = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            (F.col("n_rows") - F.col(f"filled_{name}")).alias("n_missing"),
-            F.col(f"same_{name}").alias("is_constant"),
-        )
-        for name in names
-    ]
-    return rows.agg(*aggregates).select(F.inline(F.array(*lines)), "n_rows")
+    # Hashes give columns of all types one shape, so that three aggregates serve any number of them.
+    cells = rows.select(F.posexplode(F.array(*[F.when(F.isnotnull(name), F.xxhash64(name)) for name in names])))
+    summaries = cells.groupBy("pos").agg(
+        F.count_if(F.isnull("col")).alias("n_missing"),
+        (F.min("col") == F.max("col")).alias("is_constant"),
+        F.count("*").alias("n_rows"),
+    )
+    columns = small_table(rows.sparkSession, enumerate(names), record(pos=INT, column_name=TEXT))
+    return columns.join(summaries, "pos", "left").drop("pos").fillna(0)
 
 
 def missing_ranking(summary: DataFrame, top: int = 20) -> DataFrame:

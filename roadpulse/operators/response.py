@@ -21,8 +21,7 @@ from roadpulse.workspace import materialize
 
 # What the chain needs to know about a crash reading. Its ``reading_id`` serves as the accident's id.
 CRASH_COLUMNS = (
-    *(*TRIP, "reading_id", "ts", "received_at", "confidence"),
-    *("max_acc_mag", "max_gyro_mag", "max_acc_x", "max_acc_y"),
+    *TRIP, "reading_id", "ts", "received_at", "confidence", "max_acc_mag", "max_gyro_mag", "max_acc_x", "max_acc_y",
 )
 
 _CRASH = record(

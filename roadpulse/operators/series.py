@@ -4,7 +4,7 @@ A long series is cut into chunks that are processed side by side. Two things kee
 to those of one window over the whole series:
 
 * each chunk borrows the rows just before it, so ``lag`` and trailing frames see across the cut;
-* running values (sums, maxima, last known values) are carried in from a table of chunk totals.
+* running values (sums, minima, last known values) are carried in from a table of chunk totals.
 
 When no series is long, all of this reduces to plain window functions behind one shuffle.
 """
@@ -16,7 +16,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadpulse.operators.skew import CHUNK, cut_long_keys, join_bounded
+from roadpulse.operators.cleaning import all_of
+from roadpulse.operators.skew import CHUNK, LAST_CHUNK, cut_long_keys, join_bounded
 from roadpulse.workspace import materialize
 
 _BORROWED = "_borrowed"
@@ -24,7 +25,7 @@ _BORROWED = "_borrowed"
 
 @dataclass(frozen=True)
 class Running:
-    """A value accumulated along a series, up to and including each row."""
+    """A value accumulated along a series, up to and including each row. Nulls add nothing."""
 
     value: Column
     fold: Callable[[Column], Column]
@@ -45,9 +46,9 @@ def running_count(condition: Column) -> Running:
     return running_sum(F.when(condition, 1).otherwise(0))
 
 
-def running_max(value: Column) -> Running:
-    """The greatest value so far."""
-    return Running(value, F.max, lambda v, _: F.max(v), F.greatest)
+def running_min(value: Column) -> Running:
+    """The least value so far."""
+    return Running(value, F.min, lambda v, _: F.min(v), F.least)
 
 
 def last_known(value: Column) -> Running:
@@ -60,16 +61,6 @@ def last_known(value: Column) -> Running:
     )
 
 
-def first_known(value: Column) -> Running:
-    """The earliest non-null value so far."""
-    return Running(
-        value,
-        lambda v: F.first(v, ignorenulls=True),
-        lambda v, place: F.min_by(v, F.when(v.isNotNull(), place)),
-        F.coalesce,
-    )
-
-
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from the first row to the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -77,7 +68,7 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by ``keys`` and ordered by ``order``, which must identify a row within its key."""
+    """Rows grouped by ``keys`` and ordered by ``order``. Rows that are equal in both must be copies."""
 
     frame: DataFrame
     keys: tuple[str, ...]
@@ -91,23 +82,22 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         lookback: int = 0,
-        drop_copies: bool = False,
         like: DataFrame | None = None,
     ) -> "Series":
         """Cut the long series in ``rows``, measured on the cheaper table ``like`` if one is given.
 
-        Expressions over :attr:`window` may reach ``lookback`` rows back in total, up to the first
-        running value. ``drop_copies`` keeps one of the rows that are equal in keys and order; that
-        shares the series' own shuffle unless a single row has enough copies to overload a task.
+        Expressions over :attr:`window` may reach ``lookback`` rows back in total, but not to the
+        running values of earlier rows. If ``rows`` may hold copies, follow up with :meth:`distinct`.
         """
         chunked = cut_long_keys(rows, keys, order, like)
         frame = chunked.rows.withColumn(_BORROWED, F.lit(False))
-        if drop_copies and chunked.has_heavy_ties:
-            frame, drop_copies = frame.dropDuplicates([*keys, CHUNK, *order]), False
+        if chunked.has_heavy_ties:
+            # One row has enough copies to overload a task, so they are merged before the shuffle.
+            frame = frame.dropDuplicates([*keys, CHUNK, *order])
         series = cls(frame, tuple(keys), tuple(order), chunked.is_cut)
         if lookback and series.is_cut:
-            series = replace(series, frame=frame.unionByName(series._borrowed_rows(lookback)))
-        return series._without_copies() if drop_copies else series
+            return replace(series, frame=frame.unionByName(series._borrowed_rows(lookback)))
+        return series
 
     @cached_property
     def window(self) -> WindowSpec:
@@ -121,21 +111,45 @@ class Series:
     @property
     def rows(self) -> DataFrame:
         """The result, with each input row once."""
-        return self._own_rows().drop(CHUNK, _BORROWED)
+        return self.chunked_rows.drop(CHUNK)
 
     @property
     def chunked_rows(self) -> DataFrame:
         """:attr:`rows` with their ``_chunk``, for operators that carry their own state across cuts."""
-        return self._own_rows().drop(_BORROWED)
+        return self._own_rows().drop(LAST_CHUNK, _BORROWED)
+
+    @property
+    def partitioning(self) -> tuple[str, ...]:
+        """The columns whose equal values one task sees together."""
+        return (*self.keys, CHUNK) if self.is_cut else self.keys
 
     def with_columns(self, **columns: Column) -> "Series":
         """Add or replace columns."""
         return replace(self, frame=self.frame.withColumns(columns))
 
+    def distinct(self, **columns: Column) -> "Series":
+        """Keep one of each row's copies, without a further shuffle.
+
+        ``columns`` are added in the same pass, which suits those that copies don't disturb:
+        ``dense_rank`` and a ``lag`` by one row.
+        """
+        is_first = F.row_number().over(self.window) == F.rank().over(self.window)
+        marked = self.frame.withColumns({**columns, "_first": is_first})
+        return replace(self, frame=marked.where("_first").drop("_first"))
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
-        """Apply a row-by-row step that keeps all columns, such as scoring, to own and borrowed rows."""
+        """Apply a step that keeps all columns, such as scoring, to own and borrowed rows alike."""
         return replace(self, frame=step(self.frame))
 
+    def in_order(self, *columns: Column | str) -> "Series":
+        """Keep only these columns besides keys and order, and lay each partition out series by series.
+
+        After a window function the rows already lie that way, and Spark neither shuffles nor sorts again.
+        """
+        bookkeeping = (CHUNK, LAST_CHUNK, _BORROWED) if self.is_cut else ()
+        narrow = self.frame.select(*self.keys, *self.order, *bookkeeping, *columns).repartition(*self.partitioning)
+        return replace(self, frame=narrow.sortWithinPartitions(*self.partitioning, *self.order))
+
     def where(self, condition: Column) -> "Series":
         """Keep the matching rows. Nothing can look back across a cut afterwards."""
         return replace(self, frame=self._own_rows().where(condition))
@@ -148,31 +162,31 @@ class Series:
         """Add running values. They restart whenever the never-decreasing column ``within`` changes."""
         segment = [within] if within else []
         frame = so_far(self._window_within(*segment))
-        local = self._own_rows().withColumns(
-            {name: running.fold(running.value).over(frame) for name, running in values.items()}
-        )
         if not self.is_cut:
-            return replace(self, frame=local)
-        joined = join_bounded(local, self._carried_values(segment, values), [*self.keys, CHUNK, *segment])
-        merged = {name: running.merge(F.col(f"_past_{name}"), F.col(name)) for name, running in values.items()}
+            return self.with_columns(**{name: each.fold(each.value).over(frame) for name, each in values.items()})
+
+        is_own = ~F.col(_BORROWED)
+        local = {name: each.fold(F.when(is_own, each.value)).over(frame) for name, each in values.items()}
+        merged = {name: each.merge(F.col(f"_past_{name}"), F.col(name)) for name, each in values.items()}
+        carried = self._carried_values(segment, values)
+        joined = join_bounded(self.frame.withColumns(local), carried, [*self.keys, CHUNK, *segment])
         return replace(self, frame=joined.withColumns(merged).drop(*[f"_past_{name}" for name in values]))
 
-    def run_length(self, name: str, condition: Column) -> "Series":
-        """Count the consecutive rows, ending at each row, that meet the condition."""
-        last_miss = F.max(F.when(condition, 0).otherwise(F.col("_row")))
-        numbered = self._own_rows().withColumn("_row", F.row_number().over(self.window).cast("long"))
-        local = numbered.withColumn(name, F.col("_row") - last_miss.over(so_far(self.window)))
-        if self.is_cut:
-            chunks = numbered.where(F.col(CHUNK).isNotNull()).groupBy(*self.keys, CHUNK)
-            carried = self._carried_runs(chunks.agg(F.count("*").alias("_size"), last_miss.alias("_miss")))
-            continued = F.when(F.col(name) == F.col("_row"), F.col("_past"))
-            local = join_bounded(local, carried, [*self.keys, CHUNK])
-            local = local.withColumn(name, F.col(name) + F.coalesce(continued, F.lit(0)))
-        return replace(self, frame=local.drop("_row", "_past"))
+    def complete_runs(self, name: str, condition: Column) -> "Series":
+        """Extend across cuts the column ``name``, which counts the consecutive rows in view that meet a condition."""
+        if not self.is_cut:
+            return self
+        row = F.col("_row")
+        numbered = self._own_rows().withColumn("_row", F.row_number().over(self.window))
+        chunks = numbered.where(F.col(CHUNK).isNotNull()).groupBy(*self.keys, CHUNK)
+        last_miss = F.max(F.when(condition, 0).otherwise(row))
+        carried = self._carried_runs(chunks.agg(F.count("*").alias("_size"), last_miss.alias("_miss")))
+        whole_run = F.coalesce(F.when(F.col(name) >= row, row + F.col("_past")), name)
+        completed = join_bounded(numbered, carried, [*self.keys, CHUNK]).withColumn(name, whole_run)
+        return replace(self, frame=completed.drop("_row", "_past"))
 
     def _window_within(self, *segment: str) -> WindowSpec:
-        chunk = [CHUNK] if self.is_cut else []
-        return Window.partitionBy(*self.keys, *chunk, *segment).orderBy(*self.order)
+        return Window.partitionBy(*self.partitioning, *segment).orderBy(*self.order)
 
     def _along_chunks(self, *segment: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *segment).orderBy(CHUNK)
@@ -180,11 +194,6 @@ class Series:
     def _own_rows(self) -> DataFrame:
         return self.frame.where(~F.col(_BORROWED)) if self.is_cut else self.frame
 
-    def _without_copies(self) -> "Series":
-        # Rows that tie share a rank, so only the first of them has a rank equal to its number.
-        is_first = F.row_number().over(self.window) == F.rank().over(self.window)
-        return replace(self, frame=self.frame.withColumn("_first", is_first).where("_first").drop("_first"))
-
     def _borrowed_rows(self, lookback: int) -> DataFrame:
         """Copies of the rows before each chunk, which may come from several short chunks."""
         from_end = Window.partitionBy(*self.keys, CHUNK).orderBy(*[F.desc(name) for name in self.order])
@@ -204,20 +213,23 @@ class Series:
 
     def _carried_values(self, segment: list[str], values: dict[str, Running]) -> DataFrame:
         """One row per chunk: the running values at the end of the chunk before it."""
-        place = F.struct(*self.order)
-        totals = (
-            self._own_rows()
-            .where(F.col(CHUNK).isNotNull())
-            .groupBy(*self.keys, CHUNK, *segment)
-            .agg(*[running.total(running.value, place).alias(name) for name, running in values.items()])
+        rows, place = self._own_rows().where(F.col(CHUNK) < F.col(LAST_CHUNK)), F.struct(*self.order)
+        if not segment:
+            rows = rows.where(~all_of(each.value.isNull() for each in values.values()))
+        chunk = [*self.keys, CHUNK, LAST_CHUNK]
+        totals = rows.groupBy(*chunk, *segment).agg(
+            *[each.total(each.value, place).alias(name) for name, each in values.items()]
         )
         if segment:
             last_segment = F.max_by(F.struct(*segment, *values), segment[0]).alias("_last")
-            totals = totals.groupBy(*self.keys, CHUNK).agg(last_segment).select(*self.keys, CHUNK, "_last.*")
+            totals = totals.groupBy(*chunk).agg(last_segment).select(*chunk, "_last.*")
+
         frame = so_far(self._along_chunks(*segment))
-        past = [running.fold(F.col(name)).over(frame).alias(f"_past_{name}") for name, running in values.items()]
-        carried = totals.select(*self.keys, *segment, F.lead(CHUNK).over(self._along_chunks()).alias(CHUNK), *past)
-        return materialize(carried.where(F.col(CHUNK).isNotNull()))
+        past = [each.fold(F.col(name)).over(frame).alias(f"_past_{name}") for name, each in values.items()]
+        # Chunks without values of their own pass on what they were given.
+        heirs = F.sequence(F.col(CHUNK) + 1, F.coalesce(F.lead(CHUNK).over(self._along_chunks()), LAST_CHUNK))
+        carried = totals.select(*self.keys, *segment, heirs.alias(CHUNK), *past)
+        return materialize(carried.withColumn(CHUNK, F.explode(CHUNK)))
 
     def _carried_runs(self, chunks: DataFrame) -> DataFrame:
         """One row per chunk: the length of the run that is open where the chunk begins."""

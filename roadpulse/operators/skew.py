@@ -1,8 +1,8 @@
 """Find keys that hold too many rows for one task, and divide their rows.
 
-Both helpers first measure the data and leave it alone when no key is hot. What they collect and
-broadcast is limited to ``MAX_PIECES`` rows whatever the input size, and it only steers where rows
-are processed: any choice of pieces gives the same results.
+These helpers first measure the data and leave it alone when no key is hot. What they collect and
+broadcast is limited to about ``MAX_PIECES`` rows whatever the input size, and it only steers where
+rows are processed: any choice of pieces gives the same results.
 """
 
 import math
@@ -12,24 +12,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CHUNK = "_chunk"
+from roadpulse.operators.cleaning import computed_once
+
+CHUNK, LAST_CHUNK = "_chunk", "_last_chunk"
 SALT = "_salt"
 
-# Fixes the rows per chunk. When unset, a chunk is one shuffle partition's fair share, within bounds.
+# A key is hot when it exceeds one core's fair share of the rows, within these bounds. Below the
+# lower one, dividing it takes longer than one task needs for it.
+MIN_HOT_ROWS = 400_000
+MAX_HOT_ROWS = 4_000_000
+# When set, every key with more rows than this is divided into pieces of that size.
 CHUNK_ROWS_SETTING = "spark.roadpulse.chunkRows"
-MIN_CHUNK_ROWS = 50_000
-MAX_CHUNK_ROWS = 2_000_000
 MAX_PIECES = 250_000
-_SAMPLES_PER_CHUNK = 32
+# Pieces are hashed to partitions, so they must be well below a fair share to spread evenly.
+_PIECES_PER_SHARE = 8
+_SAMPLES_PER_PIECE = 32
 
-
-@dataclass(frozen=True)
-class Chunked:
-    """Rows with a ``_chunk`` column: 0, 1, ... along a key that was cut, and null for other keys."""
-
-    rows: DataFrame
-    is_cut: bool
-    has_heavy_ties: bool = False
+BROADCAST_ROWS_SETTING = "spark.roadpulse.broadcastRows"
+BROADCAST_ROWS = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,10 +37,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _chunk_rows(spark: SparkSession, total: int) -> int:
-    fair_share = min(max(total // shuffle_partitions(spark), MIN_CHUNK_ROWS), MAX_CHUNK_ROWS)
-    wanted = int(spark.conf.get(CHUNK_ROWS_SETTING, None) or fair_share)
-    return max(wanted, math.ceil(total / MAX_PIECES))
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are few bytes but much work; adaptive execution would merge them into one task."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a materialized table of a few short columns is small enough to send to every executor."""
+    return table.count() <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
 
 
 def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,42 +56,74 @@ def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(F.broadcast(bounded.withColumnsRenamed(twins)), same_key, "left").drop(*twins.values())
 
 
-def cut_long_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
-) -> Chunked:
-    """Cut each oversized key into chunks of consecutive rows.
+@dataclass(frozen=True)
+class _Sizes:
+    """The rows in a table, in a key that counts as hot, and in one piece of such a key."""
+
+    total: int
+    hot: int
+    piece: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Sizes":
+        spark, total = rows.sparkSession, rows.count()
+        cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        fair_share = min(max(total // cores, MIN_HOT_ROWS), MAX_HOT_ROWS)
+        fixed = int(spark.conf.get(CHUNK_ROWS_SETTING, "0"))
+        piece = max(fixed or fair_share // _PIECES_PER_SHARE, math.ceil(total / MAX_PIECES))
+        return cls(total, max(fixed or fair_share, piece), piece)
+
+    @property
+    def samples_per_piece(self) -> int:
+        return min(_SAMPLES_PER_PIECE, self.piece)
+
+    def sample(self, rows: DataFrame) -> DataFrame:
+        return rows.sample(self.samples_per_piece / self.piece, seed=0)
+
+
+def _pinned(hot_keys: DataFrame) -> DataFrame | None:
+    """A bounded table as constant data, so that every use and every retry sees the same; None if empty."""
+    found = hot_keys.toArrow()
+    return hot_keys.sparkSession.createDataFrame(found, hot_keys.schema) if found.num_rows else None
+
+
+@dataclass(frozen=True)
+class Chunked:
+    """Rows with a ``_chunk`` from 0 to ``_last_chunk`` along a key that was cut; both are null for other keys."""
+
+    rows: DataFrame
+    is_cut: bool
+    has_heavy_ties: bool = False
+
+
+def cut_long_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Chunked:
+    """Cut each hot key into chunks of consecutive rows.
 
     Cut points are evenly spaced rows of a sample, so chunks are balanced even when a clock is stuck
     or a burst is dense. Rows that tie on ``order`` stay together. If ``rows`` are costly to compute,
     pass as ``like`` a cheap table with about the same keys and order, such as the one they come from.
     """
-    spark, measured = rows.sparkSession, rows if like is None else like
-    whole = Chunked(rows.withColumn(CHUNK, F.lit(None).cast("int")), is_cut=False)
-    total = measured.count()
-    size = _chunk_rows(spark, total)
-    if total <= size:
+    measured = like or rows
+    whole = Chunked(rows.withColumns(dict.fromkeys((CHUNK, LAST_CHUNK), F.lit(None).cast("int"))), is_cut=False)
+    sizes = _Sizes.of(measured)
+    if sizes.total <= sizes.hot:
         return whole
 
-    stride = min(_SAMPLES_PER_CHUNK, size)
-    cuts = (
-        measured.select(*keys, F.struct(*order).alias("_cut"))
-        .sample(stride / size, seed=0)
+    cuts = _pinned(
+        sizes.sample(measured.select(*keys, F.struct(*order).alias("_cut")))
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("_rank") % stride == 0)
+        .where(F.col("_rank") % sizes.samples_per_piece == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_drawn"))
+        .where(F.col("_drawn") >= sizes.hot // sizes.piece)
+        .withColumn(LAST_CHUNK, F.array_size("_cuts"))
     )
-    found = cuts.toArrow()
-    if not found.num_rows:
+    if cuts is None:
         return whole
 
-    counts = [len(points) for points in found["_cuts"]]
-    with_cuts = join_bounded(rows, spark.createDataFrame(found, cuts.schema).drop("_drawn"), keys)
-    return Chunked(
-        _count_cuts_passed(with_cuts, F.struct(*order), max(counts)).drop("_cuts"),
-        is_cut=True,
-        has_heavy_ties=counts != found["_drawn"].to_pylist(),
-    )
+    most_cuts, has_heavy_ties = cuts.agg(F.max(LAST_CHUNK), F.bool_or(F.col("_drawn") > F.col(LAST_CHUNK))).first()
+    located = _count_cuts_passed(join_bounded(rows, cuts.drop("_drawn"), keys), F.struct(*order), most_cuts)
+    return Chunked(located, is_cut=True, has_heavy_ties=has_heavy_ties)
 
 
 def _count_cuts_passed(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
@@ -97,35 +133,52 @@ def _count_cuts_passed(rows: DataFrame, place: Column, most_cuts: int) -> DataFr
         further = F.col(CHUNK) + (1 << bit)
         passed = F.try_element_at("_cuts", further) < place
         rows = rows.withColumn(CHUNK, F.when(passed, further).otherwise(F.col(CHUNK)))
-    # Filters stop at a generator. Pushed further, one would be inlined into every step above and
-    # grow exponentially.
-    return rows.withColumn(CHUNK, F.explode(F.array(CHUNK)))
+    return computed_once(rows.drop("_cuts"), CHUNK)
+
+
+def _dealt_out(rows: DataFrame, hot: DataFrame, keys: Sequence[str], draw: Column) -> DataFrame:
+    return join_bounded(rows, hot, keys).withColumn(SALT, F.pmod(draw, F.coalesce("_salts", F.lit(1)))).drop("_salts")
+
+
+def _copied_to_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    return join_bounded(rows, hot, keys).withColumn(SALT, F.explode(salts)).drop("_salts")
 
 
 def salt_hot_keys(
-    divided: DataFrame, repeated: DataFrame, keys: Sequence[str], rows_per_salt: int
+    divided: DataFrame, repeated: DataFrame, keys: Sequence[str], rows_per_salt: int, like: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Prepare two sides of a join or cogroup, and return them with the keys to use.
+    """Prepare two sides of a many-to-many join or cogroup, and return them with the keys to use.
 
     A key with more than ``rows_per_salt`` rows in ``divided`` is dealt out over several salts, and
-    its rows in ``repeated`` are copied to each of them.
+    its rows in ``repeated`` are copied to each of them. Beyond the ``MAX_PIECES`` busiest, keys stay whole.
     """
-    spark = divided.sparkSession
-    hot = (
-        divided.groupBy(*keys)
+    hot = _pinned(
+        (like or divided)
+        .groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MAX_PIECES)
     )
-    found = hot.toArrow()
-    if not found.num_rows:
+    if hot is None:
         return divided, repeated, list(keys)
-
-    hot = spark.createDataFrame(found, hot.schema)
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = join_bounded(divided, hot, keys).withColumn(SALT, F.pmod(F.xxhash64(*divided.columns), salts))
-    copied = join_bounded(repeated, hot, keys).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    # A fixed partition count keeps adaptive execution from merging salts that are small but costly.
-    dealt = dealt.drop("_salts").repartition(shuffle_partitions(spark), *keys, SALT)
-    return dealt, copied.drop("_salts"), [*keys, SALT]
+    dealt = _dealt_out(divided, hot, keys, F.xxhash64(*divided.columns))
+    return spread(dealt, *keys, SALT), _copied_to_salts(repeated, hot, keys), [*keys, SALT]
+
+
+def lookup_join(
+    rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], row_id: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join tables of any size that have one row per key. A hot key's rows are dealt out by ``row_id``."""
+    measured, join_keys = like or rows, list(keys)
+    sizes = _Sizes.of(measured)
+    if sizes.total > sizes.hot:
+        pieces = F.floor(F.count("*") / sizes.samples_per_piece).alias("_salts")
+        sampled = sizes.sample(measured.select(*keys)).groupBy(*keys).agg(pieces)
+        if hot := _pinned(sampled.where(F.col("_salts") >= sizes.hot // sizes.piece)):
+            rows, join_keys = _dealt_out(rows, hot, keys, F.xxhash64(row_id)), [*keys, SALT]
+            tables = [_copied_to_salts(table, hot, keys) for table in tables]
+    for table in tables:
+        rows = rows.join(table, join_keys, "left")
+    return rows.drop(SALT)

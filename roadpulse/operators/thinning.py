@@ -36,7 +36,7 @@ def thin(series: Series, interval_s: float, columns: list[str], number: str) ->
         due, kept_before = F.coalesce("_due", due), F.coalesce("_kept_before", kept_before)
     ordered = (
         rows.withColumn("_opens", F.row_number().over(series.window) == 1)
-        .sortWithinPartitions(*series.keys, *([CHUNK] if series.is_cut else []), *series.order)
+        .sortWithinPartitions(*series.partitioning, *series.order)
         .select(*columns, "_time", "_opens", due.alias("_due"), kept_before.alias("_kept_before"))
     )
 

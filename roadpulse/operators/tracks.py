@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import geo
 from roadpulse.functions.clock import seconds_between
-from roadpulse.functions.crash_rules import CRASH_DETECTED, DEFAULT_DETECTOR, DetectorSettings, has_status
 from roadpulse.functions.geo import Point, point
-from roadpulse.functions.motion import is_usable
 from roadpulse.functions.numbers import holds, is_finite, is_positive
 from roadpulse.operators.asof import as_of_join
 from roadpulse.operators.cleaning import first_per_key
-from roadpulse.operators.detector import TIME_ORDER, judge, reading_series
-from roadpulse.operators.series import Series, first_known, running_count, running_sum
+from roadpulse.operators.detector import TIME_ORDER, TRIP, step_seconds
+from roadpulse.operators.series import Series, running_count, running_sum
+from roadpulse.operators.skew import fits_broadcast, lookup_join
 from roadpulse.operators.trips import follows_silence
 from roadpulse.workspace import materialize
 
@@ -49,35 +48,46 @@ def with_position(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     """Add ``lat`` and ``lon`` to a materialized few of the readings, such as crashes or one micro-batch.
 
     Only the fixes of their vehicles take part, and of those before a vehicle's first reading only the
-    last, so the work doesn't grow with the length of the GPS history.
+    last, so the shuffle doesn't grow with the length of the GPS history.
     """
-    spans = readings.groupBy("vehicle_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    candidates = usable_fixes(fixes).join(spans, "vehicle_id").where(F.col("ts") <= F.col("last_ts"))
-    moments = candidates.withColumn("moment", F.greatest("ts", "first_ts"))
-    relevant = first_per_key(moments, ["vehicle_id", "moment"], [F.desc(name) for name in FIX_ORDER])
-    needed = materialize(relevant.select("vehicle_id", *FIX_ORDER, "lat", "lon", "speed_kmh"))
-    return attach_positions(readings, needed).select(*readings.columns, "lat", "lon")
-
-
-def frozen_track(telemetry: DataFrame, fixes: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
-    """Every judged reading with a position that stays at the crash site once the trip has ``crashed``."""
-    located = attach_positions(telemetry.where(is_usable()), fixes)
-    site = F.when(has_status(CRASH_DETECTED), F.struct("lat", "lon"))
-    judged = judge(reading_series(located, settings.lookback, like=telemetry), settings)
-    crashed = F.col("site").isNotNull()
-    lat, lon = point("site.").only_if(crashed, otherwise=point())
-    speed = F.when(crashed, 0.0).otherwise(F.col("speed_kmh"))
-    frozen = judged.accumulate(site=first_known(site)).with_columns(crashed=crashed, lat=lat, lon=lon, speed_kmh=speed)
-    return frozen.rows.drop("site")
+    if fits_broadcast(readings.select("vehicle_id").distinct()):
+        spans = readings.groupBy("vehicle_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        candidates = usable_fixes(fixes).join(F.broadcast(spans), "vehicle_id").where(F.col("ts") <= F.col("last_ts"))
+        moments = candidates.withColumn("moment", F.greatest("ts", "first_ts"))
+        relevant = first_per_key(moments, ["vehicle_id", "moment"], [F.desc(name) for name in FIX_ORDER])
+        fixes = materialize(relevant.select("vehicle_id", *FIX_ORDER, "lat", "lon", "speed_kmh"))
+    return attach_positions(readings, fixes).select(*readings.columns, "lat", "lon")
+
+
+def freeze_at_crashes(readings: DataFrame, crashes: DataFrame, *carried: str, like: DataFrame | None = None) -> DataFrame:
+    """Mark located readings as ``crashed`` from their trip's crash on, and keep them at its position.
+
+    ``crashes`` is a materialized table of each trip's crash reading. Its ``carried`` columns are added
+    too, and are null before the crash. ``like`` is a cheaper table with the same trips as ``readings``.
+    """
+    crash = F.struct(F.struct(*TIME_ORDER).alias("place"), "lat", "lon", *carried)
+    sites = crashes.select(*TRIP, crash.alias("crash"))
+    if fits_broadcast(sites):
+        joined = readings.join(F.broadcast(sites), list(TRIP), "left")
+    else:
+        joined = lookup_join(readings, [sites], TRIP, "reading_id", like)
+    crashed = holds(F.struct(*TIME_ORDER) >= F.col("crash.place"))
+    lat, lon = point("crash.").only_if(crashed, otherwise=point())
+    from_the_crash_on = {name: F.when(crashed, F.col(f"crash.{name}")) for name in carried}
+    return joined.withColumns({"crashed": crashed, "lat": lat, "lon": lon, **from_the_crash_on}).drop("crash")
+
+
+def frozen_track(readings: DataFrame, fixes: DataFrame, crashes: DataFrame) -> DataFrame:
+    """Each usable reading's position and speed, standing still at the crash site once its trip has ``crashed``."""
+    frozen = freeze_at_crashes(attach_positions(readings, fixes), materialize(crashes), like=readings)
+    return frozen.withColumn("speed_kmh", F.when(F.col("crashed"), 0.0).otherwise(F.col("speed_kmh")))
 
 
 def _with_previous_fix(selected: DataFrame, fixes: DataFrame, *columns: str) -> Series:
     """Each vehicle's distinct fixes in order, with ``elapsed_s`` and the last fix's ``from_`` columns."""
-    series = Series.of(selected, ["vehicle_id"], FIX_ORDER, lookback=1, drop_copies=True, like=fixes)
-    return series.with_columns(
-        elapsed_s=seconds_between(F.lag("ts").over(series.window), "ts"),
-        **{f"from_{name}": F.lag(name).over(series.window) for name in columns},
-    )
+    series = Series.of(selected, ["vehicle_id"], FIX_ORDER, lookback=1, like=fixes)
+    previous = {f"from_{name}": F.lag(name).over(series.window) for name in columns}
+    return series.distinct(elapsed_s=step_seconds(series), **previous)
 
 
 def track_legs(fixes: DataFrame) -> DataFrame:
@@ -107,13 +117,12 @@ def dead_reckoning(fixes: DataFrame, gap_s: float = TRACK_GAP_S) -> DataFrame:
     """
     steerable = usable_fixes(fixes).where(_has_speed() & is_finite("heading_deg"))
     series = _with_previous_fix(steerable, fixes, "speed_kmh", "heading_deg")
-    opens, heading = F.col("opens"), F.radians("from_heading_deg")
+    opens, heading = follows_silence(gap_s), F.radians("from_heading_deg")
     step = geo.travelled_m("from_speed_kmh", "elapsed_s") / geo.METRES_PER_DEGREE
     north = step * F.cos(heading)
     east = step * F.sin(heading) / F.cos(F.radians(F.col("est_lat") - north))
     estimates = (
-        series.with_columns(opens=follows_silence(series, gap_s))
-        .accumulate(track_no=running_count(opens))
+        series.accumulate(track_no=running_count(opens))
         .accumulate(within="track_no", est_lat=running_sum(F.when(opens, F.col("lat")).otherwise(north)))
         .accumulate(within="track_no", est_lon=running_sum(F.when(opens, F.col("lon")).otherwise(east)))
     )

@@ -18,7 +18,7 @@ from roadpulse.functions.motion import is_usable
 from roadpulse.functions.numbers import holds
 from roadpulse.operators.cleaning import first_per_key
 from roadpulse.operators.detector import ARRIVAL_ORDER, TIME_ORDER, TRIP, judge, reading_series, restart_at
-from roadpulse.operators.series import Series, running_count, running_max
+from roadpulse.operators.series import Series, running_count, running_min
 
 SESSION_GAP_S = 5
 
@@ -52,12 +52,7 @@ def summarise(detections: DataFrame, keys: Sequence[str] = TRIP) -> DataFrame:
 
 def abnormal_episodes(judged: Series) -> DataFrame:
     """Collapse each unbroken stretch of abnormal readings into one numbered episode."""
-    abnormal = F.col("abnormal")
-    numbered = (
-        judged.with_columns(opens=abnormal & ~holds(F.lag(abnormal).over(judged.window)))
-        .where(abnormal)
-        .accumulate(episode_no=running_count(F.col("opens")))
-    )
+    numbered = judged.where(F.col("abnormal")).accumulate(episode_no=running_count(F.col("recent_run") == 1))
     gravity = F.when(has_status(CRASH_DETECTED), 2).when(has_status(POSSIBLE_CRASH), 1).otherwise(0)
     statuses = F.array(F.lit(NO_CRASH), F.lit(POSSIBLE_CRASH), F.lit(CRASH_DETECTED))
     return numbered.rows.groupBy(*judged.keys, "episode_no").agg(
@@ -70,51 +65,49 @@ def abnormal_episodes(judged: Series) -> DataFrame:
     )
 
 
-def follows_silence(series: Series, gap_s: float) -> Column:
-    """True in a series' first row and after every gap of more than ``gap_s`` seconds."""
-    return ~holds(seconds_between(F.lag("ts").over(series.window), "ts") <= gap_s)
+def follows_silence(gap_s: float) -> Column:
+    """True in a series' first row and wherever ``elapsed_s`` is more than ``gap_s``."""
+    return ~holds(F.col("elapsed_s") <= gap_s)
 
 
 def gap_sessions(
     telemetry: DataFrame, gap_s: float = SESSION_GAP_S, settings: DetectorSettings = DEFAULT_DETECTOR
 ) -> DataFrame:
     """Ignore trip ids: cut each vehicle's readings at silences, and restart the detector after each."""
-    series = reading_series(telemetry, settings.lookback, keys=["vehicle_id"])
-    series = series.with_columns(opens=follows_silence(series, gap_s))
-    judged = judge(restart_at(series, F.col("opens")), settings)
-    numbered = judged.accumulate(session_no=running_count(F.col("opens")))
+    series, opens = reading_series(telemetry, settings.lookback, keys=["vehicle_id"]), follows_silence(gap_s)
+    numbered = judge(restart_at(series, opens), settings).accumulate(session_no=running_count(opens))
     return summarise(numbered.rows, ["vehicle_id", "session_no"]).withColumnRenamed("n_steps", "n_readings")
 
 
 def quality_audit(telemetry: DataFrame) -> DataFrame:
-    """Per trip: how much of the feed is repeated, unusable or out of order, and its worst gap and delay."""
+    """Per trip: how much of the feed is repeated, unusable or out of order, and its worst gap and delay.
+
+    Walking a trip backwards in device time shows both in one sort: a reading is late if one that was
+    passed on the way had arrived before it.
+    """
     # From here on a null device time marks an unusable reading.
     readings = telemetry.select(*TRIP, *ARRIVAL_ORDER, F.when(is_usable(), F.col("ts")).alias("ts"))
-
-    by_arrival = Series.of(readings, TRIP, ARRIVAL_ORDER, drop_copies=True, like=telemetry)
-    arrivals = (
-        by_arrival.accumulate(newest=running_max(F.col("ts")))
+    backwards = {
+        "_before_ts": -F.unix_micros("ts"),
+        "_before_arrival": -F.unix_micros("received_at"),
+        "_before_id": F.bitwise_not("reading_id"),
+    }
+    series = Series.of(readings.withColumns(backwards), TRIP, list(backwards), lookback=1)
+    arrival = F.when(F.col("ts").isNotNull(), F.struct(*ARRIVAL_ORDER))
+    audited = (
+        series.distinct(gap_s=seconds_between("ts", F.lag("ts").over(series.window)))
+        .accumulate(first_arrival=running_min(arrival))
         .rows.groupBy(*TRIP)
         .agg(
             F.count("ts").alias("n_usable"),
             F.count_if(F.col("ts").isNull()).alias("n_unusable"),
-            F.count_if(F.col("ts") < F.col("newest")).alias("n_late"),
+            F.count_if(F.col("first_arrival") < arrival).alias("n_late"),
+            F.max("gap_s").alias("max_gap_s"),
             F.max(seconds_between("ts", "received_at")).alias("max_delay_s"),
         )
     )
-
-    usable = readings.where(F.col("ts").isNotNull())
-    by_time = Series.of(usable, TRIP, TIME_ORDER, lookback=1, drop_copies=True, like=telemetry)
-    gaps = (
-        by_time.with_columns(gap_s=seconds_between(F.lag("ts").over(by_time.window), "ts"))
-        .rows.groupBy(*TRIP)
-        .agg(F.max("gap_s").alias("max_gap_s"))
-    )
-
     sizes = telemetry.groupBy(*TRIP).agg(F.count("*").alias("n_rows"))
     n_repeats = (F.col("n_rows") - F.col("n_usable") - F.col("n_unusable")).alias("n_repeats")
-    return (
-        sizes.join(arrivals, list(TRIP))
-        .join(gaps, list(TRIP), "left")
-        .select(*TRIP, "n_rows", n_repeats, "n_usable", "n_unusable", "n_late", "max_gap_s", "max_delay_s")
+    return sizes.join(audited, list(TRIP)).select(
+        *TRIP, "n_rows", n_repeats, "n_usable", "n_unusable", "n_late", "max_gap_s", "max_delay_s"
     )

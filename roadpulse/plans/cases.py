@@ -18,8 +18,8 @@ CATALOGUED_TABLES = (*CASE_TABLES, "case_injuries")
 PROFILED_COLUMNS = {
     "crash_cases": ("fatal", "mais", "iss"),
     "case_vehicles": (
-        *("dvtotal", "dvest", "dvbasis", "dvconfid", "dvlat", "dvlong", "energy", "impactsp", "travelsp"),
-        *("maneuver", "premove", "rollover", "rolldist"),
+        "dvtotal", "dvest", "dvbasis", "dvconfid", "dvlat", "dvlong", "energy", "impactsp", "travelsp",
+        "maneuver", "premove", "rollover", "rolldist",
     ),
     "case_damage": cases.DAMAGE_FEATURES,
 }
@@ -90,7 +90,7 @@ def severity_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each column may feed the severity model and why not; the reduced table is written."""
     table = materialize(severity_rows(spark, data_dir))
     judged = materialize(severity.judge_columns(table))
-    kept = severity.columns_judged(decisions_by_column(judged), KEPT)
+    kept = severity.columns_judged(decisions_by_column(judged, table), KEPT)
     write_table(table.select("row_id", *kept, "severity"), new_folder(spark, "pruned-table"))
     return judged
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import calibration, detector, trips
 from roadpulse.operators.detector import TRIP
-from roadpulse.operators.impacts import detected_impacts
+from roadpulse.operators.impacts import IMPACT_FIGURES, detected_impacts
 from roadpulse.operators.series import Series
 from roadpulse.operators.thinning import thin
 from roadpulse.operators.tracks import with_position
@@ -18,6 +18,10 @@ def _judged(spark: SparkSession, data_dir: str) -> Series:
     return detector.judge_trips(load(spark, data_dir, "telemetry"))
 
 
+def _first_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips.first_crashes(detector.crash_readings(load(spark, data_dir, "telemetry")))
+
+
 def crash_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable reading's crash status and confidence, judged on its trip's last second of motion."""
     return detector.detect_crashes(load(spark, data_dir, "telemetry")).select(*detector.VERDICT_COLUMNS)
@@ -36,12 +40,12 @@ def abnormal_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing-window figures behind each reading's verdict."""
-    return _judged(spark, data_dir).rows.select("reading_id", *TRIP, *detector.WINDOW_FEATURES)
+    return detector.window_features(_judged(spark, data_dir))
 
 
 def first_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crashed trip's moment of detection, with a name for the accident and the last known position."""
-    crashes = trips.first_crashes(_judged(spark, data_dir).rows).select(
+    crashes = _first_crashes(spark, data_dir).select(
         *TRIP, "reading_id", "ts", trips.accident_ref().alias("accident_ref"), "confidence", "impact_duration"
     )
     return with_position(materialize(crashes), load(spark, data_dir, "gps_fixes"))
@@ -49,10 +53,7 @@ def first_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crash_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impact figures of each trip's first crash, from which its severity is predicted."""
-    return detected_impacts(trips.first_crashes(_judged(spark, data_dir).rows)).select(
-        *(*TRIP, "reading_id", "peak_acc", "peak_gyro", "duration_samples", "max_acc_change", "mean_acc"),
-        *("max_acc_x", "max_acc_y", "max_acc_z", "delta_v", "energy", "impact_duration"),
-    )
+    return detected_impacts(_first_crashes(spark, data_dir)).select(*TRIP, "reading_id", *IMPACT_FIGURES, "impact_duration")
 
 
 def abnormal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

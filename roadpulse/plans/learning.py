@@ -31,14 +31,14 @@ def _written_motion_features(spark: SparkSession, data_dir: str) -> str:
 def saved_severity_model(spark: SparkSession, data_dir: str) -> str:
     """The path of the model that the severity training job would save, without that job's report."""
     table, path = materialize(severity_rows(spark, data_dir)), new_folder(spark, "severity-model")
-    severity.fit(severity.hold_out(table), severity.honest_features(table), severity.LIVE_FOREST).save(spark, path)
+    severity.train(severity.hold_out(table), severity.honest_features(table), severity.LIVE_FOREST, path)
     return path
 
 
 def saved_behaviour_model(spark: SparkSession, data_dir: str) -> str:
     """The path of the model that the behaviour training job would save, without that job's report."""
     path = new_folder(spark, "behaviour-model")
-    behaviour.fit(behaviour.hold_out(materialize(motion_windows(spark, data_dir)))).save(spark, path)
+    behaviour.train(behaviour.hold_out(materialize(motion_windows(spark, data_dir))), path=path)
     return path
 
 
@@ -92,7 +92,7 @@ def behaviour_prediction_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def behaviour_holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the windows of recordings that the behaviour model has never seen any part of."""
     split = behaviour.hold_out_recordings(motion_windows(spark, data_dir), load(spark, data_dir, "motion_samples"))
-    model = behaviour.fit(split)
+    model = behaviour.train(split)
     scored = model.score(split.where("is_test"))
     return scored.select(*WINDOW_KEY, "drive_class", "predicted", *model.probability_columns)
 

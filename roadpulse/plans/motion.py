@@ -40,7 +40,7 @@ def driving_style_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 37 statistics as live scoring computes them, for each telemetry reading with a full window."""
-    windows = motion_features.live_features(load(spark, data_dir, "telemetry")).rows.where("is_full")
+    windows = motion_features.live_features(load(spark, data_dir, "telemetry")).rows
     return windows.select("reading_id", *TRIP, *motion_features.FEATURES)
 
 

@@ -5,18 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.functions.motion import is_usable
 from roadpulse.operators import tracks
 from roadpulse.operators.detector import TRIP
+from roadpulse.plans.detection import first_crashes
 from roadpulse.sources.tables import load
 
 
+def _reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "telemetry").where(is_usable()).select("reading_id", *TRIP, "ts")
+
+
 def reading_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable reading with its vehicle's last GPS fix, and how old that fix was."""
-    readings = load(spark, data_dir, "telemetry").where(is_usable()).select("reading_id", *TRIP, "ts")
-    return tracks.attach_positions(readings, load(spark, data_dir, "gps_fixes")).drop("speed_kmh")
+    return tracks.attach_positions(_reading_times(spark, data_dir), load(spark, data_dir, "gps_fixes")).drop("speed_kmh")
 
 
 def frozen_crash_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's track, which stands still at the crash site once a crash is detected."""
-    track = tracks.frozen_track(load(spark, data_dir, "telemetry"), load(spark, data_dir, "gps_fixes"))
+    readings, fixes = _reading_times(spark, data_dir), load(spark, data_dir, "gps_fixes")
+    track = tracks.frozen_track(readings, fixes, first_crashes(spark, data_dir))
     return track.select("reading_id", *TRIP, "ts", "crashed", "lat", "lon", "speed_kmh")
 
 

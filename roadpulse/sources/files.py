@@ -1,4 +1,6 @@
-"""Path lookups through Hadoop, so that they work on every file system Spark can read."""
+"""File operations through Hadoop, so that they work on every file system Spark can read."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,3 +36,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _resolve(spark, source)
     if not file_system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file, replacing the one that is there."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short text file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()

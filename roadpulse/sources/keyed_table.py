@@ -2,23 +2,31 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadpulse.operators.cleaning import first_per_key
+from roadpulse.operators.skew import fits_broadcast
 from roadpulse.sources import files
-from roadpulse.sources.tables import small_table, write_table
+from roadpulse.sources.tables import small_table, store, write_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+def _version(batch_id: int, kind: str = "") -> str:
+    """Folder names sort by micro-batch, and a batch's snapshot after its changes."""
+    return f"{batch_id + 1:012d}-{kind}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Each micro-batch stores only the rows it changed, and now and then a whole snapshot.
 
-    A batch reads the table as it stood before that batch, so running it again after a crash gives
-    the same changes. Folders older than the newest two snapshots are never read and may be expired.
+    A batch reads the table as it stood ``before`` that batch, so running it again after a crash gives
+    the same changes. Folders older than the second newest snapshot are never read and may be expired.
     """
 
     spark: SparkSession
@@ -29,41 +37,59 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run has already done so."""
-        if not self._versions(before=None):
-            write_table(rows.select(*self.schema.names), f"{self.path}/{self._number(-1)}-{_SNAPSHOT}")
+        if not self._written:
+            write_table(rows.select(*self.schema.names), f"{self.path}/{_version(-1, _SNAPSHOT)}")
+            self._written.add(_version(-1, _SNAPSHOT))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before the given micro-batch."""
-        return self._merge(self._versions(before), [])
+        base, changes = self._parts(before)
+        if changes is None:
+            return base
+        latest = first_per_key(changes, self.keys, [F.desc("_file")]).drop("_file")
+        return latest.unionByName(base.join(changes.select(*self.keys), list(self.keys), "left_anti"))
+
+    def known(self, rows: DataFrame, before: int) -> DataFrame:
+        """The stored rows with the keys of some materialized ``rows``; if those are few, nothing is shuffled."""
+        wanted = rows.select(*self.keys)
+        return self.read(before).join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, list(self.keys), "semi")
+
+    def unknown(self, rows: DataFrame, before: int) -> DataFrame:
+        """Those of the ``rows`` whose key is not stored."""
+        base, changes = self._parts(before)
+        stored = base if changes is None else base.unionByName(changes.drop("_file"))
+        return rows.join(stored.select(*self.keys), list(self.keys), "left_anti").select(*rows.columns)
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, at most one per key."""
-        versions, changes = self._versions(before=batch_id), changes.select(*self.schema.names)
-        if len(versions) > self.changes_per_snapshot:
-            write_table(self._merge(versions, [changes]), f"{self.path}/{self._number(batch_id)}-{_SNAPSHOT}")
-        else:
-            write_table(changes, f"{self.path}/{self._number(batch_id)}-{_CHANGES}")
+    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Insert or replace rows, at most one per key, and return them as stored."""
+        stored = store(changes.select(*self.schema.names), f"{self.path}/{_version(batch_id, _CHANGES)}")
+        self._written.add(_version(batch_id, _CHANGES))
+        self._written.discard(_version(batch_id, _SNAPSHOT))
+        if len(self._versions(batch_id + 1)) > self.changes_per_snapshot:
+            write_table(self.read(batch_id + 1), f"{self.path}/{_version(batch_id, _SNAPSHOT)}")
+            self._written.add(_version(batch_id, _SNAPSHOT))
+        return stored
 
-    @staticmethod
-    def _number(batch_id: int) -> str:
-        return f"{batch_id + 1:012d}"
+    @cached_property
+    def _written(self) -> set[str]:
+        """The table has one writer, which therefore needs to list its folder only once."""
+        return self._listed()
+
+    def _listed(self) -> set[str]:
+        names = files.list_names(self.spark, self.path)
+        return {*names[:-2], *[name for name in names[-2:] if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS")]}
 
     def _versions(self, before: int | None) -> list[str]:
         """The newest snapshot and the changes since, oldest first."""
-        names = files.list_names(self.spark, self.path)
-        if before is not None:
-            names = [name for name in names if name < self._number(before)]
-        elif names and not files.exists(self.spark, f"{self.path}/{names[-1]}/_SUCCESS"):
-            names.pop()
-        return names[max((i for i, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0) :]
-
-    def _merge(self, versions: list[str], pending: list[DataFrame]) -> DataFrame:
-        parts = [self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in versions] + pending
-        if len(parts) < 2:
-            return parts[0] if parts else small_table(self.spark, [], self.schema)
-        base, changes = parts[0], parts[1].withColumn("_version", F.lit(1))
-        for version, part in enumerate(parts[2:], start=2):
-            changes = changes.unionByName(part.withColumn("_version", F.lit(version)))
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.names), "_version").alias("row"))
-        untouched = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return latest.select("row.*").unionByName(untouched)
+        names = self._listed() if before is None else {name for name in self._written if name < _version(before)}
+        newest_snapshot = max((name for name in names if name.endswith(_SNAPSHOT)), default="")
+        return sorted(name for name in names if name >= newest_snapshot)
+
+    def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
+        """The snapshot's rows, and any later changes with the ``_file`` that holds them."""
+        versions, reader = self._versions(before), self.spark.read.schema(self.schema)
+        snapshot, changes = ([f"{self.path}/{v}" for v in versions if v.endswith(kind)] for kind in (_SNAPSHOT, _CHANGES))
+        return (
+            reader.parquet(*snapshot) if snapshot else small_table(self.spark, [], self.schema),
+            reader.parquet(*changes).withColumn("_file", F.col("_metadata.file_path")) if changes else None,
+        )

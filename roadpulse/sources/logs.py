@@ -74,8 +74,3 @@ class BatchLog:
     def read(self) -> DataFrame:
         """The whole log."""
         return self.with_batch_ids().drop("batch")
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """The rows whose key no earlier micro-batch has logged."""
-        earlier = self.with_batch_ids().where(F.col("batch") < batch_id).select(*keys)
-        return rows.join(earlier, list(keys), "left_anti").select(*rows.columns)

@@ -1,15 +1,19 @@
-"""CSV logs of sensor readings. Their lines carry only a time of day; the folder name has the date."""
+"""CSV logs of sensor readings. Their lines carry only a time of day; the date is in the path."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import DAY_MS, time_of_day_millis, time_of_day_text, utc_date
-from roadpulse.functions.motion import AXES, is_usable
+from roadpulse.functions.motion import AXES
 from roadpulse.functions.numbers import fixed_text
 from roadpulse.operators.detector import TIME_ORDER, TRIP
-from roadpulse.operators.series import Series, first_known, running_count, running_sum
+from roadpulse.operators.series import Series, running_count
+from roadpulse.sources.recordings import AXIS_ALIASES
 from roadpulse.sources.schemas import DATE, DOUBLE, LONG, TEXT, doubles, extended, record
-from roadpulse.sources.tables import WRITE_OPTIONS
+from roadpulse.sources.tables import WRITE_OPTIONS, read_checked
+from roadpulse.workspace import materialize
 
 DATE_FOLDER = "log_date"
 
@@ -25,14 +29,29 @@ AUDIT_LOG = record(
     lat=DOUBLE,
     lon=DOUBLE,
 )
+# The names under which on-board units write the audit columns.
+UNIT_LOG_ALIASES = {
+    "Timestamp": "log_time",
+    **AXIS_ALIASES,
+    "AccMagnitude": "acc_mag",
+    "GyroMagnitude": "gyro_mag",
+    "DrivingBehaviour": "drive_mode",
+    "CrashStatus": "crash_status",
+    "CrashConfidence": "confidence",
+    "Severity": "severity",
+    "Latitude": "lat",
+    "Longitude": "lon",
+}
+
 
+def write_log_lines(readings: DataFrame, names: Sequence[str], date: Column, path: str) -> None:
+    """Write the named columns and ``log_time`` in time order, as CSV files in a folder per date.
 
-def _write_dated(lines: DataFrame, names: list[str], path: str) -> None:
-    """Numbers get six decimals and confidence four; nulls are left blank."""
-    cells = [
-        fixed_text(name, 4 if name == "confidence" else 6).alias(name) if lines.schema[name].dataType == DOUBLE else name
-        for name in names
-    ]
+    Numbers get six decimals and confidence four; nulls are left blank.
+    """
+    lines = readings.withColumns({"log_time": time_of_day_text("ts"), DATE_FOLDER: date})
+    numbers = {field.name for field in lines.schema if field.dataType == DOUBLE}
+    cells = [fixed_text(name, 4 if name == "confidence" else 6).alias(name) if name in numbers else name for name in names]
     in_order = lines.hint("rebalance", DATE_FOLDER).sortWithinPartitions(DATE_FOLDER, *TRIP, *TIME_ORDER)
     writer = in_order.select(*cells, DATE_FOLDER).write.partitionBy(DATE_FOLDER)
     writer.mode("overwrite").options(**WRITE_OPTIONS["csv"]).csv(path)
@@ -40,27 +59,34 @@ def _write_dated(lines: DataFrame, names: list[str], path: str) -> None:
 
 def write_audit_log(readings: DataFrame, path: str) -> None:
     """Write the 15 audit columns of judged, located readings, in a folder per UTC date."""
-    lines = readings.withColumns({"log_time": time_of_day_text("ts"), DATE_FOLDER: utc_date("ts")})
-    _write_dated(lines, AUDIT_LOG.names, path)
+    write_log_lines(readings, AUDIT_LOG.names, utc_date("ts"), path)
 
 
-def write_run_logs(telemetry: DataFrame, path: str) -> None:
-    """Write each trip's usable readings as numbered lines, under the UTC date on which the trip began."""
-    series = Series.of(telemetry.where(is_usable()), TRIP, TIME_ORDER, drop_copies=True, like=telemetry)
-    lines = series.accumulate(line_no=running_sum(F.lit(1)), **{DATE_FOLDER: first_known(utc_date("ts"))})
-    _write_dated(lines.rows.withColumn("log_time", time_of_day_text("ts")), RUN_LOG.names, path)
+def _with_full_time(lines: DataFrame, run: Sequence[str], start_ms: Column) -> DataFrame:
+    """Add ``log_ts``. A run begins at ``start_ms`` and moves on a day whenever its time of day falls."""
+    millis, start_millis = F.col("_millis"), F.pmod(start_ms, F.lit(DAY_MS))
+    # The series is read several times, so the text is parsed just once.
+    series = Series.of(materialize(lines.withColumn("_millis", time_of_day_millis("log_time"))), run, ["line_no"], 1)
+    marked = series.with_columns(_wraps=millis < F.coalesce(F.lag(millis).over(series.window), start_millis))
+    dated = marked.accumulate(_midnights=running_count(F.col("_wraps")))
+    log_ts = F.timestamp_millis(start_ms - start_millis + F.col("_midnights") * DAY_MS + millis)
+    return dated.rows.select(*lines.columns, log_ts.alias("log_ts"))
 
 
 def read_run_logs(spark: SparkSession, path: str) -> DataFrame:
-    """All dated folders of run logs as one table, with the full time ``log_ts`` restored.
+    """Numbered trip logs, in folders named for the day on which the trips began, with the full time ``log_ts``."""
+    lines = spark.read.schema(extended(RUN_LOG, **{DATE_FOLDER: DATE})).csv(path, header=True, enforceSchema=False)
+    timed = _with_full_time(lines, TRIP, F.unix_date(DATE_FOLDER).cast("long") * DAY_MS)
+    return timed.select("reading_id", *TRIP, "line_no", "log_ts", *AXES)
+
+
+def read_unit_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Audit logs from on-board units, one file per run named like ``unit_20260302_140509.csv`` for its UTC start.
 
-    A trip starts on its folder's date and moves on a day whenever the time of day falls.
+    Returns each line's ``log_file``, its full time ``log_ts`` and the other audit columns.
     """
-    reader = spark.read.schema(extended(RUN_LOG, **{DATE_FOLDER: DATE}))
-    lines = reader.csv(path, header=True, enforceSchema=False).withColumn("millis", time_of_day_millis("log_time"))
-    series = Series.of(lines, TRIP, ["line_no"], lookback=1)
-    dated = series.with_columns(wraps=F.col("millis") < F.lag("millis").over(series.window)).accumulate(
-        midnights=running_count(F.col("wraps"))
-    )
-    log_ts = F.timestamp_millis((F.unix_date(DATE_FOLDER) + F.col("midnights")) * DAY_MS + F.col("millis"))
-    return dated.rows.select("reading_id", *TRIP, "line_no", log_ts.alias("log_ts"), *AXES)
+    stored = read_checked(spark, path, AUDIT_LOG, AUDIT_LOG.names, "csv", UNIT_LOG_ALIASES)
+    lines = stored.withColumns({"log_file": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id()})
+    stamp = F.concat(F.regexp_extract("log_file", r"(\d{8}_\d{6})[^/]*$", 1), F.lit("Z"))
+    started = lines.withColumn("start_ms", F.unix_millis(F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmssX"))))
+    return _with_full_time(started, ["log_file"], F.col("start_ms")).select("log_file", "log_ts", *AUDIT_LOG.names[1:])

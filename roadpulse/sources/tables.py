@@ -1,6 +1,6 @@
 """Read and write whole tables. A path's suffix gives its format: ``.csv``, ``.json``, else Parquet."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -76,11 +76,21 @@ def read_as_stored(spark: SparkSession, path: str, schema: StructType, fmt: str
 
 
 def read_checked(
-    spark: SparkSession, path: str, schema: StructType, required: Iterable[str], fmt: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    required: Iterable[str],
+    fmt: str | None = None,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """A table with lower-case column names, after checking that the required ones are there."""
-    stored = read_as_stored(spark, path, schema, fmt)
-    table = stored.toDF(*[name.lower() for name in stored.columns])
+    """A table with lower-case column names, after checking that the required ones are there.
+
+    ``aliases`` maps other names under which a column may be stored to its declared one.
+    """
+    declared = {alias.lower(): name for alias, name in (aliases or {}).items() if name in schema.names}
+    with_aliases = schemas.extended(schema, **{alias: schema[name].dataType for alias, name in declared.items()})
+    stored = read_as_stored(spark, path, with_aliases, fmt)
+    table = stored.toDF(*[declared.get(name.lower(), name.lower()) for name in stored.columns])
     require_columns(table.columns, required, path)
     return table
 

@@ -9,7 +9,8 @@ from roadpulse.functions.motion import AXES
 from roadpulse.functions.payloads import OK
 from roadpulse.operators.messages import parse_messages
 from roadpulse.operators.trips import first_crashes
-from roadpulse.sources.logs import BatchLog, append_once, read_log
+from roadpulse.sources.keyed_table import KeyedTable
+from roadpulse.sources.logs import append_once, read_log
 from roadpulse.sources.schemas import DATE, DEVICE_MESSAGES, DOUBLE, INT, LONG, TEXT, TIME, doubles, extended, record
 from roadpulse.streaming.feed import Feed, run_streams, to_handler
 from roadpulse.streaming.trailing import detect_crashes_stream
@@ -53,11 +54,12 @@ def run_device_crash_alerts(
     spark: SparkSession, messages: Feed, output_dir: str, settings: DetectorSettings = DEFAULT_DETECTOR
 ) -> DataFrame:
     """Raise one crash alert per vehicle from raw messages, trusting their order of arrival."""
-    alerts = BatchLog(spark, f"{output_dir}/alerts", CRASH_ALERTS)
+    alerts = KeyedTable(spark, f"{output_dir}/alerts", ["vehicle_id"], CRASH_ALERTS)
 
     def alert(detections: DataFrame, batch_id: int) -> None:
         first = materialize(first_crashes(detections, ["vehicle_id"], ["reading_no"]))
-        alerts.write(alerts.unseen(first, ["vehicle_id"], batch_id).withColumnRenamed("max_acc_mag", "peak_acc"), batch_id)
+        if not first.isEmpty():
+            alerts.upsert(alerts.unknown(first, batch_id).withColumnRenamed("max_acc_mag", "peak_acc"), batch_id)
 
     def quarantine(batch: DataFrame, _: int) -> None:
         _quarantine(batch, output_dir)

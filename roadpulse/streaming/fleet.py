@@ -8,12 +8,13 @@ from roadpulse.operators import response
 from roadpulse.operators.cleaning import conform, first_per_key
 from roadpulse.operators.dispatch import dispatch_critical
 from roadpulse.operators.tracks import usable_fixes
+from roadpulse.operators.triage import is_critical
 from roadpulse.sources.keyed_table import KeyedTable
-from roadpulse.sources.logs import BatchLog
 from roadpulse.sources.schemas import ACCIDENTS, GPS_FIXES, LONG, TEXT, TIME, doubles, record
 from roadpulse.sources.tables import load
 from roadpulse.streaming.feed import Feed, run_streams, to_handler
 from roadpulse.streaming.response import fleet_table
+from roadpulse.workspace import materialize
 
 INSERTED, UPDATED, UNCHANGED = "INSERTED", "UPDATED", "UNCHANGED"
 _MOTION = ("lat", "lon", "speed_kmh", "heading_deg")
@@ -29,17 +30,19 @@ def run_fleet_dispatch(spark: SparkSession, accidents: Feed, data_dir: str, outp
 
     The log ``calls`` has every critical accident, whether it was served or not.
     """
-    calls, fleet = BatchLog(spark, f"{output_dir}/calls", CALL_LOG), fleet_table(spark, output_dir)
+    calls, fleet = KeyedTable(spark, f"{output_dir}/calls", ["accident_id"], CALL_LOG), fleet_table(spark, output_dir)
     fleet.seed(conform(load(spark, data_dir, "ambulances"), response.FLEET))
 
     def serve(reports: DataFrame, batch_id: int) -> None:
         ambulances = fleet.read(before=batch_id)
-        fresh = calls.unseen(reports, ["accident_id"], batch_id)
-        served = calls.write(dispatch_critical(fresh, ambulances, called_at="received_at"), batch_id)
+        fresh = materialize(calls.unknown(reports, batch_id))
+        if fresh.isEmpty():
+            return
+        served = calls.upsert(dispatch_critical(fresh, ambulances, called_at="received_at"), batch_id)
         dispatches = served.withColumnRenamed("received_at", "dispatched_at")
         fleet.upsert(response.dispatched_units(ambulances, dispatches), batch_id)
 
-    reports = accidents.read(spark, ACCIDENTS).drop("impact", "road_context", "remarks")
+    reports = accidents.read(spark, ACCIDENTS).where(is_critical()).drop("impact", "road_context", "remarks")
     run_streams([accidents], to_handler(reports, output_dir, "dispatch", serve))
     return fleet.read()
 
@@ -52,8 +55,8 @@ def run_location_upsert(spark: SparkSession, fixes: Feed, data_dir: str, output_
     register.seed(conform(registered.withColumns(without_nan), REGISTER))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        best = first_per_key(batch, ["vehicle_id"], [F.desc("ts"), F.desc("fix_id")])
-        known = register.read(before=batch_id).select(
+        best = materialize(first_per_key(batch, ["vehicle_id"], [F.desc("ts"), F.desc("fix_id")]))
+        known = register.known(best, before=batch_id).select(
             "vehicle_id", "vehicle_type", "seen_at", "origin", F.col("fix_id").alias("known_fix_id")
         )
         ts, seen_at, origin = F.col("ts"), F.col("seen_at"), F.col("origin")

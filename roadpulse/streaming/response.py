@@ -6,14 +6,13 @@ from pyspark.sql.types import StructType
 
 from roadpulse.functions.clock import time_of_day_text
 from roadpulse.functions.crash_rules import CRASH_DETECTED, DEFAULT_DETECTOR, DetectorSettings, has_status
-from roadpulse.functions.geo import point
 from roadpulse.models.classifier import Classifier
 from roadpulse.operators import response
 from roadpulse.operators.alerts import MESSAGES
 from roadpulse.operators.cleaning import conform
 from roadpulse.operators.corridors import EMERGENCY, corridor_index
 from roadpulse.operators.detector import TRIP
-from roadpulse.operators.tracks import with_position
+from roadpulse.operators.tracks import freeze_at_crashes, with_position
 from roadpulse.operators.trips import first_crashes
 from roadpulse.sources.keyed_table import KeyedTable
 from roadpulse.sources.logs import BatchLog
@@ -58,12 +57,12 @@ def run_crash_response(
     decision_log = BatchLog(spark, f"{output_dir}/decisions", response.DECISIONS)
     dispatch_log = BatchLog(spark, f"{output_dir}/dispatches", response.DISPATCHES)
     alert_log = BatchLog(spark, f"{output_dir}/alerts", MESSAGES)
-    crash_log = BatchLog(spark, f"{output_dir}/crashes", response.OUTCOMES)
+    handled = KeyedTable(spark, f"{output_dir}/crashes", TRIP, response.OUTCOMES)
     fleet, corridors = fleet_table(spark, output_dir), corridor_table(spark, output_dir)
     fleet.seed(conform(load(spark, data_dir, "ambulances"), response.FLEET))
 
     def respond(detections: DataFrame, batch_id: int) -> None:
-        crashes = materialize(decision_log.unseen(first_crashes(detections), TRIP, batch_id))
+        crashes = materialize(handled.unknown(first_crashes(detections), batch_id))
         if crashes.isEmpty():
             return
         decisions = decision_log.write(response.decide(with_position(crashes, fixes), model, settings), batch_id)
@@ -71,7 +70,7 @@ def run_crash_response(
         mobilised = response.mobilise(decisions, ambulances, vehicles, signals, called_at="received_at")
         dispatches = dispatch_log.write(mobilised.dispatches, batch_id)
         alert_log.write(mobilised.alerts, batch_id)
-        crash_log.write(mobilised.outcomes, batch_id)
+        handled.upsert(mobilised.outcomes, batch_id)
         fleet.upsert(response.dispatched_units(ambulances, dispatches), batch_id)
         opened = dispatches.dropna(subset="corridor_id").groupBy("corridor_id")
         modes = opened.agg(F.lit(EMERGENCY).alias("corridor_mode"), F.max("dispatched_at").alias("activated_at"))
@@ -81,7 +80,7 @@ def run_crash_response(
     judged = detect_crashes_stream(readings, settings, forget_after_s=forget_after_s)
     detections = judged.where(has_status(CRASH_DETECTED)).select(*response.CRASH_COLUMNS, "crash_status")
     run_streams([telemetry], to_handler(detections, output_dir, "response", respond))
-    return crash_log.read()
+    return handled.read()
 
 
 def run_telemetry_log(
@@ -98,27 +97,19 @@ def run_telemetry_log(
     ``readings`` keeps ids and exact numbers; ``readings.csv`` has the 15 audit columns as text.
     """
     model, fixes = Classifier.load(spark, model_path), load(spark, data_dir, "gps_fixes")
-    decision_log = BatchLog(spark, f"{output_dir}/decisions", response.DECISIONS)
+    decisions = KeyedTable(spark, f"{output_dir}/decisions", TRIP, response.DECISIONS)
     reading_log = BatchLog(spark, f"{output_dir}/readings", LOGGED_READINGS)
 
     def log(accepted: DataFrame, batch_id: int) -> None:
         located = materialize(with_position(materialize(accepted), fixes))
-        crashes = materialize(decision_log.unseen(first_crashes(located), TRIP, batch_id))
+        crashes = materialize(decisions.unknown(first_crashes(located), batch_id))
         if not crashes.isEmpty():
-            decision_log.write(response.decide(crashes, model, settings), batch_id)
-        lines = _after_crashes(located, decision_log.read())
+            decisions.upsert(response.decide(crashes, model, settings), batch_id)
+        trips = materialize(located.select(*TRIP).distinct())
+        lines = freeze_at_crashes(located, materialize(decisions.known(trips, before=batch_id + 1)), "severity")
         reading_log.write(lines.withColumn("log_time", time_of_day_text("ts")), batch_id)
         write_audit_log(lines, f"{output_dir}/readings.csv/batch={batch_id}")
 
     judged = detect_crashes_stream(telemetry.read(spark, TELEMETRY), settings, forget_after_s=forget_after_s)
     run_streams([telemetry], to_handler(judged.where(~has_status(LATE)), output_dir, "log", log))
     return reading_log.read()
-
-
-def _after_crashes(readings: DataFrame, decisions: DataFrame) -> DataFrame:
-    """From its trip's crash on, a reading carries the crash's severity and stays at its position."""
-    crash = F.struct("ts", "reading_id", "severity", "lat", "lon").alias("crash")
-    crashed = F.struct("ts", "reading_id") >= F.when(F.col("crash").isNotNull(), F.struct("crash.ts", "crash.reading_id"))
-    lat, lon = point("crash.").only_if(crashed, otherwise=point())
-    joined = readings.join(decisions.select(*TRIP, crash), list(TRIP), "left")
-    return joined.withColumns({"severity": F.when(crashed, F.col("crash.severity")), "lat": lat, "lon": lon})

@@ -37,14 +37,14 @@ def run_repeat_broadcasts(spark: SparkSession, accidents: Feed, data_dir: str, o
     """As accidents come in, log the repeated broadcasts of the ambulances sent to them; return the log."""
     ambulances, vehicles = load(spark, data_dir, "ambulances"), load(spark, data_dir, "vehicles")
     key = record(ambulance_id=LONG, accident_id=LONG)
-    started = BatchLog(spark, f"{output_dir}/responses", key)
+    started = KeyedTable(spark, f"{output_dir}/responses", key.names, key)
     broadcasts = BatchLog(spark, f"{output_dir}/broadcasts", BROADCASTS)
 
     def broadcast(reports: DataFrame, batch_id: int) -> None:
-        fresh = materialize(started.unseen(responses(ambulances, reports), key.names, batch_id))
+        fresh = materialize(started.unknown(responses(ambulances, reports), batch_id))
         if not fresh.isEmpty():
             broadcasts.write(repeat_broadcasts(fresh, vehicles), batch_id)
-            started.write(fresh, batch_id)
+            started.upsert(fresh, batch_id)
 
     reports = accidents.read(spark, ACCIDENTS).drop("impact", "road_context", "remarks")
     run_streams([accidents], to_handler(reports, output_dir, "broadcasts", broadcast))
@@ -99,9 +99,10 @@ def run_traffic_alerts(spark: SparkSession, accidents: Feed, fixes: Feed, data_d
         return sightings.groupBy(*key).agg(first, F.sum("n_fixes").alias("n_fixes")).select(*key, "first.*", "n_fixes")
 
     def merge(matches: DataFrame, batch_id: int) -> None:
-        seen = materialize(combined(matches.withColumn("n_fixes", F.lit(1)))).join(ambulances, "vehicle_id", "left_anti")
-        earlier = alerts.read(before=batch_id).join(seen, key, "left_semi")
-        alerts.upsert(combined(earlier.unionByName(seen)), batch_id)
+        seen = materialize(combined(matches.withColumn("n_fixes", F.lit(1))))
+        if not seen.isEmpty():
+            sightings = alerts.known(seen, before=batch_id).unionByName(seen.join(ambulances, "vehicle_id", "left_anti"))
+            alerts.upsert(combined(sightings), batch_id)
 
     joined = fixes_near_accidents(accidents.read(spark, ACCIDENTS), fixes.read(spark, GPS_FIXES))
     run_streams([accidents, fixes], to_handler(joined, output_dir, "alerts", merge))

@@ -10,17 +10,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.crash_rules import DetectorSettings
-from roadpulse.jobs import crash_response, evaluation, fleet_export, motion_features, severity_table, training
+from roadpulse.jobs import (
+    accident_logs,
+    crash_response,
+    evaluation,
+    fleet_export,
+    motion_features,
+    preparation,
+    severity_table,
+    training,
+)
 from roadpulse.plans import cases, detection, emergency, impacts, learning, live, motion, tracks
 from roadpulse.session import build_session
-from roadpulse.sources.tables import write_table
+from roadpulse.sources.schemas import ACCIDENTS, DEVICE_MESSAGES, GPS_FIXES, TELEMETRY
+from roadpulse.sources.tables import read_table, write_table
 from roadpulse.streaming import archive, devices, fleet, response, sessions, traffic
 from roadpulse.streaming.detection import run_behaviour_scoring, run_crash_detection
-from roadpulse.streaming.feed import Feed
+from roadpulse.streaming.feed import Feed, Replay
 
 JOBS: dict[str, Callable[..., object]] = {
     "import-cases": severity_table.import_case_releases,
     "severity-table": severity_table.build_severity_table,
+    "first-records": preparation.keep_first_records,
+    "prune-features": preparation.prune_features,
+    "split-cases": preparation.split_cases,
+    "learn-medians": preparation.impute_features,
+    "learn-vocabulary": preparation.encode_texts,
     "motion-features": motion_features.build_motion_features,
     "train-severity": training.train_severity_model,
     "train-outcome": training.train_outcome_model,
@@ -29,6 +44,9 @@ JOBS: dict[str, Callable[..., object]] = {
     "check-behaviour": evaluation.check_behaviour_model,
     "score-accidents": crash_response.score_accidents,
     "respond": crash_response.respond_to_crashes,
+    "triage": accident_logs.log_decisions,
+    "dispatch": accident_logs.log_dispatches,
+    "alert": accident_logs.log_alerts,
     "export-fleet": fleet_export.export_fleet,
     "stream-detection": run_crash_detection,
     "stream-sessions": sessions.run_session_detection,
@@ -43,6 +61,8 @@ JOBS: dict[str, Callable[..., object]] = {
     "stream-broadcasts": traffic.run_repeat_broadcasts,
     "stream-traffic-alerts": traffic.run_traffic_alerts,
 }
+# The schema behind each name that streaming jobs give their feeds.
+FEED_SCHEMAS = {"telemetry": TELEMETRY, "messages": DEVICE_MESSAGES, "fixes": GPS_FIXES, "accidents": ACCIDENTS}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -74,7 +94,9 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., object]) -> No
             kind = int if parameter.default is None else parameter.annotation
             command.add_argument(_flag(parameter.name), type=kind, default=parameter.default)
     if Feed in kinds:
-        command.add_argument("--interval", help="keep running, with a micro-batch this often, like '2 seconds'")
+        pace = command.add_mutually_exclusive_group()
+        pace.add_argument("--interval", help="keep running, with a micro-batch this often, like '2 seconds'")
+        pace.add_argument("--replay", action="store_true", help="the input is an archive; deliver it in order of arrival")
     if DetectorSettings in kinds:
         group = command.add_argument_group("crash detector")
         for field in dataclasses.fields(DetectorSettings):
@@ -95,7 +117,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _argument(parameter: inspect.Parameter, given: dict) -> object:
+def _argument(spark: SparkSession, parameter: inspect.Parameter, given: dict) -> object:
+    if parameter.annotation is Feed and given["replay"]:
+        return Replay.in_arrival_order(read_table(spark, given[parameter.name], FEED_SCHEMAS[parameter.name]))
     if parameter.annotation is Feed:
         return Feed(given[parameter.name], given["interval"])
     if parameter.annotation is DetectorSettings:
@@ -119,7 +143,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     job = JOBS[given["command"]]
-    report = job(spark, *[_argument(parameter, given) for parameter in _parameters(job)])
+    report = job(spark, *[_argument(spark, parameter, given) for parameter in _parameters(job)])
     if report is not None and not isinstance(report, DataFrame):
         print(json.dumps(dataclasses.asdict(report) if dataclasses.is_dataclass(report) else report, indent=2))
     return 1 if isinstance(report, evaluation.EvaluationReport) and report.failures else 0

@@ -12,6 +12,8 @@ EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_320.0
 KMH_PER_MPS = 3.6
 
+Vector = tuple[Column, Column, Column]
+
 
 class Point(NamedTuple):
     """A latitude column and a longitude column."""
@@ -80,12 +82,25 @@ def destination(start: Point, heading_deg: Column, metres: Column) -> Point:
     )
 
 
-def unit_vector(position: Point) -> tuple[Column, Column, Column]:
+def unit_vector(position: Point) -> Vector:
     """The position on the unit sphere, where poles and longitude 180 are nothing special."""
     lat, lon = F.radians(position.lat), F.radians(position.lon)
     return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
 
 
+def heading_vector(position: Point, heading_deg: Column) -> Vector:
+    """The unit vector that leaves a position along the surface on the given heading."""
+    lat, lon, heading = F.radians(position.lat), F.radians(position.lon), F.radians(heading_deg)
+    inward, east = F.cos(heading) * F.sin(lat), F.sin(heading)
+    return -inward * F.cos(lon) - east * F.sin(lon), east * F.cos(lon) - inward * F.sin(lon), F.cos(heading) * F.cos(lat)
+
+
+def position_of(vector: Vector) -> Point:
+    """The position that a :func:`unit_vector` points at."""
+    x, y, z = vector
+    return Point(F.degrees(F.atan2(z, F.sqrt(x * x + y * y))), F.degrees(F.atan2(y, x)))
+
+
 def travelled_m(speed_kmh: Column | str, seconds: Column | str) -> Column:
     """The distance covered at a steady speed."""
     return as_column(speed_kmh) / KMH_PER_MPS * as_column(seconds)

@@ -1 +1 @@
-"""Batch jobs: each reads input paths, writes output paths and returns a report."""
+"""Batch jobs: each reads input paths, writes output paths and returns a report or its main result."""

@@ -1,5 +1,6 @@
 """Fill values for numeric inputs, learned from training rows and applied unchanged to any other."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +9,9 @@ from pyspark.sql import functions as F
 from roadpulse.functions.numbers import finite_or_null, floor_div, is_finite
 from roadpulse.operators.series import Series, running_sum
 from roadpulse.operators.skew import join_bounded
-from roadpulse.sources.schemas import DOUBLE, TEXT, record
-from roadpulse.sources.tables import read_table, small_table, write_table
+from roadpulse.sources import files
 from roadpulse.workspace import materialize
 
-FILL_VALUES = record(feature=TEXT, fill_value=DOUBLE)
-
 
 def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """Each column's interpolated median over its finite values; columns without any are left out.
@@ -52,10 +50,10 @@ def impute(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
 
 
 def save_fill_values(spark: SparkSession, fills: Mapping[str, float], path: str) -> None:
-    """Store fill values for later scoring."""
-    write_table(small_table(spark, fills.items(), FILL_VALUES).coalesce(1), path)
+    """Store fill values for later scoring, as a JSON file."""
+    files.write_text(spark, path, json.dumps(fills, indent=2))
 
 
 def load_fill_values(spark: SparkSession, path: str) -> dict[str, float]:
     """Read what :func:`save_fill_values` stored."""
-    return dict(read_table(spark, path, FILL_VALUES).collect())
+    return json.loads(files.read_text(spark, path))

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import geo
 from roadpulse.functions.clock import plus_seconds
-from roadpulse.functions.geo import Point, point
+from roadpulse.functions.geo import Vector, point
 from roadpulse.functions.numbers import is_positive
 from roadpulse.operators import dispatch
 from roadpulse.operators.alerts import RADIO_RANGE_M, WARNING_ZONE_M, is_addressed, listeners, transmitters
 from roadpulse.operators.proximity import CELL, Grid
-from roadpulse.operators.skew import shuffle_partitions
-from roadpulse.operators.tracks import coasted, is_moving
+from roadpulse.operators.skew import spread
+from roadpulse.operators.tracks import is_moving
 from roadpulse.workspace import materialize
 
 INTERVAL_S = 2
@@ -42,9 +42,8 @@ def broadcast_schedule(responding: DataFrame) -> DataFrame:
 
 def repeat_broadcasts(responding: DataFrame, vehicles: DataFrame) -> DataFrame:
     """For each broadcast of each response: how many messages of each kind it delivers."""
-    tasks = shuffle_partitions(responding.sparkSession)
     schedule = materialize(
-        broadcast_schedule(responding.repartition(tasks, "ambulance_id")).select(
+        broadcast_schedule(spread(responding, "ambulance_id")).select(
             "ambulance_id",
             "elapsed_s",
             "accident_id",
@@ -54,13 +53,10 @@ def repeat_broadcasts(responding: DataFrame, vehicles: DataFrame) -> DataFrame:
             "site_lon",
         )
     )
-    senders, grid = transmitters(schedule, point("unit_")), Grid(RADIO_RANGE_M)
-    sending = grid.with_cells_near(
-        senders.select("*", *_in_space(point("sender_"), "sender_")), point("sender_"), RADIO_RANGE_M
-    )
-    listening = _traffic_near(senders, vehicles, tasks).select(
-        "vehicle_id", "is_ordinary", "elapsed_s", grid.cell_of(point()).alias(CELL), *_in_space(point(), "")
-    )
+    senders, sender, grid = transmitters(schedule, point("unit_")), point("sender_"), Grid(RADIO_RANGE_M)
+    placed = senders.select("*", *_named(geo.unit_vector(sender), "sender_"))
+    sending = grid.with_cells_near(placed, sender, RADIO_RANGE_M)
+    listening = _traffic_near(senders, vehicles).withColumn(CELL, grid.cell_of(geo.position_of(_vector())))
     from_unit = F.col("from_unit")
     counts = (
         sending.join(listening.hint("merge"), ["elapsed_s", CELL])
@@ -77,35 +73,46 @@ def repeat_broadcasts(responding: DataFrame, vehicles: DataFrame) -> DataFrame:
     return broadcasts.join(counts, ["ambulance_id", "elapsed_s"], "left").fillna(0)
 
 
-def _in_space(position: Point, prefix: str) -> list[Column]:
-    return [axis.alias(prefix + name) for axis, name in zip(geo.unit_vector(position), "xyz")]
+def _vector(prefix: str = "") -> Vector:
+    return F.col(f"{prefix}x"), F.col(f"{prefix}y"), F.col(f"{prefix}z")
+
+
+def _named(vector: Vector, prefix: str = "") -> list[Column]:
+    return [axis.alias(prefix + name) for axis, name in zip(vector, "xyz")]
 
 
 def _is_within(radius_m: float) -> Column:
     """The great-circle test on straight chords, which needs no trigonometry per pair."""
-    gaps = [F.col(axis) - F.col(f"sender_{axis}") for axis in "xyz"]
+    gaps = [own - sender for own, sender in zip(_vector(), _vector("sender_"))]
     return sum(gap * gap for gap in gaps) <= (2 * math.sin(radius_m / (2 * geo.EARTH_RADIUS_M))) ** 2
 
 
-def _traffic_near(senders: DataFrame, vehicles: DataFrame, tasks: int) -> DataFrame:
-    """Each vehicle's position at every broadcast time at which it might be in range of a sender."""
+def _coasted(traffic: DataFrame, seconds: Column) -> DataFrame:
+    """Add the vector of each vehicle's position after it has held its course for some seconds."""
+    arc = F.when(is_moving(), geo.travelled_m("speed_kmh", seconds) / geo.EARTH_RADIUS_M).otherwise(0.0)
+    moved = [start * F.col("cos") + way * F.col("sin") for start, way in zip(_vector("start_"), _vector("way_"))]
+    return traffic.withColumns({"cos": F.cos(arc), "sin": F.sin(arc)}).select(*traffic.columns, *_named(moved))
+
+
+def _traffic_near(senders: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Each vehicle's vector at every broadcast time at which it might be in range of a sender."""
     grid, slot = Grid(RADIO_RANGE_M + _STRAY_M), F.col("slot")
-    covered = grid.with_cells_near(senders, point("sender_"), grid.cell_m)
-    watched = covered.select(F.floor(F.col("elapsed_s") / _SLOT_S).cast("int").alias("slot"), CELL).distinct()
+    spots = senders.select(F.floor(F.col("elapsed_s") / _SLOT_S).cast("int").alias("slot"), *point("sender_")).distinct()
+    watched = grid.with_cells_near(spots, point("sender_"), grid.cell_m).select("slot", CELL).distinct()
 
-    traffic = listeners(vehicles, "speed_kmh", "heading_deg").repartition(tasks, "vehicle_id")
-    slots = traffic.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_RESPONSE_S // _SLOT_S))))
+    way = geo.heading_vector(point(), F.when(is_moving(), F.col("heading_deg")).otherwise(0.0))
+    courses = listeners(vehicles, "speed_kmh", "heading_deg").select(
+        "*", *_named(geo.unit_vector(point()), "start_"), *_named(way, "way_")
+    )
+    all_slots = F.sequence(F.lit(0), F.lit(LONGEST_RESPONSE_S // _SLOT_S))
+    slots = spread(courses, "vehicle_id").withColumn("slot", F.explode(all_slots))
     strays = is_moving() & (geo.travelled_m("speed_kmh", F.lit(_SLOT_S / 2)) > _STRAY_M)
     nearby = (
-        slots.where(~strays)
-        .select("*", *coasted(point(), (slot + 0.5) * _SLOT_S).named("middle_"))
-        .withColumn(CELL, grid.cell_of(point("middle_")))
+        _coasted(slots.where(~strays), (slot + 0.5) * _SLOT_S)
+        .withColumn(CELL, grid.cell_of(geo.position_of(_vector())))
         .join(watched, ["slot", CELL], "left_semi")
         .select(*slots.columns)
     )
     times = F.sequence(slot * _SLOT_S, (slot + 1) * _SLOT_S - 1, F.lit(INTERVAL_S))
-    return (
-        nearby.unionByName(slots.where(strays))
-        .withColumn("elapsed_s", F.explode(times))
-        .select("vehicle_id", "is_ordinary", "elapsed_s", *coasted(point(), "elapsed_s").named())
-    )
+    moments = spread(nearby.unionByName(slots.where(strays)), "vehicle_id").withColumn("elapsed_s", F.explode(times))
+    return _coasted(moments, F.col("elapsed_s")).select("vehicle_id", "is_ordinary", "elapsed_s", *_vector())

@@ -141,20 +141,23 @@ def judge_trips(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETEC
     return judge(reading_series(telemetry, settings.lookback), settings)
 
 
-def crash_readings(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
-    """Just the ``CRASH_DETECTED`` readings.
+def shaken_trips(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
+    """Telemetry that includes every trip on which a crash could be detected.
 
     A crash needs a few readings above the acceleration limit, which most trips never have. One scan
-    finds the trips that do, and if they are few enough to broadcast, only they are shuffled.
+    finds the trips that do, and if they are few enough to broadcast, only they need to be shuffled.
     """
-    suspects = telemetry
-    if settings.min_impact > 0:
-        spikes = telemetry.where(magnitude(*ACC_AXES) > settings.acc_limit).groupBy(*TRIP).count()
-        shaken = materialize(spikes.where(F.col("count") >= settings.min_impact).select(*TRIP))
-        if fits_broadcast(shaken):
-            suspects = telemetry.join(F.broadcast(shaken), list(TRIP), "left_semi")
-    judged = judge(reading_series(suspects, settings.lookback, like=telemetry), settings)
-    return judged.rows.where(rules.has_status(rules.CRASH_DETECTED))
+    if settings.min_impact < 1:
+        return telemetry
+    spikes = telemetry.where(magnitude(*ACC_AXES) > settings.acc_limit).groupBy(*TRIP).count()
+    shaken = materialize(spikes.where(F.col("count") >= settings.min_impact).select(*TRIP))
+    return telemetry.join(F.broadcast(shaken), list(TRIP), "left_semi") if fits_broadcast(shaken) else telemetry
+
+
+def crash_readings(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
+    """Just the ``CRASH_DETECTED`` readings."""
+    series = reading_series(shaken_trips(telemetry, settings), settings.lookback, like=telemetry)
+    return judge(series, settings).rows.where(rules.has_status(rules.CRASH_DETECTED))
 
 
 def detect_crashes(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:

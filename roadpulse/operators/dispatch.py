@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import geo
-from roadpulse.functions.clock import utc_date
+from roadpulse.functions.clock import seconds_between, utc_date
 from roadpulse.functions.geo import Point, point
 from roadpulse.functions.numbers import is_positive
 from roadpulse.functions.severity import SEVERITIES
@@ -75,10 +75,14 @@ def dispatch_critical(accidents: DataFrame, ambulances: DataFrame, called_at: st
     return dispatch(calls, ambulances, "accident_id", called_at).drop("lat", "lon")
 
 
+def _served_with_release(accidents: DataFrame, ambulances: DataFrame, radius_m: float) -> DataFrame:
+    calls = distinct_reports(located(accidents).where(is_critical()), "ts", "lat", "lon", "released_at")
+    return dispatch(calls, ambulances, "accident_id", "ts", radius_m)
+
+
 def dispatch_with_release(accidents: DataFrame, ambulances: DataFrame, radius_m: float = SERVICE_RADIUS_M) -> DataFrame:
     """Replay dispatching in which ambulances serve a radius and are free again once a scene is cleared."""
-    calls = distinct_reports(located(accidents).where(is_critical()), "ts", "lat", "lon", "released_at")
-    served = materialize(dispatch(calls, ambulances, "accident_id", "ts", radius_m))
+    served = materialize(_served_with_release(accidents, ambulances, radius_m))
     sent = F.col("outcome") == DISPATCHED
     return Series.of(served, ["ambulance_id"], ["ts", "accident_id"]).numbered("job_no").rows.select(
         "accident_id",
@@ -91,6 +95,19 @@ def dispatch_with_release(accidents: DataFrame, ambulances: DataFrame, radius_m:
     )
 
 
+def workload(accidents: DataFrame, ambulances: DataFrame, radius_m: float = SERVICE_RADIUS_M) -> DataFrame:
+    """Per available ambulance under :func:`dispatch_with_release`: its jobs, busy time and distances."""
+    jobs = _served_with_release(accidents, ambulances, radius_m).groupBy("ambulance_id")
+    totals = jobs.agg(
+        F.count("*").alias("n_jobs"),
+        F.sum(seconds_between("ts", "released_at")).alias("busy_s"),
+        F.avg("distance_m").alias("mean_distance_m"),
+        F.max("distance_m").alias("max_distance_m"),
+    )
+    fleet = units_with_status(ambulances, AVAILABLE).select("ambulance_id")
+    return fleet.join(totals, "ambulance_id", "left").fillna(0, ["n_jobs", "busy_s"])
+
+
 def responses(ambulances: DataFrame, accidents: DataFrame) -> DataFrame:
     """Each ambulance that is on its way to a located accident, with the ``unit_`` and ``site_`` position."""
     units = units_with_status(ambulances, DISPATCHED, EN_ROUTE).select(

@@ -79,15 +79,20 @@ def reported_impacts(accidents: DataFrame) -> DataFrame:
 
 
 def detected_impacts(crashes: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
-    """Turn the detector's window features at each crash into impact figures.
+    """Turn the detector's window features at each crash into ``IMPACT_FIGURES``.
 
     The whole window counts as the impact's duration.
     """
-    duration = F.lit(settings.window)
-    delta_v = impact.delta_v_kmh(F.col("peak_acc"), duration)
-    return crashes.withColumnsRenamed(
-        {"max_acc_mag": "peak_acc", "max_gyro_mag": "peak_gyro", "mean_acc_mag": "mean_acc"}
-    ).withColumns({"duration_samples": duration, "delta_v": delta_v, "energy": impact.energy_kj(delta_v)})
+    peaks = {"max_acc_mag": "peak_acc", "max_gyro_mag": "peak_gyro", "mean_acc_mag": "mean_acc"}
+    return lasting(crashes.withColumnsRenamed(peaks), F.lit(settings.window))
+
+
+def lasting(impacts: DataFrame, duration_samples: Column) -> DataFrame:
+    """Give the impacts a duration, and the speed change and energy that follow from it."""
+    delta_v = impact.delta_v_kmh(F.col("peak_acc"), duration_samples)
+    return impacts.withColumns(
+        {"duration_samples": duration_samples, "delta_v": delta_v, "energy": impact.energy_kj(delta_v)}
+    )
 
 
 def with_speed_change(impacts: DataFrame) -> DataFrame:

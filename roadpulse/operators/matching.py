@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.operators.series import Series
-from roadpulse.operators.skew import CHUNK, cut_long_keys, join_bounded, shuffle_partitions
+from roadpulse.operators.skew import CHUNK, cut_long_keys, join_bounded, spread
 from roadpulse.operators.tiling import TILE, Tiling, distances_m
 from roadpulse.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, record
 from roadpulse.workspace import materialize
@@ -107,9 +107,8 @@ def _run_tiles(bids: DataFrame, units: DataFrame, max_distance_m: float) -> tupl
     chunked = cut_long_keys(bids, [TILE], ["start", "call_id"])
     keys = [TILE, CHUNK] if chunked.is_cut else [TILE]
     stock = _stock_per_chunk(chunked.rows, units) if chunked.is_cut else units.withColumn("free_at", F.lit(_ALWAYS))
-    # Bids are few bytes and much work: a fixed partition count keeps tiles from being merged into one task.
-    spread = chunked.rows.repartition(shuffle_partitions(bids.sparkSession), *keys)
-    offers = spread.groupBy(*keys).cogroup(stock.groupBy(*keys)).applyInArrow(serve, StructType([*_CALL, *_OFFER]))
+    markets = spread(chunked.rows, *keys).groupBy(*keys).cogroup(stock.groupBy(*keys))
+    offers = markets.applyInArrow(serve, StructType([*_CALL, *_OFFER]))
     return offers, chunked.is_cut
 
 

@@ -5,6 +5,7 @@ before the window. Live scoring sees nothing but its own window, so there the fi
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -79,6 +80,10 @@ def _as_in_live_scoring(windows: Columns) -> Columns:
     return _channel_statistics(windows) | _inner_change_statistics(windows)
 
 
+def _labelled_as_in_live_scoring(windows: Columns) -> Columns:
+    return _as_in_training(windows) | _inner_change_statistics(windows)
+
+
 def _both_ways(windows: Columns) -> Columns:
     live = _inner_change_statistics(windows)
     return _as_in_training(windows) | {f"live_{name}": values for name, values in live.items()}
@@ -135,9 +140,15 @@ def _finite_windows(samples: DataFrame, size: int, step: int, statistics: Window
     return drop_non_finite(windows, FEATURES)
 
 
-def window_features(samples: DataFrame, size: int = WINDOW_SIZE, step: int = WINDOW_STEP) -> DataFrame:
-    """The statistics and commonest label of every full window whose statistics are all finite."""
-    return _finite_windows(samples, size, step, TRAINING_STATISTICS)
+def window_features(
+    samples: DataFrame, size: int = WINDOW_SIZE, step: int = WINDOW_STEP, live_jerk: bool = False
+) -> DataFrame:
+    """The statistics and commonest label of every full window whose statistics are all finite.
+
+    With ``live_jerk`` each window's first change is 0, so that a model learns from just what it will see live.
+    """
+    measure = _labelled_as_in_live_scoring if live_jerk else _as_in_training
+    return _finite_windows(samples, size, step, replace(TRAINING_STATISTICS, measure=measure))
 
 
 def live_features(telemetry: DataFrame, size: int = WINDOW_SIZE, extra_lookback: int = 0) -> Series:

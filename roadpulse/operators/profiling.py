@@ -6,10 +6,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.numbers import finite_or_null, nan_to_null, percent
+from roadpulse.functions.numbers import finite_or_null, is_finite, nan_to_null, percent
 from roadpulse.operators.cleaning import split_by_type, top_per_key, union_all
+from roadpulse.operators.skew import join_bounded
 from roadpulse.sources.schemas import DOUBLE, INT, TEXT, record
 from roadpulse.sources.tables import small_table
+from roadpulse.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -117,3 +119,25 @@ def approximate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(value).alias("max_value"),
         )
     )
+
+
+def range_drift(training: DataFrame, live: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per numeric column: its training range and mean, its live mean, and how many live values leave that range."""
+    value = F.col("value")
+
+    def finite_cells(table: DataFrame) -> DataFrame:
+        return table.select(F.posexplode(F.array(*names)).alias("pos", "value")).where(is_finite(value))
+
+    ranges = finite_cells(training).groupBy("pos").agg(
+        F.min(value).alias("training_min"), F.max(value).alias("training_max"), F.avg(value).alias("training_mean")
+    )
+    return (
+        join_bounded(finite_cells(live), materialize(ranges), ["pos"])
+        .groupBy(F.get(F.lit(list(names)), F.col("pos")).alias("feature"), "training_min", "training_max", "training_mean")
+        .agg(
+            F.avg(value).alias("live_mean"),
+            F.count("*").alias("n_live"),
+            F.count_if(value < F.col("training_min")).alias("n_below"),
+            F.count_if(value > F.col("training_max")).alias("n_above"),
+        )
+    )

@@ -64,7 +64,8 @@ class Grid:
 
     @staticmethod
     def _cell(band: Column, step: Column, width: Column) -> Column:
-        return F.shiftleft(band, 32) + F.pmod(step, width)
+        # For a join key that could be null, Spark adds a filter that works all of this out a second time.
+        return F.coalesce(F.shiftleft(band, 32) + F.pmod(step, width), F.lit(-1))
 
 
 def is_within(a: Point, b: Point, radius_m: float) -> Column:

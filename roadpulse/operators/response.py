@@ -20,9 +20,9 @@ from roadpulse.sources.schemas import AMBULANCES, BOOLEAN, DOUBLE, LONG, TEXT, T
 from roadpulse.workspace import materialize
 
 # What the chain needs to know about a crash reading. Its ``reading_id`` serves as the accident's id.
-CRASH_COLUMNS = (
-    *TRIP, "reading_id", "ts", "received_at", "confidence", "max_acc_mag", "max_gyro_mag", "max_acc_x", "max_acc_y",
-)
+IMPACT_AXES = ("acc_x", "acc_y")
+_PEAKS = [f"max_{channel}" for channel in ("acc_mag", "gyro_mag", *IMPACT_AXES)]
+CRASH_COLUMNS = (*TRIP, "reading_id", "ts", "received_at", "confidence", *_PEAKS)
 
 _CRASH = record(
     vehicle_id=LONG,

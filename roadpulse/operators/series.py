@@ -4,7 +4,7 @@ A long series is cut into chunks that are processed side by side. Two things kee
 to those of one window over the whole series:
 
 * each chunk borrows the rows just before it, so ``lag`` and trailing frames see across the cut;
-* running values (sums, minima, last known values) are carried in from a table of chunk totals.
+* running values (sums, extremes, last known values) are carried in from a table of chunk totals.
 
 When no series is long, all of this reduces to plain window functions behind one shuffle.
 """
@@ -51,6 +51,11 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, lambda v, _: F.min(v), F.least)
 
 
+def running_max(value: Column) -> Running:
+    """The greatest value so far."""
+    return Running(value, F.max, lambda v, _: F.max(v), F.greatest)
+
+
 def last_known(value: Column) -> Running:
     """The latest non-null value so far."""
     return Running(

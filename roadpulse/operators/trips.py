@@ -16,9 +16,11 @@ from roadpulse.functions.crash_rules import (
 )
 from roadpulse.functions.motion import is_usable
 from roadpulse.functions.numbers import holds
+from roadpulse.operators import detector
 from roadpulse.operators.cleaning import first_per_key
-from roadpulse.operators.detector import ARRIVAL_ORDER, TIME_ORDER, TRIP, judge, reading_series, restart_at
-from roadpulse.operators.series import Series, running_count, running_min
+from roadpulse.operators.detector import ARRIVAL_ORDER, TIME_ORDER, TRIP
+from roadpulse.operators.series import Series, running_count, running_max, running_min
+from roadpulse.workspace import materialize
 
 SESSION_GAP_S = 5
 
@@ -74,11 +76,41 @@ def gap_sessions(
     telemetry: DataFrame, gap_s: float = SESSION_GAP_S, settings: DetectorSettings = DEFAULT_DETECTOR
 ) -> DataFrame:
     """Ignore trip ids: cut each vehicle's readings at silences, and restart the detector after each."""
-    series, opens = reading_series(telemetry, settings.lookback, keys=["vehicle_id"]), follows_silence(gap_s)
-    numbered = judge(restart_at(series, opens), settings).accumulate(session_no=running_count(opens))
+    series, opens = detector.reading_series(telemetry, settings.lookback, keys=["vehicle_id"]), follows_silence(gap_s)
+    numbered = detector.judge(detector.restart_at(series, opens), settings).accumulate(session_no=running_count(opens))
     return summarise(numbered.rows, ["vehicle_id", "session_no"]).withColumnRenamed("n_steps", "n_readings")
 
 
+def on_time_readings(telemetry: DataFrame) -> DataFrame:
+    """The distinct usable readings that the live detector accepts: none with a later device time came before them.
+
+    The batch detector over these gives the live verdicts, however long a trip is.
+    """
+    by_arrival = Series.of(telemetry.where(is_usable()), TRIP, ARRIVAL_ORDER, like=telemetry)
+    on_time = by_arrival.accumulate(newest=running_max(F.col("ts"))).where(F.col("ts") == F.col("newest"))
+    return on_time.distinct().rows.drop("newest")
+
+
+def live_archive_agreement(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
+    """Per crashed trip: its first crash in the complete archive and live, where late readings are skipped."""
+    suspects = detector.shaken_trips(telemetry, settings)
+
+    def first_crash(readings: DataFrame, view: str) -> DataFrame:
+        judged = detector.judge(detector.reading_series(readings, settings.lookback, like=telemetry), settings)
+        found = [F.col(name).alias(f"{view}_{name}") for name in ("reading_id", "ts")]
+        return first_crashes(judged.rows).select(*TRIP, *found)
+
+    in_archive, seen_live = F.col("archive_reading_id"), F.col("live_reading_id")
+    agreement = (
+        F.when(in_archive == seen_live, "SAME")
+        .when(seen_live.isNull(), "MISSED_LIVE")
+        .when(in_archive.isNull(), "ONLY_LIVE")
+        .otherwise("SHIFTED")
+    )
+    live = first_crash(materialize(on_time_readings(suspects)), "live")
+    return first_crash(suspects, "archive").join(live, list(TRIP), "full").withColumn("agreement", agreement)
+
+
 def quality_audit(telemetry: DataFrame) -> DataFrame:
     """Per trip: how much of the feed is repeated, unusable or out of order, and its worst gap and delay.
 

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.severity import SEVERITIES, delta_v_rule, delta_v_scores
+from roadpulse.jobs import preparation
 from roadpulse.jobs.severity_table import build_severity_table, read_severity_table
-from roadpulse.models import encoding, imputation, severity, split
-from roadpulse.models.pruning import KEPT, decisions_by_column
 from roadpulse.operators import cases, metrics, profiling
 from roadpulse.operators.cleaning import conform, union_all
 from roadpulse.sources.catalogue import describe_tables
-from roadpulse.sources.schemas import CASE_TABLES, TABLES
-from roadpulse.sources.tables import find_table, load, read_checked, store, write_table
-from roadpulse.workspace import materialize, new_folder
+from roadpulse.sources.schemas import CASE_TABLES
+from roadpulse.sources.tables import load, load_as_stored
+from roadpulse.workspace import new_folder
 
 CATALOGUED_TABLES = (*CASE_TABLES, "case_injuries")
 PROFILED_COLUMNS = {
@@ -23,11 +22,10 @@ PROFILED_COLUMNS = {
     ),
     "case_damage": cases.DAMAGE_FEATURES,
 }
-TEXT_FEATURES = ("dvbasis", "dvconfid")
 
 
-def _as_stored(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_checked(spark, find_table(spark, data_dir, name), TABLES[name], ()) for name in names}
+def _as_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: load_as_stored(spark, data_dir, name) for name in CASE_TABLES}
 
 
 def severity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,20 +47,17 @@ def case_table_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness and the commonest values of the main investigation columns, before any cleaning."""
-    return profiling.value_profile(_as_stored(spark, data_dir, *CASE_TABLES), PROFILED_COLUMNS)
+    return profiling.value_profile(_as_stored(spark, data_dir), PROFILED_COLUMNS)
 
 
 def case_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap profile of every numeric investigation column, from sketches."""
-    return profiling.approximate_profile(_as_stored(spark, data_dir, *CASE_TABLES))
+    return profiling.approximate_profile(_as_stored(spark, data_dir))
 
 
 def case_first_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each vehicle's first vehicle and damage record, and tell where discarded repeats differ."""
-    exports, folder = _as_stored(spark, data_dir, "case_vehicles", "case_damage"), new_folder(spark, "first-records")
-    for name, export in exports.items():
-        write_table(cases.first_records(export), f"{folder}/{name}")
-    return cases.record_versions(exports)
+    return preparation.keep_first_records(spark, data_dir, new_folder(spark, "first-records"))
 
 
 def case_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,40 +83,24 @@ def severity_missing_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each column may feed the severity model and why not; the reduced table is written."""
-    table = materialize(severity_rows(spark, data_dir))
-    judged = materialize(severity.judge_columns(table))
-    kept = severity.columns_judged(decisions_by_column(judged, table), KEPT)
-    write_table(table.select("row_id", *kept, "severity"), new_folder(spark, "pruned-table"))
-    return judged
+    return preparation.prune_features(spark, data_dir, new_folder(spark, "pruned-table"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the graded occupants as separate training and test sets with exact class shares."""
-    marked = split.stratified_split(cases.labelled_cases(load(spark, data_dir, "crash_cases")), "severity", ["row_id"])
-    folder, is_test = new_folder(spark, "split"), F.col("is_test")
-    halves = [store(marked.where(~is_test), f"{folder}/train"), store(marked.where(is_test), f"{folder}/test")]
-    return union_all(halves).select("row_id", "severity", "class_test_rows", "is_test")
+    return preparation.split_cases(spark, data_dir, new_folder(spark, "split")).select(
+        "row_id", "severity", "class_test_rows", "is_test"
+    )
 
 
 def numeric_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's inputs with gaps filled by saved medians that the newest case year never touched."""
-    occupants, path = load(spark, data_dir, "crash_cases"), new_folder(spark, "medians")
-    marked = occupants.withColumn("is_train", cases.before_newest_year(occupants))
-    exports = [load(spark, data_dir, name) for name in ("case_vehicles", "case_damage")]
-    table = materialize(cases.severity_table(marked, *exports, keep=["is_train"]))
-    imputation.save_fill_values(spark, imputation.exact_medians(table.where("is_train"), cases.LIVE_FEATURES), path)
-    filled = imputation.impute(table, imputation.load_fill_values(spark, path))
-    return filled.select("row_id", "is_train", "n_imputed", *cases.LIVE_FEATURES)
+    return preparation.impute_features(spark, data_dir, f"{new_folder(spark, 'medians')}.json")
 
 
 def categorical_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text features one-hot encoded by a saved vocabulary that the newest case year never touched."""
-    vehicles = load(spark, data_dir, "case_vehicles")
-    learned = encoding.learn_vocabulary(vehicles.where(cases.before_newest_year(vehicles)), TEXT_FEATURES)
-    vocabulary = store(learned, new_folder(spark, "vocabulary"))
-    coded = encoding.encode(vehicles.select("row_id", *TEXT_FEATURES), vocabulary, TEXT_FEATURES)
-    codes = [F.col(f"{name}_code").alias(name) for name in TEXT_FEATURES]
-    return coded.unpivot("row_id", codes, "column_name", "code").select("row_id", "column_name", "code.*")
+    return preparation.encode_texts(spark, data_dir, new_folder(spark, "vocabulary"))
 
 
 def _baseline_counts(spark: SparkSession, data_dir: str) -> DataFrame:

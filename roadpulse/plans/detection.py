@@ -1,10 +1,11 @@
 """Queries on the telemetry archive: the crash detector, what it finds, and how well it works."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.operators import calibration, detector, trips
 from roadpulse.operators.detector import TRIP
-from roadpulse.operators.impacts import IMPACT_FIGURES, detected_impacts
+from roadpulse.operators.impacts import IMPACT_FIGURES, detected_impacts, lasting
 from roadpulse.operators.series import Series
 from roadpulse.operators.thinning import thin
 from roadpulse.operators.tracks import with_position
@@ -53,7 +54,25 @@ def first_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crash_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impact figures of each trip's first crash, from which its severity is predicted."""
-    return detected_impacts(_first_crashes(spark, data_dir)).select(*TRIP, "reading_id", *IMPACT_FIGURES, "impact_duration")
+    impacts = detected_impacts(_first_crashes(spark, data_dir))
+    return impacts.select(*TRIP, "reading_id", *IMPACT_FIGURES, "impact_duration")
+
+
+def impact_duration_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each first crash's speed change and energy over the whole window, and over just the measured impact.
+
+    Over a whole window every detected crash reaches the cap on speed change, so that figure can't rank them.
+    """
+    over_window = {"delta_v": "window_delta_v", "energy": "window_energy"}
+    over_impact = {"delta_v": "impact_delta_v", "energy": "impact_energy"}
+    impacts = detected_impacts(_first_crashes(spark, data_dir)).withColumnsRenamed(over_window)
+    both = lasting(impacts, F.col("impact_duration")).withColumnsRenamed(over_impact)
+    return both.select(*TRIP, "reading_id", "peak_acc", "impact_duration", *over_window.values(), *over_impact.values())
+
+
+def live_archive_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether skipping late readings, as the live detector must, hides, invents or shifts a trip's crash."""
+    return trips.live_archive_agreement(load(spark, data_dir, "telemetry"))
 
 
 def abnormal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,6 +115,13 @@ SELECT c.vehicle_id, c.trip_id, reading_id, peak_acc, peak_gyro, 20 AS duration_
     0.75 * pow(delta_v / 3.6, 2) AS energy, c.impact_duration
 FROM ({FIRST_DETECTIONS}) c JOIN ({DETECTOR_WINDOW_FEATURES}) USING (reading_id)"""
 
+IMPACT_DURATION_SENSITIVITY = f"""
+SELECT vehicle_id, trip_id, reading_id, peak_acc, impact_duration,
+    least(peak_acc * 9.81 * 3.6, 100) AS window_delta_v, 0.75 * pow(window_delta_v / 3.6, 2) AS window_energy,
+    least(peak_acc * 9.81 * impact_duration / 20 * 3.6, 100) AS impact_delta_v,
+    0.75 * pow(impact_delta_v / 3.6, 2) AS impact_energy
+FROM ({FIRST_DETECTIONS})"""
+
 ABNORMAL_EPISODES = f"""
 SELECT vehicle_id, trip_id, row_number() OVER (PARTITION BY vehicle_id, trip_id ORDER BY min(place)) AS episode_no,
     min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings, max(acc_mag) AS peak_acc, max(gyro_mag) AS peak_gyro,
@@ -156,6 +163,19 @@ READINGS_MARKED_LATE = f"""
 SELECT *, ts < max(ts) OVER (PARTITION BY vehicle_id, trip_id ORDER BY received_at, reading_id) AS is_late
 FROM ({READINGS})"""
 
+ACCEPTED_READINGS = judged(f"SELECT * FROM ({READINGS_MARKED_LATE}) WHERE NOT is_late")
+
+FIRST_LIVE_DETECTIONS = f"""
+SELECT * FROM ({ACCEPTED_READINGS}) WHERE crash_status = 'CRASH_DETECTED'
+QUALIFY row_number() OVER ({ALONG_TRIP}) = 1"""
+
+LIVE_ARCHIVE_AGREEMENT = f"""
+SELECT vehicle_id, trip_id, a.reading_id AS archive_reading_id, a.ts AS archive_ts,
+    l.reading_id AS live_reading_id, l.ts AS live_ts,
+    CASE WHEN l.ts IS NULL THEN 'MISSED_LIVE' WHEN a.ts IS NULL THEN 'ONLY_LIVE'
+         WHEN a.reading_id <> l.reading_id THEN 'SHIFTED' ELSE 'SAME' END AS agreement
+FROM ({FIRST_DETECTIONS}) a FULL JOIN ({FIRST_LIVE_DETECTIONS}) l USING (vehicle_id, trip_id)"""
+
 TELEMETRY_QUALITY_AUDIT = f"""
 WITH usable AS (
     SELECT vehicle_id, trip_id, count(*) AS n, count(*) FILTER (is_late) AS late, max(gap) / 1e6 AS max_gap_s,

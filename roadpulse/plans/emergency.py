@@ -5,10 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import utc_date
+from roadpulse.jobs import accident_logs
 from roadpulse.jobs.fleet_export import export_fleet, read_fleet_export
 from roadpulse.operators import alerts, corridors, dispatch, triage
-from roadpulse.sources.logs import logged
 from roadpulse.sources.tables import load
 from roadpulse.workspace import materialize, new_folder
 
@@ -25,8 +24,7 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action that each accident's reported severity calls for, as kept in a log by date."""
-    decisions = triage.triage_decisions(load(spark, data_dir, "accidents")).withColumn("decision_date", utc_date("ts"))
-    return logged(decisions, new_folder(spark, "decisions"), ["accident_id"], "decision_date").drop("decision_date")
+    return accident_logs.log_decisions(spark, data_dir, new_folder(spark, "decisions")).drop("decision_date")
 
 
 def nearest_ambulance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +36,7 @@ def nearest_ambulance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambulance_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ambulance that each critical accident gets when earlier ones choose first, as kept in a log."""
-    dispatches = dispatch.dispatch_critical(*_tables(spark, data_dir, "accidents", "ambulances"))
-    return logged(dispatches, new_folder(spark, "dispatches"), ["accident_id"])
+    return accident_logs.log_dispatches(spark, data_dir, new_folder(spark, "dispatches"))
 
 
 def dispatch_with_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +44,11 @@ def dispatch_with_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.dispatch_with_release(*_tables(spark, data_dir, "accidents", "ambulances"))
 
 
+def ambulance_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much work that replay gives each available ambulance, to find overworked and idle ones."""
+    return dispatch.workload(*_tables(spark, data_dir, "accidents", "ambulances"))
+
+
 def ambulance_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each responding ambulance is during its first ten minutes, and whether it has arrived."""
     return dispatch.progress(_responses(spark, data_dir))
@@ -76,8 +78,7 @@ def accident_ahead_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three kinds of message that each response sends, numbered, as kept in a log."""
-    messages = alerts.alert_messages(_responses(spark, data_dir), load(spark, data_dir, "vehicles"))
-    return logged(messages, new_folder(spark, "alerts"), alerts.MESSAGE_KEY).select(
+    return accident_logs.log_alerts(spark, data_dir, new_folder(spark, "alerts")).select(
         "ambulance_id", "message_no", "accident_id", "message_ref", "kind", "vehicle_id", "distance_m"
     )
 

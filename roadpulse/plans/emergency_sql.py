@@ -76,6 +76,12 @@ SELECT accident_id, CASE WHEN ambulance_id IS NULL THEN 'NO_UNIT' ELSE 'DISPATCH
     CASE WHEN ambulance_id IS NOT NULL THEN released_at END AS released_at
 FROM ({CRITICAL_SITES}) LEFT JOIN ({served_in_turn("ts", 10000, "released_at")}) USING (accident_id)"""
 
+AMBULANCE_WORKLOAD = f"""
+SELECT ambulance_id, count(job_no) AS n_jobs, coalesce(sum(epoch_us(j.released_at) - epoch_us(ts)), 0) / 1e6 AS busy_s,
+    avg(distance_m) AS mean_distance_m, max(distance_m) AS max_distance_m
+FROM ({_AVAILABLE}) LEFT JOIN ({DISPATCH_WITH_RELEASE}) j USING (ambulance_id)
+LEFT JOIN ({CRITICAL_SITES}) USING (accident_id) GROUP BY ambulance_id"""
+
 RESPONSE_DAILY_REPORT = f"""
 WITH t AS ({TRIAGE_DECISIONS}), d AS ({AMBULANCE_DISPATCH}), n AS ({NEAREST_AMBULANCE})
 SELECT make_timestamp(epoch_us(t.ts))::DATE AS accident_date, count(*) AS n_accidents,

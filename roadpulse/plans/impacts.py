@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import impacts
 from roadpulse.operators.cases import LIVE_FEATURES
+from roadpulse.operators.profiling import range_drift
+from roadpulse.plans.cases import severity_rows
 from roadpulse.sources.tables import load
 
 
@@ -24,3 +26,8 @@ def impact_damage_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40 inputs with which the severity model scores each reported impact."""
     return impacts.with_severity_inputs(_reported(spark, data_dir), "accident_id").select("accident_id", *LIVE_FEATURES)
+
+
+def severity_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input estimated at the roadside strays from what the severity model saw in training."""
+    return range_drift(severity_rows(spark, data_dir), severity_feature_rows(spark, data_dir), LIVE_FEATURES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.clock import utc_date
-from roadpulse.plans.learning import saved_behaviour_model, saved_severity_model
+from roadpulse.plans import learning
 from roadpulse.sources.tables import load
 from roadpulse.streaming import archive, detection, devices, fleet, response, sessions, traffic
 from roadpulse.streaming.feed import Replay
@@ -26,19 +26,19 @@ def session_reset_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driving style and alert level given live to each reading that completes a window."""
-    model_path, telemetry = saved_behaviour_model(spark, data_dir), _replay(spark, data_dir, "telemetry")
+    model_path, telemetry = learning.saved_behaviour_model(spark, data_dir), _replay(spark, data_dir, "telemetry")
     return detection.run_behaviour_scoring(spark, telemetry, model_path, new_folder(spark, "behaviour"))
 
 
 def crash_response_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one live response to each crashed trip: severity, action, ambulance, corridor and alerts."""
-    model_path, telemetry = saved_severity_model(spark, data_dir), _replay(spark, data_dir, "telemetry")
+    model_path, telemetry = learning.saved_severity_model(spark, data_dir), _replay(spark, data_dir, "telemetry")
     return response.run_crash_response(spark, telemetry, data_dir, model_path, new_folder(spark, "live-response"))
 
 
 def telemetry_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live audit log of accepted readings, with status, severity and position."""
-    model_path, telemetry = saved_severity_model(spark, data_dir), _replay(spark, data_dir, "telemetry")
+    model_path, telemetry = learning.saved_severity_model(spark, data_dir), _replay(spark, data_dir, "telemetry")
     return response.run_telemetry_log(spark, telemetry, data_dir, model_path, new_folder(spark, "audit-log"))
 
 

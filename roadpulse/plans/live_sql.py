@@ -1,11 +1,9 @@
 """What the streaming jobs must end up with, as plain SQL over the whole feeds."""
 
-from roadpulse.plans.detection_sql import MAGNITUDES, READINGS, READINGS_MARKED_LATE, in_sessions, judged
+from roadpulse.plans.detection_sql import ACCEPTED_READINGS, MAGNITUDES, READINGS, READINGS_MARKED_LATE, in_sessions, judged
 from roadpulse.plans.emergency_sql import CRITICAL_SITES, LISTENERS, RESPONSES, UNIT_POSITION, served_in_turn
 from roadpulse.plans.tracks_sql import IS_MOVING, USABLE_FIXES, distance, moved
 
-ACCEPTED_READINGS = judged(f"SELECT * FROM ({READINGS_MARKED_LATE}) WHERE NOT is_late")
-
 LIVE_CRASH_DETECTION = f"""
 SELECT reading_id, vehicle_id, trip_id, ts, abnormal_run, impact_duration, confidence, crash_status
 FROM ({ACCEPTED_READINGS})

@@ -107,6 +107,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, find_table(spark, data_dir, name), schemas.TABLES[name])
 
 
+def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A standard input table with whichever columns it really has, in lower case."""
+    return read_checked(spark, find_table(spark, data_dir, name), schemas.TABLES[name], required=())
+
+
 def write_table(rows: DataFrame, path: str, fmt: str | None = None) -> None:
     """Write a table, replacing the one that is there."""
     fmt = fmt or format_of(path)

@@ -9,7 +9,7 @@ from roadpulse.operators.detector import TRIP, VERDICT_COLUMNS
 from roadpulse.sources.logs import read_log
 from roadpulse.sources.schemas import TELEMETRY
 from roadpulse.streaming.feed import Feed, run_streams, to_table
-from roadpulse.streaming.trailing import detect_crashes_stream, live_features_stream
+from roadpulse.streaming.trailing import LiveSeries
 
 
 def run_crash_detection(
@@ -20,8 +20,8 @@ def run_crash_detection(
     forget_after_s: int | None = None,
 ) -> DataFrame:
     """Append every reading's crash status to the table ``detections``, and return that table."""
-    readings = telemetry.read(spark, TELEMETRY).drop("drive_mode")
-    verdicts = detect_crashes_stream(readings, settings, forget_after_s=forget_after_s).select(*VERDICT_COLUMNS)
+    trips = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s)
+    verdicts = trips.verdicts(settings).select(*VERDICT_COLUMNS)
     run_streams([telemetry], to_table(verdicts, output_dir, "detections"))
     return read_log(spark, f"{output_dir}/detections", verdicts.schema)
 
@@ -31,7 +31,7 @@ def run_behaviour_scoring(
 ) -> DataFrame:
     """Append each reading's driving style and alert level to the table ``predictions``, and return it."""
     model = Classifier.load(spark, model_path)
-    windows = live_features_stream(telemetry.read(spark, TELEMETRY).drop("drive_mode"), forget_after_s)
+    windows = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s).behaviour_inputs()
     predictions = model.score(windows).select(
         "reading_id",
         *TRIP,

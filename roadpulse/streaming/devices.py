@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import utc_date
-from roadpulse.functions.crash_rules import CRASH_DETECTED, DEFAULT_DETECTOR, DetectorSettings, has_status
+from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
 from roadpulse.functions.motion import AXES
 from roadpulse.functions.payloads import OK
 from roadpulse.operators.messages import parse_messages
@@ -13,7 +13,7 @@ from roadpulse.sources.keyed_table import KeyedTable
 from roadpulse.sources.logs import append_once, read_log
 from roadpulse.sources.schemas import DATE, DEVICE_MESSAGES, DOUBLE, INT, LONG, TEXT, TIME, doubles, extended, record
 from roadpulse.streaming.feed import Feed, run_streams, to_handler
-from roadpulse.streaming.trailing import detect_crashes_stream
+from roadpulse.streaming.trailing import LiveSeries
 from roadpulse.workspace import materialize
 
 READINGS = record(message_id=LONG, vehicle_id=LONG, ts=TIME, **doubles(*AXES), received_at=TIME, received_date=DATE)
@@ -65,11 +65,10 @@ def run_device_crash_alerts(
         _quarantine(batch, output_dir)
 
     parsed = _parsed(messages.read(spark, DEVICE_MESSAGES))
-    readings = parsed.where(F.col("outcome") == OK).select("message_id", "vehicle_id", "ts", *AXES, "received_at")
-    judged = detect_crashes_stream(readings, settings, keys=["vehicle_id"], id_column="message_id", skip_late=False)
+    vehicles = LiveSeries(parsed.where(F.col("outcome") == OK), keys=["vehicle_id"], id_column="message_id")
     run_streams(
         [messages],
-        to_handler(judged.where(has_status(CRASH_DETECTED)), output_dir, "alerts", alert),
+        to_handler(vehicles.crashes(settings, skip_late=False), output_dir, "alerts", alert),
         to_handler(parsed.select(*QUARANTINE.names), output_dir, "quarantine", quarantine),
     )
     return alerts.read()

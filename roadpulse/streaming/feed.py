@@ -28,7 +28,7 @@ class Feed:
 
     path: str
     interval: str | None = None
-    max_bytes_per_batch: int | None = 512 * 1024 * 1024
+    max_bytes_per_batch: int | None = 128 * 1024 * 1024
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The feed as a stream with the declared schema."""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.functions.clock import time_of_day_text
-from roadpulse.functions.crash_rules import CRASH_DETECTED, DEFAULT_DETECTOR, DetectorSettings, has_status
+from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings, has_status
+from roadpulse.functions.motion import AXES
 from roadpulse.models.classifier import Classifier
 from roadpulse.operators import response
 from roadpulse.operators.alerts import MESSAGES
@@ -20,7 +21,7 @@ from roadpulse.sources.run_logs import AUDIT_LOG, write_audit_log
 from roadpulse.sources.schemas import LONG, TELEMETRY, TEXT, TIME, record
 from roadpulse.sources.tables import load
 from roadpulse.streaming.feed import Feed, run_streams, to_handler
-from roadpulse.streaming.trailing import LATE, detect_crashes_stream
+from roadpulse.streaming.trailing import LATE, MAGNITUDES, LiveSeries
 from roadpulse.workspace import materialize
 
 CORRIDOR_MODES = record(corridor_id=LONG, corridor_mode=TEXT, activated_at=TIME)
@@ -76,9 +77,8 @@ def run_crash_response(
         modes = opened.agg(F.lit(EMERGENCY).alias("corridor_mode"), F.max("dispatched_at").alias("activated_at"))
         corridors.upsert(modes, batch_id)
 
-    readings = telemetry.read(spark, TELEMETRY).drop("drive_mode")
-    judged = detect_crashes_stream(readings, settings, forget_after_s=forget_after_s)
-    detections = judged.where(has_status(CRASH_DETECTED)).select(*response.CRASH_COLUMNS, "crash_status")
+    live = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s)
+    detections = live.crashes(settings, response.IMPACT_AXES, keep=["received_at"])
     run_streams([telemetry], to_handler(detections, output_dir, "response", respond))
     return handled.read()
 
@@ -110,6 +110,7 @@ def run_telemetry_log(
         reading_log.write(lines.withColumn("log_time", time_of_day_text("ts")), batch_id)
         write_audit_log(lines, f"{output_dir}/readings.csv/batch={batch_id}")
 
-    judged = detect_crashes_stream(telemetry.read(spark, TELEMETRY), settings, forget_after_s=forget_after_s)
+    live = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s)
+    judged = live.verdicts(settings, response.IMPACT_AXES, keep=["received_at", *AXES, *MAGNITUDES, "drive_mode"])
     run_streams([telemetry], to_handler(judged.where(~has_status(LATE)), output_dir, "log", log))
     return reading_log.read()

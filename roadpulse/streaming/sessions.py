@@ -7,7 +7,7 @@ summary of what it settled, and a provisional one of the rest, so open sessions
 
 import logging
 from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,20 +18,21 @@ from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import ArrayType
 
 from roadpulse.functions.clock import SECOND_US, seconds_between, utc_date
-from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
+from roadpulse.functions.crash_rules import CRASH_DETECTED, DEFAULT_DETECTOR, DetectorSettings, has_status
 from roadpulse.functions.motion import is_usable, magnitudes
-from roadpulse.operators.trips import SESSION_GAP_S, summarise
+from roadpulse.operators.sliding import Columns
+from roadpulse.operators.trips import SESSION_GAP_S
 from roadpulse.sources.logs import BatchLog, append_once, read_log
 from roadpulse.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, TELEMETRY, TEXT, TIME, extended, record
 from roadpulse.streaming.feed import Feed, run_streams, to_handler
 from roadpulse.streaming.trailing import (
-    DETECTOR_CHANNELS,
-    DETECTOR_STATISTICS,
+    MAGNITUDES,
     MEMORY,
-    Columns,
     Memory,
+    detector_schema,
     detector_statistics,
     pick,
+    slabs,
     with_verdict,
 )
 
@@ -44,15 +45,15 @@ SESSION_PARTS = record(
     session_start=TIME,
     is_settled=BOOLEAN,
     end_ts=TIME,
-    n_steps=LONG,
+    n_readings=LONG,
     max_confidence=DOUBLE,
     first_crash_ts=TIME,
 )
 DROPPED = record(reading_id=LONG, vehicle_id=LONG, reason=TEXT, received_date=DATE)
 
-_WAITING = {"reading_id": LONG, "ts": LONG, **dict.fromkeys(DETECTOR_CHANNELS, DOUBLE)}
+_WAITING = {"reading_id": LONG, "ts": LONG, **dict.fromkeys(MAGNITUDES, DOUBLE)}
 _STATE = extended(MEMORY, session_start=LONG, **{name: ArrayType(kind) for name, kind in _WAITING.items()})
-_JUDGED = extended(DETECTOR_STATISTICS, vehicle_id=LONG, ts=LONG, session_start=LONG, is_settled=BOOLEAN)
+_JUDGED = extended(detector_schema(MAGNITUDES), vehicle_id=LONG, ts=LONG, session_start=LONG, is_settled=BOOLEAN)
 
 
 @dataclass
@@ -60,15 +61,25 @@ class _Session(Memory):
     session_start: int = 0
 
     def advance(self, rows: Columns, gap: int, settings: DetectorSettings) -> Iterator[Columns]:
-        """Run time-ordered readings through the detector, restarting it after each silence."""
-        ts = rows["ts"]
-        opens = ts > np.append(self.newest_ts, ts)[:-1] + gap
-        for first, end in pairwise(np.unique([0, *np.flatnonzero(opens), len(ts)])):
-            if opens[first]:
-                self.seen, self.run, self.session_start = 0, 0, int(ts[first])
-            self.newest_ts = int(ts[end - 1])
-            statistics = detector_statistics(pick(rows, slice(first, end)), self, settings)
-            yield {**statistics, "ts": ts[first:end], "session_start": self.session_start}
+        """Run time-ordered readings through the detector, restarting it after each silence.
+
+        Yields those that a session's summary needs: any with a limit broken in its window, and the last.
+        """
+        for slab in slabs(rows):
+            ts = slab["ts"]
+            opens = ts > np.append(self.newest_ts, ts)[:-1] + gap
+            for first, end in pairwise(np.unique([0, *np.flatnonzero(opens), len(ts)])):
+                if opens[first]:
+                    self.seen, self.run, self.session_start = 0, 0, int(ts[first])
+                self.newest_ts = int(ts[end - 1])
+                judged = detector_statistics(pick(slab, slice(first, end)), self, MAGNITUDES, settings)
+                matters = (
+                    (judged["max_acc_mag"] > min(settings.acc_limit, settings.severe_acc))
+                    | (judged["max_acc_change"] > settings.change_limit)
+                    | (judged["max_gyro_mag"] > settings.gyro_limit)
+                    | (judged["reading_no"] == self.seen)
+                )
+                yield pick({**judged, "ts": ts[first:end]}, matters) | {"session_start": self.session_start}
 
 
 def judge_sessions_stream(
@@ -79,12 +90,13 @@ def judge_sessions_stream(
 ) -> DataFrame:
     """Judge usable readings whose ``ts`` is within the tolerance of their arrival.
 
-    A reading is emitted once as settled, and before that provisionally whenever its vehicle reports.
+    Readings that matter to their session's summary are emitted once as settled, and before that
+    provisionally whenever their vehicle reports.
     """
     gap, tolerance = round(gap_s * SECOND_US), round(tolerance_s * SECOND_US)
 
     def step(key: tuple, pieces: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored = state.get if state.exists else (*astuple(_Session()), *[[] for _ in _WAITING])
+        stored = state.get if state.exists else (*_Session().as_state(), *[[] for _ in _WAITING])
         session = _Session(*stored[: -len(_WAITING)])
         waiting = {
             name: np.array(values, dtype=np.int64 if kind == LONG else np.float64)
@@ -108,7 +120,7 @@ def judge_sessions_stream(
         if preview.newest_ts + gap < horizon:
             state.remove()
         else:
-            state.update((*astuple(session), *[values.tolist() for values in waiting.values()]))
+            state.update((*session.as_state(), *[values.tolist() for values in waiting.values()]))
             state.setTimeoutTimestamp((preview.newest_ts + gap + tolerance) // 1000 + 1)
 
     numeric = (
@@ -133,7 +145,13 @@ def run_session_detection(
     parts = BatchLog(spark, f"{output_dir}/sessions", SESSION_PARTS)
 
     def log_sessions(judged: DataFrame, batch_id: int) -> None:
-        parts.write(summarise(judged, ["vehicle_id", "session_start", "is_settled"]), batch_id)
+        summaries = judged.groupBy("vehicle_id", "session_start", "is_settled").agg(
+            F.max("ts").alias("end_ts"),
+            F.max("reading_no").alias("n_readings"),
+            F.max("confidence").alias("max_confidence"),
+            F.min(F.when(has_status(CRASH_DETECTED), F.col("ts"))).alias("first_crash_ts"),
+        )
+        parts.write(summaries, batch_id)
 
     def log_dropped(dropped: DataFrame, _: int) -> None:
         append_once(dropped.distinct(), f"{output_dir}/dropped", ["reading_id"], "received_date")
@@ -162,7 +180,7 @@ def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
         .groupBy("vehicle_id", F.col("session_start").alias("start_ts"))
         .agg(
             F.max("end_ts").alias("end_ts"),
-            F.sum("n_steps").alias("n_readings"),
+            F.max("n_readings").alias("n_readings"),
             F.max("max_confidence").alias("max_confidence"),
             F.min("first_crash_ts").alias("first_crash_ts"),
         )

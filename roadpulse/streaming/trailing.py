@@ -2,11 +2,11 @@
 
 Streams have no row-based window functions, so the statistics are taken with NumPy inside
 ``applyInPandasWithState``. The rules that judge them stay the column expressions of the batch detector.
+A task holds one series' rows of one micro-batch at a time, which the feed's batch size bounds.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import astuple, dataclass, field
-from functools import partial
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -18,24 +18,30 @@ from pyspark.sql.types import ArrayType, StructType
 
 from roadpulse.functions import crash_rules as rules
 from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
-from roadpulse.functions.motion import ACC_AXES, CHANNELS, is_usable, magnitudes
+from roadpulse.functions.motion import CHANNELS, is_usable, magnitudes
 from roadpulse.operators.detector import TRIP
-from roadpulse.operators.motion_features import FEATURES, WINDOW_SIZE
-from roadpulse.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, doubles, extended, record
+from roadpulse.operators.motion_features import FEATURES, LIVE_STATISTICS, WINDOW_SIZE
+from roadpulse.operators.sliding import Columns
+from roadpulse.sources.schemas import DOUBLE, INT, LONG, doubles, record
 
 LATE = "LATE"
-Columns = dict[str, np.ndarray]
-
-DETECTOR_CHANNELS = ("acc_mag", "gyro_mag", *ACC_AXES)
-DETECTOR_STATISTICS = record(
-    **doubles(*[f"max_{name}" for name in DETECTOR_CHANNELS], "max_acc_change"), abnormal_run=LONG, impact_duration=INT
-)
+MAGNITUDES = ("acc_mag", "gyro_mag")
 MEMORY = record(last_arrival=LONG, last_id=LONG, newest_ts=LONG, seen=LONG, run=LONG, tail=ArrayType(DOUBLE))
 
 _BEFORE_ALL = -(2**63)
 _SLAB_ROWS = 10_000
 
 
+def pick(rows: Columns, which: np.ndarray | slice) -> Columns:
+    """Some of the rows."""
+    return {name: values[which] for name, values in rows.items()}
+
+
+def slabs(rows: Columns) -> Iterator[Columns]:
+    """The rows in pieces that are small enough to lay all their windows out at once."""
+    return (pick(rows, slice(first, first + _SLAB_ROWS)) for first in range(0, len(rows["ts"]), _SLAB_ROWS))
+
+
 @dataclass
 class Memory:
     """What a series remembers between micro-batches. Times are epoch microseconds."""
@@ -47,6 +53,10 @@ class Memory:
     run: int = 0
     tail: list[float] = field(default_factory=list)
 
+    def as_state(self) -> tuple:
+        """The fields in order, as the state store takes them."""
+        return tuple(vars(self).values())
+
     def admit(self, pieces: Iterable[pd.DataFrame], id_column: str) -> Columns:
         """A micro-batch's rows in order of arrival, less the repeats of any row so far."""
         pieces = list(pieces)
@@ -66,18 +76,12 @@ class Memory:
         return ts < newest[1:]
 
     def slide(self, rows: Columns, channels: Sequence[str], size: int) -> Columns:
-        """Per channel, each row's trailing window. NaN stands for readings from before the series."""
-        past = np.reshape(self.tail, (size - 1, len(channels))) if self.seen else np.zeros((size - 1, len(channels)))
-        values = np.vstack([past, np.column_stack([rows[name] for name in channels])])
-        self.tail = values[1 - size :].ravel().tolist()
-        values[: max(size - 1 - self.seen, 0)] = np.nan
-        self.seen += len(values) - len(past)
-        return dict(zip(channels, sliding_window_view(np.ascontiguousarray(values.T), size, axis=1)))
-
-
-def pick(rows: Columns, which: np.ndarray | slice) -> Columns:
-    """Some of the rows."""
-    return {name: values[which] for name, values in rows.items()}
+        """Per channel, each row's trailing window as a column. The first reading fills those that aren't full."""
+        fresh = np.array([rows[name] for name in channels])
+        past = np.reshape(self.tail, (len(channels), size - 1)) if self.seen else fresh[:, :1].repeat(size - 1, axis=1)
+        values = np.hstack([past, fresh])
+        self.tail, self.seen = values[:, 1 - size :].ravel().tolist(), self.seen + fresh.shape[1]
+        return dict(zip(channels, sliding_window_view(values, fresh.shape[1], axis=1)))
 
 
 def _runs(flags: np.ndarray, carried: int = 0) -> np.ndarray:
@@ -86,108 +90,142 @@ def _runs(flags: np.ndarray, carried: int = 0) -> np.ndarray:
     return place - np.maximum.accumulate(np.where(flags, -carried, place), axis=-1)
 
 
-def detector_statistics(rows: Columns, memory: Memory, settings: DetectorSettings) -> Columns:
-    """``DETECTOR_STATISTICS`` for the next rows of a series; the maxima are NaN until a window is full."""
-    windows = memory.slide(rows, DETECTOR_CHANNELS, settings.window)
-    acc, changes = windows["acc_mag"], np.abs(np.diff(windows["acc_mag"]))
-    spikes = acc > settings.acc_limit
-    abnormal = spikes[:, -1] | (changes[:, -1] > settings.change_limit) | (rows["gyro_mag"] > settings.gyro_limit)
-    run = _runs(abnormal, memory.run)
+def detector_schema(channels: Sequence[str]) -> StructType:
+    """The columns of :func:`detector_statistics`."""
+    peaks = doubles(*[f"max_{name}" for name in channels], "max_acc_change")
+    return record(reading_no=LONG, abnormal_run=LONG, impact_duration=INT, **peaks)
+
+
+def detector_statistics(rows: Columns, memory: Memory, channels: Sequence[str], settings: DetectorSettings) -> Columns:
+    """What the rules need to know about the next rows of a series, and the peak of each channel."""
+    windows = memory.slide(rows, channels, settings.window)
+    spikes, changes = windows["acc_mag"] > settings.acc_limit, np.abs(np.diff(windows["acc_mag"], axis=0))
+    run = _runs(spikes[-1] | (changes[-1] > settings.change_limit) | (rows["gyro_mag"] > settings.gyro_limit), memory.run)
     memory.run = int(run[-1])
+    duration, has_spike = np.zeros(len(run), dtype=np.int32), spikes.any(axis=0)
+    duration[has_spike] = _runs(spikes.T[has_spike]).max(axis=1)
     return {
-        **{f"max_{name}": np.abs(values).max(axis=1) for name, values in windows.items()},
-        "max_acc_change": changes.max(axis=1),
+        "reading_no": np.arange(memory.seen - len(run), memory.seen) + 1,
         "abnormal_run": run,
-        "impact_duration": np.where(np.isnan(acc[:, 0]), 0, _runs(spikes).max(axis=1)),
+        "impact_duration": duration,
+        **{f"max_{name}": np.abs(values).max(axis=0) for name, values in windows.items()},
+        "max_acc_change": changes.max(axis=0),
     }
 
 
-def _behaviour_statistics(rows: Columns, memory: Memory) -> Columns:
-    windows, statistics = memory.slide(rows, CHANNELS, WINDOW_SIZE), {}
-    for name, values in windows.items():
-        statistics[f"{name}_mean"], statistics[f"{name}_std"] = values.mean(axis=1), values.std(axis=1, ddof=1)
-        statistics[f"{name}_min"], statistics[f"{name}_max"] = values.min(axis=1), values.max(axis=1)
-    for name, values in (("jerk", windows["acc_mag"]), ("gyro_change", windows["gyro_mag"])):
-        changes = np.diff(values, prepend=values[:, :1])
-        statistics[f"{name}_mean"], statistics[f"{name}_max"] = np.abs(changes).mean(axis=1), np.abs(changes).max(axis=1)
-        statistics[f"{name}_std"] = changes.std(axis=1, ddof=1)
-    return {name: statistics[name] for name in FEATURES}
-
-
-def _follow(
-    readings: DataFrame,
-    keys: Sequence[str],
-    id_column: str,
-    measure: Callable[[Columns, Memory], Columns],
-    measured: StructType,
-    skip_late: bool,
-    forget_after_s: int | None,
-) -> DataFrame:
-    """Each series' distinct usable readings in arrival order, with ``reading_no``, ``is_late`` and ``measured``."""
-
-    def step(_: tuple, pieces: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        memory = Memory(*state.get) if state.exists else Memory()
-        admitted = memory.admit(pieces, id_column)
-        for first in range(0, len(admitted["ts"]), _SLAB_ROWS):
-            rows = pick(admitted, slice(first, first + _SLAB_ROWS))
-            is_late = memory.mark_late(rows["ts"]) & skip_late
-            rows |= {"is_late": is_late, "reading_no": memory.seen + np.cumsum(~is_late)}
-            statistics = {name: np.zeros(len(is_late)) for name in measured.names}
-            if not is_late.all():
-                for name, values in measure(pick(rows, ~is_late), memory).items():
-                    statistics[name][~is_late] = values
-            rows.pop("arrival", None)
-            yield pd.DataFrame(rows | statistics)
-        state.update(astuple(memory))
-        if forget_after_s:
-            last_heard_ms = max(memory.last_arrival // 1000, state.getCurrentWatermarkMs())
-            state.setTimeoutTimestamp(last_heard_ms + 1000 * forget_after_s)
-
-    times = ("ts", "received_at")
-    usable = readings.where(is_usable()).withColumns(magnitudes())
-    if forget_after_s:
-        usable = usable.withColumn("arrival", F.col("received_at")).withWatermark("arrival", "1 second")
-    numeric = usable.withColumns({name: F.unix_micros(name) for name in times})
-    result = StructType([*extended(numeric.drop("arrival").schema, is_late=BOOLEAN, reading_no=LONG), *measured])
-    timeout = "EventTimeTimeout" if forget_after_s else "NoTimeout"
-    followed = numeric.groupBy(*keys).applyInPandasWithState(step, result, MEMORY, "append", timeout)
-    return followed.withColumns({name: F.timestamp_micros(name) for name in times})
-
-
 def with_verdict(rows: DataFrame, settings: DetectorSettings) -> DataFrame:
-    """Add ``confidence`` and ``crash_status`` to rows with ``DETECTOR_STATISTICS``."""
-    run, duration = F.col("abnormal_run"), F.col("impact_duration")
-    confident = rows.withColumn("confidence", rules.crash_confidence(run, settings))
-    return confident.withColumn("crash_status", rules.crash_status(F.col("confidence"), run, duration, settings))
-
-
-def detect_crashes_stream(
-    readings: DataFrame,
-    settings: DetectorSettings = DEFAULT_DETECTOR,
-    keys: Sequence[str] = TRIP,
-    id_column: str = "reading_id",
-    skip_late: bool = True,
-    forget_after_s: int | None = None,
-) -> DataFrame:
-    """The stateful crash detector.
-
-    A reading that arrives after one with a later device time gets the status ``LATE`` and affects
-    nothing, unless ``skip_late`` is off and arrival order is trusted. A series is remembered for good,
-    or until nothing has arrived for it for ``forget_after_s`` seconds.
+    """Add ``confidence`` and ``crash_status`` to rows with :func:`detector_statistics`."""
+    run, duration, is_full = F.col("abnormal_run"), F.col("impact_duration"), F.col("reading_no") >= settings.window
+    return (
+        rows.withColumn("max_acc_mag", F.when(is_full, F.col("max_acc_mag")))
+        .withColumn("impact_duration", F.when(is_full, duration).otherwise(0))
+        .withColumn("confidence", rules.crash_confidence(run, settings))
+        .withColumn("crash_status", rules.crash_status(F.col("confidence"), run, duration, settings))
+    )
+
+
+@dataclass(frozen=True)
+class LiveSeries:
+    """A stream's distinct usable readings as one series per ``keys``, in order of arrival.
+
+    A series is remembered for good, or until nothing has arrived for it for ``forget_after_s`` seconds.
+    Results have the keys, the id and ``ts``; other columns are costly and come along only on request.
     """
-    measure = partial(detector_statistics, settings=settings)
-    followed = _follow(readings, keys, id_column, measure, DETECTOR_STATISTICS, skip_late, forget_after_s)
-    is_late = F.col("is_late")
-    unknown = {name: F.when(~is_late, F.col(name)) for name in (*DETECTOR_STATISTICS.names, "confidence", "reading_no")}
-    status = F.when(is_late, LATE).otherwise(F.col("crash_status"))
-    return with_verdict(followed, settings).withColumns({**unknown, "crash_status": status}).drop("is_late")
-
-
-def live_features_stream(readings: DataFrame, forget_after_s: int | None = None) -> DataFrame:
-    """The behaviour model's inputs over each trip's last readings in arrival order, for full windows."""
-    measured = record(**doubles(*FEATURES))
-    followed = _follow(readings, TRIP, "reading_id", _behaviour_statistics, measured, False, forget_after_s)
-    return followed.where(F.col("reading_no") >= WINDOW_SIZE).drop("is_late")
+
+    readings: DataFrame
+    keys: Sequence[str] = TRIP
+    id_column: str = "reading_id"
+    forget_after_s: int | None = None
+
+    def verdicts(
+        self,
+        settings: DetectorSettings = DEFAULT_DETECTOR,
+        peaks: Sequence[str] = (),
+        keep: Sequence[str] = (),
+    ) -> DataFrame:
+        """The crash detector's verdict on each reading, with the window maxima of further ``peaks`` channels.
+
+        A reading that arrives after one with a later device time gets the status ``LATE`` and affects nothing.
+        """
+        channels = (*MAGNITUDES, *peaks)
+        measured = detector_schema(channels)
+
+        def judge(rows: Columns, memory: Memory) -> Columns:
+            on_time = ~memory.mark_late(rows["ts"])
+            statistics = {name: np.zeros(len(on_time)) for name in measured.names}
+            if on_time.any():
+                for name, values in detector_statistics(pick(rows, on_time), memory, channels, settings).items():
+                    statistics[name][on_time] = values
+            return rows | statistics
+
+        is_late = F.col("reading_no") == 0
+        unknown = {name: F.when(~is_late, F.col(name)) for name in (*measured.names, "confidence")}
+        status = F.when(is_late, LATE).otherwise(F.col("crash_status"))
+        judged = with_verdict(self._follow(judge, channels, measured, keep), settings)
+        return judged.withColumns({**unknown, "crash_status": status})
+
+    def crashes(
+        self,
+        settings: DetectorSettings = DEFAULT_DETECTOR,
+        peaks: Sequence[str] = (),
+        keep: Sequence[str] = (),
+        skip_late: bool = True,
+    ) -> DataFrame:
+        """Just the ``CRASH_DETECTED`` :meth:`verdicts`. Without ``skip_late`` the order of arrival is trusted."""
+        channels = (*MAGNITUDES, *peaks)
+
+        def suspects(rows: Columns, memory: Memory) -> Columns:
+            if skip_late:
+                rows = pick(rows, ~memory.mark_late(rows["ts"]))
+            if not rows["ts"].size:
+                return rows
+            rows |= detector_statistics(rows, memory, channels, settings)
+            return pick(rows, rows["abnormal_run"] >= settings.min_run)
+
+        judged = with_verdict(self._follow(suspects, channels, detector_schema(channels), keep), settings)
+        return judged.where(rules.has_status(rules.CRASH_DETECTED))
+
+    def behaviour_inputs(self) -> DataFrame:
+        """The behaviour model's inputs for each reading that completes a window."""
+
+        def measure(rows: Columns, memory: Memory) -> Columns:
+            incomplete = max(WINDOW_SIZE - 1 - memory.seen, 0)
+            rows |= LIVE_STATISTICS.measure(memory.slide(rows, CHANNELS, WINDOW_SIZE))
+            return pick(rows, slice(incomplete, None))
+
+        return self._follow(measure, CHANNELS, record(**doubles(*FEATURES)), ())
+
+    def _follow(
+        self,
+        advance: Callable[[Columns, Memory], Columns],
+        channels: Sequence[str],
+        measured: StructType,
+        keep: Sequence[str],
+    ) -> DataFrame:
+        """Pass each series' new rows through ``advance``, which returns those to emit with ``measured`` added."""
+        id_column, forget_after_s = self.id_column, self.forget_after_s
+        passed_on, times = [*self.keys, id_column, "ts", *keep], ("ts", "received_at")
+        needed = list(dict.fromkeys([*passed_on, *times, *channels]))
+        usable = self.readings.where(is_usable()).withColumns(magnitudes()).select(*needed)
+        if forget_after_s:
+            usable = usable.withColumn("arrival", F.col("received_at")).withWatermark("arrival", "1 second")
+        numeric = usable.withColumns({name: F.unix_micros(name) for name in times})
+        result = StructType([*numeric.select(*passed_on).schema, *measured])
+
+        def step(_: tuple, pieces: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            if state.hasTimedOut:
+                state.remove()
+                return
+            memory = Memory(*state.get) if state.exists else Memory()
+            for slab in slabs(memory.admit(pieces, id_column)):
+                emitted = advance(slab, memory)
+                if emitted["ts"].size:
+                    yield pd.DataFrame({name: emitted[name] for name in result.names})
+            state.update(memory.as_state())
+            if forget_after_s:
+                last_heard_ms = max(memory.last_arrival // 1000, state.getCurrentWatermarkMs())
+                state.setTimeoutTimestamp(last_heard_ms + 1000 * forget_after_s)
+
+        timeout = "EventTimeTimeout" if forget_after_s else "NoTimeout"
+        followed = numeric.groupBy(*self.keys).applyInPandasWithState(step, result, MEMORY, "append", timeout)
+        return followed.withColumns({name: F.timestamp_micros(name) for name in times if name in passed_on})

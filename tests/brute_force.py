@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
+from statistics import fmean, stdev
 
 from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
 from roadpulse.functions.motion import ACC_AXES, AXES, GYRO_AXES
@@ -64,3 +65,60 @@ def serve_in_turn(calls: list[dict], units: list[dict], max_distance_m: float =
             holders[unit_id] = call.get("released_at")
             matches.append({"call_id": call["call_id"], "unit_id": unit_id, "distance_m": distance})
     return matches
+
+
+def channels(readings: list[dict]) -> dict[str, list[float]]:
+    values = {axis: [float(row[axis]) for row in readings] for axis in AXES}
+    for name, axes in (("acc_mag", ACC_AXES), ("gyro_mag", GYRO_AXES)):
+        values[name] = [math.hypot(*vector) for vector in zip(*[values[axis] for axis in axes])]
+    return values
+
+
+def window_statistics(window: list[dict], before: dict) -> dict:
+    """The 37 statistics of one window, whose first change is measured from the reading ``before``."""
+    found, values = {}, channels([before, *window])
+    for name, (_, *inside) in values.items():
+        found |= {f"{name}_mean": fmean(inside), f"{name}_std": stdev(inside)}
+        found |= {f"{name}_min": min(inside), f"{name}_max": max(inside)}
+    jerks, turns = ([b - a for a, b in pairwise(values[name])] for name in ("acc_mag", "gyro_mag"))
+    for name, changes in (("jerk", jerks), ("gyro_change", turns)):
+        found |= {f"{name}_mean": fmean(map(abs, changes)), f"{name}_max": max(map(abs, changes))}
+    return found | {"jerk_std": stdev(jerks)}
+
+
+def located(rows: Iterable[dict]) -> list[dict]:
+    """The rows with a valid ``loc``, with its ``lat`` and ``lon``."""
+    placed = [row | row["loc"] for row in rows if row["loc"] and None not in row["loc"].values()]
+    return [row for row in placed if abs(row["lat"]) <= 90 and abs(row["lon"]) <= 180]
+
+
+def mobilise(crashes: list[dict], turn: str, ambulances: list[dict], vehicles: list[dict], signals: list[dict]) -> list[dict]:
+    """What follows from each crash's severity, when critical ones take ambulances in order of ``turn``."""
+    units = {row["ambulance_id"]: row for row in located(ambulances) if row["unit_status"] == "AVAILABLE"}
+    urgent = [row for row in crashes if row["severity"] == "CRITICAL" and row["lat"] is not None]
+    calls = [{**row, "call_id": row["reading_id"], "called_at": row[turn]} for row in urgent]
+    matches = serve_in_turn(calls, [{**row, "unit_id": unit_id} for unit_id, row in units.items()])
+    sent = {match["call_id"]: units[match["unit_id"]] for match in matches}
+
+    def outcome(crash: dict) -> dict:
+        if crash["reading_id"] not in sent:
+            return {**dict.fromkeys(("ambulance_id", "distance_m", "eta_minutes", "corridor_id")), "n_alerts": 0}
+        unit, traffic = sent[crash["reading_id"]], located(vehicles)
+        near_unit = sum(metres(unit, v) <= 1000 for v in traffic if v["vehicle_id"] != unit["ambulance_id"])
+        near_site = sum(metres(crash, v) <= 1000 for v in traffic if v["vehicle_type"] != "AMBULANCE")
+        on_corridors = [signal for signal in located(signals) if signal["corridor_id"] is not None]
+        has_speed = 0 < (unit["speed_kmh"] or 0) < math.inf
+        return {
+            "ambulance_id": unit["ambulance_id"],
+            "distance_m": metres(crash, unit),
+            "eta_minutes": metres(crash, unit) / 1000 / unit["speed_kmh"] * 60 if has_speed else None,
+            "corridor_id": min(on_corridors, key=lambda s: (metres(crash, s), s["signal_id"]))["corridor_id"],
+            "n_alerts": 2 * near_unit + near_site,
+        }
+
+    actions = {"MINOR": "LOG_ONLY", "SERIOUS": "ALERT_AUTHORITIES", "CRITICAL": "FULL_EMERGENCY_RESPONSE"}
+    return [{"reading_id": row["reading_id"], "action": actions[row["severity"]], **outcome(row)} for row in crashes]
+
+
+def mean_recall(rows: list[dict], actual: str, predicted: str = "predicted") -> float:
+    return fmean(fmean(row[predicted] == row[actual] for row in alike) for alike in series(rows, (actual,), ()))

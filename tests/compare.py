@@ -76,3 +76,12 @@ def assert_has_rank(estimate: float, values: Iterable[float], share: float, erro
     slack = error * len(ordered) + 1
     assert lowest <= highest, f"{estimate} is not among the values"
     assert lowest - slack <= share * len(ordered) <= highest + slack, f"{estimate} ranks {lowest} of {len(ordered)}"
+
+
+def assert_valid_predictions(rows: list[dict]) -> None:
+    """Each row's class probabilities add up to 1, and the predicted class has the highest."""
+    assert rows
+    for row in rows:
+        chances = [value for name, value in row.items() if name.startswith("p_")]
+        assert min(chances) >= 0 and math.isclose(sum(chances), 1)
+        assert row[f"p_{row['predicted'].lower()}"] == max(chances)

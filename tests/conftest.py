@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from roadpulse.operators.skew import CHUNK_ROWS_SETTING
+from roadpulse.operators.skew import BROADCAST_ROWS_SETTING, CHUNK_ROWS_SETTING
 from roadpulse.operators.tiling import TILE_SITES_SETTING
+from roadpulse.plans import learning
 from roadpulse.session import build_session
 from tests.builders import write_roughened_copy
 
@@ -42,6 +43,23 @@ def rough_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def severity_model_path(spark: SparkSession, data_dir: str) -> str:
+    return learning.saved_severity_model(spark, data_dir)
+
+
+@pytest.fixture(scope="session")
+def behaviour_model_path(spark: SparkSession, data_dir: str) -> str:
+    return learning.saved_behaviour_model(spark, data_dir)
+
+
+@pytest.fixture
+def shared_models(monkeypatch: pytest.MonkeyPatch, severity_model_path: str, behaviour_model_path: str) -> None:
+    """Lets queries use the two models of this test session instead of training their own."""
+    monkeypatch.setattr(learning, "saved_severity_model", lambda *_: severity_model_path)
+    monkeypatch.setattr(learning, "saved_behaviour_model", lambda *_: behaviour_model_path)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets session settings for one test."""
@@ -64,3 +82,4 @@ def small_pieces(configure: Callable[[str, object], None]) -> None:
     """Makes test-sized tables take the paths that are meant for hot keys and large fleets."""
     configure(CHUNK_ROWS_SETTING, 60)
     configure(TILE_SITES_SETTING, 50)
+    configure(BROADCAST_ROWS_SETTING, 5)

@@ -8,10 +8,11 @@ from roadpulse.operators.skew import CHUNK_ROWS_SETTING
 from roadpulse.plans import detection, detection_sql
 from roadpulse.sources.schemas import TELEMETRY
 from tests import brute_force
-from tests.builders import NAN, calm, eventful_telemetry, frame, impact, trip
+from tests.builders import NAN, at, calm, eventful_telemetry, frame, impact, trip
 from tests.compare import assert_has_rank, assert_same_rows, column, physical_plan, records, run_sql
 
 SHORT_WINDOW = DetectorSettings(window=4, acc_limit=6, min_run=7, min_impact=2, max_impact=3, min_confidence=0.5)
+LONG_WINDOW = DetectorSettings(window=70, max_impact=40)
 
 
 def detect(spark, motion):
@@ -19,7 +20,7 @@ def detect(spark, motion):
 
 
 @pytest.mark.parametrize("chunk_rows", [11, 100_000])
-@pytest.mark.parametrize("settings", [DetectorSettings(), SHORT_WINDOW], ids=["default", "short window"])
+@pytest.mark.parametrize("settings", [DetectorSettings(), SHORT_WINDOW, LONG_WINDOW], ids=["default", "short", "long"])
 def test_verdicts_equal_a_reading_by_reading_loop(spark, configure, settings, chunk_rows):
     configure(CHUNK_ROWS_SETTING, chunk_rows)
     readings = eventful_telemetry(seed=1)
@@ -64,8 +65,31 @@ def test_a_silence_restarts_the_detector_only_when_longer_than_the_gap(spark):
     assert sessions(5.000001) == [0, 0]
 
 
-def test_detection_takes_one_shuffle_one_sort_and_only_the_columns_it_needs(spark, data_dir):
-    plan = physical_plan(detection.trip_summary(spark, data_dir))
+def test_only_trips_with_enough_spikes_are_searched_for_crashes(spark):
+    readings = trip(calm(20) + impact(2), trip_id=1) + trip(calm(20) + [(1, 12)] * 2 + impact(3), trip_id=2)
+    telemetry = frame(spark, readings, TELEMETRY)
+    assert set(column(detector.shaken_trips(telemetry), "trip_id")) == {2}
+    assert column(detector.crash_readings(telemetry), "reading_id") == [readings[-1]["reading_id"]]
+
+
+def test_late_readings_can_hide_invent_or_shift_a_crash(spark):
+    def with_late(motion, trip_id, late):
+        readings = trip(motion, trip_id=trip_id)
+        return [{**row, "received_at": at(60)} if i in late else row for i, row in enumerate(readings)]
+
+    readings = [
+        *with_late(calm(25) + impact(5), 1, late=[3]),
+        *with_late(calm(25) + impact(5), 2, late=[26]),
+        *with_late(calm(25) + impact(3) + calm(2) + impact(2), 3, late=[28, 29]),
+        *with_late(calm(25) + impact(6), 4, late=[26]),
+    ]
+    compared = trips.live_archive_agreement(frame(spark, readings, TELEMETRY))
+    assert column(compared, "agreement", "trip_id") == ["SAME", "MISSED_LIVE", "ONLY_LIVE", "SHIFTED"]
+
+
+@pytest.mark.parametrize("query", [detection.trip_summary, detection.detector_window_features])
+def test_detection_takes_one_shuffle_one_sort_and_only_the_columns_it_needs(spark, data_dir, query):
+    plan = physical_plan(query(spark, data_dir))
     assert plan.count(") Exchange") == 1 and plan.count(") Sort\n") == 1
     assert "IsNotNull(ts)" in plan and "received_at" not in plan and "stddev" not in plan
 

@@ -8,8 +8,8 @@ from pyspark.sql import Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.operators.asof import as_of_join
-from roadpulse.operators.series import Series, first_known, last_known, running_count, running_max, running_sum
-from roadpulse.operators.skew import CHUNK, CHUNK_ROWS_SETTING, SALT, cut_long_keys, salt_hot_keys
+from roadpulse.operators.series import Series, last_known, running_count, running_max, running_min, running_sum
+from roadpulse.operators.skew import CHUNK, CHUNK_ROWS_SETTING, SALT, cut_long_keys, lookup_join, salt_hot_keys
 from roadpulse.operators.thinning import thin
 from tests import brute_force
 from tests.builders import at, frame
@@ -41,7 +41,7 @@ def ticks(n_rows: int = 600) -> list[dict]:
 def test_frames_reach_across_cuts_and_ignore_copies(spark, configure, chunk_rows):
     configure(CHUNK_ROWS_SETTING, chunk_rows)
     rows = ticks()
-    series = Series.of(frame(spark, rows + rows[::5], SCHEMA), ["key"], ["tick", "id"], lookback=9, drop_copies=True)
+    series = Series.of(frame(spark, rows + rows[::5], SCHEMA), ["key"], ["tick", "id"], lookback=9).distinct()
     result = series.with_columns(total=F.sum("id").over(series.trailing(10)), before=F.lag("id").over(series.window))
     expected = frame(spark, rows, SCHEMA).withColumns(
         {"total": F.sum("id").over(uncut().rowsBetween(-9, 0)), "before": F.lag("id").over(uncut())}
@@ -54,19 +54,21 @@ def test_frames_reach_across_cuts_and_ignore_copies(spark, configure, chunk_rows
 def test_running_values_are_carried_across_cuts(spark, configure, chunk_rows):
     configure(CHUNK_ROWS_SETTING, chunk_rows)
     table, value = frame(spark, ticks(), SCHEMA), F.col("value")
+    series, depth = Series.of(table, ["key"], ["tick", "id"]), F.col("depth")
     result = (
-        Series.of(table, ["key"], ["tick", "id"])
-        .accumulate(total=running_sum(value), top=running_max(value), last=last_known(value), first=first_known(value))
+        series.accumulate(total=running_sum(value), top=running_max(value), low=running_min(value), last=last_known(value))
         .accumulate(part=running_count(value > 5))
         .accumulate(within="part", part_total=running_sum(F.col("id")))
-        .run_length("blanks", value.isNull())
+        .with_columns(depth=F.row_number().over(series.window))
+        .with_columns(blanks=depth - F.max(F.when(value.isNull(), 0).otherwise(depth)).over(series.window))
+        .complete_runs("blanks", value.isNull())
     )
     expected = table.withColumns(
         {
             "total": F.sum(value).over(uncut()),
             "top": F.max(value).over(uncut()),
             "last": F.last(value, True).over(uncut()),
-            "first": F.first(value, True).over(uncut()),
+            "low": F.min(value).over(uncut()),
             "part": F.count_if(value > 5).over(uncut()),
             "filled": F.count(value).over(uncut()),
         }
@@ -76,7 +78,7 @@ def test_running_values_are_carried_across_cuts(spark, configure, chunk_rows):
             "blanks": F.count_if(value.isNull()).over(uncut("filled")),
         }
     )
-    assert_same_rows(result.rows, expected.drop("filled"))
+    assert_same_rows(result.rows.drop("depth"), expected.drop("filled"))
 
 
 def test_a_table_without_keys_is_numbered_as_one_series(spark, configure):
@@ -106,7 +108,7 @@ def test_a_row_with_very_many_copies_is_reduced_before_the_shuffle(spark, config
     rows = ticks()
     table = frame(spark, rows + [rows[0]] * 300, SCHEMA)
     assert cut_long_keys(table, ["key"], ["tick", "id"]).has_heavy_ties
-    assert_same_rows(Series.of(table, ["key"], ["tick", "id"], lookback=3, drop_copies=True).rows, rows)
+    assert_same_rows(Series.of(table, ["key"], ["tick", "id"], lookback=3).distinct().rows, rows)
 
 
 def test_salting_divides_only_hot_keys_and_keeps_every_pair(spark):
@@ -118,6 +120,24 @@ def test_salting_divides_only_hot_keys_and_keeps_every_pair(spark):
     assert_same_rows(divided.join(repeated, keys).drop(SALT), big.join(small, "key"))
 
 
+def test_by_default_only_a_key_above_its_fair_share_is_cut_and_into_much_smaller_pieces(spark):
+    table = spark.range(3_000_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 10))
+    sizes = cut_long_keys(table, ["key"], ["id"]).rows.dropna(subset=CHUNK).groupBy("key", CHUNK).count().toArrow()
+    assert set(column(sizes, "key")) == {None}
+    assert max(column(sizes, "count")) < 200_000
+
+
+def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, configure):
+    configure(CHUNK_ROWS_SETTING, 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(8000).withColumn("key", F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")))
+    table = spark.range(0, 8000, 8).select(F.col("id").alias("key"), (-F.col("id")).alias("tag"))
+    joined = lookup_join(rows, [table], ["key"], "id")
+    assert max(Counter(column(joined.withColumn("task", F.spark_partition_id()), "task")).values()) < 3500
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+
+
 @chunk_sizes
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_as_of_join_finds_the_latest_update(spark, configure, chunk_rows, inclusive):

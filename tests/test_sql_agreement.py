@@ -27,6 +27,8 @@ STATEMENTS = {
     detection.detector_window_features: detection_sql.DETECTOR_WINDOW_FEATURES,
     detection.first_crashes: detection_sql.FIRST_CRASHES,
     detection.crash_window_summary: detection_sql.CRASH_WINDOW_SUMMARY,
+    detection.impact_duration_sensitivity: detection_sql.IMPACT_DURATION_SENSITIVITY,
+    detection.live_archive_agreement: detection_sql.LIVE_ARCHIVE_AGREEMENT,
     detection.abnormal_episodes: detection_sql.ABNORMAL_EPISODES,
     detection.trip_summary: detection_sql.TRIP_SUMMARY,
     detection.status_snapshots: detection_sql.STATUS_SNAPSHOTS,
@@ -66,6 +68,7 @@ STATEMENTS = {
     emergency.nearest_ambulance: emergency_sql.NEAREST_AMBULANCE,
     emergency.ambulance_dispatch: emergency_sql.AMBULANCE_DISPATCH,
     emergency.dispatch_with_release: emergency_sql.DISPATCH_WITH_RELEASE,
+    emergency.ambulance_workload: emergency_sql.AMBULANCE_WORKLOAD,
     emergency.ambulance_progress: emergency_sql.AMBULANCE_PROGRESS,
     emergency.response_daily_report: emergency_sql.RESPONSE_DAILY_REPORT,
     emergency.approaching_alerts: emergency_sql.APPROACHING_ALERTS,

@@ -26,6 +26,8 @@ LONGEST_RESPONSE_S = 1800
 _SLOT_S = 60
 # How far a vehicle may stray from its mid-slot position. Faster ones skip the coarse pass.
 _STRAY_M = 1000.0
+# Ranges are inclusive, and steady speeds do land right on them. This keeps floating-point error from deciding.
+TIE_M = 2e-8
 
 
 def broadcast_schedule(responding: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def _named(vector: Vector, prefix: str = "") -> list[Column]:
 def _is_within(radius_m: float) -> Column:
     """The great-circle test on straight chords, which needs no trigonometry per pair."""
     gaps = [own - sender for own, sender in zip(_vector(), _vector("sender_"))]
-    return sum(gap * gap for gap in gaps) <= (2 * math.sin(radius_m / (2 * geo.EARTH_RADIUS_M))) ** 2
+    return sum(gap * gap for gap in gaps) <= (2 * math.sin((radius_m + TIE_M) / (2 * geo.EARTH_RADIUS_M))) ** 2
 
 
 def _coasted(traffic: DataFrame, seconds: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from roadpulse.functions.numbers import holds
 from roadpulse.operators.asof import as_of_join
 from roadpulse.operators.nearest import SiteIndex
 from roadpulse.operators.series import Series, running_count, running_sum
-from roadpulse.operators.skew import salt_hot_keys
+from roadpulse.operators.skew import lookup_join, salt_hot_keys
 from roadpulse.operators.triage import distinct_reports, is_critical, located
 from roadpulse.workspace import materialize
 
@@ -32,7 +32,7 @@ def signal_route_distance(signals: DataFrame, corridors: DataFrame) -> DataFrame
 
     nearest = F.when(is_valid(signal), F.array_min(F.transform("route", candidate)))
     return (
-        signals.join(corridors, "corridor_id", "left")
+        lookup_join(signals, [corridors], ["corridor_id"], "signal_id")
         .select("signal_id", "corridor_id", nearest.alias("nearest"))
         .select("signal_id", "corridor_id", "nearest.point_no", "nearest.distance_m")
     )
@@ -115,7 +115,7 @@ def activate(signals: DataFrame, corridors: DataFrame) -> DataFrame:
     opened = corridors.select("corridor_id", F.lit(EMERGENCY).alias("corridor_mode")).distinct()
     is_open = F.col("corridor_mode").isNotNull()
     return (
-        signals.join(opened, "corridor_id", "left")
+        lookup_join(signals, [opened], ["corridor_id"], "signal_id")
         .withColumn("signal_state", F.when(is_open, GREEN).otherwise(F.col("signal_state")))
         .select(*signals.columns, F.coalesce("corridor_mode", F.lit(NORMAL)).alias("corridor_mode"))
     )

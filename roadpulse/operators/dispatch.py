@@ -15,6 +15,7 @@ from roadpulse.operators import triage
 from roadpulse.operators.matching import match_in_turn
 from roadpulse.operators.nearest import SiteIndex
 from roadpulse.operators.series import Series
+from roadpulse.operators.skew import lookup_join
 from roadpulse.operators.triage import distinct_reports, is_critical, located
 from roadpulse.workspace import materialize
 
@@ -113,8 +114,8 @@ def responses(ambulances: DataFrame, accidents: DataFrame) -> DataFrame:
     units = units_with_status(ambulances, DISPATCHED, EN_ROUTE).select(
         "ambulance_id", F.col("assigned_accident").alias("accident_id"), *point().named("unit_"), "speed_kmh"
     )
-    sites = distinct_reports(located(accidents), "ts", "lat", "lon")
-    return units.join(sites.select("accident_id", "ts", *point().named("site_")), "accident_id")
+    sites = distinct_reports(located(accidents), "ts", "lat", "lon").select("accident_id", "ts", *point().named("site_"))
+    return lookup_join(units, [sites], ["accident_id"], "ambulance_id").where(F.col("site_lat").isNotNull())
 
 
 def with_approach(responding: DataFrame) -> DataFrame:

@@ -10,11 +10,15 @@ to do better. Tiles with stale bids run again. When nothing is stale the outcome
 loop: the earliest call saw all units free and took its best, so the second saw exactly what was left,
 and so on. For the same reason each pass settles at least the earliest stale call.
 
-The number of passes is the longest chain of calls that displace each other across tile borders, not
-the number of calls. A tile with very many bidders is also cut along time; each part then starts from
-the units that earlier parts handed over in the pass before, and is stale until those stop changing.
+The number of passes is the longest chain of calls that displace each other across tile borders. A
+hot spot that drains several tiles makes such chains long, so tiles with many or lasting disputes
+are merged, up to a size that one task can hold. A tile with very many bidders is also cut along
+time; each part then starts from the units that earlier parts handed over in the pass before, and is
+stale until those stop changing.
 """
 
+import itertools
+import logging
 import math
 
 import numpy as np
@@ -23,12 +27,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadpulse.operators.cleaning import first_per_key
 from roadpulse.operators.series import Series
 from roadpulse.operators.skew import CHUNK, cut_long_keys, join_bounded, spread
-from roadpulse.operators.tiling import TILE, Tiling, distances_m
+from roadpulse.operators.stations import Stations
+from roadpulse.operators.tiling import TILE, Tiling, unit_vectors
 from roadpulse.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, record
+from roadpulse.sources.tables import small_table
 from roadpulse.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+MAX_TILE_UNITS = 1_000_000
+# Two tiles are merged over this many stale bids after the first pass, and over half as many after each further one.
+_TOLERATED_DISPUTES = 256
+# A call opens one new bid after the first pass, and twice as many after each further one, up to this.
+_MAX_NEW_BIDS = 64
 _ALWAYS, _NEVER = -(2**63), 2**63 - 1
 
 _CALL = record(call_id=LONG, lat=DOUBLE, lon=DOUBLE, start=LONG, until=LONG)
@@ -44,30 +58,40 @@ def match_in_turn(calls: DataFrame, units: DataFrame, max_distance_m: float = ma
     ``unit_id``, ``lat`` and ``lon``. Of equally near units the lowest id goes.
     """
     tiling = Tiling.of(units, "unit_id")
-    releases = "released_at" in calls.columns
-    until = F.unix_micros("released_at") if releases else F.lit(_NEVER)
-    queue = materialize(
-        calls.select("call_id", "lat", "lon", F.unix_micros("called_at").alias("start"), until.alias("until"))
-    )
-    if not releases and math.isinf(max_distance_m) and queue.count() > tiling.n_sites:
-        # Every call gets a unit until the fleet is used up, so the others need not search at all.
-        turns = Series.of(queue, [], ["start", "call_id"]).numbered("turn")
-        queue = materialize(turns.rows.where(F.col("turn") <= tiling.n_sites).drop("turn"))
-
-    opening = queue.withColumn("offer", _new_bid(tiling.home("call_id")))
-    open_bids = opening.select(*_CALL.names, "offer.*", *_rival(F.col("offer")))
-    settled = None
-    while True:
+    opening = _queue(calls, tiling.n_sites, max_distance_m).withColumn("offer", _new_bid(tiling.home("call_id")))
+    open_bids, settled = opening.select(*_CALL.names, "offer.*", *_rival(F.col("offer"))), None
+    for passes in itertools.count():
         offers, was_cut = _run_tiles(open_bids, tiling.sites, max_distance_m)
         if not (tiling.is_split or was_cut):
             return materialize(_matches(offers))
-        bids = materialize(_review(offers.unionByName(settled) if settled else offers, tiling, max_distance_m))
-        stale_tiles = bids.where("stale").select(TILE, F.lit(True).alias("_again")).distinct().toArrow()
-        if not stale_tiles.num_rows:
+
+        standing = offers.unionByName(settled) if settled else offers
+        bids = materialize(_review(standing, tiling, max_distance_m, new_bids=min(2**passes, _MAX_NEW_BIDS)))
+        disputes = _disputes(bids)
+        logger.debug("after pass %d, %d tiles have stale bids", passes + 1, len(disputes))
+        if not disputes:
             return _matches(bids)
-        marked = join_bounded(bids, bids.sparkSession.createDataFrame(stale_tiles), [TILE])
-        open_bids = marked.where(F.col("_again").isNotNull()).drop("_again")
-        settled = marked.where(F.col("_again").isNull()).select(*offers.columns)
+
+        quarrels = [(tile, rival) for tile, rival, n_bids in disputes if n_bids >= _TOLERATED_DISPUTES >> passes]
+        tiling, renumbered = tiling.merged(quarrels, MAX_TILE_UNITS) if tiling.is_split else (tiling, {})
+        if renumbered:
+            bids = materialize(_review(_after_merging(bids, renumbered), tiling, max_distance_m, new_bids=0))
+        again = {(renumbered.get(tile, tile), True) for tile, _, _ in disputes}
+        marked = join_bounded(bids, small_table(bids.sparkSession, again, record(_tile=INT, again=BOOLEAN)), [TILE])
+        open_bids, settled = marked.where("again"), marked.where(F.isnull("again")).select(*offers.columns)
+
+
+def _queue(calls: DataFrame, n_units: int, max_distance_m: float) -> DataFrame:
+    """The calls that may get a unit, each with the time ``until`` which it would hold it."""
+    releases = "released_at" in calls.columns
+    until = F.unix_micros("released_at") if releases else F.lit(_NEVER)
+    start = F.unix_micros("called_at")
+    queue = materialize(calls.select("call_id", "lat", "lon", start.alias("start"), until.alias("until")))
+    if releases or math.isfinite(max_distance_m) or queue.count() <= n_units:
+        return queue
+    # Every call gets a unit until the fleet is used up, so the others need not search at all.
+    turns = Series.of(queue, [], ["start", "call_id"]).numbered("turn")
+    return materialize(turns.rows.where(F.col("turn") <= n_units).drop("turn"))
 
 
 def _matches(offers: DataFrame) -> DataFrame:
@@ -78,38 +102,42 @@ def _new_bid(tile: Column) -> Column:
     return F.struct(F.lit(math.inf), F.lit(0), tile, F.lit(False), F.lit(True)).cast(_OFFER)
 
 
-def _rival(offer: Column) -> tuple[Column, Column]:
+def _rival(offer: Column) -> list[Column]:
     distance, unit = F.coalesce(offer["distance_m"], F.lit(math.inf)), F.coalesce(offer["unit_id"], F.lit(0))
-    return distance.alias("rival_m"), unit.alias("rival_id")
+    return [distance.alias("rival_m"), unit.alias("rival_id"), offer[TILE].alias("rival_tile")]
+
+
+def _serve(queue: pa.Table, fleet: pa.Table, max_distance_m: float) -> pa.Table:
+    """One tile's loop: offer each bidder in turn the nearest free unit, and hand it over if it beats the rival."""
+    queue = queue.sort_by([("start", "ascending"), ("call_id", "ascending")])
+    distance, unit, taken = np.full(len(queue), np.inf), np.zeros(len(queue), np.int64), np.zeros(len(queue), bool)
+    if len(queue) and len(fleet):
+        stations = Stations(*[fleet[name].to_numpy() for name in ("unit_id", "lat", "lon", "free_at")])
+        bids = [queue[name].to_numpy() for name in ("lat", "lon", "start", "until", "rival_m", "rival_id")]
+        for turn, (lat, lon, start, until, *rival, vector) in enumerate(zip(*bids, unit_vectors(*bids[:2]))):
+            found = stations.nearest(start, lat, lon, vector)
+            if found and found[0] <= max_distance_m:
+                distance[turn], unit[turn], station = found
+                taken[turn] = found[:2] < tuple(rival)
+                if taken[turn]:
+                    stations.send(station, until)
+
+    moved = (taken != queue["taken"].to_numpy()) | (taken & (unit != queue["unit_id"].to_numpy()))
+    offer = [distance, unit, queue[TILE], taken, moved & queue[CHUNK].is_valid().to_numpy()]
+    return pa.table([*queue.select(_CALL.names).columns, *offer], names=_CALL.names + _OFFER.names)
 
 
 def _run_tiles(bids: DataFrame, units: DataFrame, max_distance_m: float) -> tuple[DataFrame, bool]:
     """Each tile's fresh offers to its bidders, and whether some tile had to be cut along time."""
 
     def serve(queue: pa.Table, fleet: pa.Table) -> pa.Table:
-        queue, fleet = queue.sort_by([("start", "ascending"), ("call_id", "ascending")]), fleet.sort_by("unit_id")
-        ids, unit_lat, unit_lon, free_at = (fleet[name].to_numpy().copy() for name in ("unit_id", "lat", "lon", "free_at"))
-        distance, unit = np.full(len(queue), np.inf), np.zeros(len(queue), dtype=np.int64)
-        taken = np.zeros(len(queue), dtype=bool)
-        columns = [queue[name].to_numpy() for name in ("lat", "lon", "start", "until", "rival_m", "rival_id")]
-        for turn, (lat, lon, start, until, *rival) in enumerate(zip(*columns)):
-            free = np.flatnonzero(free_at <= start)
-            away = distances_m(lat, lon, unit_lat[free], unit_lon[free])
-            if free.size and away.min() <= max_distance_m:
-                nearest = free[away.argmin()]
-                distance[turn], unit[turn] = away.min(), ids[nearest]
-                if [distance[turn], unit[turn]] < rival:
-                    taken[turn], free_at[nearest] = True, until
-        moved = (taken != queue["taken"].to_numpy()) | (taken & (unit != queue["unit_id"].to_numpy()))
-        offer = [distance, unit, queue[TILE], taken, moved & queue[CHUNK].is_valid().to_numpy()]
-        return pa.table([*queue.select(_CALL.names).columns, *offer], names=_CALL.names + _OFFER.names)
+        return _serve(queue, fleet, max_distance_m)
 
     chunked = cut_long_keys(bids, [TILE], ["start", "call_id"])
     keys = [TILE, CHUNK] if chunked.is_cut else [TILE]
     stock = _stock_per_chunk(chunked.rows, units) if chunked.is_cut else units.withColumn("free_at", F.lit(_ALWAYS))
-    markets = spread(chunked.rows, *keys).groupBy(*keys).cogroup(stock.groupBy(*keys))
-    offers = markets.applyInArrow(serve, StructType([*_CALL, *_OFFER]))
-    return offers, chunked.is_cut
+    tiles = spread(chunked.rows, *keys).groupBy(*keys).cogroup(stock.groupBy(*keys))
+    return tiles.applyInArrow(serve, StructType([*_CALL, *_OFFER])), chunked.is_cut
 
 
 def _stock_per_chunk(bids: DataFrame, units: DataFrame) -> DataFrame:
@@ -127,20 +155,35 @@ def _stock_per_chunk(bids: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def _review(offers: DataFrame, tiling: Tiling, max_distance_m: float) -> DataFrame:
+def _review(offers: DataFrame, tiling: Tiling, max_distance_m: float, new_bids: int) -> DataFrame:
     """Every call's bids for the next pass, each with its rival and whether it is stale."""
     received, best = F.col("offers"), F.col("best")
-    # Doubling the number of tiles reaches a far unit in few passes without asking every tile at once.
-    promising = tiling.near(F.least(received[0]["distance_m"], F.lit(max_distance_m)), limit=2 * F.size(received))
-    new_bids = F.transform(F.array_except("promising", received[TILE]), _new_bid)
+    opened = F.slice(received, 1, 0)
+    if new_bids:
+        reach = F.least(received[0]["distance_m"], F.lit(max_distance_m))
+        promising = tiling.near(reach, limit=F.size(received) + new_bids)
+        opened = F.transform(F.array_except(promising, received[TILE]), _new_bid)
     is_best = F.col(TILE) == best[TILE]
     misjudged = F.col("taken") != (is_best & (F.col("distance_m") < math.inf))
     return (
         offers.groupBy(*_CALL.names)
         .agg(F.sort_array(F.collect_list(F.struct(*_OFFER.names))).alias("offers"))
         .sortWithinPartitions(received[0][TILE])
-        .withColumns({"promising": promising, "best": received[0], "second": F.get(received, 1)})
-        .select(*_CALL.names, "best", "second", F.inline(F.concat(received, new_bids)))
+        .withColumns({"opened": opened, "best": received[0], "second": F.get(received, 1)})
+        .select(*_CALL.names, "best", "second", F.inline(F.concat(received, "opened")))
         .withColumn("stale", F.col("stale") | misjudged)
         .select(*_CALL.names, *_OFFER.names, *_rival(F.when(is_best, F.col("second")).otherwise(best)))
     )
+
+
+def _disputes(bids: DataFrame) -> list[tuple[int, int, int]]:
+    """Each tile with stale bids, the rival tile of most of them, and how many those are."""
+    pairs = bids.where("stale").groupBy(TILE, F.coalesce("rival_tile", TILE).alias("rival_tile")).count()
+    return sorted(pairs.groupBy(TILE).agg(F.max_by("rival_tile", "count"), F.max("count")).collect())
+
+
+def _after_merging(bids: DataFrame, renumbered: dict[int, int]) -> DataFrame:
+    """The offers under the new tile numbers. Until a merged tile has run, its parts' best offer stands in."""
+    numbers = small_table(bids.sparkSession, renumbered.items(), record(_tile=INT, merged=INT))
+    moved = join_bounded(bids, numbers, [TILE]).withColumn(TILE, F.coalesce("merged", TILE))
+    return first_per_key(moved, ["call_id", TILE], ["distance_m", "unit_id"])

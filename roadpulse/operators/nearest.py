@@ -15,34 +15,27 @@ from pyspark.sql.types import StructType
 
 from roadpulse.operators.cleaning import first_per_key, top_per_key
 from roadpulse.operators.skew import salt_hot_keys
-from roadpulse.operators.tiling import TILE, Tiling, distances_m
+from roadpulse.operators.tiling import SHORTLIST_MARGIN, TILE, Tiling, distances_m, unit_vectors
 from roadpulse.sources.schemas import DOUBLE
 from roadpulse.workspace import materialize
 
 QUERIES_PER_TASK = 20_000
 _MATRIX_CELLS = 1 << 20
-# Sites this close to the best dot product are told apart by their exact distance and their id.
-_SHORTLIST_MARGIN = 1e-14
 
 
 def _closest(queries: pa.Table, sites: pa.Table, site_key: str, own_key: str | None) -> tuple[np.ndarray, np.ndarray]:
     """For each query the row of its nearest site and the distance, which is infinite without one."""
-
-    def places(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        lat, lon = table["lat"].to_numpy(), table["lon"].to_numpy()
-        phi, lam = np.radians(lat), np.radians(lon)
-        return lat, lon, np.column_stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)])
-
     chosen, distance = np.zeros(len(queries), dtype=np.int64), np.full(len(queries), np.inf)
     if not len(queries) or not len(sites):
         return chosen, distance
-    (lat, lon, vectors), (site_lat, site_lon, site_vectors) = places(queries), places(sites)
+    lat, lon, site_lat, site_lon = (table[name].to_numpy() for table in (queries, sites) for name in ("lat", "lon"))
+    vectors, site_vectors = unit_vectors(lat, lon), unit_vectors(site_lat, site_lon)
     ids, own = sites[site_key].to_numpy(), queries[own_key].to_numpy() if own_key else None
     for slab in np.array_split(np.arange(len(queries)), math.ceil(len(queries) * len(sites) / _MATRIX_CELLS)):
         closeness = vectors[slab] @ site_vectors.T
         if own_key:
             closeness[own[slab, None] == ids] = -np.inf
-        row, site = np.nonzero(closeness > closeness.max(axis=1, keepdims=True) - _SHORTLIST_MARGIN)
+        row, site = np.nonzero(closeness > closeness.max(axis=1, keepdims=True) - SHORTLIST_MARGIN)
         query = slab[row]
         exact = distances_m(lat[query], lon[query], site_lat[site], site_lon[site])
         ranked = np.lexsort((ids[site], exact, query))

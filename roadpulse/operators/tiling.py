@@ -6,8 +6,8 @@ is small. They prefer wide gaps, which keeps towns whole and most searches insid
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,8 @@ TILE_SITES_SETTING = "spark.roadpulse.tileSites"
 TILE_SITES = 2048
 # The sample, and with it the list of tiles that tasks carry, never outgrows this; tiles grow instead.
 MAX_SAMPLE = 1_000_000
+# Sites this close to the best dot product must be told apart by their exact distance and their id.
+SHORTLIST_MARGIN = 1e-14
 _SAMPLES_PER_TILE = 32
 _SLAB_ROWS = 128
 _CHORD_MARGIN = 1e-9
@@ -32,7 +34,13 @@ def distances_m(lat: np.ndarray, lon: np.ndarray, to_lat: np.ndarray, to_lon: np
     """Great-circle distances, for use inside a tile's task."""
     north, east = np.sin(np.radians(to_lat - lat) / 2), np.sin(np.radians(to_lon - lon) / 2)
     squared = north**2 + np.cos(np.radians(lat)) * np.cos(np.radians(to_lat)) * east**2
-    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.clip(squared, 0, 1)))
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(squared, 1)))
+
+
+def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """One row per position. Their dot products rank sites by distance much faster than :func:`distances_m`."""
+    north, east = np.radians(lat), np.radians(lon)
+    return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
 
 
 def _coordinates(key: str) -> list[Column]:
@@ -41,8 +49,8 @@ def _coordinates(key: str) -> list[Column]:
     return [axis.alias(name) for axis, name in zip(axes, "xyzw")]
 
 
-def _split_space(sample: np.ndarray, leaf_size: int) -> Callable[..., Column]:
-    """Build the planes and return the column function that finds a point's tile, a leaf's number."""
+def _split_space(sample: np.ndarray, leaf_size: int) -> pd.DataFrame:
+    """A tree of regions: the ``axis`` and ``offset`` of the plane that splits each, and its ``first_child`` or -1."""
     regions, planes = [sample], []
     for points in regions:
         ordered = np.sort(points, axis=0)
@@ -56,79 +64,101 @@ def _split_space(sample: np.ndarray, leaf_size: int) -> Callable[..., Column]:
         middle = min((low + high) / 2, np.nextafter(high, low))
         planes.append((along, middle, len(regions)))
         regions += [points[points[:, along] <= middle], points[points[:, along] > middle]]
-    axis, offset, first_child = (np.array(column) for column in zip(*planes))
-
-    @F.pandas_udf("int")
-    def tile_of(x: pd.Series, y: pd.Series, z: pd.Series, w: pd.Series) -> pd.Series:
-        places, node = np.column_stack([x, y, z, w]), np.zeros(len(x), dtype=np.int32)
-        while (descending := np.flatnonzero(first_child[node] >= 0)).size:
-            at = node[descending]
-            node[descending] = first_child[at] + (places[descending, axis[at]] > offset[at])
-        return pd.Series(node)
-
-    return tile_of
-
-
-def _box_search(boxes: np.ndarray) -> Callable[..., Column]:
-    """The column function that lists the tiles whose box lies within a chord's length of a point."""
-    tiles, low, high = boxes[:, 0].astype(np.int32), boxes[:, 1:4], boxes[:, 4:7]
-
-    def gaps(lower: np.ndarray, upper: np.ndarray, among: np.ndarray | slice) -> np.ndarray:
-        return np.linalg.norm(np.maximum(np.maximum(low[among] - upper, lower - high[among]), 0), axis=-1)
-
-    @F.pandas_udf("array<int>")
-    def tiles_near(x: pd.Series, y: pd.Series, z: pd.Series, chord: pd.Series, limit: pd.Series) -> pd.Series:
-        requests, found = np.column_stack([x, y, z, chord + _CHORD_MARGIN, limit]), []
-        for slab in np.array_split(requests, math.ceil(len(requests) / _SLAB_ROWS)):
-            places, reach = slab[:, :3], slab[:, 3]
-            # Rows arrive grouped by tile, so one test rules out most boxes for the whole slab.
-            among = np.flatnonzero(gaps(places.min(axis=0), places.max(axis=0), slice(None)) <= reach.max())
-            for gap, request in zip(gaps(places[:, None], places[:, None], among), slab):
-                close = np.flatnonzero(gap <= request[3])
-                found.append(tiles[among[close[np.argsort(gap[close], kind="stable")[: int(request[4])]]]])
-        return pd.Series(found, dtype=object)
-
-    return tiles_near
+    return pd.DataFrame(planes, columns=["axis", "offset", "first_child"])
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """Sites with their ``_tile``, and lookups for the ``lat`` and ``lon`` of any other table."""
+    """Sites divided into tiles, and lookups for the ``lat`` and ``lon`` of any other table."""
 
-    sites: DataFrame
+    untiled: DataFrame
+    key: str
     n_sites: int
-    _tile_of: Callable[..., Column] | None = None
-    _tiles_near: Callable[..., Column] | None = None
+    regions: pd.DataFrame | None = None
+    """The tree of :func:`_split_space`, with each leaf's ``tile`` and the ``count`` and box of its sites."""
 
     @classmethod
     def of(cls, sites: DataFrame, key: str) -> "Tiling":
         """Tile sites that have a valid ``lat`` and ``lon`` and a unique ``key``."""
-        n_sites = sites.count()
-        wanted = int(sites.sparkSession.conf.get(TILE_SITES_SETTING, None) or TILE_SITES)
-        size = max(wanted, math.ceil(n_sites * _SAMPLES_PER_TILE / MAX_SAMPLE))
-        if n_sites <= size:
-            return cls(sites.withColumn(TILE, F.lit(0)), n_sites)
+        whole = cls(sites, key, sites.count())
+        wanted = int(sites.sparkSession.conf.get(TILE_SITES_SETTING, str(TILE_SITES)))
+        size = max(wanted, math.ceil(whole.n_sites * _SAMPLES_PER_TILE / MAX_SAMPLE))
+        if whole.n_sites <= size:
+            return whole
 
         leaf_size = min(_SAMPLES_PER_TILE, size)
         sample = sites.sample(leaf_size / size, seed=0).select(*_coordinates(key))
-        tile_of = _split_space(sample.toArrow().to_pandas().to_numpy(), leaf_size)
-        tiled = sites.withColumn(TILE, tile_of(*_coordinates(key)))
-        space = unit_vector(point())
-        boxes = tiled.groupBy(TILE).agg(*map(F.min, space), *map(F.max, space)).toArrow().sort_by(TILE)
-        return cls(tiled, n_sites, tile_of, _box_search(boxes.to_pandas().to_numpy()))
+        regions = _split_space(sample.toArrow().to_pandas().to_numpy(), leaf_size)
+        split = replace(whole, regions=regions.assign(tile=regions.index))
+        corners = [
+            bound(axis).alias(f"{side}_{name}")
+            for side, bound in (("low", F.min), ("high", F.max))
+            for axis, name in zip(unit_vector(point()), "xyz")
+        ]
+        boxes = split.sites.groupBy(TILE).agg(F.count("*").alias("count"), *corners)
+        return replace(split, regions=split.regions.join(boxes.toArrow().to_pandas().set_index(TILE)))
 
     @property
     def is_split(self) -> bool:
         """Whether the sites needed more than one tile."""
-        return self._tile_of is not None
+        return self.regions is not None
+
+    @property
+    def sites(self) -> DataFrame:
+        """The sites with their ``_tile``."""
+        return self.untiled.withColumn(TILE, self.home(self.key))
 
     def home(self, key: str) -> Column:
         """The tile in whose part of space a row lies."""
-        return self._tile_of(*_coordinates(key)) if self.is_split else F.lit(0)
+        if not self.is_split:
+            return F.lit(0)
+        axis, offset, first_child, tile = (self.regions[name].to_numpy() for name in ("axis", "offset", "first_child", "tile"))
+
+        @F.pandas_udf("int")
+        def tile_of(x: pd.Series, y: pd.Series, z: pd.Series, w: pd.Series) -> pd.Series:
+            places, region = np.column_stack([x, y, z, w]), np.zeros(len(x), dtype=np.int64)
+            while (descending := np.flatnonzero(first_child[region] >= 0)).size:
+                at = region[descending]
+                region[descending] = first_child[at] + (places[descending, axis[at]] > offset[at])
+            return pd.Series(tile[region])
+
+        return tile_of(*_coordinates(key))
 
     def near(self, radius_m: Column, limit: Column | None = None) -> Column:
         """The tiles that may hold a site within the radius, nearest first. Null means any distance."""
         if not self.is_split:
             return F.array(F.lit(0))
+        leaves = self.regions.dropna()
+        tile, low, high = leaves["tile"].to_numpy(), *(leaves.filter(like=side).to_numpy() for side in ("low_", "high_"))
+
+        def gaps(lower: np.ndarray, upper: np.ndarray, among: np.ndarray | slice) -> np.ndarray:
+            return np.linalg.norm(np.maximum(np.maximum(low[among] - upper, lower - high[among]), 0), axis=-1)
+
+        @F.pandas_udf("array<int>")
+        def tiles_near(x: pd.Series, y: pd.Series, z: pd.Series, chord: pd.Series, limit: pd.Series) -> pd.Series:
+            requests, found = np.column_stack([x, y, z, chord + _CHORD_MARGIN, limit]), []
+            for slab in np.array_split(requests, math.ceil(len(requests) / _SLAB_ROWS)):
+                places, reach = slab[:, :3], slab[:, 3:4]
+                # Rows arrive grouped by tile, so one test rules out most boxes for the whole slab.
+                among = np.flatnonzero(gaps(places.min(axis=0), places.max(axis=0), slice(None)) <= reach.max())
+                gap = gaps(places[:, None], places[:, None], among)
+                ranked = tile[among[np.argsort(gap, axis=1, kind="stable")]]
+                for tiles, n_close, most in zip(ranked, (gap <= reach).sum(axis=1), slab[:, 4]):
+                    found.append(list(dict.fromkeys(tiles[:n_close].tolist()))[: int(most)])
+            return pd.Series(found, dtype=object)
+
         chord = 2 * F.sin(F.least(radius_m / (2 * EARTH_RADIUS_M), F.pi() / 2))
-        return self._tiles_near(*unit_vector(point()), chord, F.lit(self.n_sites) if limit is None else limit)
+        return tiles_near(*unit_vector(point()), chord, F.lit(self.n_sites) if limit is None else limit)
+
+    def merged(self, pairs: Iterable[tuple[int, int]], max_sites: int) -> tuple["Tiling", dict[int, int]]:
+        """Join pairs of tiles as far as the size limit allows. Also returns the new number of each tile involved."""
+        before = self.regions["tile"].to_numpy()
+        tile, sizes = before.copy(), np.bincount(before, self.regions["count"].fillna(0))
+        for pair in pairs:
+            kept, absorbed = tile[list(pair)]
+            if kept != absorbed and sizes[kept] + sizes[absorbed] <= max_sites:
+                tile[tile == absorbed] = kept
+                sizes[kept] += sizes[absorbed]
+        involved = np.isin(tile, tile[tile != before])
+        renumbered = dict(zip(before[involved].tolist(), tile[involved].tolist()))
+        return replace(self, regions=self.regions.assign(tile=tile)), renumbered

@@ -1,5 +1,6 @@
 """What the streaming jobs must end up with, as plain SQL over the whole feeds."""
 
+from roadpulse.operators.broadcasts import TIE_M
 from roadpulse.plans.detection_sql import ACCEPTED_READINGS, MAGNITUDES, READINGS, READINGS_MARKED_LATE, in_sessions, judged
 from roadpulse.plans.emergency_sql import CRITICAL_SITES, LISTENERS, RESPONSES, UNIT_POSITION, served_in_turn
 from roadpulse.plans.tracks_sql import IS_MOVING, USABLE_FIXES, distance, moved
@@ -93,8 +94,8 @@ WITH schedule AS MATERIALIZED (
     FROM (SELECT *, unnest(range(0, 1801, 2))::INT AS elapsed_s FROM ({LISTENERS}))
 ), pairs AS (
     SELECT ambulance_id, elapsed_s, accident_id, ts + to_seconds(elapsed_s) AS broadcast_at,
-        CASE WHEN vehicle_id <> ambulance_id THEN {distance("unit.", "car.")} END AS from_unit,
-        CASE WHEN vehicle_type IS DISTINCT FROM 'AMBULANCE' THEN {distance("site_", "car.")} END AS from_site
+        CASE WHEN vehicle_id <> ambulance_id THEN {distance("unit.", "car.")} - {TIE_M} END AS from_unit,
+        CASE WHEN vehicle_type IS DISTINCT FROM 'AMBULANCE' THEN {distance("site_", "car.")} - {TIE_M} END AS from_site
     FROM schedule LEFT JOIN traffic USING (elapsed_s)
 )
 SELECT ambulance_id, elapsed_s, accident_id, broadcast_at, count(*) FILTER (from_unit <= 1000) AS n_approaching,

@@ -29,7 +29,7 @@ def run_archive_merge(spark: SparkSession, telemetry: Feed, output_dir: str) ->
     def merge(batch: DataFrame, _: int) -> None:
         merge_delivery(batch, output_dir)
 
-    run_streams([telemetry], to_handler(telemetry.read(spark, TELEMETRY), output_dir, "archive", merge))
+    run_streams(spark, [telemetry], to_handler(telemetry.read(spark, TELEMETRY), output_dir, "archive", merge))
     return read_log(spark, f"{output_dir}/archive", ARCHIVE)
 
 

@@ -22,7 +22,7 @@ def run_crash_detection(
     """Append every reading's crash status to the table ``detections``, and return that table."""
     trips = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s)
     verdicts = trips.verdicts(settings).select(*VERDICT_COLUMNS)
-    run_streams([telemetry], to_table(verdicts, output_dir, "detections"))
+    run_streams(spark, [telemetry], to_table(verdicts, output_dir, "detections"))
     return read_log(spark, f"{output_dir}/detections", verdicts.schema)
 
 
@@ -41,5 +41,5 @@ def run_behaviour_scoring(
         *model.probability_columns,
         behaviour_alert("predicted").alias("alert_level"),
     )
-    run_streams([telemetry], to_table(predictions, output_dir, "predictions"))
+    run_streams(spark, [telemetry], to_table(predictions, output_dir, "predictions"))
     return read_log(spark, f"{output_dir}/predictions", predictions.schema)

@@ -41,7 +41,7 @@ def run_message_ingest(spark: SparkSession, messages: Feed, output_dir: str) ->
         append_once(accepted, f"{output_dir}/readings", ["message_id"], "received_date")
         _quarantine(parsed, output_dir)
 
-    run_streams([messages], to_handler(messages.read(spark, DEVICE_MESSAGES), output_dir, "ingest", ingest))
+    run_streams(spark, [messages], to_handler(messages.read(spark, DEVICE_MESSAGES), output_dir, "ingest", ingest))
     return (
         read_log(spark, f"{output_dir}/readings", READINGS)
         .withColumn("outcome", F.lit(OK))
@@ -67,6 +67,7 @@ def run_device_crash_alerts(
     parsed = _parsed(messages.read(spark, DEVICE_MESSAGES))
     vehicles = LiveSeries(parsed.where(F.col("outcome") == OK), keys=["vehicle_id"], id_column="message_id")
     run_streams(
+        spark,
         [messages],
         to_handler(vehicles.crashes(settings, skip_late=False), output_dir, "alerts", alert),
         to_handler(parsed.select(*QUARANTINE.names), output_dir, "quarantine", quarantine),

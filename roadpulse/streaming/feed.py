@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import zip_longest
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from roadpulse.operators.skew import shuffle_partitions
 from roadpulse.sources import files
 from roadpulse.sources.tables import READ_OPTIONS, format_of
 from roadpulse.workspace import new_folder
@@ -23,12 +25,14 @@ class Feed:
 
     ``max_bytes_per_batch`` bounds a micro-batch, and with it what any one key can bring to a task.
     With an ``interval``, like ``"2 seconds"``, a job keeps running; without, it drains the folder
-    and stops, and the next run continues from there.
+    and stops, and the next run continues from there. ``partitions`` overrides the session's shuffle
+    partitions, which a stream fixes for good at its first start.
     """
 
     path: str
     interval: str | None = None
     max_bytes_per_batch: int | None = 128 * 1024 * 1024
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The feed as a stream with the declared schema."""
@@ -59,11 +63,16 @@ class Replay(Feed):
         spark, total = rows.sparkSession, rows.count()
         folder = new_folder(spark, "replay")
         n_deliveries = max(min_deliveries, math.ceil(total / ROWS_PER_DELIVERY))
-        n_files = n_deliveries * max(1, math.ceil(total / n_deliveries / _ROWS_PER_FILE))
-        rows.repartitionByRange(n_files, *order).write.parquet(f"{folder}/staging")
+        files_per_delivery = max(1, math.ceil(total / n_deliveries / _ROWS_PER_FILE))
+        rows.repartitionByRange(n_deliveries * files_per_delivery, *order).write.parquet(f"{folder}/staging")
         files.make_folder(spark, f"{folder}/inbox")
         return cls(
-            f"{folder}/inbox", max_bytes_per_batch=None, spark=spark, staging=f"{folder}/staging", n_deliveries=n_deliveries
+            path=f"{folder}/inbox",
+            max_bytes_per_batch=None,
+            partitions=min(shuffle_partitions(spark), max(files_per_delivery, spark.sparkContext.defaultParallelism)),
+            spark=spark,
+            staging=f"{folder}/staging",
+            n_deliveries=n_deliveries,
         )
 
     @classmethod
@@ -96,15 +105,30 @@ def to_handler(stream: DataFrame, output_dir: str, name: str, handle: Callable[[
     return checkpointed(stream, output_dir, name).foreachBatch(handle)
 
 
-def run_streams(feeds: Sequence[Feed], *writers: DataStreamWriter) -> None:
-    """Run the writers side by side over all that the feeds deliver. If one fails, all are stopped."""
-    interval = feeds[0].interval
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+@contextmanager
+def _starting_with(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query takes a copy of the session's settings when it starts, so they need to differ only briefly."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def run_streams(spark: SparkSession, feeds: Sequence[Feed], *writers: DataStreamWriter) -> None:
+    """Run the writers side by side over all that the feeds deliver. If one fails, all are stopped.
+
+    The first feed decides the interval and the partitions.
+    """
+    lead = feeds[0]
+    trigger = {"processingTime": lead.interval} if lead.interval else {"availableNow": True}
     for _ in zip_longest(*[feed.deliveries() for feed in feeds]):
         running: list[StreamingQuery] = []
         try:
-            for writer in writers:
-                running.append(writer.trigger(**trigger).start())
+            with _starting_with(spark, lead.partitions):
+                for writer in writers:
+                    running.append(writer.trigger(**trigger).start())
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:

@@ -43,7 +43,7 @@ def run_fleet_dispatch(spark: SparkSession, accidents: Feed, data_dir: str, outp
         fleet.upsert(response.dispatched_units(ambulances, dispatches), batch_id)
 
     reports = accidents.read(spark, ACCIDENTS).where(is_critical()).drop("impact", "road_context", "remarks")
-    run_streams([accidents], to_handler(reports, output_dir, "dispatch", serve))
+    run_streams(spark, [accidents], to_handler(reports, output_dir, "dispatch", serve))
     return fleet.read()
 
 
@@ -66,5 +66,5 @@ def run_location_upsert(spark: SparkSession, fixes: Feed, data_dir: str, output_
         register.upsert(changes.withColumns({**without_nan, "seen_at": ts, "origin": new_origin}), batch_id)
 
     positions = usable_fixes(fixes.read(spark, GPS_FIXES)).select("vehicle_id", "fix_id", "ts", *_MOTION)
-    run_streams([fixes], to_handler(positions, output_dir, "register", merge))
+    run_streams(spark, [fixes], to_handler(positions, output_dir, "register", merge))
     return register.read().drop("fix_id")

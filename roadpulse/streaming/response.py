@@ -79,7 +79,7 @@ def run_crash_response(
 
     live = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s)
     detections = live.crashes(settings, response.IMPACT_AXES, keep=["received_at"])
-    run_streams([telemetry], to_handler(detections, output_dir, "response", respond))
+    run_streams(spark, [telemetry], to_handler(detections, output_dir, "response", respond))
     return handled.read()
 
 
@@ -112,5 +112,5 @@ def run_telemetry_log(
 
     live = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s)
     judged = live.verdicts(settings, response.IMPACT_AXES, keep=["received_at", *AXES, *MAGNITUDES, "drive_mode"])
-    run_streams([telemetry], to_handler(judged.where(~has_status(LATE)), output_dir, "log", log))
+    run_streams(spark, [telemetry], to_handler(judged.where(~has_status(LATE)), output_dir, "log", log))
     return reading_log.read()

@@ -161,6 +161,7 @@ def run_session_detection(
     readings = telemetry.read(spark, TELEMETRY).withColumns({"reason": reason, "received_date": utc_date("received_at")})
     accepted, dropped = readings.where(F.col("reason").isNull()), readings.where(F.col("reason").isNotNull())
     run_streams(
+        spark,
         [telemetry],
         to_handler(judge_sessions_stream(accepted, gap_s, tolerance_s, settings), output_dir, "sessions", log_sessions),
         to_handler(dropped.select(*DROPPED.names), output_dir, "dropped", log_dropped),

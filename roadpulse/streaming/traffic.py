@@ -21,7 +21,7 @@ from roadpulse.workspace import materialize
 WARNING_PERIOD_S = 30 * 60
 CLOCK_TOLERANCE_S = 10 * 60
 # A stream can't be measured in advance, so the fixes of every cell are dealt out over this many salts.
-_SALTS = 4
+CELL_SALTS = 4
 
 BROADCASTS = record(
     ambulance_id=LONG,
@@ -47,7 +47,7 @@ def run_repeat_broadcasts(spark: SparkSession, accidents: Feed, data_dir: str, o
             started.upsert(fresh, batch_id)
 
     reports = accidents.read(spark, ACCIDENTS).drop("impact", "road_context", "remarks")
-    run_streams([accidents], to_handler(reports, output_dir, "broadcasts", broadcast))
+    run_streams(spark, [accidents], to_handler(reports, output_dir, "broadcasts", broadcast))
     return broadcasts.read()
 
 
@@ -62,7 +62,7 @@ def _period(time: str) -> Column:
     return F.floor(F.unix_seconds(time) / WARNING_PERIOD_S)
 
 
-def fixes_near_accidents(accidents: DataFrame, fixes: DataFrame) -> DataFrame:
+def fixes_near_accidents(accidents: DataFrame, fixes: DataFrame, salts: int = CELL_SALTS) -> DataFrame:
     """Join two streams: each fix within radio range of a critical accident during its warning period.
 
     The join is keyed by grid cell and period, and its time bounds let Spark release both sides' rows.
@@ -73,10 +73,10 @@ def fixes_near_accidents(accidents: DataFrame, fixes: DataFrame) -> DataFrame:
         grid.with_cells_near(sites, point("site_"), RADIO_RANGE_M)
         .withColumnRenamed(CELL, "site_cell")
         .withColumn("site_period", F.explode(F.array(_period("accident_ts"), _period("accident_ts") + 1)))
-        .withColumn("site_salt", F.explode(F.lit(list(range(_SALTS)))))
+        .withColumn("site_salt", F.explode(F.lit(list(range(salts)))))
     )
     passing = _timely(usable_fixes(fixes), "fix_id", "alert_ts", "vehicle_id", "lat", "lon").withColumns(
-        {"cell": grid.cell_of(point()), "period": _period("alert_ts"), "salt": F.pmod(F.hash("fix_id"), F.lit(_SALTS))}
+        {"cell": grid.cell_of(point()), "period": _period("alert_ts"), "salt": F.pmod(F.hash("fix_id"), F.lit(salts))}
     )
     matches = [
         *[F.col(f"site_{key}") == F.col(key) for key in ("cell", "period", "salt")],
@@ -88,7 +88,9 @@ def fixes_near_accidents(accidents: DataFrame, fixes: DataFrame) -> DataFrame:
     return watching.join(passing, matches).select("accident_id", "vehicle_id", "fix_id", "alert_ts", distance)
 
 
-def run_traffic_alerts(spark: SparkSession, accidents: Feed, fixes: Feed, data_dir: str, output_dir: str) -> DataFrame:
+def run_traffic_alerts(
+    spark: SparkSession, accidents: Feed, fixes: Feed, data_dir: str, output_dir: str, salts: int = CELL_SALTS
+) -> DataFrame:
     """Keep one alert per critical accident and ordinary vehicle that comes near it; return the alerts."""
     ambulances = load(spark, data_dir, "vehicles").where(~is_ordinary()).select("vehicle_id")
     key = ["accident_id", "vehicle_id"]
@@ -104,6 +106,6 @@ def run_traffic_alerts(spark: SparkSession, accidents: Feed, fixes: Feed, data_d
             sightings = alerts.known(seen, before=batch_id).unionByName(seen.join(ambulances, "vehicle_id", "left_anti"))
             alerts.upsert(combined(sightings), batch_id)
 
-    joined = fixes_near_accidents(accidents.read(spark, ACCIDENTS), fixes.read(spark, GPS_FIXES))
-    run_streams([accidents, fixes], to_handler(joined, output_dir, "alerts", merge))
+    joined = fixes_near_accidents(accidents.read(spark, ACCIDENTS), fixes.read(spark, GPS_FIXES), salts)
+    run_streams(spark, [fixes, accidents], to_handler(joined, output_dir, "alerts", merge))
     return alerts.read()

@@ -1,12 +1,13 @@
 """Radius joins, nearest-site joins and first come, first served matching, against all-pairs loops."""
 
+import logging
 import math
 import random
 
 import pytest
 
 from roadpulse.functions.geo import point
-from roadpulse.operators import nearest, proximity
+from roadpulse.operators import matching, nearest, proximity
 from roadpulse.operators.matching import match_in_turn
 from roadpulse.operators.nearest import SiteIndex
 from roadpulse.operators.skew import CHUNK_ROWS_SETTING
@@ -89,7 +90,8 @@ def test_equally_near_sites_go_by_id_and_no_site_gives_nulls(spark):
 @pytest.mark.parametrize(
     ("n_calls", "tile_sites", "chunk_rows"), [(90, 100_000, 100_000), (50, 25, 100_000), (90, 30, 100_000), (50, 40, 15)]
 )
-def test_matching_equals_serving_calls_one_by_one(spark, configure, n_calls, tile_sites, chunk_rows):
+def test_matching_equals_serving_calls_one_by_one(spark, configure, monkeypatch, n_calls, tile_sites, chunk_rows):
+    monkeypatch.setattr(matching, "MAX_TILE_UNITS", tile_sites)
     configure(TILE_SITES_SETTING, tile_sites)
     configure(CHUNK_ROWS_SETTING, chunk_rows)
     calls, units = calls_over_time(n_calls), scatter("unit_id", 70, 8, TOWNS[:4])
@@ -97,6 +99,15 @@ def test_matching_equals_serving_calls_one_by_one(spark, configure, n_calls, til
     assert_same_rows(matches, serve_in_turn(calls, units))
 
 
+def test_a_hot_spot_that_drains_many_tiles_takes_few_passes(spark, configure, caplog):
+    configure(TILE_SITES_SETTING, 60)
+    calls, units = calls_over_time(1300), scatter("unit_id", 1500, 11)
+    with caplog.at_level(logging.DEBUG, matching.logger.name):
+        matches = match_in_turn(frame(spark, calls, CALLS), frame(spark, units, UNITS))
+    assert_same_rows(matches, serve_in_turn(calls, units))
+    assert caplog.text.count("after pass") <= 12
+
+
 @pytest.mark.parametrize(("tile_sites", "chunk_rows"), [(100_000, 100_000), (100_000, 30), (12, 40)])
 def test_matching_with_release_and_a_radius(spark, configure, tile_sites, chunk_rows):
     configure(TILE_SITES_SETTING, tile_sites)

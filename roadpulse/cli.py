@@ -96,7 +96,7 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., object]) -> No
     if Feed in kinds:
         pace = command.add_mutually_exclusive_group()
         pace.add_argument("--interval", help="keep running, with a micro-batch this often, like '2 seconds'")
-        pace.add_argument("--replay", action="store_true", help="the input is an archive; deliver it in order of arrival")
+        pace.add_argument("--replay", action="store_true", help="deliver an archived table in order of arrival")
     if DetectorSettings in kinds:
         group = command.add_argument_group("crash detector")
         for field in dataclasses.fields(DetectorSettings):

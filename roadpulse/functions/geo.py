@@ -92,7 +92,8 @@ def heading_vector(position: Point, heading_deg: Column) -> Vector:
     """The unit vector that leaves a position along the surface on the given heading."""
     lat, lon, heading = F.radians(position.lat), F.radians(position.lon), F.radians(heading_deg)
     inward, east = F.cos(heading) * F.sin(lat), F.sin(heading)
-    return -inward * F.cos(lon) - east * F.sin(lon), east * F.cos(lon) - inward * F.sin(lon), F.cos(heading) * F.cos(lat)
+    up = F.cos(heading) * F.cos(lat)
+    return -inward * F.cos(lon) - east * F.sin(lon), east * F.cos(lon) - inward * F.sin(lon), up
 
 
 def position_of(vector: Vector) -> Point:

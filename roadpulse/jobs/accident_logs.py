@@ -8,7 +8,9 @@ from roadpulse.sources.logs import logged, read_log
 from roadpulse.sources.schemas import LONG, TEXT, TIME, doubles, record
 from roadpulse.sources.tables import load
 
-DISPATCH_LOG = record(accident_id=LONG, ts=TIME, outcome=TEXT, ambulance_id=LONG, **doubles("distance_m", "eta_minutes"))
+DISPATCH_LOG = record(
+    accident_id=LONG, ts=TIME, outcome=TEXT, ambulance_id=LONG, **doubles("distance_m", "eta_minutes")
+)
 
 
 def log_decisions(spark: SparkSession, data_dir: str, log_path: str) -> DataFrame:

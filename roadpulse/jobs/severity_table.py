@@ -29,7 +29,9 @@ class SeverityTableReport:
     preview: list[dict]
 
 
-def import_case_releases(spark: SparkSession, releases_dir: str, output_dir: str, encoding: str = "utf-8") -> dict[str, int]:
+def import_case_releases(
+    spark: SparkSession, releases_dir: str, output_dir: str, encoding: str = "utf-8"
+) -> dict[str, int]:
     """Decode yearly releases of SAS files into the three typed investigation tables."""
     counts = {}
     for name, stem in EXPORT_NAMES.items():

@@ -14,7 +14,8 @@ VOCABULARY = record(column_name=TEXT, value=TEXT, category_index=INT, n_rows=LON
 
 def learn_vocabulary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each column's non-null values, indexed from 0 in code point order, with their frequency."""
-    cells = rows.select(*[F.col(name).cast("string") for name in names]).unpivot([], list(names), "column_name", "value")
+    texts = rows.select(*[F.col(name).cast("string") for name in names])
+    cells = texts.unpivot([], list(names), "column_name", "value")
     counts = materialize(cells.dropna().groupBy("column_name", "value").agg(F.count("*").alias("n_rows")))
     numbered = Series.of(counts, ["column_name"], ["value"]).numbered("place").rows
     return numbered.withColumn("category_index", (F.col("place") - 1).cast("int")).select(*VOCABULARY.names)
@@ -44,7 +45,7 @@ def encode(rows: DataFrame, vocabulary: DataFrame, names: Sequence[str]) -> Data
         )
         rows = (
             rows.withColumn("_value", F.coalesce(F.col(name).cast("string"), F.lit(fill)))
-            .join(entries.select(F.col("value").alias("_value"), F.col("category_index").alias("_index")), "_value", "left")
+            .join(entries.select("value", "category_index").toDF("_value", "_index"), "_value", "left")
             .select(*rows.columns, code.alias(f"{name}_code"))
         )
     return rows

@@ -107,7 +107,8 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, path: str, grove_nodes: Sequence[int]) -> "Forest":
         """Read the groves, which must have the node counts that :func:`grow_forest` returned."""
-        stored = spark.read.schema(_STORED_NODES).parquet(*[f"{grove_path(path, i)}/data" for i in range(len(grove_nodes))])
+        folders = [f"{grove_path(path, grove)}/data" for grove in range(len(grove_nodes))]
+        stored = spark.read.schema(_STORED_NODES).parquet(*folders)
         grove = F.regexp_extract("_metadata.file_path", r"(\d+)/data/[^/]+$", 1).cast("int").alias("grove")
         table = (
             stored.select(grove, "treeID", "nodeData.*")

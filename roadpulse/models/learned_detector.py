@@ -24,7 +24,8 @@ def labelled_windows(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_
         is_full=F.col("depth") >= settings.window,
         rule_status=F.col("crash_status"),
     )
-    return window_features(marked, settings, keep=["is_crash", "rule_status", "is_full"]).where("is_full").drop("is_full")
+    windows = window_features(marked, settings, keep=["is_crash", "rule_status", "is_full"])
+    return windows.where("is_full").drop("is_full")
 
 
 def learn_and_compare(windows: DataFrame, forest: ForestSettings = DETECTOR_FOREST) -> DataFrame:

@@ -99,7 +99,8 @@ def _coasted(traffic: DataFrame, seconds: Column) -> DataFrame:
 def _traffic_near(senders: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each vehicle's vector at every broadcast time at which it might be in range of a sender."""
     grid, slot = Grid(RADIO_RANGE_M + _STRAY_M), F.col("slot")
-    spots = senders.select(F.floor(F.col("elapsed_s") / _SLOT_S).cast("int").alias("slot"), *point("sender_")).distinct()
+    sending_slot = F.floor(F.col("elapsed_s") / _SLOT_S).cast("int").alias("slot")
+    spots = senders.select(sending_slot, *point("sender_")).distinct()
     watched = grid.with_cells_near(spots, point("sender_"), grid.cell_m).select("slot", CELL).distinct()
 
     way = geo.heading_vector(point(), F.when(is_moving(), F.col("heading_deg")).otherwise(0.0))

@@ -13,7 +13,7 @@ from roadpulse.functions.crash_rules import CRASH_DETECTED, DEFAULT_DETECTOR, De
 from roadpulse.functions.motion import DRIVE_MODES, DRIVING_STYLES, is_labelled_crash
 from roadpulse.functions.numbers import ratio
 from roadpulse.operators import detector
-from roadpulse.operators.metrics import roc_auc
+from roadpulse.operators.metrics import listed, roc_auc
 from roadpulse.operators.series import Series, last_known, running_count, running_sum
 
 # Sums of the confidence weights land exactly on the swept limits, give or take floating-point error.
@@ -54,9 +54,13 @@ def threshold_sweep(
     trips = series.rows.groupBy(*detector.TRIP).agg(
         F.bool_or(is_labelled_crash()).alias("labelled"), F.array(*verdicts).alias("verdicts")
     )
+    every_pair = listed(telemetry.sparkSession, acc_limits, "acc_limit").withColumn(
+        "confidence_percent", F.explode(F.lit(list(confidence_percents)))
+    )
     flagged, labelled, hits = F.col("flagged"), F.col("labelled"), F.col("n_hit")
     return (
         trips.select("labelled", F.inline("verdicts"))
+        .unionByName(every_pair, allowMissingColumns=True)
         .groupBy("acc_limit", "confidence_percent")
         .agg(
             F.count_if(flagged & labelled).alias("n_hit"),

@@ -122,13 +122,13 @@ def severity_table(cases: DataFrame, vehicles: DataFrame, damage: DataFrame, kee
         present = [name for name in names if name in export.columns]
         absent = [F.lit(None).cast("double").alias(name) for name in names if name not in present]
         first = first_per_key(with_vehicle_key(export), ["vehicle_key"], ["row_id"])
-        return to_numeric(first, present).select("vehicle_key", *present, *absent)
+        return null_codes(to_numeric(first, present).select("vehicle_key", *present, *absent), UNKNOWN_CODES)
 
     occupants = with_vehicle_key(labelled_cases(cases)).drop(*FEATURES)
     records = [first_features(vehicles, VEHICLE_FEATURES), first_features(damage, DAMAGE_FEATURES)]
     joined = lookup_join(occupants, records, ["vehicle_key"], "row_id", like=with_vehicle_key(cases))
     schema = extended(SEVERITY_TABLE, **{name: cases.schema[name].dataType for name in keep})
-    return conform(null_codes(joined, UNKNOWN_CODES).withColumns(speed_change_components()), schema)
+    return conform(joined.withColumns(speed_change_components()), schema)
 
 
 def join_audit(cases: DataFrame, vehicles: DataFrame, damage: DataFrame) -> DataFrame:

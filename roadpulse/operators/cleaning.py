@@ -52,10 +52,9 @@ def to_numeric(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def null_codes(rows: DataFrame, codes: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Replace each column's codes for "unknown" by null."""
-    return rows.withColumns(
-        {name: F.when(~F.col(name).isin(*values), F.col(name)) for name, values in codes.items()}
-    )
+    """In those of the columns that exist, replace the codes for "unknown" by null."""
+    coded = [name for name in rows.columns if name in codes]
+    return rows.withColumns({name: F.when(~F.col(name).isin(*codes[name]), F.col(name)) for name in coded})
 
 
 def drop_non_finite(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -193,10 +193,13 @@ def _motion_features(windows: Columns) -> Columns:
     return features
 
 
-def window_features(judged: Series, settings: DetectorSettings = DEFAULT_DETECTOR, keep: Sequence[str] = ()) -> DataFrame:
+def window_features(
+    judged: Series, settings: DetectorSettings = DEFAULT_DETECTOR, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each judged reading's ids, ``keep`` columns and ``WINDOW_FEATURES``, null or 0 until its window is full."""
     statistics = WindowStatistics(DETECTOR_CHANNELS, record(**doubles(*MOTION_FEATURES)), _motion_features)
-    measured = with_window_statistics(judged, settings.window, statistics, F.lit(True), [*keep, "depth", "impact_duration"])
+    passed_on = [*keep, "depth", "impact_duration"]
+    measured = with_window_statistics(judged, settings.window, statistics, F.lit(True), passed_on)
     is_full = F.col("depth") >= settings.window
     features = [F.when(is_full, F.col(name)).alias(name) for name in MOTION_FEATURES]
     return measured.rows.select("reading_id", *judged.keys, *keep, *features, "impact_duration")

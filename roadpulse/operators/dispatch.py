@@ -114,7 +114,7 @@ def responses(ambulances: DataFrame, accidents: DataFrame) -> DataFrame:
     units = units_with_status(ambulances, DISPATCHED, EN_ROUTE).select(
         "ambulance_id", F.col("assigned_accident").alias("accident_id"), *point().named("unit_"), "speed_kmh"
     )
-    sites = distinct_reports(located(accidents), "ts", "lat", "lon").select("accident_id", "ts", *point().named("site_"))
+    sites = distinct_reports(located(accidents), "ts", "lat", "lon").toDF("accident_id", "ts", "site_lat", "site_lon")
     return lookup_join(units, [sites], ["accident_id"], "ambulance_id").where(F.col("site_lat").isNotNull())
 
 

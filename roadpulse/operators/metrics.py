@@ -17,8 +17,9 @@ CLASS_SCORES = ("class_precision", "class_recall", "f1")
 SUMMARY_SCORES = ("accuracy", "balanced_accuracy", "macro_precision", "macro_recall", "macro_f1", "weighted_f1")
 
 
-def _names(spark: SparkSession, names: Sequence[str], column: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+def listed(spark: SparkSession, values: Sequence, column: str) -> DataFrame:
+    """One row per value, to pad a report with the lines that no data would give it."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 
 
 def confusion_counts(rows: DataFrame, actual: Column, predicted: Column) -> DataFrame:
@@ -41,7 +42,7 @@ def confusion_matrix(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
         F.sum(F.when(F.col("predicted") == label, F.col("n_rows")).otherwise(0)).alias(f"predicted_{label.lower()}")
         for label in labels
     ]
-    padded = counts.unionByName(_names(counts.sparkSession, labels, "actual"), allowMissingColumns=True)
+    padded = counts.unionByName(listed(counts.sparkSession, labels, "actual"), allowMissingColumns=True)
     return padded.groupBy("actual").agg(*cells)
 
 
@@ -120,7 +121,7 @@ def roc_auc(rows: DataFrame, contests: Mapping[str, tuple[Column, Column]]) -> D
     ranked = Series.of(tallies, ["label"], ["score"]).accumulate(not_above=running_sum(negatives)).rows
     wins = F.sum(positives * (F.col("not_above") - negatives / 2.0))
     return (
-        ranked.unionByName(_names(rows.sparkSession, list(contests), "label"), allowMissingColumns=True)
+        ranked.unionByName(listed(rows.sparkSession, list(contests), "label"), allowMissingColumns=True)
         .groupBy("label")
         .agg(
             F.coalesce(F.sum(positives), F.lit(0)).alias("n_positive"),

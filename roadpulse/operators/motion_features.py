@@ -113,7 +113,8 @@ def valid_samples(samples: DataFrame) -> DataFrame:
 
     Infinite axes stay, so they keep their place in the series and spoil only their own windows.
     """
-    return samples.where(_has_class() & _has_axes()).withColumns({axis: F.col(axis).try_cast("double") for axis in AXES})
+    numbers = {axis: F.col(axis).try_cast("double") for axis in AXES}
+    return samples.where(_has_class() & _has_axes()).withColumns(numbers)
 
 
 def sample_series(samples: DataFrame, lookback: int = 1) -> Series:

@@ -133,7 +133,8 @@ def range_drift(training: DataFrame, live: DataFrame, names: Sequence[str]) -> D
     )
     return (
         join_bounded(finite_cells(live), materialize(ranges), ["pos"])
-        .groupBy(F.get(F.lit(list(names)), F.col("pos")).alias("feature"), "training_min", "training_max", "training_mean")
+        .withColumn("feature", F.get(F.lit(list(names)), F.col("pos")))
+        .groupBy("feature", "training_min", "training_max", "training_mean")
         .agg(
             F.avg(value).alias("live_mean"),
             F.count("*").alias("n_live"),

@@ -76,16 +76,18 @@ def mobilise(
     sent = dispatch(calls, ambulances, "accident_id", "dispatched_at").where(F.col("outcome") == DISPATCHED)
     dispatches = materialize(corridors.nearest(materialize(sent), "accident_id", distance="signal_distance_m"))
 
-    responding = dispatches.join(ambulances.select("ambulance_id", *point("loc.").named("unit_")), "ambulance_id").select(
-        "ambulance_id", "accident_id", F.col("dispatched_at").alias("ts"), "unit_lat", "unit_lon", *point().named("site_")
+    stations = ambulances.select("ambulance_id", *point("loc.").named("unit_"))
+    sites = dispatches.select(
+        "ambulance_id", "accident_id", F.col("dispatched_at").alias("ts"), *point().named("site_")
     )
-    alerts = alert_messages(responding, vehicles)
+    alerts = alert_messages(sites.join(stations, "ambulance_id"), vehicles)
 
     effects = dispatches.select(*DISPATCHES.names).join(
         alerts.groupBy("accident_id").agg(F.count("*").alias("n_alerts")), "accident_id", "left"
     )
     outcomes = decisions.join(effects.withColumnRenamed("accident_id", "reading_id"), "reading_id", "left")
-    return Response(dispatches.select(*DISPATCHES.names), alerts, outcomes.fillna(0, "n_alerts").select(*OUTCOMES.names))
+    outcomes = outcomes.fillna(0, "n_alerts").select(*OUTCOMES.names)
+    return Response(dispatches.select(*DISPATCHES.names), alerts, outcomes)
 
 
 def dispatched_units(fleet: DataFrame, dispatches: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ def _neighbourhoods(vectors: np.ndarray) -> np.ndarray:
     blocks = np.resize(np.arange(len(vectors)), (1, math.ceil(len(vectors) / 2**halvings) * 2**halvings))
     for _ in range(halvings):
         widest = np.ptp(vectors[blocks], axis=1).argmax(axis=1, keepdims=True)
-        blocks = np.take_along_axis(blocks, vectors[blocks, widest].argsort(axis=1), axis=1).reshape(2 * len(blocks), -1)
+        along_it = vectors[blocks, widest].argsort(axis=1)
+        blocks = np.take_along_axis(blocks, along_it, axis=1).reshape(2 * len(blocks), -1)
     return blocks
 
 

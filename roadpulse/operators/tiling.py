@@ -112,7 +112,8 @@ class Tiling:
         """The tile in whose part of space a row lies."""
         if not self.is_split:
             return F.lit(0)
-        axis, offset, first_child, tile = (self.regions[name].to_numpy() for name in ("axis", "offset", "first_child", "tile"))
+        axis, offset, first_child = (self.regions[name].to_numpy() for name in ("axis", "offset", "first_child"))
+        tile = self.regions["tile"].to_numpy()
 
         @F.pandas_udf("int")
         def tile_of(x: pd.Series, y: pd.Series, z: pd.Series, w: pd.Series) -> pd.Series:
@@ -129,7 +130,8 @@ class Tiling:
         if not self.is_split:
             return F.array(F.lit(0))
         leaves = self.regions.dropna()
-        tile, low, high = leaves["tile"].to_numpy(), *(leaves.filter(like=side).to_numpy() for side in ("low_", "high_"))
+        tile = leaves["tile"].to_numpy()
+        low, high = leaves.filter(like="low_").to_numpy(), leaves.filter(like="high_").to_numpy()
 
         def gaps(lower: np.ndarray, upper: np.ndarray, among: np.ndarray | slice) -> np.ndarray:
             return np.linalg.norm(np.maximum(np.maximum(low[among] - upper, lower - high[among]), 0), axis=-1)

@@ -59,7 +59,9 @@ def with_position(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     return attach_positions(readings, fixes).select(*readings.columns, "lat", "lon")
 
 
-def freeze_at_crashes(readings: DataFrame, crashes: DataFrame, *carried: str, like: DataFrame | None = None) -> DataFrame:
+def freeze_at_crashes(
+    readings: DataFrame, crashes: DataFrame, *carried: str, like: DataFrame | None = None
+) -> DataFrame:
     """Mark located readings as ``crashed`` from their trip's crash on, and keep them at its position.
 
     ``crashes`` is a materialized table of each trip's crash reading. Its ``carried`` columns are added

@@ -70,15 +70,20 @@ FROM (SELECT *, (value_num IS NOT NULL OR value_text IS NOT NULL)::INT AS filled
 WINDOW whole AS (PARTITION BY table_name, column_name) QUALIFY value_rank <= 15"""
 
 CASE_FIRST_RECORDS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, min(row_id) AS row_id, caseno, {number("vehno")} AS vehno, count(*) AS n_records,
+    f"""SELECT '{table}' AS table_name, min(row_id) AS row_id, caseno, {number("vehno")} AS vehno,
+        count(*) AS n_records,
         count(DISTINCT row({", ".join(c if c in _TEXT_COLUMNS else _without_nan(c) for c in columns)})) AS n_versions
     FROM {table} GROUP BY 3, 4"""
-    for table, columns in (("case_vehicles", (*VEHICLE_FEATURES, "dvbasis", "dvconfid")), ("case_damage", DAMAGE_FEATURES))
+    for table, columns in (
+        ("case_vehicles", (*VEHICLE_FEATURES, "dvbasis", "dvconfid")),
+        ("case_damage", DAMAGE_FEATURES),
+    )
 )
 
 CASE_JOIN_AUDIT = f"""
 SELECT caseyear, count(*) AS n_cases, count(*) FILTER (NOT is_kept) AS n_bad_mais, count(*) FILTER (is_kept) AS n_kept,
-    count(*) FILTER (is_kept AND has_vehicle) AS n_with_vehicle, count(*) FILTER (is_kept AND has_damage) AS n_with_damage,
+    count(*) FILTER (is_kept AND has_vehicle) AS n_with_vehicle,
+    count(*) FILTER (is_kept AND has_damage) AS n_with_damage,
     count(*) FILTER (is_kept AND has_vehicle IS NULL AND has_damage IS NULL) AS n_with_neither,
     count(*) FILTER (is_kept AND (caseno IS NULL OR vehno IS NULL)) AS n_null_key
 FROM ({_JOINED_CASES}) GROUP BY caseyear"""
@@ -88,7 +93,8 @@ SELECT grain, label, n_rows, {percent("n_rows", "total")} AS share_percent, tota
 FROM (
     SELECT grain, label, count(*) AS n_rows, sum(count(*)) OVER (PARTITION BY grain) AS total,
         count(*) OVER (PARTITION BY grain) AS n_labels
-    FROM (SELECT mais::INT::VARCHAR AS mais, severity FROM ({SEVERITY_ROWS})) UNPIVOT (label FOR grain IN (mais, severity))
+    FROM (SELECT mais::INT::VARCHAR AS mais, severity FROM ({SEVERITY_ROWS}))
+    UNPIVOT (label FOR grain IN (mais, severity))
     GROUP BY grain, label)"""
 
 _COLUMN_COUNTS = f"WITH severity_rows AS MATERIALIZED ({SEVERITY_ROWS}) " + " UNION ALL ".join(
@@ -117,7 +123,8 @@ WITH marked AS (
     SELECT s.*, coalesce(caseyear <> (SELECT max(caseyear) FROM crash_cases), true) AS is_train
     FROM ({SEVERITY_ROWS}) s JOIN crash_cases USING (row_id)
 ), with_medians AS (
-    SELECT *, {", ".join(f"median({c}) FILTER (is_train AND isfinite({c})) OVER () AS median_{c}" for c in LIVE_FEATURES)}
+    SELECT *,
+        {", ".join(f"median({c}) FILTER (is_train AND isfinite({c})) OVER () AS median_{c}" for c in LIVE_FEATURES)}
     FROM marked
 )
 SELECT row_id, is_train,

@@ -88,7 +88,8 @@ SELECT reading_id, vehicle_id, trip_id, ts, acc_mag, gyro_mag, acc_change,
 FROM ({JUDGED}) WHERE abnormal_run > 0"""
 
 DETECTOR_WINDOW_FEATURES = f"""
-SELECT reading_id, vehicle_id, trip_id, CASE WHEN place >= 20 THEN COLUMNS('^(max|mean|std|min)_.*') END, impact_duration
+SELECT reading_id, vehicle_id, trip_id,
+    CASE WHEN place >= 20 THEN COLUMNS('^(max|mean|std|min)_.*') END, impact_duration
 FROM (
     SELECT reading_id, vehicle_id, trip_id, place, impact_duration,
         max(acc_mag) OVER w AS max_acc_mag, avg(acc_mag) OVER w AS mean_acc_mag,
@@ -124,7 +125,8 @@ FROM ({FIRST_DETECTIONS})"""
 
 ABNORMAL_EPISODES = f"""
 SELECT vehicle_id, trip_id, row_number() OVER (PARTITION BY vehicle_id, trip_id ORDER BY min(place)) AS episode_no,
-    min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings, max(acc_mag) AS peak_acc, max(gyro_mag) AS peak_gyro,
+    min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings,
+    max(acc_mag) AS peak_acc, max(gyro_mag) AS peak_gyro,
     CASE WHEN bool_or(crash_status = 'CRASH_DETECTED') THEN 'CRASH_DETECTED'
          WHEN bool_or(crash_status = 'POSSIBLE_CRASH') THEN 'POSSIBLE_CRASH' ELSE 'NO_CRASH' END AS worst_status
 FROM ({JUDGED}) WHERE abnormal_run > 0 GROUP BY vehicle_id, trip_id, place - abnormal_run"""
@@ -224,7 +226,8 @@ def rank_sum_areas(scores: str) -> str:
     """ROC areas by the Mann-Whitney rank sum, from rows of ``label``, ``score`` and ``positive``."""
     return f"""
     SELECT label, count(*) FILTER (positive) AS n_positive, count(*) FILTER (NOT positive) AS n_negative,
-        (sum(mid_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
+        (sum(mid_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2)
+            / nullif(n_positive * n_negative, 0) AS auc
     FROM (SELECT *, rank() OVER (PARTITION BY label ORDER BY score)
             + (count(*) OVER (PARTITION BY label, score) - 1) / 2 AS mid_rank FROM ({scores}))
     GROUP BY label"""

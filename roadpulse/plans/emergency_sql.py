@@ -47,9 +47,11 @@ def served_in_turn(order: str, radius_m: float = 1e9, busy_until: str = "'infini
         SELECT accident_id, ambulance_id, {distance("a.", "u.")} AS distance_m, {_ETA} AS eta_minutes
         FROM ({CRITICAL_SITES}) a JOIN ({_AVAILABLE}) u ON {distance("a.", "u.")} <= {radius_m}
     ), calls AS MATERIALIZED (
-        SELECT accident_id, row_number() OVER (ORDER BY {order}, accident_id) AS turn, ts, {busy_until} AS until, choices
+        SELECT accident_id, row_number() OVER (ORDER BY {order}, accident_id) AS turn, ts,
+            {busy_until} AS until, choices
         FROM ({CRITICAL_SITES})
-        JOIN (SELECT accident_id, list(ambulance_id ORDER BY distance_m, ambulance_id) AS choices FROM options GROUP BY 1)
+        JOIN (SELECT accident_id, list(ambulance_id ORDER BY distance_m, ambulance_id) AS choices
+              FROM options GROUP BY 1)
         USING (accident_id)
     ), turns AS (
         SELECT 0::BIGINT AS turn, NULL::BIGINT AS accident_id, NULL::BIGINT AS ambulance_id,
@@ -102,7 +104,8 @@ FROM ({_RESPONDING}) u JOIN ({_LOCATED_ACCIDENTS}) a ON accident_id = assigned_a
 UNIT_POSITION = moved("unit_", bearing("unit_", "site_"), "least(mps * elapsed_s, way_m)")
 
 AMBULANCE_PROGRESS = f"""
-SELECT ambulance_id, elapsed_s, accident_id, reached.lat, reached.lon, greatest(way_m - mps * elapsed_s, 0) AS remaining_m,
+SELECT ambulance_id, elapsed_s, accident_id, reached.lat, reached.lon,
+    greatest(way_m - mps * elapsed_s, 0) AS remaining_m,
     CASE WHEN remaining_m < 50 THEN 'ON_SCENE' ELSE 'EN_ROUTE' END AS progress_status
 FROM (SELECT *, {UNIT_POSITION} AS reached
       FROM (SELECT *, unnest([0, 30, 60, 120, 300, 600]) AS elapsed_s FROM ({RESPONSES})))"""

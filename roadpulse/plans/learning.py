@@ -7,6 +7,8 @@ the jobs directly and share one saved model.
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.jobs import crash_response, evaluation, training
+from roadpulse.jobs.motion_features import read_motion_features
+from roadpulse.jobs.severity_table import read_severity_table
 from roadpulse.models import behaviour, learned_detector, severity
 from roadpulse.models.classifier import Classifier
 from roadpulse.operators.motion_features import WINDOW_KEY
@@ -28,17 +30,19 @@ def _written_motion_features(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def saved_severity_model(spark: SparkSession, data_dir: str) -> str:
+def saved_severity_model(spark: SparkSession, data_dir: str, table_path: str | None = None) -> str:
     """The path of the model that the severity training job would save, without that job's report."""
-    table, path = materialize(severity_rows(spark, data_dir)), new_folder(spark, "severity-model")
+    table = materialize(read_severity_table(spark, table_path) if table_path else severity_rows(spark, data_dir))
+    path = new_folder(spark, "severity-model")
     severity.train(severity.hold_out(table), severity.honest_features(table), severity.LIVE_FOREST, path)
     return path
 
 
-def saved_behaviour_model(spark: SparkSession, data_dir: str) -> str:
+def saved_behaviour_model(spark: SparkSession, data_dir: str, features_path: str | None = None) -> str:
     """The path of the model that the behaviour training job would save, without that job's report."""
+    windows = read_motion_features(spark, features_path or _written_motion_features(spark, data_dir))
     path = new_folder(spark, "behaviour-model")
-    behaviour.train(behaviour.hold_out(materialize(motion_windows(spark, data_dir))), path=path)
+    behaviour.train(behaviour.hold_out(windows), path=path)
     return path
 
 
@@ -84,9 +88,10 @@ def behaviour_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_prediction_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the saved behaviour model gets each window right, with one window marked for a closer look."""
-    model_path, path = saved_behaviour_model(spark, data_dir), new_folder(spark, "behaviour-check")
-    evaluation.check_behaviour_model(spark, model_path, _written_motion_features(spark, data_dir), path)
-    return spark.read.parquet(path).select(*WINDOW_KEY, "drive_class", "predicted", "confidence", "verdict", "spot_check")
+    features_path, path = _written_motion_features(spark, data_dir), new_folder(spark, "behaviour-check")
+    evaluation.check_behaviour_model(spark, saved_behaviour_model(spark, data_dir, features_path), features_path, path)
+    checked = spark.read.parquet(path)
+    return checked.select(*WINDOW_KEY, "drive_class", "predicted", "confidence", "verdict", "spot_check")
 
 
 def behaviour_holdout_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,15 +110,10 @@ def vehicle_behaviour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven hold-out scores of the saved behaviour and severity models, as written to CSV."""
-    folder = new_folder(spark, "evaluation")
-    evaluation.evaluate_models(
-        spark,
-        saved_behaviour_model(spark, data_dir),
-        _written_motion_features(spark, data_dir),
-        saved_severity_model(spark, data_dir),
-        _written_severity_table(spark, data_dir),
-        folder,
-    )
+    features_path, table_path = _written_motion_features(spark, data_dir), _written_severity_table(spark, data_dir)
+    behaviour_model = saved_behaviour_model(spark, data_dir, features_path)
+    severity_model, folder = saved_severity_model(spark, data_dir, table_path), new_folder(spark, "evaluation")
+    evaluation.evaluate_models(spark, behaviour_model, features_path, severity_model, table_path, folder)
     return evaluation.read_scores(spark, folder)
 
 

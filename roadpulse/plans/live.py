@@ -10,13 +10,14 @@ from roadpulse.streaming.feed import Replay
 from roadpulse.workspace import new_folder
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
-    return Replay.in_arrival_order(load(spark, data_dir, name))
+def _replay(spark: SparkSession, data_dir: str, name: str, min_deliveries: int = 2) -> Replay:
+    return Replay.in_arrival_order(load(spark, data_dir, name), min_deliveries)
 
 
 def crash_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's crash status as the live detector gave it, or ``LATE`` if it came too late to count."""
-    return detection.run_crash_detection(spark, _replay(spark, data_dir, "telemetry"), new_folder(spark, "detections"))
+    telemetry = _replay(spark, data_dir, "telemetry", min_deliveries=3)
+    return detection.run_crash_detection(spark, telemetry, new_folder(spark, "detections"))
 
 
 def session_reset_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def device_crash_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle register after the whole GPS feed has been merged into it."""
-    return fleet.run_location_upsert(spark, _replay(spark, data_dir, "gps_fixes"), data_dir, new_folder(spark, "register"))
+    fixes = _replay(spark, data_dir, "gps_fixes")
+    return fleet.run_location_upsert(spark, fixes, data_dir, new_folder(spark, "register"))
 
 
 def fleet_dispatch_stream(spark: SparkSession, data_dir: str) -> DataFrame:

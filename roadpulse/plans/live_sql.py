@@ -1,14 +1,22 @@
 """What the streaming jobs must end up with, as plain SQL over the whole feeds."""
 
 from roadpulse.operators.broadcasts import TIE_M
-from roadpulse.plans.detection_sql import ACCEPTED_READINGS, MAGNITUDES, READINGS, READINGS_MARKED_LATE, in_sessions, judged
+from roadpulse.plans.detection_sql import (
+    ACCEPTED_READINGS,
+    MAGNITUDES,
+    READINGS,
+    READINGS_MARKED_LATE,
+    in_sessions,
+    judged,
+)
 from roadpulse.plans.emergency_sql import CRITICAL_SITES, LISTENERS, RESPONSES, UNIT_POSITION, served_in_turn
 from roadpulse.plans.tracks_sql import IS_MOVING, USABLE_FIXES, distance, moved
 
 LIVE_CRASH_DETECTION = f"""
 SELECT reading_id, vehicle_id, trip_id, ts, abnormal_run, impact_duration, confidence, crash_status
 FROM ({ACCEPTED_READINGS})
-UNION ALL SELECT reading_id, vehicle_id, trip_id, ts, NULL, NULL, NULL, 'LATE' FROM ({READINGS_MARKED_LATE}) WHERE is_late"""
+UNION ALL SELECT reading_id, vehicle_id, trip_id, ts, NULL, NULL, NULL, 'LATE'
+FROM ({READINGS_MARKED_LATE}) WHERE is_late"""
 
 
 def _timely(seconds: int) -> str:
@@ -18,7 +26,8 @@ def _timely(seconds: int) -> str:
 LIVE_SESSIONS = f"""
 SELECT vehicle_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_readings, max(confidence) AS max_confidence,
     min(ts) FILTER (crash_status = 'CRASH_DETECTED') AS first_crash_ts
-FROM ({judged(in_sessions(f"{READINGS} AND {_timely(10)}"), "vehicle_id, session_no")}) GROUP BY vehicle_id, session_no"""
+FROM ({judged(in_sessions(f"{READINGS} AND {_timely(10)}"), "vehicle_id, session_no")})
+GROUP BY vehicle_id, session_no"""
 
 ARCHIVE_SUMMARY = f"""
 SELECT event_date, vehicle_id, count(*) AS n_readings, count(DISTINCT trip_id) AS n_trips,
@@ -26,7 +35,7 @@ SELECT event_date, vehicle_id, count(*) AS n_readings, count(DISTINCT trip_id) A
     min(ts) AS first_ts, max(ts) AS last_ts
 FROM (SELECT *, make_timestamp(epoch_us(ts))::DATE AS event_date FROM ({READINGS})) GROUP BY event_date, vehicle_id"""
 
-_AXIS_KEYS = {"acc_x": "accX", "acc_y": "accY", "acc_z": "accZ", "gyro_x": "gyroX", "gyro_y": "gyroY", "gyro_z": "gyroZ"}
+_AXIS_KEYS = {f"{sensor}_{axis}": sensor + axis.upper() for sensor in ("acc", "gyro") for axis in "xyz"}
 
 
 def _json_number(*keys: str) -> str:
@@ -38,7 +47,8 @@ def _json_number(*keys: str) -> str:
 # payloads without those.
 MESSAGE_OUTCOMES = f"""
 WITH bodies AS (
-    SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS body
+    SELECT DISTINCT *,
+        CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS body
     FROM device_messages
 ), numbers AS (
     SELECT *, {_json_number("timestamp")} AS epoch_s,
@@ -87,7 +97,8 @@ LEFT JOIN ({CRITICAL_SITES}) USING (accident_id)"""
 REPEAT_BROADCASTS = f"""
 WITH schedule AS MATERIALIZED (
     SELECT *, {UNIT_POSITION} AS unit FROM (SELECT *, unnest(range(0, 1801, 2))::INT AS elapsed_s FROM ({RESPONSES}))
-    QUALIFY elapsed_s <= coalesce(min(elapsed_s) FILTER (way_m - mps * elapsed_s < 50) OVER (PARTITION BY ambulance_id), 1800)
+    QUALIFY elapsed_s
+        <= coalesce(min(elapsed_s) FILTER (way_m - mps * elapsed_s < 50) OVER (PARTITION BY ambulance_id), 1800)
 ), traffic AS MATERIALIZED (
     SELECT vehicle_id, vehicle_type, elapsed_s,
         {moved("", "heading_deg", f"(CASE WHEN {IS_MOVING} THEN speed_kmh / 3.6 * elapsed_s END)")} AS car

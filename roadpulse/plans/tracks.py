@@ -15,7 +15,8 @@ def _reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable reading with its vehicle's last GPS fix, and how old that fix was."""
-    return tracks.attach_positions(_reading_times(spark, data_dir), load(spark, data_dir, "gps_fixes")).drop("speed_kmh")
+    readings, fixes = _reading_times(spark, data_dir), load(spark, data_dir, "gps_fixes")
+    return tracks.attach_positions(readings, fixes).drop("speed_kmh")
 
 
 def frozen_crash_track(spark: SparkSession, data_dir: str) -> DataFrame:

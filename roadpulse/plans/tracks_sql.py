@@ -80,4 +80,5 @@ IS_MOVING = "coalesce(isfinite(heading_deg) AND isfinite(speed_kmh) AND speed_km
 VEHICLE_POSITION_FORECAST = f"""
 SELECT vehicle_id, horizon_s, moving, ahead.lat, CASE WHEN ahead.lon = 180 THEN -180 ELSE ahead.lon END AS lon
 FROM (SELECT *, {moved("loc.", "heading_deg", "(CASE WHEN moving THEN speed_kmh / 3.6 * horizon_s END)")} AS ahead
-      FROM (SELECT *, {IS_MOVING} AS moving, unnest([2, 10, 30, 60]) AS horizon_s FROM vehicles WHERE {valid("loc.")}))"""
+      FROM (SELECT *, {IS_MOVING} AS moving, unnest([2, 10, 30, 60]) AS horizon_s
+            FROM vehicles WHERE {valid("loc.")}))"""

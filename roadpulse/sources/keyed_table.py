@@ -52,7 +52,8 @@ class KeyedTable:
     def known(self, rows: DataFrame, before: int) -> DataFrame:
         """The stored rows with the keys of some materialized ``rows``; if those are few, nothing is shuffled."""
         wanted = rows.select(*self.keys)
-        return self.read(before).join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, list(self.keys), "semi")
+        wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+        return self.read(before).join(wanted, list(self.keys), "left_semi")
 
     def unknown(self, rows: DataFrame, before: int) -> DataFrame:
         """Those of the ``rows`` whose key is not stored."""
@@ -88,7 +89,8 @@ class KeyedTable:
     def _parts(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
         """The snapshot's rows, and any later changes with the ``_file`` that holds them."""
         versions, reader = self._versions(before), self.spark.read.schema(self.schema)
-        snapshot, changes = ([f"{self.path}/{v}" for v in versions if v.endswith(kind)] for kind in (_SNAPSHOT, _CHANGES))
+        snapshot = [f"{self.path}/{name}" for name in versions if name.endswith(_SNAPSHOT)]
+        changes = [f"{self.path}/{name}" for name in versions if name.endswith(_CHANGES)]
         return (
             reader.parquet(*snapshot) if snapshot else small_table(self.spark, [], self.schema),
             reader.parquet(*changes).withColumn("_file", F.col("_metadata.file_path")) if changes else None,

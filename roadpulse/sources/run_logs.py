@@ -50,8 +50,8 @@ def write_log_lines(readings: DataFrame, names: Sequence[str], date: Column, pat
     Numbers get six decimals and confidence four; nulls are left blank.
     """
     lines = readings.withColumns({"log_time": time_of_day_text("ts"), DATE_FOLDER: date})
-    numbers = {field.name for field in lines.schema if field.dataType == DOUBLE}
-    cells = [fixed_text(name, 4 if name == "confidence" else 6).alias(name) if name in numbers else name for name in names]
+    decimals = {field.name: 6 for field in lines.schema if field.dataType == DOUBLE} | {"confidence": 4}
+    cells = [fixed_text(name, decimals[name]).alias(name) if name in decimals else name for name in names]
     in_order = lines.hint("rebalance", DATE_FOLDER).sortWithinPartitions(DATE_FOLDER, *TRIP, *TIME_ORDER)
     writer = in_order.select(*cells, DATE_FOLDER).write.partitionBy(DATE_FOLDER)
     writer.mode("overwrite").options(**WRITE_OPTIONS["csv"]).csv(path)

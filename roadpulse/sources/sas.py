@@ -52,7 +52,9 @@ def _as_numbers(values: pd.Series) -> pd.Series:
     return numbers.mask(numbers.abs() == 16.0**-65, 0.0)
 
 
-def read_releases(spark: SparkSession, folder: str, stem: str, schema: StructType, encoding: str = "utf-8") -> DataFrame:
+def read_releases(
+    spark: SparkSession, folder: str, stem: str, schema: StructType, encoding: str = "utf-8"
+) -> DataFrame:
     """All releases' files named ``stem`` or ``stem-*`` as one table of the given schema.
 
     Releases may differ in the case, order and types of their columns, and may lack some. Without a
@@ -75,5 +77,6 @@ def read_releases(spark: SparkSession, folder: str, stem: str, schema: StructTyp
     exports = spark.read.format("binaryFile").load(f"{folder}/*/{{{stem},{stem}-*}}.{{sas7bdat,xpt}}")
     decoded = exports.select("path", "content").mapInArrow(decode, record(**kinds, path=TEXT, record_no=LONG))
     rows = Series.of(materialize(decoded), [], ["path", "record_no"]).numbered("place").rows
-    fallbacks = {"row_id": F.col("place"), "caseyear": F.regexp_extract("path", r"(\d{4})[^/]*/[^/]+$", 1).try_cast("int")}
+    release_year = F.regexp_extract("path", r"(\d{4})[^/]*/[^/]+$", 1).try_cast("int")
+    fallbacks = {"row_id": F.col("place"), "caseyear": release_year}
     return conform(rows.withColumns({n: F.coalesce(n, value) for n, value in fallbacks.items() if n in kinds}), schema)

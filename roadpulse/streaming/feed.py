@@ -100,7 +100,9 @@ def to_table(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
     return checkpointed(stream, output_dir, name).format("parquet").option("path", f"{output_dir}/{name}")
 
 
-def to_handler(stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def to_handler(
+    stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """Pass each micro-batch to ``handle``, which must be safe to run again with the same batch id."""
     return checkpointed(stream, output_dir, name).foreachBatch(handle)
 

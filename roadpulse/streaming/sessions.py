@@ -130,7 +130,8 @@ def judge_sessions_stream(
         .select("vehicle_id", "arrival", "received_at", *_WAITING)
     )
     judged = numeric.groupBy("vehicle_id").applyInPandasWithState(step, _JUDGED, _STATE, "append", "EventTimeTimeout")
-    return with_verdict(judged, settings).withColumns({name: F.timestamp_micros(name) for name in ("ts", "session_start")})
+    times = {name: F.timestamp_micros(name) for name in ("ts", "session_start")}
+    return with_verdict(judged, settings).withColumns(times)
 
 
 def run_session_detection(
@@ -158,7 +159,9 @@ def run_session_detection(
 
     untimely = F.abs(seconds_between("ts", "received_at")) > tolerance_s
     reason = F.when(~is_usable(), "UNUSABLE").when(untimely, "UNTIMELY")
-    readings = telemetry.read(spark, TELEMETRY).withColumns({"reason": reason, "received_date": utc_date("received_at")})
+    readings = telemetry.read(spark, TELEMETRY).withColumns(
+        {"reason": reason, "received_date": utc_date("received_at")}
+    )
     accepted, dropped = readings.where(F.col("reason").isNull()), readings.where(F.col("reason").isNotNull())
     run_streams(
         spark,

@@ -68,7 +68,8 @@ def fixes_near_accidents(accidents: DataFrame, fixes: DataFrame, salts: int = CE
     The join is keyed by grid cell and period, and its time bounds let Spark release both sides' rows.
     """
     grid = Grid(RADIO_RANGE_M)
-    sites = _timely(located(accidents).where(is_critical()), "accident_id", "accident_ts", *point("loc.").named("site_"))
+    critical = located(accidents).where(is_critical())
+    sites = _timely(critical, "accident_id", "accident_ts", *point("loc.").named("site_"))
     watching = (
         grid.with_cells_near(sites, point("site_"), RADIO_RANGE_M)
         .withColumnRenamed(CELL, "site_cell")
@@ -103,7 +104,8 @@ def run_traffic_alerts(
     def merge(matches: DataFrame, batch_id: int) -> None:
         seen = materialize(combined(matches.withColumn("n_fixes", F.lit(1))))
         if not seen.isEmpty():
-            sightings = alerts.known(seen, before=batch_id).unionByName(seen.join(ambulances, "vehicle_id", "left_anti"))
+            ordinary = seen.join(ambulances, "vehicle_id", "left_anti")
+            sightings = alerts.known(seen, before=batch_id).unionByName(ordinary)
             alerts.upsert(combined(sightings), batch_id)
 
     joined = fixes_near_accidents(accidents.read(spark, ACCIDENTS), fixes.read(spark, GPS_FIXES), salts)

@@ -100,7 +100,8 @@ def detector_statistics(rows: Columns, memory: Memory, channels: Sequence[str],
     """What the rules need to know about the next rows of a series, and the peak of each channel."""
     windows = memory.slide(rows, channels, settings.window)
     spikes, changes = windows["acc_mag"] > settings.acc_limit, np.abs(np.diff(windows["acc_mag"], axis=0))
-    run = _runs(spikes[-1] | (changes[-1] > settings.change_limit) | (rows["gyro_mag"] > settings.gyro_limit), memory.run)
+    abnormal = spikes[-1] | (changes[-1] > settings.change_limit) | (rows["gyro_mag"] > settings.gyro_limit)
+    run = _runs(abnormal, memory.run)
     memory.run = int(run[-1])
     duration, has_spike = np.zeros(len(run), dtype=np.int32), spikes.any(axis=0)
     duration[has_spike] = _runs(spikes.T[has_spike]).max(axis=1)

@@ -92,7 +92,9 @@ def located(rows: Iterable[dict]) -> list[dict]:
     return [row for row in placed if abs(row["lat"]) <= 90 and abs(row["lon"]) <= 180]
 
 
-def mobilise(crashes: list[dict], turn: str, ambulances: list[dict], vehicles: list[dict], signals: list[dict]) -> list[dict]:
+def mobilise(
+    crashes: list[dict], turn: str, ambulances: list[dict], vehicles: list[dict], signals: list[dict]
+) -> list[dict]:
     """What follows from each crash's severity, when critical ones take ambulances in order of ``turn``."""
     units = {row["ambulance_id"]: row for row in located(ambulances) if row["unit_status"] == "AVAILABLE"}
     urgent = [row for row in crashes if row["severity"] == "CRITICAL" and row["lat"] is not None]

@@ -45,7 +45,9 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def trip(motion: Iterable[tuple[float, float]], vehicle_id: int = 1, trip_id: int = 1, start_s: float = 0) -> list[dict]:
+def trip(
+    motion: Iterable[tuple[float, float]], vehicle_id: int = 1, trip_id: int = 1, start_s: float = 0
+) -> list[dict]:
     """Readings at 20 Hz with the given acceleration and rotation, each received a quarter second later."""
     return [
         {

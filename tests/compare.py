@@ -56,7 +56,9 @@ def assert_same_rows(
     if not actual:
         return
     assert set(actual[0]) == set(expected[0]), f"columns {list(actual[0])} instead of {list(expected[0])}"
-    exact = [name for name in actual[0] if all(isinstance(row[name], int | str | datetime | date | None) for row in actual)]
+    exact = [
+        name for name in actual[0] if all(isinstance(row[name], int | str | datetime | date | None) for row in actual)
+    ]
     for got, wanted in zip(records(actual, *exact), records(expected, *exact)):
         wrong = {name: (got[name], wanted[name]) for name in got if not _is_close(got[name], wanted[name], tolerance)}
         assert not wrong, f"(actual, expected) {wrong} in {got}"

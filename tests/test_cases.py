@@ -28,7 +28,7 @@ def test_records_match_on_exact_case_and_numeric_vehicle_with_null_equal_to_null
 
 def test_the_table_job_takes_any_column_case_and_leaves_out_empty_features(spark, tmp_path):
     exports = {
-        "crash_cases": "ROW_ID,CASENO,VEHNO,CIRENID,MAIS,ISS,FATAL\n1,A,1,71,5.0,30,0\n2,A,2,72,9,99,0\n3, B,1,73,2,4,0",
+        "crash_cases": "ROW_ID,CASENO,VEHNO,OCCID,MAIS,ISS,FATAL\n1,A,1,71,5.0,30,0\n2,A,2,72,9,99,0\n3, B,1,73,2,4,0",
         "case_vehicles": "Row_Id,CaseNo,VehNo,DvLat,DvLong,TravelSp\n1,A,01,-3,4,999\n2, B,1,888,2,UNK",
         "case_damage": "row_id,caseno,vehno,pdof1\n1,A,1,777\n2, B,1,998",
     }
@@ -52,7 +52,9 @@ def test_the_table_job_needs_keys_and_outcomes(spark, tmp_path):
 
 def test_first_records_are_written_whole_and_as_stored(spark, tmp_path):
     versions = [("1", NAN), ("01", None), ("1.0", 2.0)]
-    damage = [{"row_id": 9 - i, "caseno": "A", "vehno": vehno, "dvc1": dvc1} for i, (vehno, dvc1) in enumerate(versions)]
+    damage = [
+        {"row_id": 9 - i, "caseno": "A", "vehno": vehno, "dvc1": dvc1} for i, (vehno, dvc1) in enumerate(versions)
+    ]
     found = preparation.keep_first_records(spark, write_tables(tmp_path, case_damage=damage), str(tmp_path / "kept"))
     assert [(row["row_id"], row["n_records"], row["n_versions"]) for row in records(found)] == [(7, 3, 2)]
     (kept,) = records(load(spark, str(tmp_path / "kept"), "case_damage"))

@@ -24,7 +24,8 @@ def test_a_named_query_is_written_where_asked(spark, tmp_path):
 
 def test_an_archive_is_replayed_with_other_thresholds(spark, tmp_path):
     write_tables(tmp_path, telemetry=trip(calm(20) + impact(6))[::-1])
-    assert cli.main(["stream-detection", f"{tmp_path}/telemetry.parquet", f"{tmp_path}/out", "--replay", "--min-run", "3"]) == 0
+    paths = [f"{tmp_path}/telemetry.parquet", f"{tmp_path}/out"]
+    assert cli.main(["stream-detection", *paths, "--replay", "--min-run", "3"]) == 0
     assert column(spark.read.parquet(f"{tmp_path}/out/detections"), "crash_status").count("CRASH_DETECTED") == 4
 
 

@@ -80,7 +80,8 @@ def test_equally_near_sites_go_by_id_and_no_site_gives_nulls(spark):
     query = frame(spark, [{"query": huge, "lat": 10.0, "lon": 0.0}], "query long, lat double, lon double")
 
     def found(candidates, exclude_own=False):
-        return column(SiteIndex.of(frame(spark, candidates, UNITS), "unit_id").nearest(query, "query", exclude_own), "unit_id")
+        index = SiteIndex.of(frame(spark, candidates, UNITS), "unit_id")
+        return column(index.nearest(query, "query", exclude_own), "unit_id")
 
     assert found(sites) == [huge]
     assert found(sites, exclude_own=True) == [huge + 2]
@@ -88,7 +89,8 @@ def test_equally_near_sites_go_by_id_and_no_site_gives_nulls(spark):
 
 
 @pytest.mark.parametrize(
-    ("n_calls", "tile_sites", "chunk_rows"), [(90, 100_000, 100_000), (50, 25, 100_000), (90, 30, 100_000), (50, 40, 15)]
+    ("n_calls", "tile_sites", "chunk_rows"),
+    [(90, 100_000, 100_000), (50, 25, 100_000), (90, 30, 100_000), (50, 40, 15)],
 )
 def test_matching_equals_serving_calls_one_by_one(spark, configure, monkeypatch, n_calls, tile_sites, chunk_rows):
     monkeypatch.setattr(matching, "MAX_TILE_UNITS", tile_sites)
@@ -113,7 +115,9 @@ def test_matching_with_release_and_a_radius(spark, configure, tile_sites, chunk_
     configure(TILE_SITES_SETTING, tile_sites)
     configure(CHUNK_ROWS_SETTING, chunk_rows)
     rng, units = random.Random(9), scatter("unit_id", 30, 10, TOWNS[:4])
-    calls = [{**c, "released_at": c["called_at"] + (at(rng.choice([1, 2, 9, 70])) - at(0))} for c in calls_over_time(140)]
+    calls = [
+        {**c, "released_at": c["called_at"] + (at(rng.choice([1, 2, 9, 70])) - at(0))} for c in calls_over_time(140)
+    ]
     expected = serve_in_turn(calls, units, 2500)
     assert 30 < len(expected) < len(calls)
     matches = match_in_turn(frame(spark, calls, f"{CALLS}, released_at timestamp"), frame(spark, units, UNITS), 2500)

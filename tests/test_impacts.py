@@ -60,8 +60,10 @@ def test_draws_depend_only_on_the_seed_and_the_accident(spark):
 def test_damage_that_needs_no_draw(spark, tmp_path):
     reports = [report(1), report(2, peak_acc=49.0, peak_gyro=10.0), report(3, peak_gyro=NAN), report(4, max_acc_y=None)]
     estimates = queries.impact_damage_estimates(spark, write_tables(tmp_path, accidents=reports))
-    rows = records(estimates.select("accident_id", "rollover", "rolldist", "dvd", "dvl", "extent1", "extent2"), "accident_id")
-    assert [tuple(row.values()) for row in rows] == [(1, 1, 24, 500, 800, 3, 2), pytest.approx((2, 0, None, 245, 392, 1, 1))]
+    fixed = estimates.select("accident_id", "rollover", "rolldist", "dvd", "dvl", "extent1", "extent2")
+    rolled, upright = (tuple(row.values()) for row in records(fixed, "accident_id"))
+    assert rolled == (1, 1, 24, 500, 800, 3, 2)
+    assert upright == pytest.approx((2, 0, None, 245, 392, 1, 1))
 
 
 def test_road_context_overrides_the_typical_values_where_it_is_known(spark, tmp_path):
@@ -82,7 +84,8 @@ def test_road_context_overrides_the_typical_values_where_it_is_known(spark, tmp_
 
 
 def test_drift_counts_the_live_values_outside_the_training_range(spark, rough_dir):
-    training, live = records(cases.severity_rows(spark, rough_dir)), records(queries.severity_feature_rows(spark, rough_dir))
+    training = records(cases.severity_rows(spark, rough_dir))
+    live = records(queries.severity_feature_rows(spark, rough_dir))
 
     def drift(name: str) -> dict:
         seen, met = [v for v in column(training, name) if v is not None and math.isfinite(v)], column(live, name)

@@ -93,7 +93,8 @@ def test_evaluation_outlives_a_failing_model_and_agrees_with_its_predictions(
     rows = records(spark.read.parquet(str(tmp_path / "severity" / "predictions")))
 
     def area(label: str) -> float:
-        among, others = ([row[f"p_{label.lower()}"] for row in rows if (row["severity"] == label) == is_it] for is_it in (1, 0))
+        among = [row[f"p_{label.lower()}"] for row in rows if row["severity"] == label]
+        others = [row[f"p_{label.lower()}"] for row in rows if row["severity"] != label]
         return fmean((a > b) + (a == b) / 2 for a in among for b in others)
 
     (scores,) = report.scores
@@ -105,7 +106,9 @@ def test_evaluation_outlives_a_failing_model_and_agrees_with_its_predictions(
 def test_impacts_reported_as_critical_score_as_more_critical(spark, data_dir, shared_models):
     rows = records(learning.accident_severity_scoring(spark, data_dir))
     assert_valid_predictions(rows)
-    minor, critical = (fmean(r["p_critical"] for r in rows if r["reported_severity"] == s) for s in ("MINOR", "CRITICAL"))
+    minor, critical = (
+        fmean(r["p_critical"] for r in rows if r["reported_severity"] == s) for s in ("MINOR", "CRITICAL")
+    )
     assert critical > minor
 
 
@@ -118,14 +121,16 @@ def test_every_window_is_checked_and_one_is_drawn(spark, data_dir, shared_models
 
 def test_unseen_recordings_are_recognised_whatever_their_labels_say(spark, data_dir, tmp_path):
     rows = records(learning.behaviour_holdout_scoring(spark, data_dir))
-    unseen = run_sql(data_dir, "SELECT DISTINCT recording_id FROM motion_samples WHERE data_split = 'test'")[0].to_pylist()
+    marked = run_sql(data_dir, "SELECT DISTINCT recording_id FROM motion_samples WHERE data_split = 'test'")
+    unseen = column(marked, "recording_id")
     assert set(column(rows, "recording_id")) <= set(unseen) and mean_recall(rows, "drive_class") >= 0.55
 
     label = F.col("drive_class")
     changed = F.when(F.col("recording_id").isin(unseen) & (label == "SLOW"), "NORMAL").otherwise(label)
-    write_table(load(spark, data_dir, "motion_samples").withColumn("drive_class", changed), f"{tmp_path}/motion_samples")
+    samples = load(spark, data_dir, "motion_samples").withColumn("drive_class", changed)
+    write_table(samples, f"{tmp_path}/motion_samples")
     relabelled = learning.behaviour_holdout_scoring(spark, str(tmp_path))
-    assert column(relabelled, "p_slow", "recording_id", "window_no") == column(rows, "p_slow", "recording_id", "window_no")
+    assert column(relabelled, "p_slow", *WINDOW_KEY) == column(rows, "p_slow", *WINDOW_KEY)
 
 
 def test_vehicle_summaries_count_styles_and_spells_also_across_cuts(

@@ -30,7 +30,8 @@ def examples(n_rows: int = 300) -> list[dict]:
     for i in range(n_rows):
         x, road = rng.random(), rng.choice(["dry", "dry", "ice", None])
         is_high = (x > 0.7 or road == "ice") != (rng.random() < 0.05)
-        rows.append({"id": i, "x": x, "y": rng.choice([None, NAN, 1.0, 2.0]), "road": road, "label": TARGET.classes[is_high]})
+        y = rng.choice([None, NAN, 1.0, 2.0])
+        rows.append({"id": i, "x": x, "y": y, "road": road, "label": TARGET.classes[is_high]})
     return rows
 
 
@@ -42,13 +43,14 @@ def model_path(spark, tmp_path_factory):
 
 
 def test_quotas_go_by_largest_remainder_and_then_by_name():
-    assert class_quotas({"MINOR": 320, "SERIOUS": 1616, "CRITICAL": 165}) == {"MINOR": 64, "SERIOUS": 324, "CRITICAL": 33}
+    assert class_quotas({"a": 320, "b": 1616, "c": 165}) == {"a": 64, "b": 324, "c": 33}
     assert class_quotas({"c": 2, "a": 2, "b": 2}) == {"a": 1, "b": 1, "c": 0}
 
 
 def test_the_hold_out_has_exact_shares_and_ignores_order_and_partitions(spark):
     def held_out(table, seed=42):
-        return {(row["label"], row["id"]) for row in records(stratified_split(table, "label", ["id"], seed).where("is_test"))}
+        marked = stratified_split(table, "label", ["id"], seed)
+        return {(row["label"], row["id"]) for row in records(marked.where("is_test"))}
 
     label = F.when(F.col("id") == 0, "rare").when(F.col("id") % 4 == 0, "few").otherwise("many")
     rows = spark.range(100_001).withColumn("label", label)
@@ -61,7 +63,8 @@ def test_the_hold_out_has_exact_shares_and_ignores_order_and_partitions(spark):
 
 def test_groups_are_held_out_whole(spark):
     marked = records(group_split(spark.range(1000).withColumn("vehicle", F.col("id") % 21), "vehicle"))
-    assert Counter(is_test for _, is_test in {(row["vehicle"], row["is_test"]) for row in marked}) == {True: 5, False: 16}
+    sides = {(row["vehicle"], row["is_test"]) for row in marked}
+    assert Counter(is_test for _, is_test in sides) == {True: 5, False: 16}
 
 
 @pytest.mark.parametrize("chunk_rows", [9, 100_000])
@@ -103,14 +106,16 @@ def test_scores_equal_those_of_the_stored_mllib_models(spark, configure, model_p
     assert_valid_predictions(scored)
     for row in scored:
         chances = [grove.predictProbability(Vectors.dense(row["x"], row["y"])).toArray() for grove in groves]
-        assert [row["p_low"], row["p_high"], 0] == pytest.approx(np.average(chances, axis=0, weights=[13, 12]), abs=1e-12)
+        expected = np.average(chances, axis=0, weights=[13, 12])
+        assert [row["p_low"], row["p_high"], row["p_never"]] == pytest.approx(expected, abs=1e-12)
         assert row["p_never"] == 0
 
 
 def test_the_same_rows_give_the_same_model_however_they_are_divided(spark, model_path):
     table = frame(spark, examples()[::-1], EXAMPLES).repartition(5)
     again = Classifier.train(table, TARGET, ["x", "y"], TWO_GROVES)
-    assert column(again.score(table), "p_high", "id") == column(Classifier.load(spark, model_path).score(table), "p_high", "id")
+    first = Classifier.load(spark, model_path)
+    assert column(again.score(table), "p_high", "id") == column(first.score(table), "p_high", "id")
 
 
 def test_null_non_finite_and_absent_inputs_take_the_training_median(spark, model_path):

@@ -39,7 +39,8 @@ def expected_windows(samples: list[dict], size: int = 20, step: int = 10, live_j
             votes = Counter(row["drive_class"] for row in window)
             statistics = brute_force.window_statistics(window, ordered[start if live_jerk else max(start - 1, 0)])
             label = min(votes, key=lambda label: (-votes[label], label))
-            windows.append({"recording_id": window[0]["recording_id"], "window_no": window_no, "drive_class": label} | statistics)
+            key = {"recording_id": window[0]["recording_id"], "window_no": window_no}
+            windows.append({**key, **statistics, "drive_class": label})
     return windows
 
 
@@ -69,8 +70,8 @@ def test_live_windows_see_nothing_outside_themselves(spark):
 def test_bad_samples_drop_out_and_infinite_ones_spoil_only_their_windows(spark):
     samples = recording(["SLOW"] * 76)
     # Deliberately corrupted cells, made up for the test.
-    spoiled = {0: {"acc_x": "1;2"}, 1: {"gyro_z": "0,5"}, 2: {"acc_y": None}, 3: {"acc_z": "NaN"}, 4: {"drive_class": ""}}
-    for place, cells in {**spoiled, 34: {"acc_x": " -inf"}}.items():
+    spoiled = [{"acc_x": "1;2"}, {"gyro_z": "0,5"}, {"acc_y": None}, {"acc_z": "NaN"}, {"drive_class": ""}]
+    for place, cells in [*enumerate(spoiled), (34, {"acc_x": " -inf"})]:
         samples[place] |= cells
     table = frame(spark, samples, MOTION_SAMPLES)
     assert column(motion_features.window_features(table), "window_no", "window_no") == [0, 4, 5]

@@ -22,14 +22,16 @@ from tests.compare import assert_same_rows, column, records, run_sql
 from tests.failures import run_despite_failure
 
 LIVE_CRASHES = f"""
-SELECT c.*, lat, lon FROM ({detection_sql.FIRST_LIVE_DETECTIONS}) c JOIN ({tracks_sql.READING_POSITIONS}) USING (reading_id)"""
+SELECT c.*, lat, lon
+FROM ({detection_sql.FIRST_LIVE_DETECTIONS}) c JOIN ({tracks_sql.READING_POSITIONS}) USING (reading_id)"""
 
 
 @pytest.fixture(scope="module")
 def crush_model_path(spark, tmp_path_factory):
     """A made-up severity model that goes by the length of the damage alone, so that all classes occur."""
     path = str(tmp_path_factory.mktemp("crush-model"))
-    rows = [{"row_id": cm, "dvl": float(cm), "severity": SEVERITY.classes[(cm > 200) + (cm > 260)]} for cm in range(100, 500)]
+    grades = {cm: SEVERITY.classes[(cm > 200) + (cm > 260)] for cm in range(100, 500)}
+    rows = [{"row_id": cm, "dvl": float(cm), "severity": grade} for cm, grade in grades.items()]
     table = frame(spark, rows, "row_id long, dvl double, severity string")
     Classifier.train(table, SEVERITY, ["dvl"], ForestSettings(trees=3, max_depth=3), path)
     return path
@@ -65,8 +67,9 @@ def test_the_batch_job_responds_logs_and_adds_nothing_when_rerun(spark, rough_di
     sent = [row for row in outcomes if row["ambulance_id"] is not None]
     marked = {(row["ambulance_id"], row["assigned_accident"]) for row in stored("fleet") if row["dispatched_at"]}
     assert marked == {(row["ambulance_id"], row["reading_id"]) for row in sent}
-    opened = {(row["corridor_id"], row["signal_state"]) for row in stored("signals") if row["corridor_mode"] == "EMERGENCY"}
-    assert opened == {(row["corridor_id"], "GREEN") for row in sent}
+    opened = [row for row in stored("signals") if row["corridor_mode"] == "EMERGENCY"]
+    assert set(column(opened, "corridor_id")) == set(column(sent, "corridor_id"))
+    assert set(column(opened, "signal_state")) == {"GREEN"}
     assert sum(row["action"] is not None and row["crashed"] for row in stored("trips")) == first.crashes
 
     crashed = run_sql(rough_dir, tracks_sql.FROZEN_CRASH_TRACK)["crashed"].to_pylist()
@@ -74,7 +77,8 @@ def test_the_batch_job_responds_logs_and_adds_nothing_when_rerun(spark, rough_di
 
 
 def test_the_batch_job_with_the_trained_model(spark, data_dir, shared_models):
-    assert_right_response(records(learning.crash_response_job(spark, data_dir)), data_dir, detection_sql.FIRST_CRASHES, "ts")
+    outcomes = records(learning.crash_response_job(spark, data_dir))
+    assert_right_response(outcomes, data_dir, detection_sql.FIRST_CRASHES, turn="ts")
 
 
 def test_the_batch_job_copes_with_empty_tables_but_needs_a_model(spark, crush_model_path, tmp_path):
@@ -123,19 +127,24 @@ def test_the_live_log_and_the_live_response_agree_on_severity(spark, tiny_dir, s
     graded = ("vehicle_id", "trip_id", "severity")
     outcomes = live.crash_response_stream(spark, tiny_dir)
     assert_right_response(records(outcomes), tiny_dir, LIVE_CRASHES, turn="received_at")
-    assert_same_rows(live.telemetry_log_stream(spark, tiny_dir).select(*graded).dropna().distinct(), outcomes.select(*graded))
+    logged = live.telemetry_log_stream(spark, tiny_dir).select(*graded).dropna().distinct()
+    assert_same_rows(logged, outcomes.select(*graded))
 
 
 def test_later_runs_log_only_new_accidents_and_never_resend_a_unit(spark, tmp_path):
     def run(*accident_ids: int) -> list[list[dict]]:
-        accidents = [{"accident_id": i, "ts": at(-50_000 * i), "loc": loc(1, 1), "severity": "CRITICAL"} for i in accident_ids]
+        accidents = [
+            {"accident_id": i, "ts": at(-50_000 * i), "loc": loc(1, 1), "severity": "CRITICAL"} for i in accident_ids
+        ]
         statuses = {1: "AVAILABLE", 2: "AVAILABLE", 3: "EN_ROUTE"}
         ambulances = [
             {"ambulance_id": i, "loc": loc(1, 1 + i / 1000), "unit_status": status, "assigned_accident": 1}
             for i, status in statuses.items()
         ]
         vehicles = [{"vehicle_id": 9, "loc": loc(1, 1.003)}]
-        data_dir = write_tables(tmp_path / f"day-{len(accident_ids)}", accidents=accidents, ambulances=ambulances, vehicles=vehicles)
+        data_dir = write_tables(
+            tmp_path / f"day-{len(accident_ids)}", accidents=accidents, ambulances=ambulances, vehicles=vehicles
+        )
         jobs = (accident_logs.log_decisions, accident_logs.log_dispatches, accident_logs.log_alerts)
         return [records(job(spark, data_dir, str(tmp_path / job.__name__))) for job in jobs]
 

@@ -56,7 +56,9 @@ def test_running_values_are_carried_across_cuts(spark, configure, chunk_rows):
     table, value = frame(spark, ticks(), SCHEMA), F.col("value")
     series, depth = Series.of(table, ["key"], ["tick", "id"]), F.col("depth")
     result = (
-        series.accumulate(total=running_sum(value), top=running_max(value), low=running_min(value), last=last_known(value))
+        series.accumulate(
+            total=running_sum(value), top=running_max(value), low=running_min(value), last=last_known(value)
+        )
         .accumulate(part=running_count(value > 5))
         .accumulate(within="part", part_total=running_sum(F.col("id")))
         .with_columns(depth=F.row_number().over(series.window))
@@ -90,7 +92,9 @@ def test_a_table_without_keys_is_numbered_as_one_series(spark, configure):
 
 def test_a_key_with_a_third_of_the_rows_and_a_stuck_clock_is_cut_evenly(spark, configure):
     configure(CHUNK_ROWS_SETTING, 1000)
-    table = spark.range(90_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 999).alias("key"), F.lit(0).alias("tick"))
+    table = spark.range(90_000).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id") % 999).alias("key"), F.lit(0).alias("tick")
+    )
     sizes = cut_long_keys(table, ["key"], ["tick", "id"]).rows.groupBy("key", CHUNK).count()
     assert max(column(sizes, "count")) < 2000
     assert sizes.where(F.col("key").isNotNull() & F.col(CHUNK).isNotNull()).isEmpty()

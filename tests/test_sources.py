@@ -33,7 +33,7 @@ def as_dict(table) -> dict[int, int]:
 def test_tables_come_back_exactly(spark, tmp_path, suffix):
     texts = [None, "", " padded ", 'a,"b"\\', "two\nlines", "naïve"]
     numbers = [None, NAN, INF, -INF, 0.1 + 0.2, 1e-300]
-    rows = [{"id": i, "text": text, "number": number, "ts": at(i / 7)} for i, (text, number) in enumerate(zip(texts, numbers))]
+    rows = [{"id": i, "text": texts[i], "number": numbers[i], "ts": at(i / 7)} for i in range(6)]
     table = frame(spark, rows, "id long, text string, number double, ts timestamp")
     assert_same_rows(store(table, f"{tmp_path}/table.{suffix}"), rows, tolerance=0)
 

@@ -51,7 +51,8 @@ def test_the_live_detector_equals_a_loop_over_the_accepted_readings(spark, tmp_p
         accepted = [row for row, newest in zip(arrived, accumulate(column(arrived, "ts"), max)) if row["ts"] == newest]
         unknown = {"abnormal_run": None, "impact_duration": None, "confidence": None, "crash_status": "LATE"}
         expected += brute_force.detect(accepted)
-        expected += [verdict | unknown for verdict in brute_force.detect([row for row in arrived if row not in accepted])]
+        late = [row for row in arrived if row not in accepted]
+        expected += [{name: row[name] for name in ("reading_id", *TRIP, "ts")} | unknown for row in late]
     assert len(set(column(expected, "crash_status"))) == 4
 
     first, second, *rest = in_deliveries(readings, 170)
@@ -82,7 +83,8 @@ def test_sessions_are_reordered_released_and_kept_across_a_failure(spark, tmp_pa
 def test_live_driving_styles_come_from_the_last_readings_to_arrive(spark, data_dir, shared_models):
     readings = brute_force.usable(records(load(spark, data_dir, "telemetry")))
     scored = {row["reading_id"]: row for row in records(live.behaviour_scoring_stream(spark, data_dir))}
-    windows = [arrived[i : i + 20] for arrived in brute_force.series(readings, TRIP, ARRIVAL_ORDER) for i in range(len(arrived) - 19)]
+    trips = brute_force.series(readings, TRIP, ARRIVAL_ORDER)
+    windows = [arrived[i : i + 20] for arrived in trips for i in range(len(arrived) - 19)]
     assert scored.keys() == {window[-1]["reading_id"] for window in windows}
     for window in windows[::50]:
         row, expected = scored[window[-1]["reading_id"]], brute_force.window_statistics(window, window[0])

@@ -18,14 +18,15 @@ def test_a_vehicle_exactly_on_the_edge_of_a_range_is_inside_it(spark):
     broadcasts = records(repeat_broadcasts(responding, frame(spark, leaving, VEHICLES)), "elapsed_s")
     assert column(broadcasts, "elapsed_s") == list(range(0, 1801, 2))
     for row in broadcasts:
-        assert (row["n_in_zone"], row["n_approaching"]) == (36 * (row["elapsed_s"] <= 36), 36 * (row["elapsed_s"] <= 72))
+        assert row["n_in_zone"] == (len(leaving) if row["elapsed_s"] <= 36 else 0)
+        assert row["n_approaching"] == (len(leaving) if row["elapsed_s"] <= 72 else 0)
 
 
-def test_message_references_outgrow_four_digits(spark, tmp_path):
+def test_message_numbers_outgrow_four_digits(spark, tmp_path):
     crowd = [{"vehicle_id": i, "loc": STALLED_UNIT["loc"]} for i in range(5002)]
     data_dir = write_tables(tmp_path, accidents=[SCENE], ambulances=[STALLED_UNIT], vehicles=crowd)
-    references = column(emergency.alert_message_log(spark, data_dir), "message_ref", "message_no")
-    assert references == [f"V2V-{number:04d}" for number in range(1, 10_003)]
+    refs = column(emergency.alert_message_log(spark, data_dir), "message_ref", "message_no")
+    assert refs == [f"V2V-{number:04d}" for number in range(1, 10_003)]
 
 
 def test_touching_emergencies_merge_and_leave_the_signals_red(spark, tmp_path):

@@ -26,7 +26,8 @@ from roadpulse.sources.schemas import ACCIDENTS, DEVICE_MESSAGES, GPS_FIXES, TEL
 from roadpulse.sources.tables import read_table, write_table
 from roadpulse.streaming import archive, devices, fleet, response, sessions, traffic
 from roadpulse.streaming.detection import run_behaviour_scoring, run_crash_detection
-from roadpulse.streaming.feed import Feed, Replay
+from roadpulse.streaming.feed import Feed
+from roadpulse.streaming.replay import Replay
 
 JOBS: dict[str, Callable[..., object]] = {
     "import-cases": severity_table.import_case_releases,

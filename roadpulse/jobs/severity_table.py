@@ -42,11 +42,17 @@ def import_case_releases(
 
 
 def read_case_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """Cases, vehicles and damage. Keys and outcomes must be there; feature columns may be absent."""
+    """Cases, vehicles and damage. Keys and outcomes must be there; feature columns may be absent.
+
+    Without a stored ``row_id``, rows keep the order of their file.
+    """
 
     def read(name: str) -> DataFrame:
-        required = ("row_id", "caseno", "vehno", *(HOSPITAL_OUTCOMES if name == "crash_cases" else ()))
-        return read_checked(spark, find_table(spark, data_dir, name), TABLES[name], required, aliases=COLUMN_ALIASES)
+        required = ("caseno", "vehno", *(HOSPITAL_OUTCOMES if name == "crash_cases" else ()))
+        export = read_checked(spark, find_table(spark, data_dir, name), TABLES[name], required, aliases=COLUMN_ALIASES)
+        if "row_id" in export.columns:
+            return export
+        return materialize(export.withColumn("row_id", F.monotonically_increasing_id()))
 
     return [read(name) for name in CASE_TABLES]
 

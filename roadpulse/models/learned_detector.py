@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
 from roadpulse.functions.motion import is_labelled_crash
+from roadpulse.functions.numbers import holds
 from roadpulse.models.classifier import Classifier, Target
 from roadpulse.models.forest import ForestSettings
 from roadpulse.models.imputation import means
 from roadpulse.models.split import group_split
 from roadpulse.operators.detector import WINDOW_FEATURES, judge_trips, window_features
+from roadpulse.operators.series import so_far
 from roadpulse.workspace import materialize
 
 CRASH_OR_CALM = Target(["reading_id"], "label", ["CALM", "CRASH"])
@@ -18,10 +20,11 @@ DETECTOR_FOREST = ForestSettings(trees=20, max_depth=7, min_leaf_rows=5)
 
 def labelled_windows(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
     """Each full window's features, the rule's status, and whether it holds a reading labelled a crash."""
-    judged = judge_trips(telemetry, settings)
+    judged, depth = judge_trips(telemetry, settings), F.col("depth")
+    last_labelled = F.max(F.when(is_labelled_crash(), depth)).over(so_far(judged.window))
     marked = judged.with_columns(
-        is_crash=F.max(is_labelled_crash()).over(judged.trailing(settings.window)),
-        is_full=F.col("depth") >= settings.window,
+        is_crash=holds(depth - last_labelled < settings.window),
+        is_full=depth >= settings.window,
         rule_status=F.col("crash_status"),
     )
     windows = window_features(marked, settings, keep=["is_crash", "rule_status", "is_full"])

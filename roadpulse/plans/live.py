@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.functions.clock import utc_date
 from roadpulse.plans import learning
 from roadpulse.sources.tables import load
 from roadpulse.streaming import archive, detection, devices, fleet, response, sessions, traffic
-from roadpulse.streaming.feed import Replay
+from roadpulse.streaming.replay import Replay
 from roadpulse.workspace import new_folder
 
 
@@ -45,7 +44,7 @@ def telemetry_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily deliveries into an archive over several runs, and sum it up by date and vehicle."""
-    whole_days = Replay.of(load(spark, data_dir, "telemetry"), [utc_date("received_at")])
+    whole_days = Replay.by_day(load(spark, data_dir, "telemetry"))
     return archive.archive_summary(archive.run_archive_merge(spark, whole_days, new_folder(spark, "archive")))
 
 

@@ -43,17 +43,13 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before the given micro-batch."""
-        base, changes = self._parts(before)
-        if changes is None:
-            return base
-        latest = first_per_key(changes, self.keys, [F.desc("_file")]).drop("_file")
-        return latest.unionByName(base.join(changes.select(*self.keys), list(self.keys), "left_anti"))
+        return self._merged(*self._parts(before))
 
     def known(self, rows: DataFrame, before: int) -> DataFrame:
-        """The stored rows with the keys of some materialized ``rows``; if those are few, nothing is shuffled."""
+        """The stored rows with the keys of some materialized ``rows``; if those are few, no others are shuffled."""
         wanted = rows.select(*self.keys)
         wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-        return self.read(before).join(wanted, list(self.keys), "left_semi")
+        return self._merged(*[part and part.join(wanted, list(self.keys), "left_semi") for part in self._parts(before)])
 
     def unknown(self, rows: DataFrame, before: int) -> DataFrame:
         """Those of the ``rows`` whose key is not stored."""
@@ -95,3 +91,9 @@ class KeyedTable:
             reader.parquet(*snapshot) if snapshot else small_table(self.spark, [], self.schema),
             reader.parquet(*changes).withColumn("_file", F.col("_metadata.file_path")) if changes else None,
         )
+
+    def _merged(self, base: DataFrame, changes: DataFrame | None) -> DataFrame:
+        if changes is None:
+            return base
+        latest = first_per_key(changes, self.keys, [F.desc("_file")]).drop("_file")
+        return latest.unionByName(base.join(changes.select(*self.keys), list(self.keys), "left_anti"))

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -57,12 +58,18 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"no table {name} in {data_dir}")
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV files with a header, typed by column name (in any case and order) from ``schema``.
 
-    The result has the files' columns. Those that the schema doesn't declare are text.
+    The result has the files' columns. Those that the schema doesn't declare are text. Large files are
+    split among tasks, unless a cell holds a line break and so makes that unsafe.
     """
-    reader = spark.read.options(**READ_OPTIONS["csv"])
+    reader = spark.read.options(**READ_OPTIONS["csv"]).option("multiLine", _has_quoted_line_breaks(spark, path))
     declared = {field.name: field.dataType for field in schema}
     header = reader.csv(path).columns
     typed = StructType([StructField(name, declared.get(name.lower(), schemas.TEXT)) for name in header])

@@ -30,7 +30,7 @@ def test_the_table_job_takes_any_column_case_and_leaves_out_empty_features(spark
     exports = {
         "crash_cases": "ROW_ID,CASENO,VEHNO,OCCID,MAIS,ISS,FATAL\n1,A,1,71,5.0,30,0\n2,A,2,72,9,99,0\n3, B,1,73,2,4,0",
         "case_vehicles": "Row_Id,CaseNo,VehNo,DvLat,DvLong,TravelSp\n1,A,01,-3,4,999\n2, B,1,888,2,UNK",
-        "case_damage": "row_id,caseno,vehno,pdof1\n1,A,1,777\n2, B,1,998",
+        "case_damage": "caseno,vehno,pdof1\nA,1,777\n B,1,998\nA,1,12",
     }
     for name, text in exports.items():
         (tmp_path / f"{name}.csv").write_text(text)

@@ -15,7 +15,7 @@ from roadpulse.plans import detection_sql, learning, live, tracks_sql
 from roadpulse.sources.run_logs import AUDIT_LOG
 from roadpulse.sources.tables import load
 from roadpulse.streaming import response
-from roadpulse.streaming.feed import Replay
+from roadpulse.streaming.replay import Replay
 from tests import brute_force
 from tests.builders import at, frame, loc, write_tables
 from tests.compare import assert_same_rows, column, records, run_sql

@@ -30,8 +30,9 @@ def as_dict(table) -> dict[int, int]:
 
 
 @pytest.mark.parametrize("suffix", ["csv", "json", "parquet"])
-def test_tables_come_back_exactly(spark, tmp_path, suffix):
-    texts = [None, "", " padded ", 'a,"b"\\', "two\nlines", "naïve"]
+@pytest.mark.parametrize("remark", ["one line", "two\nlines"])
+def test_tables_come_back_exactly(spark, tmp_path, suffix, remark):
+    texts = [None, "", " padded ", 'a,"b"\\', remark, "naïve"]
     numbers = [None, NAN, INF, -INF, 0.1 + 0.2, 1e-300]
     rows = [{"id": i, "text": texts[i], "number": numbers[i], "ts": at(i / 7)} for i in range(6)]
     table = frame(spark, rows, "id long, text string, number double, ts timestamp")

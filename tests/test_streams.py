@@ -12,7 +12,8 @@ from roadpulse.plans import live, live_sql
 from roadpulse.sources.schemas import TELEMETRY
 from roadpulse.sources.tables import load
 from roadpulse.streaming import archive, detection, devices, fleet, sessions, traffic
-from roadpulse.streaming.feed import Feed, Replay
+from roadpulse.streaming.feed import Feed
+from roadpulse.streaming.replay import Replay
 from tests import brute_force
 from tests.builders import NAN, arrow, at, calm, eventful_telemetry, frame, impact, trip
 from tests.compare import assert_same_rows, assert_valid_predictions, column, records, run_sql
@@ -45,6 +46,17 @@ def test_a_replay_delivers_in_order_of_arrival(spark):
     assert all(ids == column(arrived[: len(ids)], "reading_id") for ids in so_far)
 
 
+def test_a_replay_makes_more_deliveries_when_one_vehicle_would_overload_a_task(spark, monkeypatch):
+    monkeypatch.setattr("roadpulse.streaming.replay.MAX_VEHICLE_ROWS", 25_000)
+    monkeypatch.setattr("roadpulse.streaming.replay._MAX_FILE_ROWS", 10_000)
+
+    def deliveries(n_vehicles: int) -> int:
+        rows = spark.range(120_000).selectExpr("id", f"id % {n_vehicles} AS vehicle_id", "now() AS received_at")
+        return len(Replay.in_arrival_order(rows).waiting)
+
+    assert (deliveries(n_vehicles=50), deliveries(n_vehicles=1)) == (2, 6)
+
+
 def test_the_live_detector_equals_a_loop_over_the_accepted_readings(spark, tmp_path):
     readings, expected = eventful_telemetry(seed=4), []
     for arrived in brute_force.series(brute_force.usable(readings), TRIP, ARRIVAL_ORDER):

@@ -98,6 +98,8 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., object]) -> No
         pace = command.add_mutually_exclusive_group()
         pace.add_argument("--interval", help="keep running, with a micro-batch this often, like '2 seconds'")
         pace.add_argument("--replay", action="store_true", help="deliver an archived table in order of arrival")
+    if {"telemetry", "messages"} & {parameter.name for parameter in _parameters(job)}:
+        command.add_argument("--like", help="an archive of the feed, in which to look for very busy vehicles")
     if DetectorSettings in kinds:
         group = command.add_argument_group("crash detector")
         for field in dataclasses.fields(DetectorSettings):
@@ -118,11 +120,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _feed(spark: SparkSession, name: str, given: dict) -> Feed:
+    if given["replay"]:
+        return Replay.in_arrival_order(read_table(spark, given[name], FEED_SCHEMAS[name]))
+    like = read_table(spark, given["like"], FEED_SCHEMAS[name]) if given.get("like") else None
+    return Feed(given[name], given["interval"], like=like)
+
+
 def _argument(spark: SparkSession, parameter: inspect.Parameter, given: dict) -> object:
-    if parameter.annotation is Feed and given["replay"]:
-        return Replay.in_arrival_order(read_table(spark, given[parameter.name], FEED_SCHEMAS[parameter.name]))
     if parameter.annotation is Feed:
-        return Feed(given[parameter.name], given["interval"])
+        return _feed(spark, parameter.name, given)
     if parameter.annotation is DetectorSettings:
         return DetectorSettings(**{field.name: given[field.name] for field in dataclasses.fields(DetectorSettings)})
     return given.get(parameter.name, parameter.default)

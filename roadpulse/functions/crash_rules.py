@@ -14,6 +14,8 @@ from roadpulse.functions.numbers import fixed_text
 NO_CRASH = "NO_CRASH"
 POSSIBLE_CRASH = "POSSIBLE_CRASH"
 CRASH_DETECTED = "CRASH_DETECTED"
+# Given live to a reading that arrives after one with a later device time.
+LATE = "LATE"
 
 
 @dataclass(frozen=True)

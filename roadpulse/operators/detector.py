@@ -53,15 +53,19 @@ def step_seconds(series: Series) -> Column:
 
 
 def reading_series(
-    telemetry: DataFrame, lookback: int, keys: Sequence[str] = TRIP, like: DataFrame | None = None
+    telemetry: DataFrame,
+    lookback: int,
+    keys: Sequence[str] = TRIP,
+    order: Sequence[str] = TIME_ORDER,
+    like: DataFrame | None = None,
 ) -> Series:
-    """The distinct usable readings in time order, with magnitudes, signed ``acc_change`` and ``elapsed_s``.
+    """The distinct usable readings in order, with magnitudes, signed ``acc_change`` and ``elapsed_s``.
 
     ``depth`` counts the readings in view up to each row. It is exact up to ``lookback + 1``, which
     is enough to tell whether a trailing window is full.
     """
     usable = telemetry.where(is_usable()).withColumns(magnitudes())
-    series = Series.of(usable, keys, TIME_ORDER, lookback, like or telemetry)
+    series = Series.of(usable, keys, order, lookback, like or telemetry)
     return series.distinct(
         depth=F.dense_rank().over(series.window),
         acc_change=step_change(series, "acc_mag"),

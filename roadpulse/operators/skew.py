@@ -81,7 +81,7 @@ class _Sizes:
         return rows.sample(self.samples_per_piece / self.piece, seed=0)
 
 
-def _pinned(hot_keys: DataFrame) -> DataFrame | None:
+def pinned(hot_keys: DataFrame) -> DataFrame | None:
     """A bounded table as constant data, so that every use and every retry sees the same; None if empty."""
     found = hot_keys.toArrow()
     return hot_keys.sparkSession.createDataFrame(found, hot_keys.schema) if found.num_rows else None
@@ -109,7 +109,7 @@ def cut_long_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
     if sizes.total <= sizes.hot:
         return whole
 
-    cuts = _pinned(
+    cuts = pinned(
         sizes.sample(measured.select(*keys, F.struct(*order).alias("_cut")))
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
         .where(F.col("_rank") % sizes.samples_per_piece == 0)
@@ -153,7 +153,7 @@ def salt_hot_keys(
     A key with more than ``rows_per_salt`` rows in ``divided`` is dealt out over several salts, and
     its rows in ``repeated`` are copied to each of them. Beyond the ``MAX_PIECES`` busiest, keys stay whole.
     """
-    hot = _pinned(
+    hot = pinned(
         (like or divided)
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
@@ -176,7 +176,7 @@ def lookup_join(
     if sizes.total > sizes.hot:
         pieces = F.floor(F.count("*") / sizes.samples_per_piece).alias("_salts")
         sampled = sizes.sample(measured.select(*keys)).groupBy(*keys).agg(pieces)
-        if hot := _pinned(sampled.where(F.col("_salts") >= sizes.hot // sizes.piece)):
+        if hot := pinned(sampled.where(F.col("_salts") >= sizes.hot // sizes.piece)):
             rows, join_keys = _dealt_out(rows, hot, keys, F.xxhash64(row_id)), [*keys, SALT]
             tables = [_copied_to_salts(table, hot, keys) for table in tables]
     for table in tables:

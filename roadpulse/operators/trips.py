@@ -81,14 +81,11 @@ def gap_sessions(
     return summarise(numbered.rows, ["vehicle_id", "session_no"]).withColumnRenamed("n_steps", "n_readings")
 
 
-def on_time_readings(telemetry: DataFrame) -> DataFrame:
-    """The distinct usable readings that the live detector accepts: none with a later device time came before them.
-
-    The batch detector over these gives the live verdicts, however long a trip is.
-    """
-    by_arrival = Series.of(telemetry.where(is_usable()), TRIP, ARRIVAL_ORDER, like=telemetry)
-    on_time = by_arrival.accumulate(newest=running_max(F.col("ts"))).where(F.col("ts") == F.col("newest"))
-    return on_time.distinct().rows.drop("newest")
+def mark_late(telemetry: DataFrame, keys: Sequence[str] = TRIP, arrival: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The distinct usable readings, with ``is_late`` for those that came after one with a later device time."""
+    by_arrival = Series.of(telemetry.where(is_usable()), keys, arrival, like=telemetry)
+    marked = by_arrival.accumulate(newest=running_max(F.col("ts"))).distinct(is_late=F.col("ts") < F.col("newest"))
+    return marked.rows.drop("newest")
 
 
 def live_archive_agreement(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
@@ -107,7 +104,7 @@ def live_archive_agreement(telemetry: DataFrame, settings: DetectorSettings = DE
         .when(in_archive.isNull(), "ONLY_LIVE")
         .otherwise("SHIFTED")
     )
-    live = first_crash(materialize(on_time_readings(suspects)), "live")
+    live = first_crash(materialize(mark_late(suspects).where(~F.col("is_late"))), "live")
     return first_crash(suspects, "archive").join(live, list(TRIP), "full").withColumn("agreement", agreement)
 
 

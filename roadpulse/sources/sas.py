@@ -76,7 +76,11 @@ def read_releases(
 
     exports = spark.read.format("binaryFile").load(f"{folder}/*/{{{stem},{stem}-*}}.{{sas7bdat,xpt}}")
     decoded = exports.select("path", "content").mapInArrow(decode, record(**kinds, path=TEXT, record_no=LONG))
-    rows = Series.of(materialize(decoded), [], ["path", "record_no"]).numbered("place").rows
-    release_year = F.regexp_extract("path", r"(\d{4})[^/]*/[^/]+$", 1).try_cast("int")
-    fallbacks = {"row_id": F.col("place"), "caseyear": release_year}
-    return conform(rows.withColumns({n: F.coalesce(n, value) for n, value in fallbacks.items() if n in kinds}), schema)
+    rows = materialize(decoded)
+    if not rows.where(F.isnull("row_id")).isEmpty():
+        numbered = Series.of(rows, [], ["path", "record_no"]).numbered("place")
+        rows = numbered.rows.withColumn("row_id", F.coalesce("row_id", "place"))
+    if "caseyear" in kinds:
+        release_year = F.regexp_extract("path", r"(\d{4})[^/]*/[^/]+$", 1).try_cast("int")
+        rows = rows.withColumn("caseyear", F.coalesce("caseyear", release_year))
+    return conform(rows, schema)

@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
-from roadpulse.functions.motion import behaviour_alert
-from roadpulse.models.classifier import Classifier
-from roadpulse.operators.detector import TRIP, VERDICT_COLUMNS
-from roadpulse.sources.logs import read_log
-from roadpulse.sources.schemas import TELEMETRY
-from roadpulse.streaming.feed import Feed, run_streams, to_table
+from roadpulse.functions.motion import DRIVING_STYLES, behaviour_alert
+from roadpulse.models.classifier import Classifier, probability_column
+from roadpulse.sources.logs import BatchLog
+from roadpulse.sources.schemas import DOUBLE, INT, LONG, TELEMETRY, TEXT, TIME, doubles, extended, record
+from roadpulse.streaming.feed import Feed, run_streams
+from roadpulse.streaming.routing import follow
 from roadpulse.streaming.trailing import LiveSeries
 
+_READING = record(reading_id=LONG, vehicle_id=LONG, trip_id=LONG)
+DETECTIONS = extended(_READING, ts=TIME, abnormal_run=LONG, impact_duration=INT, confidence=DOUBLE, crash_status=TEXT)
+PREDICTIONS = extended(
+    _READING,
+    **doubles("acc_mag_mean", "jerk_std"),
+    predicted=TEXT,
+    **doubles(*map(probability_column, DRIVING_STYLES)),
+    alert_level=TEXT,
+)
+
 
 def run_crash_detection(
     spark: SparkSession,
@@ -20,26 +30,21 @@ def run_crash_detection(
     forget_after_s: int | None = None,
 ) -> DataFrame:
     """Append every reading's crash status to the table ``detections``, and return that table."""
-    trips = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s)
-    verdicts = trips.verdicts(settings).select(*VERDICT_COLUMNS)
-    run_streams(spark, [telemetry], to_table(verdicts, output_dir, "detections"))
-    return read_log(spark, f"{output_dir}/detections", verdicts.schema)
+    detections = BatchLog(spark, f"{output_dir}/detections", DETECTIONS)
+    readings, verdicts = telemetry.read(spark, TELEMETRY), LiveSeries(forget_after_s=forget_after_s).verdicts(settings)
+    run_streams(spark, [telemetry], follow(telemetry, readings, verdicts, output_dir, "detections", detections.write))
+    return detections.read()
 
 
 def run_behaviour_scoring(
     spark: SparkSession, telemetry: Feed, model_path: str, output_dir: str, forget_after_s: int | None = None
 ) -> DataFrame:
     """Append each reading's driving style and alert level to the table ``predictions``, and return it."""
-    model = Classifier.load(spark, model_path)
-    windows = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s).behaviour_inputs()
-    predictions = model.score(windows).select(
-        "reading_id",
-        *TRIP,
-        "acc_mag_mean",
-        "jerk_std",
-        "predicted",
-        *model.probability_columns,
-        behaviour_alert("predicted").alias("alert_level"),
-    )
-    run_streams(spark, [telemetry], to_table(predictions, output_dir, "predictions"))
-    return read_log(spark, f"{output_dir}/predictions", predictions.schema)
+    model, predictions = Classifier.load(spark, model_path), BatchLog(spark, f"{output_dir}/predictions", PREDICTIONS)
+
+    def score(windows: DataFrame, batch_id: int) -> None:
+        predictions.write(model.score(windows).withColumn("alert_level", behaviour_alert("predicted")), batch_id)
+
+    readings, inputs = telemetry.read(spark, TELEMETRY), LiveSeries(forget_after_s=forget_after_s).behaviour_inputs()
+    run_streams(spark, [telemetry], follow(telemetry, readings, inputs, output_dir, "predictions", score))
+    return predictions.read()

@@ -13,6 +13,7 @@ from roadpulse.sources.keyed_table import KeyedTable
 from roadpulse.sources.logs import append_once, read_log
 from roadpulse.sources.schemas import DATE, DEVICE_MESSAGES, DOUBLE, INT, LONG, TEXT, TIME, doubles, extended, record
 from roadpulse.streaming.feed import Feed, run_streams, to_handler
+from roadpulse.streaming.routing import follow
 from roadpulse.streaming.trailing import LiveSeries
 from roadpulse.workspace import materialize
 
@@ -65,11 +66,11 @@ def run_device_crash_alerts(
         _quarantine(batch, output_dir)
 
     parsed = _parsed(messages.read(spark, DEVICE_MESSAGES))
-    vehicles = LiveSeries(parsed.where(F.col("outcome") == OK), keys=["vehicle_id"], id_column="message_id")
+    crashes = LiveSeries(["vehicle_id"], "message_id").crashes(settings, skip_late=False)
     run_streams(
         spark,
         [messages],
-        to_handler(vehicles.crashes(settings, skip_late=False), output_dir, "alerts", alert),
+        follow(messages, parsed.where(F.col("outcome") == OK), crashes, output_dir, "alerts", alert),
         to_handler(parsed.select(*QUARANTINE.names), output_dir, "quarantine", quarantine),
     )
     return alerts.read()

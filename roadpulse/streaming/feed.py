@@ -6,27 +6,34 @@ from dataclasses import dataclass
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadpulse.operators.skew import shuffle_partitions
+from roadpulse.operators.skew import MAX_PIECES, pinned, shuffle_partitions
 from roadpulse.sources.tables import READ_OPTIONS, format_of
 
+# Below this many rows, dividing a series in every micro-batch takes longer than one task needs for it.
+BUSY_ROWS = 10_000_000
+BUSY_ROWS_SETTING = "spark.roadpulse.busyRows"
+
 
 @dataclass(frozen=True)
 class Feed:
     """A folder into which files are dropped in order of arrival. Its suffix gives their format.
 
-    ``max_bytes_per_batch`` bounds a micro-batch, and with it what any one key can bring to a task.
     With an ``interval``, like ``"2 seconds"``, a job keeps running; without, it drains the folder
-    and stops, and the next run continues from there. ``partitions`` overrides the session's shuffle
-    partitions, which a stream fixes for good at its first start.
+    and stops, and the next run continues from there.
     """
 
     path: str
     interval: str | None = None
     max_bytes_per_batch: int | None = 128 * 1024 * 1024
+    """Bounds a micro-batch, and with it what any one key can bring to a task."""
     partitions: int | None = None
+    """Overrides the session's shuffle partitions, which a stream fixes for good at its first start."""
+    like: DataFrame | None = None
+    """A table with the feed's keys in about their proportions, such as its archive, to find busy ones by."""
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The feed as a stream with the declared schema."""
@@ -34,26 +41,31 @@ class Feed:
         limit = {"maxBytesPerTrigger": self.max_bytes_per_batch} if self.max_bytes_per_batch else {}
         return spark.readStream.schema(schema).format(fmt).options(**READ_OPTIONS[fmt], **limit).load(self.path)
 
+    def busy_series(self, keys: Sequence[str]) -> DataFrame | None:
+        """The keys, at most ``MAX_PIECES``, that have more rows than one task should get; None if none does."""
+        if self.like is None:
+            return None
+        total = self.like.count()
+        limit = max(int(self.like.sparkSession.conf.get(BUSY_ROWS_SETTING, str(BUSY_ROWS))), total // MAX_PIECES)
+        if total <= limit:
+            return None
+        return pinned(self.like.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+
     def deliveries(self) -> Iterator[None]:
         """Yields whenever the job should run. Others fill a live folder, so that is once."""
         yield
 
 
-def checkpointed(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
-    """A writer whose progress and state are kept beside its output, so the two stay in step."""
-    return stream.writeStream.option("checkpointLocation", f"{output_dir}/_checkpoints/{name}")
-
-
-def to_table(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
-    """Append a stream to the Parquet table ``name``, exactly once."""
-    return checkpointed(stream, output_dir, name).format("parquet").option("path", f"{output_dir}/{name}")
+def checkpoint_folder(output_dir: str, name: str) -> str:
+    """Where a query keeps its progress and state: beside its output, so that the two stay in step."""
+    return f"{output_dir}/_checkpoints/{name}"
 
 
 def to_handler(
-    stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
     """Pass each micro-batch to ``handle``, which must be safe to run again with the same batch id."""
-    return checkpointed(stream, output_dir, name).foreachBatch(handle)
+    return stream.writeStream.option("checkpointLocation", checkpoint_folder(output_dir, name)).foreachBatch(handle)
 
 
 @contextmanager

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import utc_date
 from roadpulse.operators.skew import shuffle_partitions
@@ -14,9 +13,8 @@ from roadpulse.sources import files
 from roadpulse.streaming.feed import Feed
 from roadpulse.workspace import new_folder
 
-# A delivery grows with the cluster, as long as no vehicle brings more rows than one task should hold.
+# A delivery grows with the cluster.
 ROWS_PER_CORE = 2_000_000
-MAX_VEHICLE_ROWS = 4_000_000
 _MIN_FILE_ROWS, _MAX_FILE_ROWS = 10_000, 2_000_000
 
 
@@ -32,7 +30,6 @@ class Replay(Feed):
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
 
-    spark: SparkSession
     staging: str
     waiting: list[list[str]]
     """The staged files of each delivery that is still to come."""
@@ -45,12 +42,7 @@ class Replay(Feed):
         file_rows = min(max(total / min_deliveries / cores, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
         n_files = min_deliveries * max(round(total / min_deliveries / file_rows), 1)
         archive.repartitionByRange(n_files, "received_at", archive.columns[0]).write.parquet(staging)
-
-        if total > MAX_VEHICLE_ROWS and "vehicle_id" in archive.columns:
-            shares = spark.read.parquet(staging).groupBy("_metadata.file_name", "vehicle_id").count()
-            files_at_once = max(MAX_VEHICLE_ROWS // shares.agg(F.max("count")).first()[0], 1)
-            min_deliveries = max(min_deliveries, math.ceil(n_files / files_at_once))
-        return cls._of(spark, staging, [[name] for name in _part_files(spark, staging)], total, min_deliveries)
+        return cls._of(archive, total, staging, [[name] for name in _part_files(spark, staging)], min_deliveries)
 
     @classmethod
     def by_day(cls, archive: DataFrame, min_deliveries: int = 2) -> "Replay":
@@ -61,11 +53,12 @@ class Replay(Feed):
         dated.hint("rebalance", "day").write.partitionBy("day").parquet(staging)
         days = [name for name in files.list_names(spark, staging) if name.startswith("day=")]
         parcels = [[f"{day}/{name}" for name in _part_files(spark, f"{staging}/{day}")] for day in days]
-        return cls._of(spark, staging, parcels, archive.count(), min_deliveries)
+        return cls._of(archive, archive.count(), staging, parcels, min_deliveries)
 
     @classmethod
-    def _of(cls, spark: SparkSession, staging: str, parcels: list[list[str]], total: int, at_least: int) -> "Replay":
+    def _of(cls, archive: DataFrame, total: int, staging: str, parcels: list[list[str]], at_least: int) -> "Replay":
         """Share parcels of files that must stay together among enough deliveries."""
+        spark = archive.sparkSession
         inbox, cores = new_folder(spark, "inbox"), spark.sparkContext.defaultParallelism
         n_deliveries = max(at_least, math.ceil(total / cores / ROWS_PER_CORE))
         waiting = [list(chain(*group)) for group in batched(parcels, max(math.ceil(len(parcels) / n_deliveries), 1))]
@@ -74,7 +67,7 @@ class Replay(Feed):
             path=inbox,
             max_bytes_per_batch=None,
             partitions=min(shuffle_partitions(spark), cores),
-            spark=spark,
+            like=archive,
             staging=staging,
             waiting=waiting,
         )
@@ -84,6 +77,6 @@ class Replay(Feed):
         while self.waiting:
             while self.waiting[0]:
                 name = self.waiting[0].pop()
-                files.move(self.spark, f"{self.staging}/{name}", f"{self.path}/{name.replace('/', '-')}")
+                files.move(self.like.sparkSession, f"{self.staging}/{name}", f"{self.path}/{name.replace('/', '-')}")
             yield
             self.waiting.pop(0)

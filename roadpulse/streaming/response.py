@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.functions.clock import time_of_day_text
-from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings, has_status
+from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, LATE, DetectorSettings, has_status
 from roadpulse.functions.motion import AXES
 from roadpulse.models.classifier import Classifier
 from roadpulse.operators import response
@@ -20,8 +20,9 @@ from roadpulse.sources.logs import BatchLog
 from roadpulse.sources.run_logs import AUDIT_LOG, write_audit_log
 from roadpulse.sources.schemas import LONG, TELEMETRY, TEXT, TIME, record
 from roadpulse.sources.tables import load
-from roadpulse.streaming.feed import Feed, run_streams, to_handler
-from roadpulse.streaming.trailing import LATE, MAGNITUDES, LiveSeries
+from roadpulse.streaming.feed import Feed, run_streams
+from roadpulse.streaming.routing import follow
+from roadpulse.streaming.trailing import MAGNITUDES, LiveSeries
 from roadpulse.workspace import materialize
 
 CORRIDOR_MODES = record(corridor_id=LONG, corridor_mode=TEXT, activated_at=TIME)
@@ -77,9 +78,9 @@ def run_crash_response(
         modes = opened.agg(F.lit(EMERGENCY).alias("corridor_mode"), F.max("dispatched_at").alias("activated_at"))
         corridors.upsert(modes, batch_id)
 
-    live = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s)
-    detections = live.crashes(settings, response.IMPACT_AXES, keep=["received_at"])
-    run_streams(spark, [telemetry], to_handler(detections, output_dir, "response", respond))
+    readings = telemetry.read(spark, TELEMETRY)
+    detect = LiveSeries(forget_after_s=forget_after_s).crashes(settings, response.IMPACT_AXES, keep=["received_at"])
+    run_streams(spark, [telemetry], follow(telemetry, readings, detect, output_dir, "response", respond))
     return handled.read()
 
 
@@ -100,8 +101,8 @@ def run_telemetry_log(
     decisions = KeyedTable(spark, f"{output_dir}/decisions", TRIP, response.DECISIONS)
     reading_log = BatchLog(spark, f"{output_dir}/readings", LOGGED_READINGS)
 
-    def log(accepted: DataFrame, batch_id: int) -> None:
-        located = materialize(with_position(materialize(accepted), fixes))
+    def log(verdicts: DataFrame, batch_id: int) -> None:
+        located = materialize(with_position(materialize(verdicts.where(~has_status(LATE))), fixes))
         crashes = materialize(decisions.unknown(first_crashes(located), batch_id))
         if not crashes.isEmpty():
             decisions.upsert(response.decide(crashes, model, settings), batch_id)
@@ -110,7 +111,7 @@ def run_telemetry_log(
         reading_log.write(lines.withColumn("log_time", time_of_day_text("ts")), batch_id)
         write_audit_log(lines, f"{output_dir}/readings.csv/batch={batch_id}")
 
-    live = LiveSeries(telemetry.read(spark, TELEMETRY), forget_after_s=forget_after_s)
-    judged = live.verdicts(settings, response.IMPACT_AXES, keep=["received_at", *AXES, *MAGNITUDES, "drive_mode"])
-    run_streams(spark, [telemetry], to_handler(judged.where(~has_status(LATE)), output_dir, "log", log))
+    readings, logged = telemetry.read(spark, TELEMETRY), ["received_at", *AXES, *MAGNITUDES, "drive_mode"]
+    judge = LiveSeries(forget_after_s=forget_after_s).verdicts(settings, response.IMPACT_AXES, keep=logged)
+    run_streams(spark, [telemetry], follow(telemetry, readings, judge, output_dir, "log", log))
     return reading_log.read()

@@ -8,6 +8,7 @@ summary of what it settled, and a provisional one of the rest, so open sessions
 import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +25,9 @@ from roadpulse.operators.sliding import Columns
 from roadpulse.operators.trips import SESSION_GAP_S
 from roadpulse.sources.logs import BatchLog, append_once, read_log
 from roadpulse.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, TELEMETRY, TEXT, TIME, extended, record
+from roadpulse.streaming import chunked
 from roadpulse.streaming.feed import Feed, run_streams, to_handler
+from roadpulse.streaming.routing import SeriesStep, follow
 from roadpulse.streaming.trailing import (
     MAGNITUDES,
     MEMORY,
@@ -163,10 +166,13 @@ def run_session_detection(
         {"reason": reason, "received_date": utc_date("received_at")}
     )
     accepted, dropped = readings.where(F.col("reason").isNull()), readings.where(F.col("reason").isNotNull())
+    rule = {"gap_s": gap_s, "tolerance_s": tolerance_s, "settings": settings}
+    stateful, in_chunks = partial(judge_sessions_stream, **rule), partial(chunked.sessions, **rule)
+    judge = SeriesStep(["vehicle_id"], "reading_id", stateful, in_chunks, chunked.SESSION_NOTES)
     run_streams(
         spark,
         [telemetry],
-        to_handler(judge_sessions_stream(accepted, gap_s, tolerance_s, settings), output_dir, "sessions", log_sessions),
+        follow(telemetry, accepted, judge, output_dir, "sessions", log_sessions),
         to_handler(dropped.select(*DROPPED.names), output_dir, "dropped", log_dropped),
     )
     logger.info("dropped readings: %s", count_dropped(spark, output_dir))

@@ -2,11 +2,11 @@
 
 Streams have no row-based window functions, so the statistics are taken with NumPy inside
 ``applyInPandasWithState``. The rules that judge them stay the column expressions of the batch detector.
-A task holds one series' rows of one micro-batch at a time, which the feed's batch size bounds.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,14 +17,15 @@ from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import ArrayType, StructType
 
 from roadpulse.functions import crash_rules as rules
-from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
+from roadpulse.functions.crash_rules import LATE, DetectorSettings
 from roadpulse.functions.motion import CHANNELS, is_usable, magnitudes
 from roadpulse.operators.detector import TRIP
-from roadpulse.operators.motion_features import FEATURES, LIVE_STATISTICS, WINDOW_SIZE
+from roadpulse.operators.motion_features import LIVE_STATISTICS, WINDOW_SIZE
 from roadpulse.operators.sliding import Columns
 from roadpulse.sources.schemas import DOUBLE, INT, LONG, doubles, record
+from roadpulse.streaming import chunked
+from roadpulse.streaming.routing import SeriesStep
 
-LATE = "LATE"
 MAGNITUDES = ("acc_mag", "gyro_mag")
 MEMORY = record(last_arrival=LONG, last_id=LONG, newest_ts=LONG, seen=LONG, run=LONG, tail=ArrayType(DOUBLE))
 
@@ -127,23 +128,17 @@ def with_verdict(rows: DataFrame, settings: DetectorSettings) -> DataFrame:
 
 @dataclass(frozen=True)
 class LiveSeries:
-    """A stream's distinct usable readings as one series per ``keys``, in order of arrival.
+    """Steps along a stream's distinct usable readings, as one series per ``keys`` in order of arrival.
 
     A series is remembered for good, or until nothing has arrived for it for ``forget_after_s`` seconds.
     Results have the keys, the id and ``ts``; other columns are costly and come along only on request.
     """
 
-    readings: DataFrame
     keys: Sequence[str] = TRIP
     id_column: str = "reading_id"
     forget_after_s: int | None = None
 
-    def verdicts(
-        self,
-        settings: DetectorSettings = DEFAULT_DETECTOR,
-        peaks: Sequence[str] = (),
-        keep: Sequence[str] = (),
-    ) -> DataFrame:
+    def verdicts(self, settings: DetectorSettings, peaks: Sequence[str] = (), keep: Sequence[str] = ()) -> SeriesStep:
         """The crash detector's verdict on each reading, with the window maxima of further ``peaks`` channels.
 
         A reading that arrives after one with a later device time gets the status ``LATE`` and affects nothing.
@@ -159,21 +154,21 @@ class LiveSeries:
                     statistics[name][on_time] = values
             return rows | statistics
 
-        is_late = F.col("reading_no") == 0
-        unknown = {name: F.when(~is_late, F.col(name)) for name in (*measured.names, "confidence")}
-        status = F.when(is_late, LATE).otherwise(F.col("crash_status"))
-        judged = with_verdict(self._follow(judge, channels, measured, keep), settings)
-        return judged.withColumns({**unknown, "crash_status": status})
+        def stateful(readings: DataFrame) -> DataFrame:
+            is_late = F.col("reading_no") == 0
+            unknown = {name: F.when(~is_late, F.col(name)) for name in (*measured.names, "confidence")}
+            status = F.when(is_late, LATE).otherwise(F.col("crash_status"))
+            judged = with_verdict(self._with_memory(readings, judge, channels, measured, keep), settings)
+            return judged.withColumns({**unknown, "crash_status": status})
+
+        in_chunks = partial(chunked.verdicts, keys=self.keys, order=self._order, settings=settings, skip_late=True)
+        return SeriesStep(self.keys, self.id_column, stateful, in_chunks, chunked.VERDICT_NOTES)
 
     def crashes(
-        self,
-        settings: DetectorSettings = DEFAULT_DETECTOR,
-        peaks: Sequence[str] = (),
-        keep: Sequence[str] = (),
-        skip_late: bool = True,
-    ) -> DataFrame:
+        self, settings: DetectorSettings, peaks: Sequence[str] = (), keep: Sequence[str] = (), skip_late: bool = True
+    ) -> SeriesStep:
         """Just the ``CRASH_DETECTED`` :meth:`verdicts`. Without ``skip_late`` the order of arrival is trusted."""
-        channels = (*MAGNITUDES, *peaks)
+        channels, is_crash = (*MAGNITUDES, *peaks), rules.has_status(rules.CRASH_DETECTED)
 
         def suspects(rows: Columns, memory: Memory) -> Columns:
             if skip_late:
@@ -183,10 +178,17 @@ class LiveSeries:
             rows |= detector_statistics(rows, memory, channels, settings)
             return pick(rows, rows["abnormal_run"] >= settings.min_run)
 
-        judged = with_verdict(self._follow(suspects, channels, detector_schema(channels), keep), settings)
-        return judged.where(rules.has_status(rules.CRASH_DETECTED))
+        def stateful(readings: DataFrame) -> DataFrame:
+            measured = self._with_memory(readings, suspects, channels, detector_schema(channels), keep)
+            return with_verdict(measured, settings).where(is_crash)
+
+        def in_chunks(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+            judged, to_carry = chunked.verdicts(readings, self.keys, self._order, settings, skip_late)
+            return judged.where(is_crash), to_carry
 
-    def behaviour_inputs(self) -> DataFrame:
+        return SeriesStep(self.keys, self.id_column, stateful, in_chunks, chunked.VERDICT_NOTES)
+
+    def behaviour_inputs(self) -> SeriesStep:
         """The behaviour model's inputs for each reading that completes a window."""
 
         def measure(rows: Columns, memory: Memory) -> Columns:
@@ -194,20 +196,27 @@ class LiveSeries:
             rows |= LIVE_STATISTICS.measure(memory.slide(rows, CHANNELS, WINDOW_SIZE))
             return pick(rows, slice(incomplete, None))
 
-        return self._follow(measure, CHANNELS, record(**doubles(*FEATURES)), ())
+        stateful = partial(self._with_memory, advance=measure, channels=CHANNELS, measured=LIVE_STATISTICS.schema)
+        in_chunks = partial(chunked.behaviour_inputs, keys=self.keys, order=self._order)
+        return SeriesStep(self.keys, self.id_column, stateful, in_chunks, notes=record())
+
+    @property
+    def _order(self) -> tuple[str, str]:
+        return "received_at", self.id_column
 
-    def _follow(
+    def _with_memory(
         self,
+        readings: DataFrame,
         advance: Callable[[Columns, Memory], Columns],
         channels: Sequence[str],
         measured: StructType,
-        keep: Sequence[str],
+        keep: Sequence[str] = (),
     ) -> DataFrame:
         """Pass each series' new rows through ``advance``, which returns those to emit with ``measured`` added."""
         id_column, forget_after_s = self.id_column, self.forget_after_s
         passed_on, times = [*self.keys, id_column, "ts", *keep], ("ts", "received_at")
         needed = list(dict.fromkeys([*passed_on, *times, *channels]))
-        usable = self.readings.where(is_usable()).withColumns(magnitudes()).select(*needed)
+        usable = readings.where(is_usable()).withColumns(magnitudes()).select(*needed)
         if forget_after_s:
             usable = usable.withColumn("arrival", F.col("received_at")).withWatermark("arrival", "1 second")
         numeric = usable.withColumns({name: F.unix_micros(name) for name in times})

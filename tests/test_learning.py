@@ -12,12 +12,14 @@ from roadpulse.models.classifier import Classifier
 from roadpulse.models.forest import ForestSettings
 from roadpulse.operators.cases import LIVE_FEATURES
 from roadpulse.operators.detector import TIME_ORDER, TRIP
-from roadpulse.operators.motion_features import live_features
+from roadpulse.operators.motion_features import WINDOW_KEY, live_features
 from roadpulse.plans import cases, detection_sql, learning, motion
 from roadpulse.sources.tables import load, write_table
 from tests.brute_force import mean_recall, series
 from tests.compare import assert_same_rows, assert_valid_predictions, column, records, run_sql
 
+pytestmark = pytest.mark.slow
+
 SMALL_FOREST = ForestSettings(trees=5, max_depth=3)
 
 

@@ -15,12 +15,15 @@ from roadpulse.plans import detection_sql, learning, live, tracks_sql
 from roadpulse.sources.run_logs import AUDIT_LOG
 from roadpulse.sources.tables import load
 from roadpulse.streaming import response
+from roadpulse.streaming.feed import BUSY_ROWS_SETTING
 from roadpulse.streaming.replay import Replay
 from tests import brute_force
 from tests.builders import at, frame, loc, write_tables
 from tests.compare import assert_same_rows, column, records, run_sql
 from tests.failures import run_despite_failure
 
+pytestmark = pytest.mark.slow
+
 LIVE_CRASHES = f"""
 SELECT c.*, lat, lon
 FROM ({detection_sql.FIRST_LIVE_DETECTIONS}) c JOIN ({tracks_sql.READING_POSITIONS}) USING (reading_id)"""
@@ -103,7 +106,10 @@ def test_the_live_response_sends_no_unit_twice_after_a_failure(spark, data_dir,
     assert sorted(column(corridors, "corridor_id")) == sorted(set(column(sent, "corridor_id")))
 
 
-def test_the_live_log_freezes_each_crashed_trip_and_survives_a_failure(spark, rough_dir, crush_model_path, tmp_path):
+def test_the_live_log_freezes_busy_and_ordinary_trips_and_survives_a_failure(
+    spark, configure, rough_dir, crush_model_path, tmp_path
+):
+    configure(BUSY_ROWS_SETTING, 5000)
     telemetry = Replay.in_arrival_order(load(spark, rough_dir, "telemetry"), min_deliveries=3)
     job = response.run_telemetry_log
     log = run_despite_failure(lambda: job(spark, telemetry, rough_dir, crush_model_path, str(tmp_path))).toArrow()

@@ -20,6 +20,8 @@ from roadpulse.plans import (
 )
 from tests.compare import assert_same_rows, physical_plan, run_sql
 
+pytestmark = pytest.mark.slow
+
 STATEMENTS = {
     detection.crash_detection: detection_sql.CRASH_DETECTION,
     detection.crash_trigger_reasons: detection_sql.CRASH_TRIGGER_REASONS,

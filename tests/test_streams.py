@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batch boundaries, repeats, stops and failures."""
 
 import os
+from dataclasses import replace
 from itertools import accumulate, batched
 from pathlib import Path
 
@@ -8,17 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadpulse.operators.detector import ARRIVAL_ORDER, TRIP
+from roadpulse.operators.skew import CHUNK_ROWS_SETTING
 from roadpulse.plans import live, live_sql
 from roadpulse.sources.schemas import TELEMETRY
 from roadpulse.sources.tables import load
 from roadpulse.streaming import archive, detection, devices, fleet, sessions, traffic
-from roadpulse.streaming.feed import Feed
+from roadpulse.streaming.feed import BUSY_ROWS_SETTING, Feed
 from roadpulse.streaming.replay import Replay
 from tests import brute_force
 from tests.builders import NAN, arrow, at, calm, eventful_telemetry, frame, impact, trip
 from tests.compare import assert_same_rows, assert_valid_predictions, column, records, run_sql
 from tests.failures import run_despite_failure
 
+pytestmark = pytest.mark.slow
+with_and_without_busy_series = pytest.mark.parametrize("busy_rows", [100_000, 250], ids=["ordinary", "busy"])
+
 
 def deliver(folder: Path, *deliveries: list[dict]) -> Feed:
     """Drop one file of readings per delivery into a folder, to be read as one micro-batch each."""
@@ -46,19 +51,11 @@ def test_a_replay_delivers_in_order_of_arrival(spark):
     assert all(ids == column(arrived[: len(ids)], "reading_id") for ids in so_far)
 
 
-def test_a_replay_makes_more_deliveries_when_one_vehicle_would_overload_a_task(spark, monkeypatch):
-    monkeypatch.setattr("roadpulse.streaming.replay.MAX_VEHICLE_ROWS", 25_000)
-    monkeypatch.setattr("roadpulse.streaming.replay._MAX_FILE_ROWS", 10_000)
-
-    def deliveries(n_vehicles: int) -> int:
-        rows = spark.range(120_000).selectExpr("id", f"id % {n_vehicles} AS vehicle_id", "now() AS received_at")
-        return len(Replay.in_arrival_order(rows).waiting)
-
-    assert (deliveries(n_vehicles=50), deliveries(n_vehicles=1)) == (2, 6)
-
-
-def test_the_live_detector_equals_a_loop_over_the_accepted_readings(spark, tmp_path):
-    readings, expected = eventful_telemetry(seed=4), []
+@with_and_without_busy_series
+def test_the_live_detector_equals_a_loop_over_the_accepted_readings(spark, configure, tmp_path, busy_rows):
+    configure(BUSY_ROWS_SETTING, busy_rows)
+    rattling = trip(calm(2) + [(1, 4)] * 260, vehicle_id=8, start_s=24)
+    readings, expected = eventful_telemetry(seed=4) + rattling, []
     for arrived in brute_force.series(brute_force.usable(readings), TRIP, ARRIVAL_ORDER):
         accepted = [row for row, newest in zip(arrived, accumulate(column(arrived, "ts"), max)) if row["ts"] == newest]
         unknown = {"abnormal_run": None, "impact_duration": None, "confidence": None, "crash_status": "LATE"}
@@ -67,10 +64,12 @@ def test_the_live_detector_equals_a_loop_over_the_accepted_readings(spark, tmp_p
         expected += [{name: row[name] for name in ("reading_id", *TRIP, "ts")} | unknown for row in late]
     assert len(set(column(expected, "crash_status"))) == 4
 
-    first, second, *rest = in_deliveries(readings, 170)
+    first, second, *rest = in_deliveries(readings, 340)
     for deliveries in ([first[:11], first[11:14], first[14:], second], [second, *rest]):
-        verdicts = detection.run_crash_detection(spark, deliver(tmp_path / "feed", *deliveries), str(tmp_path))
+        feed = replace(deliver(tmp_path / "feed", *deliveries), like=frame(spark, readings, TELEMETRY))
+        verdicts = detection.run_crash_detection(spark, feed, str(tmp_path))
     assert_same_rows(verdicts, expected)
+    assert (8 in remembered_vehicles(spark, tmp_path / "_checkpoints" / "detections")) == (len(rattling) <= busy_rows)
 
 
 def test_a_trip_that_stays_silent_can_be_forgotten(spark, tmp_path):
@@ -81,9 +80,11 @@ def test_a_trip_that_stays_silent_can_be_forgotten(spark, tmp_path):
     assert remembered_vehicles(spark, tmp_path / "_checkpoints" / "detections") == [2]
 
 
-def test_sessions_are_reordered_released_and_kept_across_a_failure(spark, tmp_path):
+@with_and_without_busy_series
+def test_sessions_are_reordered_released_and_kept_across_a_failure(spark, configure, tmp_path, busy_rows):
+    configure(BUSY_ROWS_SETTING, busy_rows)
     readings = eventful_telemetry(seed=5) + trip(calm(3), vehicle_id=9, start_s=1000)
-    feed = deliver(tmp_path / "feed", *in_deliveries(readings, 230))
+    feed = replace(deliver(tmp_path / "feed", *in_deliveries(readings, 230)), like=frame(spark, readings, TELEMETRY))
     found = run_despite_failure(lambda: sessions.run_session_detection(spark, feed, str(tmp_path)))
     assert_same_rows(found, run_sql(str(tmp_path), live_sql.LIVE_SESSIONS, telemetry=arrow(readings, TELEMETRY)))
     assert remembered_vehicles(spark, tmp_path / "_checkpoints" / "sessions") == [9]
@@ -109,6 +110,18 @@ def test_live_driving_styles_come_from_the_last_readings_to_arrive(spark, data_d
     assert brute_force.mean_recall([row for row in rows if row["drive_mode"] in levels], "drive_mode") >= 0.5
 
 
+def test_a_busy_trip_that_is_cut_into_chunks_gets_the_same_driving_styles(spark, configure, rough_dir, shared_models):
+    expected = live.behaviour_scoring_stream(spark, rough_dir)
+    configure(BUSY_ROWS_SETTING, 5000)
+    configure(CHUNK_ROWS_SETTING, 1000)
+    assert_same_rows(live.behaviour_scoring_stream(spark, rough_dir), expected)
+
+
+def test_busy_devices_raise_the_same_alerts(spark, configure, rough_dir):
+    configure(BUSY_ROWS_SETTING, 100)
+    assert_same_rows(live.device_crash_stream(spark, rough_dir), run_sql(rough_dir, live_sql.DEVICE_CRASH_ALERTS))
+
+
 def test_the_archive_holds_each_reading_once_whatever_the_order_of_deliveries(spark, tmp_path):
     monday, tuesday = trip(calm(5) + [(NAN, 0)]), trip(calm(4), trip_id=2, start_s=86_400)
     late = [{**monday.pop(2), "received_at": at(90_000)}]

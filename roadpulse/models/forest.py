@@ -30,7 +30,9 @@ MAX_LEAVES = 5_000_000
 
 _MAX_GROVES = 8
 _MIN_GROVE_TREES = 20
+# Every partition sends a histogram per tree node, so small partitions pay off only while cores would stand idle.
 _FEW_ROWS, _MANY_ROWS = 10_000, 200_000
+_MAX_PARTITIONS = 100_000
 
 # The part of MLlib's stored format that describes a tree node. Ids count from 0 at each tree's root.
 _STORED_NODES = """treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
@@ -62,6 +64,7 @@ def grow_forest(examples: DataFrame, n_rows: int, n_classes: int, settings: Fore
     """
     n_groves = min(math.ceil(settings.trees / _MIN_GROVE_TREES), _MAX_GROVES)
     partitions = max(math.ceil(n_rows / _MANY_ROWS), min(math.ceil(n_rows / _FEW_ROWS), _MAX_GROVES // n_groves))
+    partitions = min(partitions, _MAX_PARTITIONS)
     classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     training = materialize(
         examples.repartition(partitions, "key")

@@ -60,6 +60,7 @@ def repeat_broadcasts(responding: DataFrame, vehicles: DataFrame) -> DataFrame:
     sending = grid.with_cells_near(placed, sender, RADIO_RANGE_M)
     listening = _traffic_near(senders, vehicles).withColumn(CELL, grid.cell_of(geo.position_of(_vector())))
     from_unit = F.col("from_unit")
+    # Spark's size estimates ignore the rows that explode adds, so without the hint it might broadcast a large side.
     counts = (
         sending.join(listening.hint("merge"), ["elapsed_s", CELL])
         .where(_is_within(RADIO_RANGE_M) & is_addressed())

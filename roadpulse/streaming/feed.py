@@ -39,7 +39,8 @@ class Feed:
         """The feed as a stream with the declared schema."""
         fmt = format_of(self.path)
         limit = {"maxBytesPerTrigger": self.max_bytes_per_batch} if self.max_bytes_per_batch else {}
-        return spark.readStream.schema(schema).format(fmt).options(**READ_OPTIONS[fmt], **limit).load(self.path)
+        reader = spark.readStream.schema(schema).format(fmt).options(**READ_OPTIONS[fmt], **limit)
+        return reader.load(self.path, recursiveFileLookup=True)
 
     def busy_series(self, keys: Sequence[str]) -> DataFrame | None:
         """The keys, at most ``MAX_PIECES``, that have more rows than one task should get; None if none does."""

@@ -3,9 +3,10 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import utc_date
 from roadpulse.operators.skew import shuffle_partitions
@@ -15,12 +16,12 @@ from roadpulse.workspace import new_folder
 
 # A delivery grows with the cluster.
 ROWS_PER_CORE = 2_000_000
-_MIN_FILE_ROWS, _MAX_FILE_ROWS = 10_000, 2_000_000
+_MIN_FILE_ROWS = 10_000
+_PARCEL = "parcel"
 
 
-def _part_files(spark: SparkSession, folder: str) -> list[str]:
-    """A written table's files. Their names sort in the order of its partitions."""
-    return [name for name in files.list_names(spark, folder) if name.startswith("part-")]
+def _cores(archive: DataFrame) -> int:
+    return archive.sparkSession.sparkContext.defaultParallelism
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -32,51 +33,47 @@ class Replay(Feed):
 
     staging: str
     waiting: list[list[str]]
-    """The staged files of each delivery that is still to come."""
+    """The staged folders of each delivery that is still to come."""
 
     @classmethod
     def in_arrival_order(cls, archive: DataFrame, min_deliveries: int = 2) -> "Replay":
         """Replay one of the four feeds' tables, whose first column is the id given on arrival."""
-        spark, total = archive.sparkSession, archive.count()
-        staging, cores = new_folder(spark, "staging"), spark.sparkContext.defaultParallelism
-        file_rows = min(max(total / min_deliveries / cores, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
-        n_files = min_deliveries * max(round(total / min_deliveries / file_rows), 1)
-        archive.repartitionByRange(n_files, "received_at", archive.columns[0]).write.parquet(staging)
-        return cls._of(archive, total, staging, [[name] for name in _part_files(spark, staging)], min_deliveries)
+        total = archive.count()
+        n_deliveries = max(math.ceil(total / _cores(archive) / ROWS_PER_CORE), min_deliveries)
+        files_each = min(max(total // n_deliveries // _MIN_FILE_ROWS, 1), _cores(archive))
+        in_order = archive.repartitionByRange(n_deliveries * files_each, "received_at", archive.columns[0])
+        delivery = F.format_string("%09d", F.floor(F.spark_partition_id() / files_each))
+        return cls._staged(archive, in_order.withColumn(_PARCEL, delivery), n_deliveries)
 
     @classmethod
     def by_day(cls, archive: DataFrame, min_deliveries: int = 2) -> "Replay":
         """Replay a feed's table in whole UTC days of arrival."""
-        spark = archive.sparkSession
-        staging = new_folder(spark, "staging")
-        dated = archive.withColumn("day", utc_date("received_at"))
-        dated.hint("rebalance", "day").write.partitionBy("day").parquet(staging)
-        days = [name for name in files.list_names(spark, staging) if name.startswith("day=")]
-        parcels = [[f"{day}/{name}" for name in _part_files(spark, f"{staging}/{day}")] for day in days]
-        return cls._of(archive, archive.count(), staging, parcels, min_deliveries)
+        n_deliveries = max(math.ceil(archive.count() / _cores(archive) / ROWS_PER_CORE), min_deliveries)
+        days = archive.withColumn(_PARCEL, utc_date("received_at")).hint("rebalance", _PARCEL)
+        return cls._staged(archive, days, n_deliveries)
 
     @classmethod
-    def _of(cls, archive: DataFrame, total: int, staging: str, parcels: list[list[str]], at_least: int) -> "Replay":
-        """Share parcels of files that must stay together among enough deliveries."""
+    def _staged(cls, archive: DataFrame, parcelled: DataFrame, n_deliveries: int) -> "Replay":
+        """Write a folder per parcel, and share those among the deliveries in the order of their names."""
         spark = archive.sparkSession
-        inbox, cores = new_folder(spark, "inbox"), spark.sparkContext.defaultParallelism
-        n_deliveries = max(at_least, math.ceil(total / cores / ROWS_PER_CORE))
-        waiting = [list(chain(*group)) for group in batched(parcels, max(math.ceil(len(parcels) / n_deliveries), 1))]
+        staging, inbox = new_folder(spark, "staging"), new_folder(spark, "inbox")
+        parcelled.write.partitionBy(_PARCEL).parquet(staging)
+        parcels = [name for name in files.list_names(spark, staging) if name.startswith(_PARCEL)]
         files.make_folder(spark, inbox)
         return cls(
             path=inbox,
             max_bytes_per_batch=None,
-            partitions=min(shuffle_partitions(spark), cores),
+            partitions=min(shuffle_partitions(spark), _cores(archive)),
             like=archive,
             staging=staging,
-            waiting=waiting,
+            waiting=[list(share) for share in batched(parcels, max(math.ceil(len(parcels) / n_deliveries), 1))],
         )
 
     def deliveries(self) -> Iterator[None]:
-        """Moves the next files into the feed's folder. A delivery on which the job failed is offered again."""
+        """Moves the next parcels into the feed's folder. A delivery on which the job failed is offered again."""
         while self.waiting:
             while self.waiting[0]:
-                name = self.waiting[0].pop()
-                files.move(self.like.sparkSession, f"{self.staging}/{name}", f"{self.path}/{name.replace('/', '-')}")
+                parcel = self.waiting[0].pop()
+                files.move(self.like.sparkSession, f"{self.staging}/{parcel}", f"{self.path}/{parcel.split('=')[1]}")
             yield
             self.waiting.pop(0)

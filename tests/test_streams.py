@@ -46,7 +46,8 @@ def remembered_vehicles(spark, checkpoint: Path) -> list[int]:
 def test_a_replay_delivers_in_order_of_arrival(spark):
     replay = Replay.in_arrival_order(frame(spark, eventful_telemetry(seed=3), TELEMETRY), min_deliveries=4)
     (arrived,) = in_deliveries(eventful_telemetry(seed=3), 10_000)
-    so_far = [column(spark.read.parquet(replay.path), "reading_id", *ARRIVAL_ORDER) for _ in replay.deliveries()]
+    inbox = spark.read.option("recursiveFileLookup", True)
+    so_far = [column(inbox.parquet(replay.path), "reading_id", *ARRIVAL_ORDER) for _ in replay.deliveries()]
     assert len({len(ids) for ids in so_far}) == 4 and len(so_far[-1]) == len(arrived)
     assert all(ids == column(arrived[: len(ids)], "reading_id") for ids in so_far)
 

@@ -16,7 +16,7 @@ from roadpulse.functions.numbers import is_positive
 from roadpulse.operators import dispatch
 from roadpulse.operators.alerts import RADIO_RANGE_M, WARNING_ZONE_M, is_addressed, listeners, transmitters
 from roadpulse.operators.proximity import CELL, Grid
-from roadpulse.operators.skew import spread
+from roadpulse.operators.skew import broadcast_if_small, spread
 from roadpulse.operators.tracks import is_moving
 from roadpulse.workspace import materialize
 
@@ -102,19 +102,19 @@ def _traffic_near(senders: DataFrame, vehicles: DataFrame) -> DataFrame:
     grid, slot = Grid(RADIO_RANGE_M + _STRAY_M), F.col("slot")
     sending_slot = F.floor(F.col("elapsed_s") / _SLOT_S).cast("int").alias("slot")
     spots = senders.select(sending_slot, *point("sender_")).distinct()
-    watched = grid.with_cells_near(spots, point("sender_"), grid.cell_m).select("slot", CELL).distinct()
+    watched = materialize(grid.with_cells_near(spots, point("sender_"), grid.cell_m).select("slot", CELL).distinct())
+    last_slot = watched.agg(F.max(slot)).first()[0] or 0
 
     way = geo.heading_vector(point(), F.when(is_moving(), F.col("heading_deg")).otherwise(0.0))
     courses = listeners(vehicles, "speed_kmh", "heading_deg").select(
         "*", *_named(geo.unit_vector(point()), "start_"), *_named(way, "way_")
     )
-    all_slots = F.sequence(F.lit(0), F.lit(LONGEST_RESPONSE_S // _SLOT_S))
-    slots = spread(courses, "vehicle_id").withColumn("slot", F.explode(all_slots))
+    slots = courses.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(last_slot))))
     strays = is_moving() & (geo.travelled_m("speed_kmh", F.lit(_SLOT_S / 2)) > _STRAY_M)
     nearby = (
         _coasted(slots.where(~strays), (slot + 0.5) * _SLOT_S)
         .withColumn(CELL, grid.cell_of(geo.position_of(_vector())))
-        .join(watched, ["slot", CELL], "left_semi")
+        .join(broadcast_if_small(watched), ["slot", CELL], "left_semi")
         .select(*slots.columns)
     )
     times = F.sequence(slot * _SLOT_S, (slot + 1) * _SLOT_S - 1, F.lit(INTERVAL_S))

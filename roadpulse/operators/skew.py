@@ -47,6 +47,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.count() <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table with a broadcast hint if it :func:`fits_broadcast`; else as it is, for a shuffled join."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table of at most a few times ``MAX_PIECES`` rows by broadcast; null keys match."""
     if not keys:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.operators.cleaning import first_per_key
-from roadpulse.operators.skew import fits_broadcast
+from roadpulse.operators.skew import broadcast_if_small
 from roadpulse.sources import files
 from roadpulse.sources.tables import small_table, store, write_table
 
@@ -47,8 +47,7 @@ class KeyedTable:
 
     def known(self, rows: DataFrame, before: int) -> DataFrame:
         """The stored rows with the keys of some materialized ``rows``; if those are few, no others are shuffled."""
-        wanted = rows.select(*self.keys)
-        wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+        wanted = broadcast_if_small(rows.select(*self.keys))
         return self._merged(*[part and part.join(wanted, list(self.keys), "left_semi") for part in self._parts(before)])
 
     def unknown(self, rows: DataFrame, before: int) -> DataFrame:

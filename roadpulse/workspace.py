@@ -1,12 +1,21 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
+import itertools
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Computes a table once and returns it as stored.
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,3 +40,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and free the shuffle files that took.
+
+    Unlike a checkpoint, the table is compressed, is read by column and tells the planner its true size.
+    """
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Stage]:
+    """A function like :func:`staged` whose tables lie in a new folder, which goes when the block ends."""
+    numbers = itertools.count()
+    with files.temporary_folder(spark, shared_folder(spark), label) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")

@@ -35,12 +35,12 @@ WITH split AS (
     FROM (SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words FROM benchmark) WHERE len(words) > 0
 ), item_window AS (
     SELECT item_id, width,
-        unnest(list_transform(range(len(words) - width + 1), i -> array_to_string(words[i + 1:i + width], ' ')))
+        unnest(list_transform(range(len(words) - width + 1), lambda i: array_to_string(words[i + 1:i + width], ' ')))
             AS wording
     FROM item
 ), text_window AS (
     SELECT doc_id, unnest(range(len(words) - width + 1)) AS place,
-        unnest(list_transform(range(len(words) - width + 1), i -> array_to_string(words[i + 1:i + width], ' ')))
+        unnest(list_transform(range(len(words) - width + 1), lambda i: array_to_string(words[i + 1:i + width], ' ')))
             AS wording
     FROM split, (SELECT DISTINCT width FROM item) AS widths
 ), hit AS (
@@ -77,7 +77,7 @@ WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingle AS (
     SELECT DISTINCT doc_id,
-        unnest(list_transform(range(greatest(len(words) - 2, 1)), i -> array_to_string(words[i + 1:i + 3], ' ')))
+        unnest(list_transform(range(greatest(len(words) - 2, 1)), lambda i: array_to_string(words[i + 1:i + 3], ' ')))
             AS wording
     FROM split WHERE len(words) > 0
 ), sized AS (
@@ -97,8 +97,8 @@ FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) AS sizes USING (d
 NEAREST_EMBEDDINGS = """
 WITH component AS (
     SELECT vec_id, unnest(range(len(embedding))) AS axis,
-        unnest(list_transform(embedding, x -> floor(1024 * x::DOUBLE))) AS value
-    FROM embeddings WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+        unnest(list_transform(embedding, lambda x: floor(1024 * x::DOUBLE))) AS value
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, v.vec_id, sum(q.value * v.value)::BIGINT AS score
     FROM component q JOIN component v USING (axis) WHERE q.vec_id % 100 = 0 AND q.vec_id != v.vec_id

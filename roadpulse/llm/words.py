@@ -89,11 +89,11 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array, alphabet: bytes) -> "Words":
         """The words of whole texts under an alphabet. A null text has none."""
-        raw = text_bytes(texts)
-        data = b" ".join([b"", *raw, b" " * _LANE]).translate(alphabet)
+        normalised = [text.translate(alphabet) for text in text_bytes(texts)]
+        data = b" ".join([b"", *normalised, b" " * _LANE])
         in_word = np.frombuffer(data, np.uint8) != SPACE
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T.copy()
-        text_starts = 1 + offsets_of(np.fromiter(map(len, raw), np.int64) + 1)
+        text_starts = 1 + offsets_of(np.fromiter(map(len, normalised), np.int64) + 1)
         return cls(data, starts, ends, np.searchsorted(starts, text_starts), text_starts)
 
     def __len__(self) -> int:

@@ -13,7 +13,6 @@ from roadpulse.models.classifier import Classifier, Target
 from roadpulse.models.forest import ForestSettings
 from roadpulse.models.pruning import CONSTANT, EMPTY, KEPT, SPARSE, decisions_by_column
 from roadpulse.operators import metrics
-from roadpulse.operators.skew import spread
 from roadpulse.sources.tables import store
 from roadpulse.workspace import materialize
 
@@ -73,7 +72,7 @@ def _train_severity(
 
 
 def _report(model: Classifier, split: DataFrame, target: Target, model_path: str, removed: dict) -> TrainingReport:
-    scored = model.score(spread(split, *target.key))
+    scored = model.score(split)
     columns = [*target.key, target.label, "is_test", "predicted", *model.probability_columns]
     held_out = store(scored.select(*columns), f"{model_path}/predictions").where("is_test")
     counts = materialize(metrics.confusion_counts(held_out, F.col(target.label), F.col("predicted"))).coalesce(1)

@@ -2,16 +2,16 @@
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.numbers import is_finite
 from roadpulse.models.encoding import VOCABULARY, encode, learn_vocabulary
-from roadpulse.models.forest import Forest, ForestSettings, grow_forest
+from roadpulse.models.forest import Forest, ForestSettings
 from roadpulse.models.imputation import exact_medians
-from roadpulse.models.split import per_class
+from roadpulse.models.split import per_class, stratified_sample
 from roadpulse.operators.cleaning import split_by_type
 from roadpulse.sources import files
 from roadpulse.sources.tables import read_table, write_table
@@ -91,7 +91,7 @@ class Classifier:
     """A saved forest, its classes and its inputs.
 
     A model's folder holds the MLlib ``forest``, the ``vocabulary`` of any text inputs, and
-    ``manifest.json`` with the classes, the ordered inputs and their fill values.
+    ``manifest.json`` with the classes, the ordered inputs, their fill values and how the forest was fitted.
     """
 
     labels: tuple[str, ...]
@@ -111,23 +111,35 @@ class Classifier:
         """Grow a class-balanced forest and save it, replacing any model at ``path``.
 
         Every row's label must be one of the target's classes. Without a path the model is kept in the workspace.
+        Fill values and vocabulary come from all rows, also where the settings bound those that the trees see.
         """
         spark, sizes = rows.sparkSession, dict(rows.groupBy(target.label).count().collect())
         if not sizes or not features:
             raise ValueError(f"can't learn {target.label} from {sum(sizes.values())} rows and {len(features)} inputs")
         path, inputs = path or new_folder(spark, "model"), Inputs.learn(rows, features, learn_fills)
+        if sum(sizes.values()) > settings.max_training_rows:
+            sample = stratified_sample(rows, target.label, target.key, settings.max_training_rows, settings.seed)
+            rows = materialize(sample)
+            sizes = dict(rows.groupBy(target.label).count().collect())
         examples = inputs.assemble(rows).select(
             F.struct(*target.key).alias("key"),
             F.col("_inputs").alias("inputs"),
             (F.array_position(F.lit(list(target.classes)), F.col(target.label)) - 1).alias("label"),
             per_class(target.label, balancing_weights(sizes), 1.0).alias("weight"),
         )
-        grove_nodes = grow_forest(examples, sum(sizes.values()), len(target.classes), settings, f"{path}/forest")
+        forest = Forest.grow(examples, sum(sizes.values()), len(target.classes), settings, f"{path}/forest")
         if inputs.texts:
             write_table(inputs.vocabulary, f"{path}/vocabulary")
-        manifest = {"labels": target.classes, "fills": inputs.fills, "texts": inputs.texts, "grove_nodes": grove_nodes}
+        manifest = {
+            "labels": target.classes,
+            "fills": inputs.fills,
+            "texts": inputs.texts,
+            "settings": asdict(settings),
+            "fitted_rows": sizes,
+            "grove_nodes": forest.grove_nodes,
+        }
         files.write_text(spark, f"{path}/manifest.json", json.dumps(manifest, indent=2))
-        return cls.load(spark, path)
+        return cls(tuple(target.classes), inputs, forest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
@@ -146,7 +158,7 @@ class Classifier:
 
     def score(self, rows: DataFrame, confidence: str = "confidence") -> DataFrame:
         """Add ``predicted``, its probability as ``confidence``, and one probability per class."""
-        polled = self.inputs.assemble(rows).withColumn("_chances", self.forest.chances(F.col("_inputs")))
+        polled = self.forest.with_chances(self.inputs.assemble(rows), "_inputs", into="_chances")
         chances, best = F.col("_chances"), F.array_max("_chances")
         return polled.select(
             *rows.columns,

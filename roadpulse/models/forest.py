@@ -1,159 +1,130 @@
-"""Random forests that MLlib grows and stores.
+"""Random forests that MLlib grows, stores and applies.
 
-Two things make hundreds of deep trees practical:
-
-* MLlib coordinates every tree node from one thread, so a forest is grown as several *groves* side
-  by side. The trees are independent, so together the groves are the same as one forest.
-* MLlib's ``transform`` packs the whole forest into every task, which takes many seconds per task and
-  per micro-batch. Here the stored nodes are broadcast once as arrays, and rows are passed down those.
+MLlib coordinates every tree node from one thread, so a forest is grown as several *groves* side by side.
+The trees are independent, so the groves' probabilities, weighted by their trees, are those of one forest.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.models.split import SEED
+from roadpulse.operators.cleaning import computed_once
 from roadpulse.workspace import materialize
 
 DEEPEST_TREE = 30
-# Bounds the size of a forest, which is broadcast: with very many training rows its leaves get larger.
-MAX_LEAVES = 5_000_000
 
 _MAX_GROVES = 8
 _MIN_GROVE_TREES = 20
 # Every partition sends a histogram per tree node, so small partitions pay off only while cores would stand idle.
 _FEW_ROWS, _MANY_ROWS = 10_000, 200_000
-_MAX_PARTITIONS = 100_000
 
-# The part of MLlib's stored format that describes a tree node. Ids count from 0 at each tree's root.
-_STORED_NODES = """treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+Grove = RandomForestClassificationModel
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. Every split tries the square root of the number of inputs."""
+    """How a forest is grown. Every split tries the square root of the number of inputs.
+
+    It is fitted on a seeded, stratified sample of ``max_training_rows`` rows at most, which bounds the size
+    of the model that every scoring task carries. Scoring always covers all rows.
+    """
 
     trees: int
     max_depth: int
     min_leaf_rows: int = 1
+    max_training_rows: int = 1_000_000
     seed: int = SEED
 
-    def leaf_rows(self, n_rows: int) -> int:
-        """The fewest rows per leaf, raised as far as needed to stay within ``MAX_LEAVES``."""
-        if self.trees * 2**self.max_depth <= MAX_LEAVES:
-            return self.min_leaf_rows
-        return max(self.min_leaf_rows, math.ceil(self.trees * n_rows / MAX_LEAVES))
-
-
-def grow_forest(examples: DataFrame, n_rows: int, n_classes: int, settings: ForestSettings, path: str) -> list[int]:
-    """Grow a forest, store each grove as an MLlib model under ``path``, and return the groves' node counts.
-
-    ``examples`` has a unique ``key``, an array of ``inputs``, a ``label`` from 0 and a ``weight``.
-    MLlib's bootstrap depends on the partitions and their order. Both follow here from the keys and
-    the row count alone, so the same rows give the same forest on any cluster and after any retry.
-    """
-    n_groves = min(math.ceil(settings.trees / _MIN_GROVE_TREES), _MAX_GROVES)
-    partitions = max(math.ceil(n_rows / _MANY_ROWS), min(math.ceil(n_rows / _FEW_ROWS), _MAX_GROVES // n_groves))
-    partitions = min(partitions, _MAX_PARTITIONS)
-    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    training = materialize(
-        examples.repartition(partitions, "key")
-        .sortWithinPartitions("key")
-        .select(
-            array_to_vector(F.col("inputs")).alias("features"),
-            F.col("label").cast("double").alias("label", metadata=classes),
-            "weight",
-        )
-    )
-
-    @inheritable_thread_target(examples.sparkSession)
-    def grow(grove: int) -> int:
-        model = RandomForestClassifier(
-            weightCol="weight",
-            numTrees=len(range(grove, settings.trees, n_groves)),
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.leaf_rows(n_rows),
-            featureSubsetStrategy="sqrt",
-            # Remembering each row's node saves sending the half-grown trees with every task.
-            cacheNodeIds=True,
-            # MLlib adds the partition's number to the seed, so the groves' seeds must lie further apart.
-            seed=settings.seed + grove * (partitions + 1),
-        ).fit(training)
-        model.write().overwrite().save(grove_path(path, grove))
-        return model.totalNumNodes
-
-    with ThreadPoolExecutor(n_groves) as threads:
-        return list(threads.map(grow, range(n_groves)))
-
 
 def grove_path(path: str, grove: int) -> str:
     """Where one grove of a forest is stored."""
     return f"{path}/grove-{grove}"
 
 
+def _side_by_side(spark: SparkSession, make: Callable[[int], Grove], n_groves: int) -> tuple[Grove, ...]:
+    with ThreadPoolExecutor(n_groves) as threads:
+        return tuple(threads.map(inheritable_thread_target(spark)(make), range(n_groves)))
+
+
 @dataclass(frozen=True)
 class Forest:
     """A stored forest, ready to be applied."""
 
-    nodes: Broadcast
+    groves: tuple[Grove, ...]
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, grove_nodes: Sequence[int]) -> "Forest":
-        """Read the groves, which must have the node counts that :func:`grow_forest` returned."""
-        folders = [f"{grove_path(path, grove)}/data" for grove in range(len(grove_nodes))]
-        stored = spark.read.schema(_STORED_NODES).parquet(*folders)
-        grove = F.regexp_extract("_metadata.file_path", r"(\d+)/data/[^/]+$", 1).cast("int").alias("grove")
-        table = (
-            stored.select(grove, "treeID", "nodeData.*")
-            .select("*", "split.featureIndex", F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"))
-            .drop("split")
-            .toArrow()
-            .sort_by([(name, "ascending") for name in ("grove", "treeID", "id")])
+    def grow(cls, examples: DataFrame, n_rows: int, n_classes: int, settings: ForestSettings, path: str) -> "Forest":
+        """Grow a forest and store each grove as an MLlib model under ``path``.
+
+        ``examples`` has a unique ``key``, an array of ``inputs``, a ``label`` from 0 and a ``weight``.
+        MLlib's bootstrap depends on the partitions and their order. Both follow here from the keys and
+        the row count alone, so the same rows give the same forest on any cluster and after any retry.
+        """
+        n_groves = min(math.ceil(settings.trees / _MIN_GROVE_TREES), _MAX_GROVES)
+        partitions = max(math.ceil(n_rows / _MANY_ROWS), min(math.ceil(n_rows / _FEW_ROWS), _MAX_GROVES // n_groves))
+        classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+        training = materialize(
+            examples.repartition(partitions, "key")
+            .sortWithinPartitions("key")
+            .select(
+                array_to_vector(F.col("inputs")).alias("features"),
+                F.col("label").cast("double").alias("label", metadata=classes),
+                "weight",
+            )
         )
-        if np.bincount(table["grove"]).tolist() != list(grove_nodes):
-            raise ValueError(f"the forest at {path} is incomplete; train it again")
 
-        place = np.arange(len(table), dtype=np.int32)
-        root, is_leaf = place - table["id"].to_numpy(), table["leftChild"].to_numpy() < 0
-        # A leaf leads to itself, so that rows which reach one early can wait there for the others.
-        children = [np.where(is_leaf, place, root + table[side].to_numpy()) for side in ("leftChild", "rightChild")]
-        weights = table["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        totals = weights.sum(axis=1, keepdims=True)
-        nodes = {
-            "roots": np.unique(root),
-            "input": np.maximum(table["featureIndex"].to_numpy(), 0),
-            "threshold": table["threshold"].to_numpy(),
-            "children": np.column_stack(children).ravel(),
-            "votes": weights / np.where(totals > 0, totals, 1),
-        }
-        return cls(spark.sparkContext.broadcast(nodes))
-
-    def chances(self, inputs: Column) -> Column:
-        """The array of class probabilities for an array of inputs without nulls."""
-        shared = self.nodes
-
-        @F.arrow_udf("array<double>")
-        def poll_trees(rows: pa.Array) -> pa.Array:
-            nodes, values = shared.value, rows.values.to_numpy()
-            first_input = rows.offsets.to_numpy()[:-1]
-            votes = np.zeros((len(rows), nodes["votes"].shape[1]))
-            for root in nodes["roots"]:
-                at, before = np.full(len(rows), root), None
-                while not np.array_equal(at, before):
-                    goes_right = values.take(first_input + nodes["input"].take(at)) > nodes["threshold"].take(at)
-                    at, before = nodes["children"].take(2 * at + goes_right), at
-                votes += nodes["votes"].take(at, axis=0)
-            shares = votes / votes.sum(axis=1, keepdims=True)
-            return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * votes.shape[1], shares.ravel())
-
-        return poll_trees(inputs)
+        def grown(grove: int) -> Grove:
+            model = RandomForestClassifier(
+                weightCol="weight",
+                numTrees=len(range(grove, settings.trees, n_groves)),
+                maxDepth=settings.max_depth,
+                minInstancesPerNode=settings.min_leaf_rows,
+                featureSubsetStrategy="sqrt",
+                # Remembering each row's node saves sending the half-grown trees with every task.
+                cacheNodeIds=True,
+                # MLlib adds the partition's number to the seed, so the groves' seeds must lie further apart.
+                seed=settings.seed + grove * (partitions + 1),
+            ).fit(training)
+            model.write().overwrite().save(grove_path(path, grove))
+            return model
+
+        return cls(_side_by_side(examples.sparkSession, grown, n_groves))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, grove_nodes: Sequence[int]) -> "Forest":
+        """Read the groves, which must have the :attr:`grove_nodes` that they were grown with."""
+        forest = cls(_side_by_side(spark, lambda grove: Grove.load(grove_path(path, grove)), len(grove_nodes)))
+        if forest.grove_nodes != list(grove_nodes):
+            raise ValueError(f"the forest at {path} is incomplete; train it again")
+        return forest
+
+    def __post_init__(self) -> None:
+        for number, grove in enumerate(self.groves):
+            grove.setFeaturesCol("_features").setProbabilityCol(f"_grove_{number}")
+            grove.setRawPredictionCol("").setPredictionCol("")
+
+    @property
+    def grove_nodes(self) -> list[int]:
+        """The number of tree nodes in each grove."""
+        return [grove.totalNumNodes for grove in self.groves]
+
+    def with_chances(self, rows: DataFrame, inputs: str, into: str) -> DataFrame:
+        """Add the array of class probabilities for an array of inputs without nulls."""
+        polled = computed_once(rows.withColumn("_features", array_to_vector(F.col(inputs))), "_features")
+        trees = {grove.getProbabilityCol(): grove.getNumTrees for grove in self.groves}
+        for grove in self.groves:
+            polled = grove.transform(polled)
+        polled = computed_once(polled.withColumns({name: vector_to_array(F.col(name)) for name in trees}), *trees)
+        chances = [
+            sum(F.col(name)[label] * count for name, count in trees.items()) / sum(trees.values())
+            for label in range(self.groves[0].numClasses)
+        ]
+        return polled.select(*rows.columns, F.array(*chances).alias(into))

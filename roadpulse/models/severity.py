@@ -18,8 +18,9 @@ from roadpulse.operators.impacts import with_severity_inputs
 from roadpulse.workspace import materialize
 
 SEVERITY = Target(["row_id"], "severity", SEVERITIES)
-LIVE_FOREST = ForestSettings(trees=400, max_depth=15, min_leaf_rows=2)
-RETROSPECTIVE_FOREST = ForestSettings(trees=500, max_depth=DEEPEST_TREE, min_leaf_rows=2)
+# Deep trees grow with their training rows, so these forests are fitted on fewer than shallow ones are.
+LIVE_FOREST = ForestSettings(trees=400, max_depth=15, min_leaf_rows=2, max_training_rows=20_000)
+RETROSPECTIVE_FOREST = ForestSettings(trees=500, max_depth=DEEPEST_TREE, min_leaf_rows=2, max_training_rows=20_000)
 
 
 def judge_columns(table: DataFrame, with_hospital_outcomes: bool = False) -> DataFrame:

@@ -6,8 +6,9 @@ ranked and the table itself is never sorted or shuffled.
 """
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ SEED = 42
 TEST_SHARE = Fraction(1, 5)
 _BUCKET_BITS = 14
 
+Quotas = Callable[[Mapping[Hashable, int]], dict[Hashable, int]]
+
 
 def class_quotas(sizes: Mapping[Hashable, int], share: Fraction = TEST_SHARE) -> dict[Hashable, int]:
     """Share ``ceil(n * share)`` rows among classes by largest remainder; ties go alphabetically."""
@@ -28,17 +31,25 @@ def class_quotas(sizes: Mapping[Hashable, int], share: Fraction = TEST_SHARE) ->
     return quotas
 
 
+def even_quotas(sizes: Mapping[Hashable, int], wanted: int) -> dict[Hashable, int]:
+    """Share ``wanted`` rows evenly among classes; what a small class can't fill goes to the larger ones."""
+    quotas = {}
+    for label in sorted(sizes, key=lambda label: (sizes[label], label)):
+        quotas[label] = min(sizes[label], (wanted - sum(quotas.values())) // (len(sizes) - len(quotas)))
+    return quotas
+
+
 def per_class(label: str, values: Mapping[Hashable, Column | float], default: Column | float) -> Column:
     """The value that belongs to a row's class."""
     return F.coalesce(*[F.when(F.col(label) == name, value) for name, value in values.items()], F.lit(default))
 
 
-def _hold_out_columns(rows: DataFrame, label: str, key: Sequence[str], seed: int, share: Fraction) -> dict[str, Column]:
+def _hold_out_columns(rows: DataFrame, label: str, key: Sequence[str], seed: int, allot: Quotas) -> dict[str, Column]:
     draw = F.xxhash64(F.lit(seed), *key)
     bucket = F.shiftright(draw, 64 - _BUCKET_BITS)
     histogram = rows.groupBy(label, bucket.alias("bucket")).count().toArrow().to_pandas().sort_values("bucket")
     classes = {name: counts for name, counts in histogram.groupby(label)}
-    quotas = class_quotas({name: int(counts["count"].sum()) for name, counts in classes.items()}, share)
+    quotas = allot({name: int(counts["count"].sum()) for name, counts in classes.items()})
 
     last_bucket, rank_in_bucket = {}, {}
     for name, counts in classes.items():
@@ -62,11 +73,17 @@ def stratified_split(
     rows: DataFrame, label: str, key: Sequence[str], seed: int = SEED, share: Fraction = TEST_SHARE
 ) -> DataFrame:
     """Add ``class_test_rows`` and ``is_test``. The label must have a few classes and no nulls."""
-    return rows.withColumns(_hold_out_columns(rows, label, key, seed, share))
+    return rows.withColumns(_hold_out_columns(rows, label, key, seed, partial(class_quotas, share=share)))
+
+
+def stratified_sample(rows: DataFrame, label: str, key: Sequence[str], n_rows: int, seed: int = SEED) -> DataFrame:
+    """Exactly ``n_rows`` rows, or all if there are fewer, with :func:`even_quotas` so that rare classes stay whole."""
+    return rows.where(_hold_out_columns(rows, label, key, seed, partial(even_quotas, wanted=n_rows))["is_test"])
 
 
 def group_split(rows: DataFrame, group: str, seed: int = SEED, share: Fraction = TEST_SHARE) -> DataFrame:
     """Add ``is_test``, holding out whole groups so that overlapping windows can't land on both sides."""
     one_class = rows.withColumn("_class", F.lit("all"))
-    columns = _hold_out_columns(one_class.select(group, "_class").distinct(), "_class", [group], seed, share)
+    groups = one_class.select(group, "_class").distinct()
+    columns = _hold_out_columns(groups, "_class", [group], seed, partial(class_quotas, share=share))
     return one_class.withColumn("is_test", columns["is_test"]).drop("_class")

@@ -1,5 +1,6 @@
 """Hold-outs, fill values and the classifier, on small made-up tables."""
 
+import json
 import random
 from collections import Counter
 from statistics import median
@@ -91,14 +92,19 @@ def test_weights_even_out_the_classes():
     assert balancing_weights({"a": 10, "b": 20, "c": 70}) == pytest.approx({"a": 10 / 3, "b": 5 / 3, "c": 10 / 21})
 
 
-def test_leaves_grow_only_as_far_as_the_size_bound_demands():
-    deep, shallow = ForestSettings(500, 30, min_leaf_rows=2), ForestSettings(500, 8, min_leaf_rows=2)
-    assert deep.leaf_rows(10_000) == shallow.leaf_rows(10**10) == 2
-    assert deep.trees * 10**10 / deep.leaf_rows(10**10) == forest.MAX_LEAVES
+def test_a_bounded_stratified_sample_is_fitted_with_unchanged_leaves_and_every_row_is_scored(spark, tmp_path):
+    rows = [{"id": i, "x": float(i), "label": "HIGH" if i >= 4_970 else "LOW"} for i in range(5_000)]
+    settings = ForestSettings(trees=5, max_depth=30, min_leaf_rows=2, max_training_rows=200)
+    Classifier.train(frame(spark, rows, EXAMPLES), TARGET, ["x"], settings, str(tmp_path))
+    model, manifest = Classifier.load(spark, str(tmp_path)), json.loads((tmp_path / "manifest.json").read_text())
+    assert manifest["fitted_rows"] == {"HIGH": 30, "LOW": 170} and manifest["settings"]["max_training_rows"] == 200
+    assert [grove.getMinInstancesPerNode() for grove in model.forest.groves] == [2]
+    assert model.inputs.fills == {"x": 2_499.5}
+    predicted = column(model.score(frame(spark, rows, EXAMPLES)), "predicted", "id")
+    assert len(predicted) == 5_000 and set(predicted[:4_500]) == {"LOW"} and predicted[-1] == "HIGH"
 
 
-def test_scores_equal_those_of_the_stored_mllib_models(spark, configure, model_path):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+def test_scores_equal_those_of_the_stored_mllib_models(spark, model_path):
     groves = [RandomForestClassificationModel.load(forest.grove_path(f"{model_path}/forest", i)) for i in range(2)]
     assert [grove.getNumTrees for grove in groves] == [13, 12]
     points = [{"x": i / 29, "y": (1.0, 1.5, 2.0)[i % 3]} for i in range(30)]

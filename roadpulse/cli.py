@@ -20,11 +20,13 @@ from roadpulse.jobs import (
     severity_table,
     training,
 )
-from roadpulse.plans import cases, detection, emergency, impacts, learning, live, motion, tracks
+from roadpulse.jobs.unit_logs import audit_unit_logs, import_unit_logs
+from roadpulse.models.forest import ForestSettings
+from roadpulse.plans import cases, detection, emergency, impacts, learning, live, motion, tracks, unit_logs
 from roadpulse.session import build_session
 from roadpulse.sources.schemas import ACCIDENTS, DEVICE_MESSAGES, GPS_FIXES, TELEMETRY
 from roadpulse.sources.tables import read_table, write_table
-from roadpulse.streaming import archive, devices, fleet, response, sessions, traffic
+from roadpulse.streaming import archive, devices, fleet, response, sessions, signals, traffic
 from roadpulse.streaming.detection import run_behaviour_scoring, run_crash_detection
 from roadpulse.streaming.feed import Feed
 from roadpulse.streaming.replay import Replay
@@ -44,11 +46,14 @@ JOBS: dict[str, Callable[..., object]] = {
     "evaluate": evaluation.evaluate_models,
     "check-behaviour": evaluation.check_behaviour_model,
     "score-accidents": crash_response.score_accidents,
+    "decide": crash_response.log_crash_decisions,
     "respond": crash_response.respond_to_crashes,
     "triage": accident_logs.log_decisions,
     "dispatch": accident_logs.log_dispatches,
     "alert": accident_logs.log_alerts,
     "export-fleet": fleet_export.export_fleet,
+    "import-unit-logs": import_unit_logs,
+    "audit-unit-logs": audit_unit_logs,
     "stream-detection": run_crash_detection,
     "stream-sessions": sessions.run_session_detection,
     "stream-behaviour": run_behaviour_scoring,
@@ -59,6 +64,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "stream-device-alerts": devices.run_device_crash_alerts,
     "stream-register": fleet.run_location_upsert,
     "stream-dispatch": fleet.run_fleet_dispatch,
+    "stream-signals": signals.run_signal_switching,
     "stream-broadcasts": traffic.run_repeat_broadcasts,
     "stream-traffic-alerts": traffic.run_traffic_alerts,
 }
@@ -70,7 +76,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the ``plans`` package that return a DataFrame."""
     return {
         name: function
-        for module in (detection, motion, cases, impacts, learning, tracks, emergency, live)
+        for module in (detection, motion, cases, impacts, learning, tracks, emergency, live, unit_logs)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -94,6 +100,9 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., object]) -> No
         elif parameter.annotation in (str, int, float, int | None):
             kind = int if parameter.default is None else parameter.annotation
             command.add_argument(_flag(parameter.name), type=kind, default=parameter.default)
+        elif parameter.annotation is ForestSettings:
+            most = parameter.default.max_training_rows
+            command.add_argument("--max-training-rows", type=int, default=most, help="default %(default)s")
     if Feed in kinds:
         pace = command.add_mutually_exclusive_group()
         pace.add_argument("--interval", help="keep running, with a micro-batch this often, like '2 seconds'")
@@ -120,18 +129,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _feed(spark: SparkSession, name: str, given: dict) -> Feed:
-    if given["replay"]:
-        return Replay.in_arrival_order(read_table(spark, given[name], FEED_SCHEMAS[name]))
-    like = read_table(spark, given["like"], FEED_SCHEMAS[name]) if given.get("like") else None
-    return Feed(given[name], given["interval"], like=like)
+def _feeds(spark: SparkSession, names: Sequence[str], given: dict) -> list[Feed]:
+    if given.get("replay"):
+        archives = [read_table(spark, given[name], FEED_SCHEMAS[name]) for name in names]
+        return Replay.together(archives) if len(archives) > 1 else [Replay.in_arrival_order(*archives)]
+    likes = [read_table(spark, given["like"], FEED_SCHEMAS[name]) if given.get("like") else None for name in names]
+    return [Feed(given[name], given["interval"], like=like) for name, like in zip(names, likes)]
 
 
-def _argument(spark: SparkSession, parameter: inspect.Parameter, given: dict) -> object:
-    if parameter.annotation is Feed:
-        return _feed(spark, parameter.name, given)
+def _argument(parameter: inspect.Parameter, given: dict) -> object:
     if parameter.annotation is DetectorSettings:
         return DetectorSettings(**{field.name: given[field.name] for field in dataclasses.fields(DetectorSettings)})
+    if parameter.annotation is ForestSettings:
+        return dataclasses.replace(parameter.default, max_training_rows=given["max_training_rows"])
     return given.get(parameter.name, parameter.default)
 
 
@@ -151,7 +161,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     job = JOBS[given["command"]]
-    report = job(spark, *[_argument(spark, parameter, given) for parameter in _parameters(job)])
+    feeds = [parameter.name for parameter in _parameters(job) if parameter.annotation is Feed]
+    given |= dict(zip(feeds, _feeds(spark, feeds, given)))
+    report = job(spark, *[_argument(parameter, given) for parameter in _parameters(job)])
     if report is not None and not isinstance(report, DataFrame):
         print(json.dumps(dataclasses.asdict(report) if dataclasses.is_dataclass(report) else report, indent=2))
     return 1 if isinstance(report, evaluation.EvaluationReport) and report.failures else 0

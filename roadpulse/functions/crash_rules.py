@@ -100,17 +100,18 @@ def has_status(status: str) -> Column:
     return F.col("crash_status") == status
 
 
+def crash_reason() -> Column:
+    """The words that explain a detected crash to an operator."""
+    peaks = [fixed_text(name, 1) for name in ("max_acc_mag", "max_acc_change", "max_gyro_mag")]
+    wording = "High acc (%sg), acc change (%sg), gyro (%srad/s), duration (%d samples)"
+    return F.format_string(wording, *peaks, "impact_duration")
+
+
 def trigger_reason(settings: DetectorSettings) -> Column:
     """The words that explain a detector row's status to an operator."""
     run, duration = F.col("abnormal_run"), F.col("impact_duration")
-    peaks = [fixed_text(name, 1) for name in ("max_acc_mag", "max_acc_change", "max_gyro_mag")]
     return (
-        F.when(
-            has_status(CRASH_DETECTED),
-            F.format_string(
-                "High acc (%sg), acc change (%sg), gyro (%srad/s), duration (%d samples)", *peaks, duration
-            ),
-        )
+        F.when(has_status(CRASH_DETECTED), crash_reason())
         .when(
             _is_convincing(F.col("confidence"), run, settings),
             F.format_string("Abnormal readings but duration %d outside expected range", duration),

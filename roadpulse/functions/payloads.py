@@ -37,17 +37,24 @@ def payload_fields(payload: Column) -> Column:
     for axis, (usual, fallback) in AXIS_KEYS.items():
         names |= {usual: axis, fallback: f"{axis}_fallback"}
 
-    def items_of(fields: list[str]) -> str:
-        return f"array<struct<{', '.join(f'{field}: variant' for field in fields)}>>"
-
-    # Keys that differ only in case can't be selected by name, so the cast renames them by position.
-    items = F.from_json(sealed, items_of(list(names)), _STANDARD_JSON).cast(items_of(list(names.values())))
-
-    def unsealed(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["seal"].try_cast("long") == seal), F.get(parsed, 0))
-
-    # Passing the items through a one-element array parses them once however often they are used.
-    return F.transform(F.array(items), unsealed)[0]
+    def items(kind: str) -> Column:
+        sent, own = (", ".join(f"{name}: {kind}" for name in fields) for fields in (names, names.values()))
+        # Keys that differ only in case can't be selected by name, so the cast renames them by position.
+        return F.from_json(sealed, f"array<struct<{sent}>>", _STANDARD_JSON).cast(f"array<struct<{own}>>")
+
+    def unsealed(parsed: Column, texts: Column) -> Column:
+        def last_value(name: str) -> Column:
+            is_nested = F.left(F.get(texts, 0)[name], F.lit(1)).isin("{", "[")
+            return F.when(is_nested, F.parse_json(F.lit("{}"))).otherwise(F.get(parsed, 0)[name]).alias(name)
+
+        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"].try_cast("long") == seal)
+        return F.when(is_whole & F.get(parsed, 0).isNotNull(), F.struct(*map(last_value, names.values())))
+
+    # A nested object that repeats a key is no variant, and would leave an earlier value of its own key standing.
+    # The few payloads with an inner object are therefore also read as text.
+    texts = F.when(payload.like("%{%{%"), items("string"))
+    # Passing the items through one-element arrays parses them once however often they are used.
+    return F.zip_with(F.array(items("variant")), F.array(texts), unsealed)[0]
 
 
 def _number(value: Column) -> Column:

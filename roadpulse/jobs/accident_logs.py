@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions.clock import utc_date
 from roadpulse.operators import alerts, dispatch, triage
-from roadpulse.sources.logs import logged, read_log
+from roadpulse.sources.logs import append_once, logged, read_log
 from roadpulse.sources.schemas import LONG, TEXT, TIME, doubles, record
 from roadpulse.sources.tables import load
 
 DISPATCH_LOG = record(
     accident_id=LONG, ts=TIME, outcome=TEXT, ambulance_id=LONG, **doubles("distance_m", "eta_minutes")
 )
+_RESPONSE = record(accident_id=LONG, ambulance_id=LONG)
 
 
 def log_decisions(spark: SparkSession, data_dir: str, log_path: str) -> DataFrame:
@@ -30,4 +31,17 @@ def log_dispatches(spark: SparkSession, data_dir: str, log_path: str) -> DataFra
 def log_alerts(spark: SparkSession, data_dir: str, log_path: str) -> DataFrame:
     """Append the messages of every response, with sender, position and text, and return the log."""
     responding = dispatch.responses(load(spark, data_dir, "ambulances"), load(spark, data_dir, "accidents"))
-    return logged(alerts.alert_messages(responding, load(spark, data_dir, "vehicles")), log_path, alerts.MESSAGE_KEY)
+    return broadcast_once(responding, load(spark, data_dir, "vehicles"), log_path)
+
+
+def broadcast_once(responding: DataFrame, vehicles: DataFrame, log_path: str) -> DataFrame:
+    """Log the messages of those responses that have not broadcast yet, and return the whole log.
+
+    A response is noted beside the log once all its messages are in it, even if nobody heard them. So a later run
+    completes an interrupted broadcast, and leaves a finished one alone however the traffic has changed.
+    """
+    spark, finished_path = responding.sparkSession, f"{log_path.rstrip('/')}-responses"
+    fresh = materialize(responding.join(read_log(spark, finished_path, _RESPONSE), _RESPONSE.names, "left_anti"))
+    log = logged(alerts.alert_messages(fresh, vehicles), log_path, [*_RESPONSE.names, "message_no"])
+    append_once(fresh.select(*_RESPONSE.names), finished_path, _RESPONSE.names)
+    return log

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from roadpulse.functions.clock import utc_date
 from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
 from roadpulse.functions.motion import AXES
+from roadpulse.jobs.accident_logs import broadcast_once
 from roadpulse.models.classifier import Classifier
 from roadpulse.models.severity import score_impacts
 from roadpulse.operators import corridors, response, trips
-from roadpulse.operators.alerts import MESSAGE_KEY
 from roadpulse.operators.cleaning import conform
-from roadpulse.operators.detector import TRIP, judge_trips
+from roadpulse.operators.detector import TRIP, crash_readings, judge_trips
 from roadpulse.operators.impacts import reported_impacts
 from roadpulse.operators.tracks import attach_positions, freeze_at_crashes, with_position
-from roadpulse.sources.logs import append_once
+from roadpulse.sources.logs import append_once, logged, read_log
 from roadpulse.sources.run_logs import write_audit_log
 from roadpulse.sources.tables import load, read_table, store, write_table
 from roadpulse.workspace import materialize, new_folder
@@ -49,12 +49,37 @@ def score_accidents(spark: SparkSession, data_dir: str, model_path: str, output_
     return dict(store(predictions, output_path).groupBy("predicted").count().collect())
 
 
+def _decided(
+    judged: DataFrame, fixes: DataFrame, model: Classifier, output_dir: str, settings: DetectorSettings
+) -> DataFrame:
+    """Append a decision for each crashed trip that has none yet, and return all decisions."""
+    spark, path = judged.sparkSession, f"{output_dir}/decisions"
+    undecided = trips.first_crashes(judged).join(read_log(spark, path, response.DECISIONS), list(TRIP), "left_anti")
+    located = with_position(materialize(undecided.select(*response.CRASH_COLUMNS)), fixes)
+    dated = response.decide(located, model, settings).withColumn("decision_date", utc_date("ts"))
+    append_once(dated, path, ["reading_id"], "decision_date")
+    return read_log(spark, path, response.DECISIONS)
+
+
+def log_crash_decisions(
+    spark: SparkSession, data_dir: str, model_path: str, output_dir: str, settings: DetectorSettings = DEFAULT_DETECTOR
+) -> DataFrame:
+    """Grade the crashes in archived telemetry without acting on them, and return the log ``decisions``.
+
+    Each decision is stored with its evidence: the trigger reason, the class probabilities and the model's inputs.
+    """
+    model = Classifier.load(spark, model_path)
+    detections = crash_readings(load(spark, data_dir, "telemetry"), settings)
+    return _decided(detections, load(spark, data_dir, "gps_fixes"), model, output_dir, settings)
+
+
 def respond_to_crashes(
     spark: SparkSession, data_dir: str, model_path: str, output_dir: str, settings: DetectorSettings = DEFAULT_DETECTOR
 ) -> ResponseReport:
     """Replay archived telemetry: detect, locate, predict severity, triage, dispatch, warn and log.
 
-    ``decisions``, ``dispatches`` and ``alerts`` are appended to, never twice with the same row.
+    ``decisions``, ``dispatches`` and ``alerts`` are appended to. What they hold stands: a later run
+    decides only new crashes, and serves them with the ambulances that are still unsent.
     ``crashes``, ``trips``, ``fleet``, ``signals`` and ``readings.csv`` are replaced.
     """
     model = Classifier.load(spark, model_path)
@@ -63,29 +88,28 @@ def respond_to_crashes(
     )
 
     # The only pass over the telemetry. Stored as Parquet, later steps read just the columns they need.
-    logged = (*AXES, "acc_mag", "gyro_mag", "drive_mode", "crash_status")
-    judged = judge_trips(telemetry, settings).rows.select(*response.CRASH_COLUMNS, *logged)
+    audited = (*AXES, "acc_mag", "gyro_mag", "drive_mode", "crash_status")
+    judged = judge_trips(telemetry, settings).rows.select(*response.CRASH_COLUMNS, *audited)
     judged = store(judged, new_folder(spark, "judged"))
 
-    detected = materialize(trips.first_crashes(judged).select(*response.CRASH_COLUMNS))
-    decisions = materialize(response.decide(with_position(detected, fixes), model, settings))
-    mobilised = response.mobilise(decisions, ambulances, vehicles, corridors.corridor_index(signals), called_at="ts")
-
-    dated = decisions.withColumn("decision_date", utc_date("ts"))
-    append_once(dated, f"{output_dir}/decisions", ["reading_id"], "decision_date")
-    append_once(mobilised.dispatches, f"{output_dir}/dispatches", ["accident_id"])
-    append_once(mobilised.alerts, f"{output_dir}/alerts", MESSAGE_KEY)
+    decisions = _decided(judged, fixes, model, output_dir, settings)
+    earlier = read_log(spark, f"{output_dir}/dispatches", response.DISPATCHES)
+    unserved = decisions.join(earlier.select(F.col("accident_id").alias("reading_id")), "reading_id", "left_anti")
+    unsent = ambulances.join(earlier, "ambulance_id", "left_anti")
+    sent = response.send_units(unserved, unsent, corridors.corridor_index(signals), called_at="ts")
+    dispatches = logged(sent, f"{output_dir}/dispatches", ["accident_id"])
+    alerts = broadcast_once(response.responses(dispatches, decisions, ambulances), vehicles, f"{output_dir}/alerts")
 
-    waiting = conform(ambulances.join(mobilised.dispatches, "ambulance_id", "left_anti"), response.FLEET)
-    write_table(waiting.unionByName(response.dispatched_units(ambulances, mobilised.dispatches)), f"{output_dir}/fleet")
-    write_table(corridors.activate(signals, mobilised.dispatches), f"{output_dir}/signals")
+    waiting = conform(ambulances.join(dispatches, "ambulance_id", "left_anti"), response.FLEET)
+    write_table(waiting.unionByName(response.dispatched_units(ambulances, dispatches)), f"{output_dir}/fleet")
+    write_table(corridors.activate(signals, dispatches), f"{output_dir}/signals")
 
     verdicts = decisions.select(*TRIP, "severity", "action")
     write_table(trips.summarise(judged).join(verdicts, list(TRIP), "left"), f"{output_dir}/trips")
     readings = freeze_at_crashes(attach_positions(judged, fixes), decisions, "severity", like=judged)
     write_audit_log(readings, f"{output_dir}/readings.csv")
 
-    crashes = store(mobilised.outcomes, f"{output_dir}/crashes")
+    crashes = store(response.outcomes(decisions, dispatches, alerts), f"{output_dir}/crashes")
     totals = crashes.agg(F.count("*"), F.count("ambulance_id"), F.coalesce(F.sum("n_alerts"), F.lit(0)))
     report = ResponseReport(*totals.first())
     logger.info("%s", report)

@@ -42,7 +42,6 @@ MESSAGES = record(
     sender_lon=DOUBLE,
     content=TEXT,
 )
-MESSAGE_KEY = ("accident_id", "ambulance_id", "kind", "vehicle_id")
 _CROWD = ("lat", "lon", "is_ordinary", "is_sender", "own_id")
 
 

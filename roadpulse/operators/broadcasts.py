@@ -15,8 +15,8 @@ from roadpulse.functions.geo import Vector, point
 from roadpulse.functions.numbers import is_positive
 from roadpulse.operators import dispatch
 from roadpulse.operators.alerts import RADIO_RANGE_M, WARNING_ZONE_M, is_addressed, listeners, transmitters
-from roadpulse.operators.proximity import CELL, Grid
-from roadpulse.operators.skew import broadcast_if_small, spread
+from roadpulse.operators.proximity import CELL, POINTS_PER_SALT, Grid
+from roadpulse.operators.skew import broadcast_if_small, salt_both_sides, spread
 from roadpulse.operators.tracks import is_moving
 from roadpulse.workspace import materialize
 
@@ -59,10 +59,11 @@ def repeat_broadcasts(responding: DataFrame, vehicles: DataFrame) -> DataFrame:
     placed = senders.select("*", *_named(geo.unit_vector(sender), "sender_"))
     sending = grid.with_cells_near(placed, sender, RADIO_RANGE_M)
     listening = _traffic_near(senders, vehicles).withColumn(CELL, grid.cell_of(geo.position_of(_vector())))
+    sending, listening, keys = salt_both_sides(sending, materialize(listening), ["elapsed_s", CELL], POINTS_PER_SALT)
     from_unit = F.col("from_unit")
     # Spark's size estimates ignore the rows that explode adds, so without the hint it might broadcast a large side.
     counts = (
-        sending.join(listening.hint("merge"), ["elapsed_s", CELL])
+        sending.join(listening.hint("merge"), keys)
         .where(_is_within(RADIO_RANGE_M) & is_addressed())
         .groupBy("ambulance_id", "elapsed_s")
         .agg(
@@ -97,6 +98,13 @@ def _coasted(traffic: DataFrame, seconds: Column) -> DataFrame:
     return traffic.withColumns({"cos": F.cos(arc), "sin": F.sin(arc)}).select(*traffic.columns, *_named(moved))
 
 
+def _starting_within(traffic: DataFrame, spots: DataFrame, reach_m: float) -> DataFrame:
+    """At least those vehicles that start within reach of one of the senders' spots."""
+    grid = Grid(reach_m)
+    areas = materialize(grid.with_cells_near(spots, point("sender_"), reach_m).select(CELL).distinct())
+    return traffic.withColumn(CELL, grid.cell_of(point())).join(broadcast_if_small(areas), CELL, "left_semi").drop(CELL)
+
+
 def _traffic_near(senders: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each vehicle's vector at every broadcast time at which it might be in range of a sender."""
     grid, slot = Grid(RADIO_RANGE_M + _STRAY_M), F.col("slot")
@@ -106,11 +114,13 @@ def _traffic_near(senders: DataFrame, vehicles: DataFrame) -> DataFrame:
     last_slot = watched.agg(F.max(slot)).first()[0] or 0
 
     way = geo.heading_vector(point(), F.when(is_moving(), F.col("heading_deg")).otherwise(0.0))
-    courses = listeners(vehicles, "speed_kmh", "heading_deg").select(
+    strays = is_moving() & (geo.travelled_m("speed_kmh", F.lit(_SLOT_S / 2)) > _STRAY_M)
+    traffic = listeners(vehicles, "speed_kmh", "heading_deg")
+    in_reach = _starting_within(traffic.where(~strays), spots, RADIO_RANGE_M + 2 * _STRAY_M * (last_slot + 1))
+    courses = in_reach.unionByName(traffic.where(strays)).select(
         "*", *_named(geo.unit_vector(point()), "start_"), *_named(way, "way_")
     )
     slots = courses.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(last_slot))))
-    strays = is_moving() & (geo.travelled_m("speed_kmh", F.lit(_SLOT_S / 2)) > _STRAY_M)
     nearby = (
         _coasted(slots.where(~strays), (slot + 0.5) * _SLOT_S)
         .withColumn(CELL, grid.cell_of(geo.position_of(_vector())))

@@ -38,25 +38,25 @@ def signal_route_distance(signals: DataFrame, corridors: DataFrame) -> DataFrame
     )
 
 
-def emergency_periods(accidents: DataFrame) -> DataFrame:
-    """Merge each corridor's overlapping or touching critical accidents into periods.
+def merge_holds(held: DataFrame) -> DataFrame:
+    """Merge each corridor's overlapping or touching holds into numbered periods, named after their first accident.
 
-    A sweep over starts and ends counts the open holds; a period begins where that count leaves zero.
-    Starts sort before ends, so holds that only touch still merge.
+    A sweep over every ``started_at`` and ``ended_at`` counts the open holds; a period begins where that count
+    leaves zero. Starts sort before ends, so holds that only touch still merge.
     """
-    critical = accidents.where(is_critical() & F.col("corridor_id").isNotNull())
-    is_end = F.col("is_end")
+    is_end, order = F.col("is_end"), ["at", "is_end", "accident_id"]
     edges = materialize(
-        distinct_reports(critical, "corridor_id", "ts", "released_at")
-        .withColumn("is_end", F.explode(F.lit([False, True])))
-        .withColumn("at", F.when(is_end, F.col("released_at")).otherwise(F.col("ts")))
+        held.withColumn("is_end", F.explode(F.lit([False, True])))
+        .withColumn("at", F.when(is_end, F.col("ended_at")).otherwise(F.col("started_at")))
+        .select("corridor_id", *order)
     )
     periods = (
-        Series.of(edges, ["corridor_id"], ["at", "is_end", "accident_id"])
+        Series.of(edges, ["corridor_id"], order)
         .accumulate(open_holds=running_sum(F.when(is_end, -1).otherwise(1)))
         .accumulate(period_no=running_count(~is_end & (F.col("open_holds") == 1)))
     )
     return periods.rows.groupBy("corridor_id", "period_no").agg(
+        F.min(F.struct(*order))["accident_id"].alias("accident_id"),
         F.min("at").alias("started_at"),
         F.max("at").alias("ended_at"),
         seconds_between(F.min("at"), F.max("at")).alias("duration_s"),
@@ -64,6 +64,13 @@ def emergency_periods(accidents: DataFrame) -> DataFrame:
     )
 
 
+def emergency_periods(accidents: DataFrame) -> DataFrame:
+    """The periods in which each corridor had a critical accident whose scene was not yet cleared."""
+    critical = accidents.where(is_critical() & F.col("corridor_id").isNotNull())
+    scenes = distinct_reports(critical, "corridor_id", "ts", "released_at")
+    return merge_holds(scenes.withColumnsRenamed({"ts": "started_at", "released_at": "ended_at"})).drop("accident_id")
+
+
 def with_signal_counts(periods: DataFrame, signals: DataFrame) -> DataFrame:
     """Add ``n_signals``, the number of signals on the row's corridor."""
     counts = signals.groupBy("corridor_id").agg(F.count("*").alias("n_signals"))

@@ -11,10 +11,9 @@ from roadpulse.functions.clock import seconds_between
 from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
 from roadpulse.functions.motion import ACC_AXES, is_usable, magnitude, magnitudes
 from roadpulse.operators.series import Series, so_far
-from roadpulse.operators.skew import fits_broadcast
+from roadpulse.operators.skew import materialized_if_small
 from roadpulse.operators.sliding import Columns, WindowStatistics, with_window_statistics
 from roadpulse.sources.schemas import doubles, record
-from roadpulse.workspace import materialize
 
 TRIP = ("vehicle_id", "trip_id")
 TIME_ORDER = ("ts", "reading_id")
@@ -154,8 +153,8 @@ def shaken_trips(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETE
     if settings.min_impact < 1:
         return telemetry
     spikes = telemetry.where(magnitude(*ACC_AXES) > settings.acc_limit).groupBy(*TRIP).count()
-    shaken = materialize(spikes.where(F.col("count") >= settings.min_impact).select(*TRIP))
-    return telemetry.join(F.broadcast(shaken), list(TRIP), "left_semi") if fits_broadcast(shaken) else telemetry
+    shaken = materialized_if_small(spikes.where(F.col("count") >= settings.min_impact).select(*TRIP))
+    return telemetry.join(F.broadcast(shaken), list(TRIP), "left_semi") if shaken else telemetry
 
 
 def crash_readings(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:

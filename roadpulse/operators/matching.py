@@ -12,9 +12,11 @@ and so on. For the same reason each pass settles at least the earliest stale cal
 
 The number of passes is the longest chain of calls that displace each other across tile borders. A
 hot spot that drains several tiles makes such chains long, so tiles with many or lasting disputes
-are merged, up to a size that one task can hold. A tile with very many bidders is also cut along
-time; each part then starts from the units that earlier parts handed over in the pass before, and is
-stale until those stop changing.
+are merged, up to ``MERGED_TILES`` times the size of one. Where that is not enough, the calls are
+served in waves instead (see :mod:`roadpulse.operators.relay`), with the same result and no larger tasks.
+
+A tile with very many bidders is also cut along time; each part then starts from the units that earlier
+parts handed over in the pass before, and is stale until those stop changing.
 """
 
 import itertools
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.operators.cleaning import first_per_key
+from roadpulse.operators.relay import count_waves, match_in_waves
 from roadpulse.operators.series import Series
 from roadpulse.operators.skew import CHUNK, cut_long_keys, join_bounded, spread
 from roadpulse.operators.stations import Stations
@@ -38,9 +41,13 @@ from roadpulse.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-MAX_TILE_UNITS = 1_000_000
+MERGED_TILES = 4
+# Waves rely on units never coming back. Where they do, tiles merge further instead.
+MAX_RETURNING_UNITS = 1_000_000
 # Two tiles are merged over this many stale bids after the first pass, and over half as many after each further one.
 _TOLERATED_DISPUTES = 256
+# A dispute is heavy if its stale bids reach this share of the units in a tile.
+_HEAVY_SHARE = 1 / 8
 # A call opens one new bid after the first pass, and twice as many after each further one, up to this.
 _MAX_NEW_BIDS = 64
 _ALWAYS, _NEVER = -(2**63), 2**63 - 1
@@ -58,7 +65,9 @@ def match_in_turn(calls: DataFrame, units: DataFrame, max_distance_m: float = ma
     ``unit_id``, ``lat`` and ``lon``. Of equally near units the lowest id goes.
     """
     tiling = Tiling.of(units, "unit_id")
-    opening = _queue(calls, tiling.n_sites, max_distance_m).withColumn("offer", _new_bid(tiling.home("call_id")))
+    queue, returns = _queue(calls, tiling.n_sites, max_distance_m), "released_at" in calls.columns
+    room = MAX_RETURNING_UNITS if returns else MERGED_TILES * tiling.tile_size
+    opening = queue.withColumn("offer", _new_bid(tiling.home("call_id")))
     open_bids, settled = opening.select(*_CALL.names, "offer.*", *_rival(F.col("offer"))), None
     for passes in itertools.count():
         offers, was_cut = _run_tiles(open_bids, tiling.sites, max_distance_m)
@@ -72,8 +81,11 @@ def match_in_turn(calls: DataFrame, units: DataFrame, max_distance_m: float = ma
         if not disputes:
             return _matches(bids)
 
+        if tiling.is_split and not returns and _needs_waves(tiling, disputes, room, passes, queue):
+            return match_in_waves(queue, units, room, max_distance_m)
+
         quarrels = [(tile, rival) for tile, rival, n_bids in disputes if n_bids >= _TOLERATED_DISPUTES >> passes]
-        tiling, renumbered = tiling.merged(quarrels, MAX_TILE_UNITS) if tiling.is_split else (tiling, {})
+        tiling, renumbered = tiling.merged(quarrels, room) if tiling.is_split else (tiling, {})
         if renumbered:
             bids = materialize(_review(_after_merging(bids, renumbered), tiling, max_distance_m, new_bids=0))
         again = {(renumbered.get(tile, tile), True) for tile, _, _ in disputes}
@@ -81,6 +93,13 @@ def match_in_turn(calls: DataFrame, units: DataFrame, max_distance_m: float = ma
         open_bids, settled = marked.where("again"), marked.where(F.isnull("again")).select(*offers.columns)
 
 
+def _needs_waves(tiling: Tiling, disputes: list[tuple], room: int, passes: int, queue: DataFrame) -> bool:
+    """Whether heavily disputing tiles are too large to merge, or passes have already cost what all waves would."""
+    heavy = [(tile, rival) for tile, rival, n_bids in disputes if n_bids >= _HEAVY_SHARE * tiling.tile_size]
+    has_merged_long = passes > _TOLERATED_DISPUTES.bit_length()
+    return not tiling.can_merge(heavy, room) or (has_merged_long and passes >= count_waves(queue.count(), room))
+
+
 def _queue(calls: DataFrame, n_units: int, max_distance_m: float) -> DataFrame:
     """The calls that may get a unit, each with the time ``until`` which it would hold it."""
     releases = "released_at" in calls.columns

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import EARTH_RADIUS_M, Point, haversine_m
-from roadpulse.operators.skew import salt_hot_keys
+from roadpulse.operators.skew import salt_both_sides
 
 CELL = "_cell"
-TARGETS_PER_SALT = 1000
+POINTS_PER_SALT = 1000
 # Widens each search area a little, so that floating-point error never hides a pair on its edge.
 _MARGIN_M = 0.01
 
@@ -77,14 +77,15 @@ def radius_join(probes: DataFrame, origin: Point, targets: DataFrame, position:
     """Each probe with every target at most ``radius_m`` away, and their ``distance_m``.
 
     Both sides need valid positions and no column name in common. Probes, which should be the smaller
-    side, are copied to about nine cells. A target lies in one cell, so no pair is found twice.
+    side, are copied to about nine cells. A target lies in one cell, so no pair is found twice. A cell
+    that is crowded with either is divided among tasks.
     """
     grid = Grid(radius_m)
-    placed, searching, keys = salt_hot_keys(
+    placed, searching, keys = salt_both_sides(
         targets.withColumn(CELL, grid.cell_of(position)),
         grid.with_cells_near(probes, origin, radius_m),
         [CELL],
-        TARGETS_PER_SALT,
+        POINTS_PER_SALT,
     )
     return (
         searching.join(placed, keys)

@@ -1,15 +1,14 @@
 """The chain that follows a detected crash, shared by the batch job and the stream."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
+from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings, crash_reason
 from roadpulse.functions.geo import point
-from roadpulse.models.classifier import Classifier
+from roadpulse.functions.severity import SEVERITIES
+from roadpulse.models.classifier import Classifier, probability_column
 from roadpulse.models.severity import score_impacts
-from roadpulse.operators.alerts import alert_messages
+from roadpulse.operators.cases import LIVE_FEATURES
 from roadpulse.operators.detector import TRIP
 from roadpulse.operators.dispatch import DISPATCHED, dispatch
 from roadpulse.operators.impacts import detected_impacts
@@ -21,8 +20,8 @@ from roadpulse.workspace import materialize
 
 # What the chain needs to know about a crash reading. Its ``reading_id`` serves as the accident's id.
 IMPACT_AXES = ("acc_x", "acc_y")
-_PEAKS = [f"max_{channel}" for channel in ("acc_mag", "gyro_mag", *IMPACT_AXES)]
-CRASH_COLUMNS = (*TRIP, "reading_id", "ts", "received_at", "confidence", *_PEAKS)
+_PEAKS = [f"max_{channel}" for channel in ("acc_mag", "acc_change", "gyro_mag", *IMPACT_AXES)]
+CRASH_COLUMNS = (*TRIP, "reading_id", "ts", "received_at", "confidence", "impact_duration", *_PEAKS)
 
 _CRASH = record(
     vehicle_id=LONG,
@@ -34,6 +33,7 @@ _CRASH = record(
     severity_confidence=DOUBLE,
     action=TEXT,
 )
+PROBABILITIES = tuple(map(probability_column, SEVERITIES))
 OUTCOMES = extended(_CRASH, ambulance_id=LONG, **doubles("distance_m", "eta_minutes"), corridor_id=LONG, n_alerts=LONG)
 DECISIONS = extended(
     _CRASH,
@@ -41,6 +41,8 @@ DECISIONS = extended(
     **dict.fromkeys(("requires_ambulance", "requires_v2v", "requires_green_corridor"), BOOLEAN),
     accident_ref=TEXT,
     received_at=TIME,
+    trigger_reason=TEXT,
+    **doubles(*PROBABILITIES, *LIVE_FEATURES),
 )
 DISPATCHES = record(
     accident_id=LONG, ambulance_id=LONG, dispatched_at=TIME, **doubles("distance_m", "eta_minutes"), corridor_id=LONG
@@ -48,46 +50,39 @@ DISPATCHES = record(
 FLEET = extended(AMBULANCES, dispatched_at=TIME, **doubles("distance_m", "eta_minutes"))
 
 
-@dataclass(frozen=True)
-class Response:
-    """Who was sent and warned, and one row per crash that sums it up."""
-
-    dispatches: DataFrame
-    alerts: DataFrame
-    outcomes: DataFrame
-
-
 def decide(crashes: DataFrame, model: Classifier, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
-    """The predicted severity and triage decision for each located crash."""
-    scored = score_impacts(detected_impacts(crashes, settings), "reading_id", model, "severity_confidence")
+    """The severity and triage decision for each located crash, with the trigger, probabilities and inputs behind it."""
+    impacts = detected_impacts(crashes.withColumn("trigger_reason", crash_reason()), settings)
+    scored = score_impacts(impacts, "reading_id", model, "severity_confidence")
+    as_scored = dict(zip(model.inputs.fills, model.inputs.numeric_values(scored)))
     decided = scored.withColumn("severity", F.col("predicted")).withColumns(
-        {**triage_columns(), "accident_ref": accident_ref()}
+        {**triage_columns(), "accident_ref": accident_ref(), **as_scored}
     )
     return decided.select(*DECISIONS.names)
 
 
-def mobilise(
-    decisions: DataFrame, ambulances: DataFrame, vehicles: DataFrame, corridors: SiteIndex, called_at: str
-) -> Response:
-    """Send ambulances in order of ``called_at``, open the nearest corridor, and warn the traffic."""
+def send_units(decisions: DataFrame, ambulances: DataFrame, corridors: SiteIndex, called_at: str) -> DataFrame:
+    """The ``DISPATCHES`` that the decisions call for, in order of ``called_at``, each with its nearest corridor."""
     calls = decisions.where("requires_ambulance").select(
         F.col("reading_id").alias("accident_id"), F.col(called_at).alias("dispatched_at"), "lat", "lon"
     )
     sent = dispatch(calls, ambulances, "accident_id", "dispatched_at").where(F.col("outcome") == DISPATCHED)
-    dispatches = materialize(corridors.nearest(materialize(sent), "accident_id", distance="signal_distance_m"))
+    return corridors.nearest(materialize(sent), "accident_id", distance="signal_distance_m").select(*DISPATCHES.names)
 
+
+def responses(dispatches: DataFrame, decisions: DataFrame, ambulances: DataFrame) -> DataFrame:
+    """Each dispatch with the positions from which it warns the traffic: its ambulance's and its crash site's."""
     stations = ambulances.select("ambulance_id", *point("loc.").named("unit_"))
-    sites = dispatches.select(
-        "ambulance_id", "accident_id", F.col("dispatched_at").alias("ts"), *point().named("site_")
-    )
-    alerts = alert_messages(sites.join(stations, "ambulance_id"), vehicles)
+    sites = decisions.select(F.col("reading_id").alias("accident_id"), *point().named("site_"))
+    sent = dispatches.select("ambulance_id", "accident_id", F.col("dispatched_at").alias("ts"))
+    return sent.join(sites, "accident_id").join(stations, "ambulance_id")
 
-    effects = dispatches.select(*DISPATCHES.names).join(
-        alerts.groupBy("accident_id").agg(F.count("*").alias("n_alerts")), "accident_id", "left"
-    )
-    outcomes = decisions.join(effects.withColumnRenamed("accident_id", "reading_id"), "reading_id", "left")
-    outcomes = outcomes.fillna(0, "n_alerts").select(*OUTCOMES.names)
-    return Response(dispatches.select(*DISPATCHES.names), alerts, outcomes)
+
+def outcomes(decisions: DataFrame, dispatches: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row per crash that sums up who was sent and warned."""
+    counts = alerts.groupBy("accident_id").agg(F.count("*").alias("n_alerts"))
+    effects = dispatches.join(counts, "accident_id", "left").withColumnRenamed("accident_id", "reading_id")
+    return decisions.join(effects, "reading_id", "left").fillna(0, "n_alerts").select(*OUTCOMES.names)
 
 
 def dispatched_units(fleet: DataFrame, dispatches: DataFrame) -> DataFrame:

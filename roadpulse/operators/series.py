@@ -218,7 +218,8 @@ class Series:
 
     def _carried_values(self, segment: list[str], values: dict[str, Running]) -> DataFrame:
         """One row per chunk: the running values at the end of the chunk before it."""
-        rows, place = self._own_rows().where(F.col(CHUNK) < F.col(LAST_CHUNK)), F.struct(*self.order)
+        has_heir = F.col(CHUNK).isNotNull() & (F.col(CHUNK) < F.col(LAST_CHUNK))
+        rows, place = self._own_rows().where(has_heir), F.struct(*self.order)
         if not segment:
             rows = rows.where(~all_of(each.value.isNull() for each in values.values()))
         chunk = [*self.keys, CHUNK, LAST_CHUNK]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.cleaning import computed_once
+from roadpulse.workspace import materialize, measured
 
 CHUNK, LAST_CHUNK = "_chunk", "_last_chunk"
 SALT = "_salt"
@@ -42,9 +43,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def _broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a materialized table of a few short columns is small enough to send to every executor."""
-    return table.count() <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+    return table.count() <= _broadcast_rows(table.sparkSession)
+
+
+def materialized_if_small(rows: DataFrame) -> DataFrame | None:
+    """Rows of a few short columns, computed once; None if there are too many to send to every executor."""
+    table, n_rows = measured(rows, F.count("*"))
+    return table if n_rows <= _broadcast_rows(rows.sparkSession) else None
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -63,27 +74,33 @@ def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> Da
 
 @dataclass(frozen=True)
 class _Sizes:
-    """The rows in a table, in a key that counts as hot, and in one piece of such a key."""
+    """The rows in a key that counts as hot and in one piece of such a key, with a sample to find them by."""
 
-    total: int
     hot: int
     piece: int
+    sample: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "_Sizes":
-        spark, total = rows.sparkSession, rows.count()
-        cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        fair_share = min(max(total // cores, MIN_HOT_ROWS), MAX_HOT_ROWS)
+    def of(cls, rows: DataFrame) -> "_Sizes | None":
+        """Measure a table in one pass; None, without reading on, if it is too small to have a hot key."""
+        spark = rows.sparkSession
         fixed = int(spark.conf.get(CHUNK_ROWS_SETTING, "0"))
+        if not rows.select().offset(fixed or MIN_HOT_ROWS).take(1):
+            return None
+        dense_share = _sampled_share(fixed or MIN_HOT_ROWS // _PIECES_PER_SHARE)
+        dense, n_drawn = measured(rows.sample(dense_share, seed=0), F.count("*"))
+        total, cores = n_drawn / dense_share, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        fair_share = min(max(int(total / cores), MIN_HOT_ROWS), MAX_HOT_ROWS)
         piece = max(fixed or fair_share // _PIECES_PER_SHARE, math.ceil(total / MAX_PIECES))
-        return cls(total, max(fixed or fair_share, piece), piece)
+        return cls(max(fixed or fair_share, piece), piece, dense.sample(_sampled_share(piece) / dense_share, seed=-1))
 
     @property
     def samples_per_piece(self) -> int:
         return min(_SAMPLES_PER_PIECE, self.piece)
 
-    def sample(self, rows: DataFrame) -> DataFrame:
-        return rows.sample(self.samples_per_piece / self.piece, seed=0)
+
+def _sampled_share(piece: int) -> float:
+    return min(_SAMPLES_PER_PIECE / piece, 1.0)
 
 
 def pinned(hot_keys: DataFrame) -> DataFrame | None:
@@ -107,16 +124,16 @@ def cut_long_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
     Cut points are evenly spaced rows of a sample, so chunks are balanced even when a clock is stuck
     or a burst is dense. Rows that tie on ``order`` stay together. If ``rows`` are costly to compute,
     pass as ``like`` a cheap table with about the same keys and order, such as the one they come from.
+
+    The hot keys' rows are stored. A step that keeps only rows with a chunk therefore never reads the table again.
     """
-    measured = like or rows
     whole = Chunked(rows.withColumns(dict.fromkeys((CHUNK, LAST_CHUNK), F.lit(None).cast("int"))), is_cut=False)
-    sizes = _Sizes.of(measured)
-    if sizes.total <= sizes.hot:
+    sizes = _Sizes.of((like or rows).select(*keys, F.struct(*order).alias("_cut")))
+    if sizes is None:
         return whole
 
     cuts = pinned(
-        sizes.sample(measured.select(*keys, F.struct(*order).alias("_cut")))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+        sizes.sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
         .where(F.col("_rank") % sizes.samples_per_piece == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_drawn"))
@@ -127,7 +144,10 @@ def cut_long_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
         return whole
 
     most_cuts, has_heavy_ties = cuts.agg(F.max(LAST_CHUNK), F.bool_or(F.col("_drawn") > F.col(LAST_CHUNK))).first()
-    located = _count_cuts_passed(join_bounded(rows, cuts.drop("_drawn"), keys), F.struct(*order), most_cuts)
+    is_hot = F.col(LAST_CHUNK).isNotNull()
+    hot = _count_cuts_passed(join_bounded(rows, cuts.drop("_drawn"), keys).where(is_hot), F.struct(*order), most_cuts)
+    others = join_bounded(rows, cuts.select(*keys, LAST_CHUNK), keys).where(~is_hot).drop(LAST_CHUNK)
+    located = others.unionByName(materialize(hot), allowMissingColumns=True)
     return Chunked(located, is_cut=True, has_heavy_ties=has_heavy_ties)
 
 
@@ -172,15 +192,25 @@ def salt_hot_keys(
     return spread(dealt, *keys, SALT), _copied_to_salts(repeated, hot, keys), [*keys, SALT]
 
 
+def salt_both_sides(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Like :func:`salt_hot_keys`, but a key that is hot on either side becomes a grid of blocks of both."""
+    left, right, keys = salt_hot_keys(left, right, keys, rows_per_salt)
+    left, right = (side.withColumnRenamed(SALT, "_left_salt") for side in (left, right))
+    keys = ["_left_salt" if key == SALT else key for key in keys]
+    right, left, keys = salt_hot_keys(right, left, keys, rows_per_salt)
+    return left, right, keys
+
+
 def lookup_join(
     rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], row_id: str, like: DataFrame | None = None
 ) -> DataFrame:
     """Left-join tables of any size that have one row per key. A hot key's rows are dealt out by ``row_id``."""
-    measured, join_keys = like or rows, list(keys)
-    sizes = _Sizes.of(measured)
-    if sizes.total > sizes.hot:
+    join_keys = list(keys)
+    if sizes := _Sizes.of((like or rows).select(*keys)):
         pieces = F.floor(F.count("*") / sizes.samples_per_piece).alias("_salts")
-        sampled = sizes.sample(measured.select(*keys)).groupBy(*keys).agg(pieces)
+        sampled = sizes.sample.groupBy(*keys).agg(pieces)
         if hot := pinned(sampled.where(F.col("_salts") >= sizes.hot // sizes.piece)):
             rows, join_keys = _dealt_out(rows, hot, keys, F.xxhash64(row_id)), [*keys, SALT]
             tables = [_copied_to_salts(table, hot, keys) for table in tables]

@@ -6,7 +6,7 @@ is small. They prefer wide gaps, which keeps towns whole and most searches insid
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -74,16 +74,17 @@ class Tiling:
     untiled: DataFrame
     key: str
     n_sites: int
+    tile_size: int
     regions: pd.DataFrame | None = None
     """The tree of :func:`_split_space`, with each leaf's ``tile`` and the ``count`` and box of its sites."""
 
     @classmethod
     def of(cls, sites: DataFrame, key: str) -> "Tiling":
         """Tile sites that have a valid ``lat`` and ``lon`` and a unique ``key``."""
-        whole = cls(sites, key, sites.count())
-        wanted = int(sites.sparkSession.conf.get(TILE_SITES_SETTING, str(TILE_SITES)))
-        size = max(wanted, math.ceil(whole.n_sites * _SAMPLES_PER_TILE / MAX_SAMPLE))
-        if whole.n_sites <= size:
+        n_sites, wanted = sites.count(), int(sites.sparkSession.conf.get(TILE_SITES_SETTING, str(TILE_SITES)))
+        size = max(wanted, math.ceil(n_sites * _SAMPLES_PER_TILE / MAX_SAMPLE))
+        whole = cls(sites, key, n_sites, size)
+        if n_sites <= size:
             return whole
 
         leaf_size = min(_SAMPLES_PER_TILE, size)
@@ -152,6 +153,10 @@ class Tiling:
         chord = 2 * F.sin(F.least(radius_m / (2 * EARTH_RADIUS_M), F.pi() / 2))
         return tiles_near(*unit_vector(point()), chord, F.lit(self.n_sites) if limit is None else limit)
 
+    def can_merge(self, pairs: Sequence[tuple[int, int]], max_sites: int) -> bool:
+        """Whether the size limit allows all these pairs to be joined."""
+        return self.merged(pairs, max_sites)[1] == self.merged(pairs, self.n_sites)[1]
+
     def merged(self, pairs: Iterable[tuple[int, int]], max_sites: int) -> tuple["Tiling", dict[int, int]]:
         """Join pairs of tiles as far as the size limit allows. Also returns the new number of each tile involved."""
         before = self.regions["tile"].to_numpy()

@@ -13,12 +13,14 @@ from roadpulse.operators.asof import as_of_join
 from roadpulse.operators.cleaning import first_per_key
 from roadpulse.operators.detector import TIME_ORDER, TRIP, step_seconds
 from roadpulse.operators.series import Series, running_count, running_sum
-from roadpulse.operators.skew import fits_broadcast, lookup_join
+from roadpulse.operators.skew import fits_broadcast, lookup_join, materialized_if_small
 from roadpulse.operators.trips import follows_silence
-from roadpulse.workspace import materialize
+from roadpulse.sources.lookup import could_be_among, store_sorted
+from roadpulse.workspace import materialize, new_folder
 
 FIX_ORDER = ("ts", "fix_id")
 TRACK_GAP_S = 60
+_FIX = ("vehicle_id", *FIX_ORDER, "lat", "lon", "speed_kmh")
 
 
 def usable_fixes(fixes: DataFrame) -> DataFrame:
@@ -44,18 +46,35 @@ def attach_positions(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
+def indexed_fixes(fixes: DataFrame) -> DataFrame:
+    """The usable fixes, stored by vehicle and time with the time ``next_ts`` at which each is superseded.
+
+    It takes one sort of the history. After that, :func:`with_position` reads only the pages that it needs.
+    """
+    backwards = {"_before_ts": -F.unix_micros("ts"), "_before_id": F.bitwise_not("fix_id")}
+    series = Series.of(usable_fixes(fixes).select(*_FIX).withColumns(backwards), ["vehicle_id"], list(backwards), 1)
+    spans = series.distinct(next_ts=F.lag("ts").over(series.window)).rows.select(*_FIX, "next_ts")
+    return store_sorted(materialize(spans), new_folder(fixes.sparkSession, "fix-index"), ["vehicle_id", "ts"])
+
+
 def with_position(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     """Add ``lat`` and ``lon`` to a materialized few of the readings, such as crashes or one micro-batch.
 
     Only the fixes of their vehicles take part, and of those before a vehicle's first reading only the
-    last, so the shuffle doesn't grow with the length of the GPS history.
+    last, so the shuffle doesn't grow with the length of the GPS history. With :func:`indexed_fixes`,
+    neither does the scan.
     """
-    if fits_broadcast(readings.select("vehicle_id").distinct()):
-        spans = readings.groupBy("vehicle_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    times = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    if spans := materialized_if_small(readings.groupBy("vehicle_id").agg(*times)):
+        if "next_ts" in fixes.columns:
+            bounds = spans.agg(F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("last_ts"))).first()
+            first, last = (F.timestamp_micros(F.lit(bound or 0)) for bound in bounds)
+            is_current = (F.col("ts") <= last) & (F.col("next_ts").isNull() | (F.col("next_ts") > first))
+            fixes = fixes.where(could_be_among(spans, "vehicle_id") & is_current)
         candidates = usable_fixes(fixes).join(F.broadcast(spans), "vehicle_id").where(F.col("ts") <= F.col("last_ts"))
         moments = candidates.withColumn("moment", F.greatest("ts", "first_ts"))
         relevant = first_per_key(moments, ["vehicle_id", "moment"], [F.desc(name) for name in FIX_ORDER])
-        fixes = materialize(relevant.select("vehicle_id", *FIX_ORDER, "lat", "lon", "speed_kmh"))
+        fixes = materialize(relevant.select(*_FIX))
     return attach_positions(readings, fixes).select(*readings.columns, "lat", "lon")
 
 

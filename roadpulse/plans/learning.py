@@ -11,7 +11,9 @@ from roadpulse.jobs.motion_features import read_motion_features
 from roadpulse.jobs.severity_table import read_severity_table
 from roadpulse.models import behaviour, learned_detector, severity
 from roadpulse.models.classifier import Classifier
+from roadpulse.operators.cases import LIVE_FEATURES
 from roadpulse.operators.motion_features import WINDOW_KEY
+from roadpulse.operators.response import PROBABILITIES
 from roadpulse.plans.cases import severity_rows
 from roadpulse.plans.motion import motion_windows
 from roadpulse.sources.tables import load, write_table
@@ -79,6 +81,15 @@ def crash_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return crash_response.read_crashes(spark, folder)
 
 
+def crash_decision_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crash's logged decision with what led to it: the trigger, the class probabilities and the model inputs."""
+    model_path, folder = saved_severity_model(spark, data_dir), new_folder(spark, "crash-decisions")
+    crash = ("vehicle_id", "trip_id", "reading_id", "ts", "accident_ref", "confidence", "lat", "lon", "trigger_reason")
+    decision = ("severity", "severity_confidence", *PROBABILITIES, "action", "message")
+    log = crash_response.log_crash_decisions(spark, data_dir, model_path, folder)
+    return log.select(*crash, *decision, *LIVE_FEATURES)
+
+
 def behaviour_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the driving-behaviour model; returns its predictions for training and test windows."""
     model_path = new_folder(spark, "behaviour-model")

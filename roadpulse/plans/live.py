@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.plans import learning
 from roadpulse.sources.tables import load
-from roadpulse.streaming import archive, detection, devices, fleet, response, sessions, traffic
+from roadpulse.streaming import archive, detection, devices, fleet, response, sessions, signals, traffic
 from roadpulse.streaming.replay import Replay
 from roadpulse.workspace import new_folder
 
@@ -71,6 +71,12 @@ def fleet_dispatch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.run_fleet_dispatch(spark, accidents, data_dir, new_folder(spark, "fleet")).drop("loc", "speed_kmh")
 
 
+def corridor_release_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every switch of a signal to green for an emergency on its corridor, and back to red after it."""
+    accidents = _replay(spark, data_dir, "accidents", min_deliveries=3)
+    return signals.run_signal_switching(spark, accidents, data_dir, new_folder(spark, "signals"))
+
+
 def repeat_broadcast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vehicles each response reaches every two seconds until its ambulance is on scene."""
     accidents = _replay(spark, data_dir, "accidents")
@@ -79,5 +85,5 @@ def repeat_broadcast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_traffic_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that the live GPS feed showed near a critical accident in the half hour after it."""
-    accidents, fixes = _replay(spark, data_dir, "accidents"), _replay(spark, data_dir, "gps_fixes")
+    accidents, fixes = Replay.together([load(spark, data_dir, name) for name in ("accidents", "gps_fixes")])
     return traffic.run_traffic_alerts(spark, accidents, fixes, data_dir, new_folder(spark, "traffic-alerts"))

@@ -121,3 +121,29 @@ FROM ({CRITICAL_SITES} AND {_timely(600)}) a
 JOIN ({USABLE_FIXES} AND {_timely(600)}) f ON f.ts BETWEEN a.ts AND a.ts + INTERVAL 30 MINUTE
 WHERE distance_m <= 1000 AND vehicle_id NOT IN (SELECT vehicle_id FROM vehicles WHERE vehicle_type = 'AMBULANCE')
 QUALIFY row_number() OVER (PARTITION BY accident_id, vehicle_id ORDER BY f.ts, fix_id) = 1"""
+
+SIGNAL_SWITCHES = """
+WITH held AS (
+    SELECT DISTINCT accident_id, corridor_id, received_at,
+        CASE WHEN cleared_at > ts THEN cleared_at ELSE ts + INTERVAL 30 MINUTES END AS ends
+    FROM accidents WHERE severity = 'CRITICAL' AND corridor_id IS NOT NULL
+), marked AS (
+    SELECT *, coalesce(received_at > max(ends) OVER (PARTITION BY corridor_id ORDER BY received_at, accident_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+    FROM held WHERE received_at < ends
+), numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY corridor_id ORDER BY received_at, accident_id)::BIGINT AS number
+    FROM marked
+), emergencies AS (
+    SELECT corridor_id, number, min(accident_id) FILTER (opens) AS accident_id,
+        min(received_at) AS starts, max(ends) AS ends
+    FROM numbered GROUP BY corridor_id, number
+), switches AS (
+    SELECT 2 * number - 1 AS switch_no, corridor_id, accident_id, starts AS switched_at,
+        'EMERGENCY' AS corridor_mode, 'GREEN' AS signal_state, NULL::INT AS new_cycle_index
+    FROM emergencies
+    UNION ALL
+    SELECT 2 * number, corridor_id, accident_id, ends, 'NORMAL', 'RED', 0
+    FROM emergencies WHERE ends < (SELECT max(received_at) FROM accidents)
+)
+SELECT signal_id, switches.* FROM switches JOIN traffic_signals USING (corridor_id)"""

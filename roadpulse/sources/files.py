@@ -33,16 +33,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+class NewFolder:
+    """A folder that this run creates. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path, (self._file_system, self._location) = path, _resolve(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was put into it."""
+        self._file_system.delete(self._location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Create a folder of a new name inside ``parent``, and remove it when the block ends."""
-    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
+    folder = NewFolder(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
     try:
-        yield folder
+        yield folder.path
     finally:
-        file_system.delete(location, True)
+        folder.remove()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -1,7 +1,7 @@
 """A Parquet table that a stream can upsert into, safely across restarts."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from roadpulse.operators.cleaning import first_per_key
 from roadpulse.operators.skew import broadcast_if_small
 from roadpulse.sources import files
-from roadpulse.sources.tables import small_table, store, write_table
+from roadpulse.sources.lookup import could_be_among, store_sorted
+from roadpulse.sources.tables import small_table, store
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -26,7 +27,8 @@ class KeyedTable:
     """Each micro-batch stores only the rows it changed, and now and then a whole snapshot.
 
     A batch reads the table as it stood ``before`` that batch, so running it again after a crash gives
-    the same changes. Folders older than the second newest snapshot are never read and may be expired.
+    the same changes. Snapshots are sorted, so a batch with few keys reads few pages of them. Folders older
+    than the second newest snapshot are never read again; a writer removes those that it wrote itself.
     """
 
     spark: SparkSession
@@ -34,11 +36,12 @@ class KeyedTable:
     keys: Sequence[str]
     schema: StructType
     changes_per_snapshot: int = 16
+    _own: dict[str, files.NewFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def seed(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run has already done so."""
         if not self._written:
-            write_table(rows.select(*self.schema.names), f"{self.path}/{_version(-1, _SNAPSHOT)}")
+            store_sorted(rows.select(*self.schema.names), self._folder(_version(-1, _SNAPSHOT)), self.keys)
             self._written.add(_version(-1, _SNAPSHOT))
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -47,25 +50,39 @@ class KeyedTable:
 
     def known(self, rows: DataFrame, before: int) -> DataFrame:
         """The stored rows with the keys of some materialized ``rows``; if those are few, no others are shuffled."""
-        wanted = broadcast_if_small(rows.select(*self.keys))
-        return self._merged(*[part and part.join(wanted, list(self.keys), "left_semi") for part in self._parts(before)])
+        wanted, parts = broadcast_if_small(rows.select(*self.keys)), self._parts_near(rows, before)
+        return self._merged(*[part and part.join(wanted, list(self.keys), "left_semi") for part in parts])
 
     def unknown(self, rows: DataFrame, before: int) -> DataFrame:
         """Those of the ``rows`` whose key is not stored."""
-        base, changes = self._parts(before)
+        base, changes = self._parts_near(rows, before)
         stored = base if changes is None else base.unionByName(changes.drop("_file"))
         return rows.join(stored.select(*self.keys), list(self.keys), "left_anti").select(*rows.columns)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored."""
-        stored = store(changes.select(*self.schema.names), f"{self.path}/{_version(batch_id, _CHANGES)}")
+        stored = store(changes.select(*self.schema.names), self._folder(_version(batch_id, _CHANGES)))
         self._written.add(_version(batch_id, _CHANGES))
         self._written.discard(_version(batch_id, _SNAPSHOT))
         if len(self._versions(batch_id + 1)) > self.changes_per_snapshot:
-            write_table(self.read(batch_id + 1), f"{self.path}/{_version(batch_id, _SNAPSHOT)}")
+            store_sorted(self.read(batch_id + 1), self._folder(_version(batch_id, _SNAPSHOT)), self.keys)
             self._written.add(_version(batch_id, _SNAPSHOT))
+            for name in [name for name in self._own if name < self._versions(batch_id)[0]]:
+                self._own.pop(name).remove()
+                self._written.discard(name)
         return stored
 
+    def _folder(self, name: str) -> str:
+        """The path at which to write a version, noted as this writer's own if nothing was there."""
+        path = f"{self.path}/{name}"
+        if not files.exists(self.spark, path):
+            self._own[name] = files.NewFolder(self.spark, path)
+        return path
+
+    def _parts_near(self, rows: DataFrame, before: int) -> list[DataFrame | None]:
+        is_near = could_be_among(rows, self.keys[0]) if self._versions(before) else F.lit(True)
+        return [part and part.where(is_near) for part in self._parts(before)]
+
     @cached_property
     def _written(self) -> set[str]:
         """The table has one writer, which therefore needs to list its folder only once."""

@@ -10,9 +10,8 @@ from roadpulse.functions.motion import AXES
 from roadpulse.functions.numbers import fixed_text
 from roadpulse.operators.detector import TIME_ORDER, TRIP
 from roadpulse.operators.series import Series, running_count
-from roadpulse.sources.recordings import AXIS_ALIASES
 from roadpulse.sources.schemas import DATE, DOUBLE, LONG, TEXT, doubles, extended, record
-from roadpulse.sources.tables import WRITE_OPTIONS, read_checked
+from roadpulse.sources.tables import WRITE_OPTIONS
 from roadpulse.workspace import materialize
 
 DATE_FOLDER = "log_date"
@@ -29,19 +28,6 @@ AUDIT_LOG = record(
     lat=DOUBLE,
     lon=DOUBLE,
 )
-# The names under which on-board units write the audit columns.
-UNIT_LOG_ALIASES = {
-    "Timestamp": "log_time",
-    **AXIS_ALIASES,
-    "AccMagnitude": "acc_mag",
-    "GyroMagnitude": "gyro_mag",
-    "DrivingBehaviour": "drive_mode",
-    "CrashStatus": "crash_status",
-    "CrashConfidence": "confidence",
-    "Severity": "severity",
-    "Latitude": "lat",
-    "Longitude": "lon",
-}
 
 
 def write_log_lines(readings: DataFrame, names: Sequence[str], date: Column, path: str) -> None:
@@ -80,13 +66,8 @@ def read_run_logs(spark: SparkSession, path: str) -> DataFrame:
     return timed.select("reading_id", *TRIP, "line_no", "log_ts", *AXES)
 
 
-def read_unit_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Audit logs from on-board units, one file per run named like ``unit_20260302_140509.csv`` for its UTC start.
-
-    Returns each line's ``log_file``, its full time ``log_ts`` and the other audit columns.
-    """
-    stored = read_checked(spark, path, AUDIT_LOG, AUDIT_LOG.names, "csv", UNIT_LOG_ALIASES)
-    lines = stored.withColumns({"log_file": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id()})
-    stamp = F.concat(F.regexp_extract("log_file", r"(\d{8}_\d{6})[^/]*$", 1), F.lit("Z"))
-    started = lines.withColumn("start_ms", F.unix_millis(F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmmssX"))))
-    return _with_full_time(started, ["log_file"], F.col("start_ms")).select("log_file", "log_ts", *AUDIT_LOG.names[1:])
+def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that :func:`write_audit_log` wrote, with the full time ``log_ts`` in place of the time of day."""
+    lines = spark.read.schema(extended(AUDIT_LOG, **{DATE_FOLDER: DATE})).csv(path, header=True, escape='"')
+    log_ts = F.timestamp_millis(F.unix_date(DATE_FOLDER).cast("long") * DAY_MS + time_of_day_millis("log_time"))
+    return lines.select(log_ts.alias("log_ts"), *AUDIT_LOG.names[1:])

@@ -135,6 +135,8 @@ TRAFFIC_SIGNALS = record(
     last_change=TIME,
 )
 
+UNIT_LOGS = record(row_id=LONG, vehicle_id=LONG, file_name=TEXT, line_text=TEXT)
+
 TABLES = {
     "telemetry": TELEMETRY,
     "gps_fixes": GPS_FIXES,
@@ -148,6 +150,7 @@ TABLES = {
     "accidents": ACCIDENTS,
     "corridors": CORRIDORS,
     "traffic_signals": TRAFFIC_SIGNALS,
+    "unit_logs": UNIT_LOGS,
 }
 
 CASE_TABLES = ("crash_cases", "case_vehicles", "case_damage")

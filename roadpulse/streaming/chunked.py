@@ -64,9 +64,12 @@ def behaviour_inputs(readings: DataFrame, keys: Sequence[str], order: Sequence[s
 
 
 def sessions(
-    readings: DataFrame, gap_s: float, tolerance_s: float, settings: DetectorSettings
+    readings: DataFrame, now: int, gap_s: float, tolerance_s: float, settings: DetectorSettings
 ) -> tuple[DataFrame, DataFrame]:
-    """The crash detector per session in device-time order. Unsettled readings are carried on and judged again."""
+    """The crash detector per session in device-time order. Unsettled readings are carried on and judged again.
+
+    ``now`` is the feed's newest arrival, in epoch microseconds. Nothing is carried for a session that has ended.
+    """
     series = detector.reading_series(readings, settings.lookback, ["vehicle_id"])
     opens, was_settled = trips.follows_silence(gap_s), F.col("settled_in").isNotNull()
     counted = (
@@ -76,11 +79,13 @@ def sessions(
         .rows.fillna(0, "n_before")
     )
     # No reading that arrives from now on can have a device time before this.
-    horizon = (readings.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0) - round(tolerance_s * SECOND_US)
+    horizon = now - round(tolerance_s * SECOND_US)
     is_settled = was_settled | (F.unix_micros("ts") < horizon)
     judged = materialize(
         counted.withColumns({"reading_no": F.col("n_before") + F.col("n_new"), "is_settled": is_settled})
     )
     tails = _last(judged.where("is_settled"), series.keys, series.order, settings.lookback)
     noted = tails.withColumns({"settled_in": F.col("session_start"), "settled_as": F.col("reading_no")})
-    return judged.where(~was_settled), noted.unionByName(judged.where(~F.col("is_settled")))
+    still_open = judged.where(F.unix_micros("ts") + round(gap_s * SECOND_US) >= horizon).select("vehicle_id").distinct()
+    to_carry = noted.join(still_open, "vehicle_id", "left_semi").unionByName(judged.where(~F.col("is_settled")))
+    return judged.where(~was_settled), to_carry

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, DetectorSettings
+from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, LATE, DetectorSettings
 from roadpulse.functions.motion import DRIVING_STYLES, behaviour_alert
 from roadpulse.models.classifier import Classifier, probability_column
-from roadpulse.sources.logs import BatchLog
+from roadpulse.sources.logs import BatchLog, read_log
 from roadpulse.sources.schemas import DOUBLE, INT, LONG, TELEMETRY, TEXT, TIME, doubles, extended, record
 from roadpulse.streaming.feed import Feed, run_streams
-from roadpulse.streaming.routing import follow
+from roadpulse.streaming.routing import follow, overtaken_log
 from roadpulse.streaming.trailing import LiveSeries
 
 _READING = record(reading_id=LONG, vehicle_id=LONG, trip_id=LONG)
@@ -29,11 +29,15 @@ def run_crash_detection(
     settings: DetectorSettings = DEFAULT_DETECTOR,
     forget_after_s: int | None = None,
 ) -> DataFrame:
-    """Append every reading's crash status to the table ``detections``, and return that table."""
+    """Append every reading's crash status to the table ``detections``, and return all statuses.
+
+    Overtaken readings that are no copies of judged ones are among them as ``LATE``.
+    """
     detections = BatchLog(spark, f"{output_dir}/detections", DETECTIONS)
     readings, verdicts = telemetry.read(spark, TELEMETRY), LiveSeries(forget_after_s=forget_after_s).verdicts(settings)
     run_streams(spark, [telemetry], follow(telemetry, readings, verdicts, output_dir, "detections", detections.write))
-    return detections.read()
+    judged, overtaken = detections.read(), read_log(spark, overtaken_log(output_dir, "detections"), DETECTIONS)
+    return judged.unionByName(overtaken.join(judged, "reading_id", "left_anti").fillna(LATE, "crash_status"))
 
 
 def run_behaviour_scoring(

@@ -1,7 +1,6 @@
 """Where a stream's rows come from, and how its queries are run."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import zip_longest
 
@@ -12,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from roadpulse.operators.skew import MAX_PIECES, pinned, shuffle_partitions
 from roadpulse.sources.tables import READ_OPTIONS, format_of
+from roadpulse.workspace import setting
 
-# Below this many rows, dividing a series in every micro-batch takes longer than one task needs for it.
-BUSY_ROWS = 10_000_000
+# A series with more rows is divided in every micro-batch. A task holds an ordinary one in about 100 MB at most.
+BUSY_ROWS = 1_000_000
 BUSY_ROWS_SETTING = "spark.roadpulse.busyRows"
 
 
@@ -69,17 +69,6 @@ def to_handler(
     return stream.writeStream.option("checkpointLocation", checkpoint_folder(output_dir, name)).foreachBatch(handle)
 
 
-@contextmanager
-def _starting_with(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A query takes a copy of the session's settings when it starts, so they need to differ only briefly."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", partitions or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
-
-
 def run_streams(spark: SparkSession, feeds: Sequence[Feed], *writers: DataStreamWriter) -> None:
     """Run the writers side by side over all that the feeds deliver. If one fails, all are stopped.
 
@@ -90,7 +79,8 @@ def run_streams(spark: SparkSession, feeds: Sequence[Feed], *writers: DataStream
     for _ in zip_longest(*[feed.deliveries() for feed in feeds]):
         running: list[StreamingQuery] = []
         try:
-            with _starting_with(spark, lead.partitions):
+            # A query copies the session's settings when it starts, so they need to differ only briefly.
+            with setting(spark, "spark.sql.shuffle.partitions", str(lead.partitions or shuffle_partitions(spark))):
                 for writer in writers:
                     running.append(writer.trigger(**trigger).start())
             while running:

@@ -1,14 +1,15 @@
 """Feed an archived table to a streaming job, to backfill it or to try it out."""
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import utc_date
+from roadpulse.operators.cleaning import union_all
 from roadpulse.operators.skew import shuffle_partitions
 from roadpulse.sources import files
 from roadpulse.streaming.feed import Feed
@@ -45,6 +46,21 @@ class Replay(Feed):
         delivery = F.format_string("%09d", F.floor(F.spark_partition_id() / files_each))
         return cls._staged(archive, in_order.withColumn(_PARCEL, delivery), n_deliveries)
 
+    @classmethod
+    def together(cls, archives: Sequence[DataFrame], min_deliveries: int = 2) -> list["Replay"]:
+        """Replay the tables of feeds that a job joins, cut at the same arrival times so that none runs ahead."""
+        arrivals = union_all(archive.select(F.unix_seconds("received_at").alias("second")) for archive in archives)
+        n_deliveries = max(math.ceil(arrivals.count() / _cores(arrivals) / ROWS_PER_CORE), min_deliveries)
+        shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
+        ends = F.lit(arrivals.approxQuantile("second", shares, 0.1 / n_deliveries) or [0.0])
+        delivery = F.format_string("%09d", F.size(F.filter(ends, lambda end: end < F.unix_seconds("received_at"))))
+        replays = []
+        for archive in archives:
+            replay = cls._staged(archive, archive.withColumn(_PARCEL, delivery).hint("rebalance", _PARCEL), 1)
+            parcels = {int(name.split("=")[1]): [name] for names in replay.waiting for name in names}
+            replays.append(replace(replay, waiting=[parcels.get(number, []) for number in range(n_deliveries)]))
+        return replays
+
     @classmethod
     def by_day(cls, archive: DataFrame, min_deliveries: int = 2) -> "Replay":
         """Replay a feed's table in whole UTC days of arrival."""

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpulse.functions.clock import time_of_day_text
+from roadpulse.functions.clock import plus_seconds, time_of_day_text
 from roadpulse.functions.crash_rules import DEFAULT_DETECTOR, LATE, DetectorSettings, has_status
 from roadpulse.functions.motion import AXES
 from roadpulse.models.classifier import Classifier
 from roadpulse.operators import response
-from roadpulse.operators.alerts import MESSAGES
+from roadpulse.operators.alerts import MESSAGES, alert_messages
 from roadpulse.operators.cleaning import conform
-from roadpulse.operators.corridors import EMERGENCY, corridor_index
+from roadpulse.operators.corridors import EMERGENCY, NORMAL, corridor_index
 from roadpulse.operators.detector import TRIP
-from roadpulse.operators.tracks import freeze_at_crashes, with_position
+from roadpulse.operators.tracks import freeze_at_crashes, indexed_fixes, with_position
+from roadpulse.operators.triage import DEFAULT_SCENE_S
 from roadpulse.operators.trips import first_crashes
 from roadpulse.sources.keyed_table import KeyedTable
 from roadpulse.sources.logs import BatchLog
@@ -35,10 +36,20 @@ def fleet_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def corridor_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The corridors that the live response has opened."""
+    """The corridors that the live response has opened, and whether it has released them since."""
     return KeyedTable(spark, f"{output_dir}/corridors", ["corridor_id"], CORRIDOR_MODES)
 
 
+def _corridor_changes(stored: DataFrame, dispatches: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Open the corridors of new dispatches, and release those whose scene had time to clear by the newest crash."""
+    opened = dispatches.dropna(subset="corridor_id").select("corridor_id", F.col("dispatched_at").alias("activated_at"))
+    held = opened.unionByName(stored.where(F.col("corridor_mode") == EMERGENCY).drop("corridor_mode"))
+    now = decisions.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    is_over = F.unix_micros(plus_seconds("activated_at", DEFAULT_SCENE_S)) < now
+    latest = held.groupBy("corridor_id").agg(F.max("activated_at").alias("activated_at"))
+    return latest.withColumn("corridor_mode", F.when(is_over, NORMAL).otherwise(EMERGENCY))
+
+
 def run_crash_response(
     spark: SparkSession,
     telemetry: Feed,
@@ -54,7 +65,7 @@ def run_crash_response(
     it again after a failure sends no ambulance twice.
     """
     model = Classifier.load(spark, model_path)
-    fixes, vehicles = load(spark, data_dir, "gps_fixes"), load(spark, data_dir, "vehicles")
+    fixes, vehicles = indexed_fixes(load(spark, data_dir, "gps_fixes")), load(spark, data_dir, "vehicles")
     signals = corridor_index(load(spark, data_dir, "traffic_signals"))
     decision_log = BatchLog(spark, f"{output_dir}/decisions", response.DECISIONS)
     dispatch_log = BatchLog(spark, f"{output_dir}/dispatches", response.DISPATCHES)
@@ -69,14 +80,11 @@ def run_crash_response(
             return
         decisions = decision_log.write(response.decide(with_position(crashes, fixes), model, settings), batch_id)
         ambulances = fleet.read(before=batch_id)
-        mobilised = response.mobilise(decisions, ambulances, vehicles, signals, called_at="received_at")
-        dispatches = dispatch_log.write(mobilised.dispatches, batch_id)
-        alert_log.write(mobilised.alerts, batch_id)
-        handled.upsert(mobilised.outcomes, batch_id)
+        dispatches = dispatch_log.write(response.send_units(decisions, ambulances, signals, "received_at"), batch_id)
+        messages = alert_messages(response.responses(dispatches, decisions, ambulances), vehicles)
+        handled.upsert(response.outcomes(decisions, dispatches, alert_log.write(messages, batch_id)), batch_id)
         fleet.upsert(response.dispatched_units(ambulances, dispatches), batch_id)
-        opened = dispatches.dropna(subset="corridor_id").groupBy("corridor_id")
-        modes = opened.agg(F.lit(EMERGENCY).alias("corridor_mode"), F.max("dispatched_at").alias("activated_at"))
-        corridors.upsert(modes, batch_id)
+        corridors.upsert(_corridor_changes(corridors.read(before=batch_id), dispatches, decisions), batch_id)
 
     readings = telemetry.read(spark, TELEMETRY)
     detect = LiveSeries(forget_after_s=forget_after_s).crashes(settings, response.IMPACT_AXES, keep=["received_at"])
@@ -97,12 +105,12 @@ def run_telemetry_log(
 
     ``readings`` keeps ids and exact numbers; ``readings.csv`` has the 15 audit columns as text.
     """
-    model, fixes = Classifier.load(spark, model_path), load(spark, data_dir, "gps_fixes")
+    model, fixes = Classifier.load(spark, model_path), indexed_fixes(load(spark, data_dir, "gps_fixes"))
     decisions = KeyedTable(spark, f"{output_dir}/decisions", TRIP, response.DECISIONS)
     reading_log = BatchLog(spark, f"{output_dir}/readings", LOGGED_READINGS)
 
     def log(verdicts: DataFrame, batch_id: int) -> None:
-        located = materialize(with_position(materialize(verdicts.where(~has_status(LATE))), fixes))
+        located = materialize(with_position(verdicts.where(~has_status(LATE)), fixes))
         crashes = materialize(decisions.unknown(first_crashes(located), batch_id))
         if not crashes.isEmpty():
             decisions.upsert(response.decide(crashes, model, settings), batch_id)

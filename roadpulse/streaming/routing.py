@@ -3,27 +3,39 @@
 Ordinary series keep their memory in Spark's state store, where a task handles each series whole. The
 few that the feed names as busy bypass it. Their rows of each micro-batch go through the batch
 operators, which cut them into chunks, behind the rows that the micro-batch before carried over.
+
+A reading is *overtaken* if its file lands after that of a later arrival of its series. It may be a copy or
+may have been held up, and can't be used either way. Both paths put it into a log instead of dropping it.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from roadpulse.functions.clock import SECOND_US, seconds_between
 from roadpulse.functions.motion import is_usable
 from roadpulse.functions.numbers import holds
 from roadpulse.operators.cleaning import conform
+from roadpulse.operators.series import Series, running_count
 from roadpulse.operators.skew import join_bounded
 from roadpulse.sources import files
-from roadpulse.sources.logs import read_log
-from roadpulse.sources.tables import write_table
+from roadpulse.sources.logs import append_once, read_log
+from roadpulse.sources.tables import store, write_table
 from roadpulse.streaming.feed import Feed, checkpoint_folder, to_handler
-from roadpulse.workspace import materialize
+from roadpulse.workspace import materialize, measured
+
+logger = logging.getLogger(__name__)
 
-IS_NEW = "is_new"
+IS_NEW, IS_OVERTAKEN = "is_new", "is_overtaken"
+# Numbers the stretches of a busy series between the silences after which it is forgotten.
+SPELL = "_spell"
 
 
 @dataclass(frozen=True)
@@ -33,11 +45,18 @@ class SeriesStep:
     keys: Sequence[str]
     id_column: str
     stateful: Callable[[DataFrame], DataFrame]
-    """From a stream of readings to a stream of results."""
-    chunked: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-    """From carried and ``is_new`` readings to the results and the readings to carry on."""
+    """From a stream of readings to a stream of results and of readings that are ``is_overtaken``."""
+    chunked: Callable[[DataFrame, int], tuple[DataFrame, DataFrame]]
+    """From carried and ``is_new`` readings and the feed's newest arrival to the results and the readings to carry."""
     notes: StructType
     """The further columns that carried readings keep. They are null in new ones."""
+    forget_after_s: int | None = None
+    """A series starts afresh with a reading that arrives more than so many seconds after the one before."""
+
+
+def overtaken_log(output_dir: str, name: str) -> str:
+    """Where a stream logs the keys, id and ``ts`` of overtaken readings."""
+    return f"{output_dir}/overtaken/{name}"
 
 
 def follow(
@@ -48,28 +67,47 @@ def follow(
     name: str,
     handle: Callable[[DataFrame, int], object],
 ) -> DataStreamWriter:
-    """A writer that passes each micro-batch of the step's results for a feed's ``readings`` to ``handle``."""
+    """A writer that passes each micro-batch of the step's results, materialized, to ``handle``."""
+
+    def set_aside_and_handle(batch: DataFrame, batch_id: int) -> None:
+        rows, n_overtaken = measured(batch, F.count_if(IS_OVERTAKEN))
+        if n_overtaken:
+            logger.warning("%d readings were overtaken; see %s", n_overtaken, overtaken_log(output_dir, name))
+            overtaken = rows.where(IS_OVERTAKEN).select(step.id_column, *step.keys, "ts").distinct()
+            append_once(overtaken, overtaken_log(output_dir, name), [step.id_column])
+        handle(rows.where(~F.col(IS_OVERTAKEN)).drop(IS_OVERTAKEN), batch_id)
+
     checkpoint = checkpoint_folder(output_dir, name)
     busy = _busy_series(readings.sparkSession, feed, step.keys, checkpoint)
     if busy is None:
-        return to_handler(step.stateful(readings), output_dir, name, handle)
+        return to_handler(step.stateful(readings), output_dir, name, set_aside_and_handle)
 
     marked = join_bounded(readings.where(is_usable()), busy.withColumn("_busy", F.lit(True)), step.keys)
     finished = step.stateful(marked.where(F.isnull("_busy")).drop("_busy"))
     unfinished = marked.where("_busy").select(F.struct(*readings.columns).alias("_reading"))
-    carried_schema = StructType([*readings.schema.toNullable(), *step.notes])
+    clock = readings.select(F.unix_micros("received_at").alias("_now")).mapInArrow(_newest, "_now long")
 
     def finish_and_handle(batch: DataFrame, batch_id: int) -> None:
-        both, before, after = materialize(batch), f"{checkpoint}-busy/{batch_id - 1}", f"{checkpoint}-busy/{batch_id}"
-        arrived = _without_repeats(both.where(F.isnotnull("_reading")).select("_reading.*"), step, before, after)
-        carried = read_log(both.sparkSession, f"{before}/readings", carried_schema).withColumn(IS_NEW, F.lit(False))
-        continued = carried.unionByName(arrived.withColumn(IS_NEW, F.lit(True)), allowMissingColumns=True)
-        results, to_carry = step.chunked(continued)
-        write_table(conform(to_carry, carried_schema), f"{after}/readings")
-        ordinary = both.where(F.isnull("_reading")).drop("_reading")
-        handle(ordinary.unionByName(conform(results, finished.schema)), batch_id)
+        mixed, now = measured(batch, F.max("_now"))
+        # Two folders take turns, so a batch that runs again finds what the one before it left.
+        before, after = (carried_folder(checkpoint, number) for number in (batch_id - 1, batch_id))
+        arrived = mixed.where(F.isnotnull("_reading")).select("_reading.*")
+        results = conform(_advance_busy(arrived, now or 0, step, before, after), finished.schema)
+        ordinary = mixed.where(F.isnotnull(IS_OVERTAKEN)).select(*finished.columns)
+        set_aside_and_handle(ordinary.unionByName(results), batch_id)
 
-    return to_handler(finished.unionByName(unfinished, allowMissingColumns=True), output_dir, name, finish_and_handle)
+    stream = finished.unionByName(unfinished, allowMissingColumns=True).unionByName(clock, allowMissingColumns=True)
+    return to_handler(stream, output_dir, name, finish_and_handle)
+
+
+def carried_folder(checkpoint: str, batch_id: int) -> str:
+    """Where a micro-batch leaves the last ``readings`` and ``arrivals`` of the busy series."""
+    return f"{checkpoint}-busy/{batch_id % 2}"
+
+
+def _newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch([[pc.max(batch[0]).as_py()]], batch.schema)
 
 
 def _busy_series(spark: SparkSession, feed: Feed, keys: Sequence[str], checkpoint: str) -> DataFrame | None:
@@ -80,11 +118,33 @@ def _busy_series(spark: SparkSession, feed: Feed, keys: Sequence[str], checkpoin
     return spark.read.parquet(path) if files.exists(spark, path) else None
 
 
-def _without_repeats(readings: DataFrame, step: SeriesStep, before: str, after: str) -> DataFrame:
-    """The readings that arrived after all those of their series in earlier micro-batches."""
-    arrival = F.struct("received_at", step.id_column)
+def _advance_busy(readings: DataFrame, now: int, step: SeriesStep, before: str, after: str) -> DataFrame:
+    """The results and overtaken readings of one micro-batch of the busy series."""
+    spark, arrival = readings.sparkSession, F.struct("received_at", step.id_column)
     arrivals = readings.select(*step.keys, arrival.alias("_last"))
-    earlier = read_log(readings.sparkSession, f"{before}/arrivals", arrivals.schema.toNullable())
+    earlier = read_log(spark, f"{before}/arrivals", arrivals.schema.toNullable())
     latest = arrivals.unionByName(earlier).groupBy(*step.keys).agg(F.max("_last").alias("_last"))
-    write_table(latest, f"{after}/arrivals")
-    return join_bounded(readings, earlier, step.keys).where(~holds(arrival <= F.col("_last"))).drop("_last")
+    latest, placed = store(latest, f"{after}/arrivals"), join_bounded(readings, earlier, step.keys)
+
+    carried_schema = StructType([*readings.schema.toNullable(), *step.notes])
+    carried = read_log(spark, f"{before}/readings", carried_schema).withColumns({IS_NEW: F.lit(False), SPELL: F.lit(0)})
+    new = _with_spells(placed.where(~holds(arrival <= F.col("_last"))), step).withColumn(IS_NEW, F.lit(True))
+    results, to_carry = step.chunked(carried.unionByName(new.drop("_last"), allowMissingColumns=True), now)
+    if step.forget_after_s:
+        spells = to_carry.groupBy(*step.keys).agg(F.max(SPELL).alias(SPELL))
+        heard = latest.where(F.unix_micros("_last.received_at") + step.forget_after_s * SECOND_US >= now)
+        to_carry = to_carry.join(spells.join(heard, list(step.keys)), [*step.keys, SPELL])
+    write_table(conform(to_carry, carried_schema), f"{after}/readings")
+
+    overtaken = placed.where(arrival < F.col("_last")).select(*readings.columns, F.lit(True).alias(IS_OVERTAKEN))
+    return results.withColumn(IS_OVERTAKEN, F.lit(False)).unionByName(overtaken, allowMissingColumns=True)
+
+
+def _with_spells(readings: DataFrame, step: SeriesStep) -> DataFrame:
+    """Number each new reading's spell; the carried readings are in spell 0."""
+    if not step.forget_after_s:
+        return readings.withColumn(SPELL, F.lit(0))
+    series = Series.of(readings, step.keys, ["received_at", step.id_column], lookback=1)
+    last_heard = F.coalesce(F.lag("received_at").over(series.window), "_last.received_at")
+    marked = series.distinct(_opens=seconds_between(last_heard, "received_at") > step.forget_after_s)
+    return materialize(marked.accumulate(**{SPELL: running_count(F.col("_opens"))}).rows.drop("_opens"))

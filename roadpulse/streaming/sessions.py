@@ -9,7 +9,6 @@ import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,15 +26,18 @@ from roadpulse.sources.logs import BatchLog, append_once, read_log
 from roadpulse.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, TELEMETRY, TEXT, TIME, extended, record
 from roadpulse.streaming import chunked
 from roadpulse.streaming.feed import Feed, run_streams, to_handler
-from roadpulse.streaming.routing import SeriesStep, follow
+from roadpulse.streaming.routing import IS_OVERTAKEN, SeriesStep, follow
 from roadpulse.streaming.trailing import (
     MAGNITUDES,
     MEMORY,
     Memory,
+    as_overtaken,
     detector_schema,
     detector_statistics,
     pick,
     slabs,
+    stretches,
+    with_arrival_clock,
     with_verdict,
 )
 
@@ -56,7 +58,11 @@ DROPPED = record(reading_id=LONG, vehicle_id=LONG, reason=TEXT, received_date=DA
 
 _WAITING = {"reading_id": LONG, "ts": LONG, **dict.fromkeys(MAGNITUDES, DOUBLE)}
 _STATE = extended(MEMORY, session_start=LONG, **{name: ArrayType(kind) for name, kind in _WAITING.items()})
-_JUDGED = extended(detector_schema(MAGNITUDES), vehicle_id=LONG, ts=LONG, session_start=LONG, is_settled=BOOLEAN)
+_JUDGED = extended(
+    detector_schema(MAGNITUDES),
+    **dict.fromkeys(("vehicle_id", "reading_id", "ts", "session_start"), LONG),
+    **dict.fromkeys(("is_settled", IS_OVERTAKEN), BOOLEAN),
+)
 
 
 @dataclass
@@ -71,18 +77,25 @@ class _Session(Memory):
         for slab in slabs(rows):
             ts = slab["ts"]
             opens = ts > np.append(self.newest_ts, ts)[:-1] + gap
-            for first, end in pairwise(np.unique([0, *np.flatnonzero(opens), len(ts)])):
-                if opens[first]:
-                    self.seen, self.run, self.session_start = 0, 0, int(ts[first])
-                self.newest_ts = int(ts[end - 1])
-                judged = detector_statistics(pick(slab, slice(first, end)), self, MAGNITUDES, settings)
+            for stretch, is_fresh in stretches(opens):
+                judged = pick(slab, stretch)
+                if is_fresh:
+                    self.start_afresh()
+                    self.session_start = int(judged["ts"][0])
+                self.newest_ts = int(judged["ts"][-1])
+                judged |= detector_statistics(judged, self, MAGNITUDES, settings)
                 matters = (
                     (judged["max_acc_mag"] > min(settings.acc_limit, settings.severe_acc))
                     | (judged["max_acc_change"] > settings.change_limit)
                     | (judged["max_gyro_mag"] > settings.gyro_limit)
                     | (judged["reading_no"] == self.seen)
                 )
-                yield pick({**judged, "ts": ts[first:end]}, matters) | {"session_start": self.session_start}
+                yield pick(judged, matters) | {"session_start": self.session_start}
+
+
+def _results(judged: Columns, vehicle_id: int, is_settled: bool) -> pd.DataFrame:
+    columns = judged | {"vehicle_id": vehicle_id, "is_settled": is_settled, IS_OVERTAKEN: False}
+    return pd.DataFrame({name: columns[name] for name in _JUDGED.names})
 
 
 def judge_sessions_stream(
@@ -106,7 +119,8 @@ def judge_sessions_stream(
             for (name, kind), values in zip(_WAITING.items(), stored[-len(_WAITING) :])
         }
         if not state.hasTimedOut:
-            arrived = session.admit(pieces, "reading_id")
+            arrived, overtaken = session.admit(pieces, "reading_id", state.getCurrentWatermarkMs() * 1000)
+            yield from as_overtaken(overtaken, _JUDGED)
             waiting = {name: np.append(values, arrived[name]) for name, values in waiting.items()}
             waiting = pick(waiting, np.lexsort((waiting["reading_id"], waiting["ts"])))
 
@@ -115,10 +129,10 @@ def judge_sessions_stream(
         is_settled = waiting["ts"] < horizon
         settled, waiting = pick(waiting, is_settled), pick(waiting, ~is_settled)
         for judged in session.advance(settled, gap, settings):
-            yield pd.DataFrame({**judged, "vehicle_id": key[0], "is_settled": True})
+            yield _results(judged, key[0], is_settled=True)
         preview = replace(session)
         for judged in preview.advance(waiting, gap, settings):
-            yield pd.DataFrame({**judged, "vehicle_id": key[0], "is_settled": False})
+            yield _results(judged, key[0], is_settled=False)
 
         if preview.newest_ts + gap < horizon:
             state.remove()
@@ -127,8 +141,7 @@ def judge_sessions_stream(
             state.setTimeoutTimestamp((preview.newest_ts + gap + tolerance) // 1000 + 1)
 
     numeric = (
-        readings.withColumns({**magnitudes(), "arrival": F.col("received_at")})
-        .withWatermark("arrival", "1 second")
+        with_arrival_clock(readings.withColumns(magnitudes()))
         .withColumns({name: F.unix_micros(name) for name in ("ts", "received_at")})
         .select("vehicle_id", "arrival", "received_at", *_WAITING)
     )

@@ -1,27 +1,30 @@
 """Live warnings to the traffic around accidents."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import seconds_between
-from roadpulse.functions.geo import haversine_m, point
+from roadpulse.functions.geo import haversine_m, is_valid, point
 from roadpulse.operators.alerts import RADIO_RANGE_M, is_ordinary
 from roadpulse.operators.broadcasts import repeat_broadcasts
 from roadpulse.operators.dispatch import responses
 from roadpulse.operators.proximity import CELL, Grid, is_within
-from roadpulse.operators.tracks import usable_fixes
-from roadpulse.operators.triage import is_critical, located
+from roadpulse.operators.triage import is_critical
+from roadpulse.sources import files
 from roadpulse.sources.keyed_table import KeyedTable
 from roadpulse.sources.logs import BatchLog
 from roadpulse.sources.schemas import ACCIDENTS, DOUBLE, GPS_FIXES, INT, LONG, TIME, record
 from roadpulse.sources.tables import load
-from roadpulse.streaming.feed import Feed, run_streams, to_handler
+from roadpulse.streaming.feed import Feed, checkpoint_folder, run_streams, to_handler
 from roadpulse.workspace import materialize
 
 WARNING_PERIOD_S = 30 * 60
 CLOCK_TOLERANCE_S = 10 * 60
-# A stream can't be measured in advance, so the fixes of every cell are dealt out over this many salts.
+# The fixes of every cell are dealt out over salts: this many unless the feed's archive shows how many it takes.
 CELL_SALTS = 4
+FIXES_PER_SALT = 100_000
 
 BROADCASTS = record(
     ambulance_id=LONG,
@@ -51,11 +54,17 @@ def run_repeat_broadcasts(spark: SparkSession, accidents: Feed, data_dir: str, o
     return broadcasts.read()
 
 
-def _timely(rows: DataFrame, id_column: str, time: str, *columns: Column | str) -> DataFrame:
-    """The distinct rows whose clock agrees with their arrival, watermarked so that none is ever late."""
+def _timely(rows: DataFrame, wanted: Column, id_column: str, time: str, *columns: Column | str) -> DataFrame:
+    """The distinct wanted rows whose clock agrees with their arrival, watermarked so that none is ever late.
+
+    Rows that aren't wanted move the watermark too, so it advances through a spell without any that are.
+    """
     agrees = F.abs(seconds_between("ts", "received_at")) <= CLOCK_TOLERANCE_S
-    kept = rows.where(agrees).select(id_column, F.col("ts").alias(time), *columns)
-    return kept.withWatermark(time, f"{2 * CLOCK_TOLERANCE_S + 1} seconds").dropDuplicates([id_column, time])
+    delay = f"{2 * CLOCK_TOLERANCE_S + 1} seconds"
+    clocked = rows.where(agrees).withColumn(time, F.col("ts")).withWatermark(time, delay)
+    # Spark moves a filter ahead of the watermark unless it reads the watermarked column.
+    kept = clocked.where(F.when(F.col(time) >= F.col("ts"), wanted))
+    return kept.select(id_column, time, *columns).dropDuplicates([id_column, time])
 
 
 def _period(time: str) -> Column:
@@ -68,15 +77,15 @@ def fixes_near_accidents(accidents: DataFrame, fixes: DataFrame, salts: int = CE
     The join is keyed by grid cell and period, and its time bounds let Spark release both sides' rows.
     """
     grid = Grid(RADIO_RANGE_M)
-    critical = located(accidents).where(is_critical())
-    sites = _timely(critical, "accident_id", "accident_ts", *point("loc.").named("site_"))
+    is_site = is_valid(point("loc.")) & is_critical()
+    sites = _timely(accidents, is_site, "accident_id", "accident_ts", *point("loc.").named("site_"))
     watching = (
         grid.with_cells_near(sites, point("site_"), RADIO_RANGE_M)
         .withColumnRenamed(CELL, "site_cell")
         .withColumn("site_period", F.explode(F.array(_period("accident_ts"), _period("accident_ts") + 1)))
         .withColumn("site_salt", F.explode(F.lit(list(range(salts)))))
     )
-    passing = _timely(usable_fixes(fixes), "fix_id", "alert_ts", "vehicle_id", "lat", "lon").withColumns(
+    passing = _timely(fixes, is_valid(point()), "fix_id", "alert_ts", "vehicle_id", "lat", "lon").withColumns(
         {"cell": grid.cell_of(point()), "period": _period("alert_ts"), "salt": F.pmod(F.hash("fix_id"), F.lit(salts))}
     )
     matches = [
@@ -89,8 +98,20 @@ def fixes_near_accidents(accidents: DataFrame, fixes: DataFrame, salts: int = CE
     return watching.join(passing, matches).select("accident_id", "vehicle_id", "fix_id", "alert_ts", distance)
 
 
+def _settled_salts(spark: SparkSession, fixes: Feed, output_dir: str, wanted: int | None) -> int:
+    """The number of salts, which is fixed at the stream's first start because its state is keyed by them."""
+    path = f"{checkpoint_folder(output_dir, 'alerts')}-salts"
+    if not files.exists(spark, path):
+        if wanted is None and fixes.like is not None:
+            place = Grid(RADIO_RANGE_M).cell_of(point()), _period("ts")
+            busiest = fixes.like.where(is_valid(point())).groupBy(*place).count().agg(F.max("count")).first()[0]
+            wanted = math.ceil((busiest or 1) / FIXES_PER_SALT)
+        files.write_text(spark, path, str(wanted or CELL_SALTS))
+    return int(files.read_text(spark, path))
+
+
 def run_traffic_alerts(
-    spark: SparkSession, accidents: Feed, fixes: Feed, data_dir: str, output_dir: str, salts: int = CELL_SALTS
+    spark: SparkSession, accidents: Feed, fixes: Feed, data_dir: str, output_dir: str, salts: int | None = None
 ) -> DataFrame:
     """Keep one alert per critical accident and ordinary vehicle that comes near it; return the alerts."""
     ambulances = load(spark, data_dir, "vehicles").where(~is_ordinary()).select("vehicle_id")
@@ -108,6 +129,7 @@ def run_traffic_alerts(
             sightings = alerts.known(seen, before=batch_id).unionByName(ordinary)
             alerts.upsert(combined(sightings), batch_id)
 
+    salts = _settled_salts(spark, fixes, output_dir, salts)
     joined = fixes_near_accidents(accidents.read(spark, ACCIDENTS), fixes.read(spark, GPS_FIXES), salts)
     run_streams(spark, [fixes, accidents], to_handler(joined, output_dir, "alerts", merge))
     return alerts.read()

@@ -7,6 +7,7 @@ Streams have no row-based window functions, so the statistics are taken with Num
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,19 +18,21 @@ from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import ArrayType, StructType
 
 from roadpulse.functions import crash_rules as rules
+from roadpulse.functions.clock import SECOND_US
 from roadpulse.functions.crash_rules import LATE, DetectorSettings
 from roadpulse.functions.motion import CHANNELS, is_usable, magnitudes
 from roadpulse.operators.detector import TRIP
 from roadpulse.operators.motion_features import LIVE_STATISTICS, WINDOW_SIZE
 from roadpulse.operators.sliding import Columns
-from roadpulse.sources.schemas import DOUBLE, INT, LONG, doubles, record
+from roadpulse.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, doubles, record
 from roadpulse.streaming import chunked
-from roadpulse.streaming.routing import SeriesStep
+from roadpulse.streaming.routing import IS_OVERTAKEN, SPELL, SeriesStep
 
 MAGNITUDES = ("acc_mag", "gyro_mag")
 MEMORY = record(last_arrival=LONG, last_id=LONG, newest_ts=LONG, seen=LONG, run=LONG, tail=ArrayType(DOUBLE))
 
 _BEFORE_ALL = -(2**63)
+_AFTER_ALL_S = 2**33
 _SLAB_ROWS = 10_000
 
 
@@ -43,6 +46,30 @@ def slabs(rows: Columns) -> Iterator[Columns]:
     return (pick(rows, slice(first, first + _SLAB_ROWS)) for first in range(0, len(rows["ts"]), _SLAB_ROWS))
 
 
+def stretches(opens: np.ndarray) -> Iterator[tuple[slice, bool]]:
+    """The runs of rows between the marked ones, each with whether it begins with a marked row."""
+    for first, end in pairwise(np.unique([0, *np.flatnonzero(opens), len(opens)])):
+        yield slice(first, end), opens[first]
+
+
+def as_overtaken(rows: Columns, result: StructType) -> Iterator[pd.DataFrame]:
+    """Overtaken readings in the shape of a step's results, with zeros for all that was not worked out."""
+    if size := len(rows["ts"]):
+        blanks = {each.name: np.zeros(size, bool if each.dataType == BOOLEAN else int) for each in result}
+        yield pd.DataFrame({name: rows.get(name, blank) for name, blank in blanks.items()} | {IS_OVERTAKEN: True})
+
+
+def with_arrival_clock(readings: DataFrame) -> DataFrame:
+    """Let arrivals drive the watermark by which state times out.
+
+    Spark would silently drop the rows behind it. They keep their chance to be logged as overtaken because the
+    watermarked column, once it has been measured, is moved to the far future.
+    """
+    clocked = readings.withColumn("arrival", F.col("received_at")).withWatermark("arrival", "1 second")
+    never_late = F.greatest("arrival", F.timestamp_seconds(F.lit(_AFTER_ALL_S)))
+    return clocked.select(*readings.columns, never_late.alias("arrival", metadata=clocked.schema["arrival"].metadata))
+
+
 @dataclass
 class Memory:
     """What a series remembers between micro-batches. Times are epoch microseconds."""
@@ -58,17 +85,26 @@ class Memory:
         """The fields in order, as the state store takes them."""
         return tuple(vars(self).values())
 
-    def admit(self, pieces: Iterable[pd.DataFrame], id_column: str) -> Columns:
-        """A micro-batch's rows in order of arrival, less the repeats of any row so far."""
+    def admit(self, pieces: Iterable[pd.DataFrame], id_column: str, closed_before: int) -> tuple[Columns, Columns]:
+        """A micro-batch's distinct rows in order of arrival: the new ones, and the overtaken ones.
+
+        Arrivals before ``closed_before`` count as overtaken, because what followed them may be forgotten. The
+        rows are few enough to hold: a feed bounds its micro-batches, or sends busier series another way.
+        """
         pieces = list(pieces)
         rows = {name: np.concatenate([piece[name].to_numpy() for piece in pieces]) for name in pieces[0]}
         order = np.lexsort((rows[id_column], rows["received_at"]))
         arrival, ids = rows["received_at"][order], rows[id_column][order]
+        is_distinct = np.append(True, ids[1:] != ids[:-1]) & (ids != self.last_id)
         is_new = (arrival > self.last_arrival) | ((arrival == self.last_arrival) & (ids > self.last_id))
-        is_new[1:] &= ids[1:] != ids[:-1]
+        is_new &= arrival >= closed_before
         if is_new.any():
             self.last_arrival, self.last_id = int(arrival[-1]), int(ids[-1])
-        return pick(rows, order[is_new])
+        return pick(rows, order[is_distinct & is_new]), pick(rows, order[is_distinct & ~is_new])
+
+    def start_afresh(self) -> None:
+        """Forget all readings, but not how far the arrivals have come."""
+        self.newest_ts, self.seen, self.run = _BEFORE_ALL, 0, 0
 
     def mark_late(self, ts: np.ndarray) -> np.ndarray:
         """Which readings come after one with a later device time."""
@@ -130,7 +166,8 @@ def with_verdict(rows: DataFrame, settings: DetectorSettings) -> DataFrame:
 class LiveSeries:
     """Steps along a stream's distinct usable readings, as one series per ``keys`` in order of arrival.
 
-    A series is remembered for good, or until nothing has arrived for it for ``forget_after_s`` seconds.
+    A series is remembered for good, unless ``forget_after_s`` is set: then a reading that arrives more than
+    that after the one before starts it afresh, and its memory is released once such a silence is certain.
     Results have the keys, the id and ``ts``; other columns are costly and come along only on request.
     """
 
@@ -161,8 +198,10 @@ class LiveSeries:
             judged = with_verdict(self._with_memory(readings, judge, channels, measured, keep), settings)
             return judged.withColumns({**unknown, "crash_status": status})
 
-        in_chunks = partial(chunked.verdicts, keys=self.keys, order=self._order, settings=settings, skip_late=True)
-        return SeriesStep(self.keys, self.id_column, stateful, in_chunks, chunked.VERDICT_NOTES)
+        def in_chunks(readings: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
+            return chunked.verdicts(readings, [*self.keys, SPELL], self._order, settings, skip_late=True)
+
+        return SeriesStep(self.keys, self.id_column, stateful, in_chunks, chunked.VERDICT_NOTES, self.forget_after_s)
 
     def crashes(
         self, settings: DetectorSettings, peaks: Sequence[str] = (), keep: Sequence[str] = (), skip_late: bool = True
@@ -180,13 +219,13 @@ class LiveSeries:
 
         def stateful(readings: DataFrame) -> DataFrame:
             measured = self._with_memory(readings, suspects, channels, detector_schema(channels), keep)
-            return with_verdict(measured, settings).where(is_crash)
+            return with_verdict(measured, settings).where(is_crash | F.col(IS_OVERTAKEN))
 
-        def in_chunks(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-            judged, to_carry = chunked.verdicts(readings, self.keys, self._order, settings, skip_late)
+        def in_chunks(readings: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
+            judged, to_carry = chunked.verdicts(readings, [*self.keys, SPELL], self._order, settings, skip_late)
             return judged.where(is_crash), to_carry
 
-        return SeriesStep(self.keys, self.id_column, stateful, in_chunks, chunked.VERDICT_NOTES)
+        return SeriesStep(self.keys, self.id_column, stateful, in_chunks, chunked.VERDICT_NOTES, self.forget_after_s)
 
     def behaviour_inputs(self) -> SeriesStep:
         """The behaviour model's inputs for each reading that completes a window."""
@@ -196,9 +235,11 @@ class LiveSeries:
             rows |= LIVE_STATISTICS.measure(memory.slide(rows, CHANNELS, WINDOW_SIZE))
             return pick(rows, slice(incomplete, None))
 
+        def in_chunks(readings: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
+            return chunked.behaviour_inputs(readings, [*self.keys, SPELL], self._order)
+
         stateful = partial(self._with_memory, advance=measure, channels=CHANNELS, measured=LIVE_STATISTICS.schema)
-        in_chunks = partial(chunked.behaviour_inputs, keys=self.keys, order=self._order)
-        return SeriesStep(self.keys, self.id_column, stateful, in_chunks, notes=record())
+        return SeriesStep(self.keys, self.id_column, stateful, in_chunks, record(), self.forget_after_s)
 
     @property
     def _order(self) -> tuple[str, str]:
@@ -213,29 +254,37 @@ class LiveSeries:
         keep: Sequence[str] = (),
     ) -> DataFrame:
         """Pass each series' new rows through ``advance``, which returns those to emit with ``measured`` added."""
-        id_column, forget_after_s = self.id_column, self.forget_after_s
+        id_column, patience = self.id_column, (self.forget_after_s or 0) * SECOND_US
         passed_on, times = [*self.keys, id_column, "ts", *keep], ("ts", "received_at")
         needed = list(dict.fromkeys([*passed_on, *times, *channels]))
         usable = readings.where(is_usable()).withColumns(magnitudes()).select(*needed)
-        if forget_after_s:
-            usable = usable.withColumn("arrival", F.col("received_at")).withWatermark("arrival", "1 second")
-        numeric = usable.withColumns({name: F.unix_micros(name) for name in times})
-        result = StructType([*numeric.select(*passed_on).schema, *measured])
+        clocked = with_arrival_clock(usable) if patience else usable
+        numeric = clocked.withColumns({name: F.unix_micros(name) for name in times})
+        result = StructType([*numeric.select(*passed_on).schema, *measured]).add(IS_OVERTAKEN, BOOLEAN)
 
         def step(_: tuple, pieces: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             if state.hasTimedOut:
                 state.remove()
                 return
             memory = Memory(*state.get) if state.exists else Memory()
-            for slab in slabs(memory.admit(pieces, id_column)):
-                emitted = advance(slab, memory)
-                if emitted["ts"].size:
-                    yield pd.DataFrame({name: emitted[name] for name in result.names})
+            last_heard = memory.last_arrival
+            closed_before = state.getCurrentWatermarkMs() * 1000 - patience if patience else _BEFORE_ALL
+            arrived, overtaken = memory.admit(pieces, id_column, closed_before)
+            yield from as_overtaken(overtaken, result)
+
+            arrivals = arrived["received_at"]
+            after_silence = (arrivals > np.append(last_heard, arrivals)[:-1] + patience) & bool(patience)
+            for spell, is_fresh in stretches(after_silence):
+                if is_fresh:
+                    memory.start_afresh()
+                for slab in slabs(pick(arrived, spell)):
+                    emitted = advance(slab, memory) | {IS_OVERTAKEN: False}
+                    if emitted["ts"].size:
+                        yield pd.DataFrame({name: emitted[name] for name in result.names})
             state.update(memory.as_state())
-            if forget_after_s:
-                last_heard_ms = max(memory.last_arrival // 1000, state.getCurrentWatermarkMs())
-                state.setTimeoutTimestamp(last_heard_ms + 1000 * forget_after_s)
+            if patience:
+                state.setTimeoutTimestamp((max(memory.last_arrival, closed_before) + patience) // 1000 + 1)
 
-        timeout = "EventTimeTimeout" if forget_after_s else "NoTimeout"
+        timeout = "EventTimeTimeout" if patience else "NoTimeout"
         followed = numeric.groupBy(*self.keys).applyInPandasWithState(step, result, MEMORY, "append", timeout)
         return followed.withColumns({name: F.timestamp_micros(name) for name in times if name in passed_on})

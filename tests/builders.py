@@ -91,7 +91,7 @@ def eventful_telemetry(seed: int, n_trips: int = 6) -> list[dict]:
 
 
 _FEEDS = ("telemetry", "gps_fixes", "device_messages", "accidents")
-_ALWAYS_FILLED = {"received_at", "vehicle_id", "trip_id", "recording_id"}
+_ALWAYS_FILLED = {"received_at", "vehicle_id", "trip_id", "recording_id", "file_name"}
 _HOT_SPOT = loc(27.0, 0.001)
 _HOT_VALUES = {
     "telemetry": {"vehicle_id": 1, "trip_id": 1},
@@ -105,6 +105,7 @@ _HOT_VALUES = {
     "ambulances": {"loc": _HOT_SPOT},
     "accidents": {"loc": loc(27.002, -0.001), "corridor_id": 1},
     "traffic_signals": {"corridor_id": 1},
+    "unit_logs": {"vehicle_id": 1, "file_name": "live_sensor_data_20260302_120000.csv"},
 }
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadpulse.plans import cases, detection, emergency, live, motion, tracks
+from roadpulse.plans import cases, detection, emergency, live, motion, tracks, unit_logs
 from tests.builders import write_tables
 
 ROWS_WITHOUT_DATA = {
@@ -17,6 +17,10 @@ ROWS_WITHOUT_DATA = {
     tracks.frozen_crash_track: 0,
     emergency.response_daily_report: 0,
     live.session_reset_stream: 0,
+    live.live_traffic_alert_stream: 0,
+    live.corridor_release_stream: 0,
+    unit_logs.unit_log_readback: 0,
+    unit_logs.unit_log_audit_job: 0,
 }
 
 

@@ -5,12 +5,14 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import point
-from roadpulse.operators import matching, nearest, proximity
+from roadpulse.operators import matching, nearest, proximity, relay, skew
 from roadpulse.operators.matching import match_in_turn
 from roadpulse.operators.nearest import SiteIndex
 from roadpulse.operators.skew import CHUNK_ROWS_SETTING
+from roadpulse.operators.stations import Stations
 from roadpulse.operators.tiling import TILE, TILE_SITES_SETTING, Tiling
 from tests.brute_force import metres, serve_in_turn
 from tests.builders import at, frame
@@ -40,7 +42,7 @@ def calls_over_time(n_calls: int, towns=TOWNS) -> list[dict]:
 
 @pytest.mark.parametrize("radius_m", [300, 1000, 9_000_000])
 def test_radius_join_finds_every_pair_once(spark, monkeypatch, radius_m):
-    monkeypatch.setattr(proximity, "TARGETS_PER_SALT", 20)
+    monkeypatch.setattr(proximity, "POINTS_PER_SALT", 20)
     probes, targets = scatter("probe", 120, 1), scatter("target", 300, 2)
     targets += [{"target": -1, "lat": -44.0, "lon": 180.0}, {"target": -2, "lat": -44.0, "lon": -180.0}]
     origins = frame(spark, probes, "probe long, lat double, lon double").select("probe", *point().named("from_"))
@@ -51,6 +53,15 @@ def test_radius_join_finds_every_pair_once(spark, monkeypatch, radius_m):
     assert_same_rows(joined.select("probe", "target", "distance_m"), [p for p in pairs if p["distance_m"] <= radius_m])
 
 
+def test_a_key_that_is_crowded_on_either_side_is_divided_into_small_blocks(spark):
+    left = spark.range(230).selectExpr("id AS a", "int(id >= 200) AS key")
+    right = spark.range(400).selectExpr("id AS b", "int(id >= 100) AS key")
+    left, right, keys = skew.salt_both_sides(left, right, ["key"], 50)
+    blocks = left.join(right, keys).groupBy(*keys).agg(F.count("*"), F.count_distinct("a"), F.count_distinct("b"))
+    pairs, *sides = zip(*blocks.drop(*keys).collect())
+    assert sum(pairs) == 200 * 100 + 30 * 300 and max(map(max, sides)) <= 75
+
+
 def test_tiles_stay_small_even_when_a_third_of_the_sites_share_one_spot(spark, configure):
     configure(TILE_SITES_SETTING, 200)
     tiling = Tiling.of(frame(spark, scatter("unit_id", 6000, 3), UNITS), "unit_id")
@@ -93,7 +104,7 @@ def test_equally_near_sites_go_by_id_and_no_site_gives_nulls(spark):
     [(90, 100_000, 100_000), (50, 25, 100_000), (90, 30, 100_000), (50, 40, 15)],
 )
 def test_matching_equals_serving_calls_one_by_one(spark, configure, monkeypatch, n_calls, tile_sites, chunk_rows):
-    monkeypatch.setattr(matching, "MAX_TILE_UNITS", tile_sites)
+    monkeypatch.setattr(matching, "MERGED_TILES", 1)
     configure(TILE_SITES_SETTING, tile_sites)
     configure(CHUNK_ROWS_SETTING, chunk_rows)
     calls, units = calls_over_time(n_calls), scatter("unit_id", 70, 8, TOWNS[:4])
@@ -101,7 +112,14 @@ def test_matching_equals_serving_calls_one_by_one(spark, configure, monkeypatch,
     assert_same_rows(matches, serve_in_turn(calls, units))
 
 
-def test_a_hot_spot_that_drains_many_tiles_takes_few_passes(spark, configure, caplog):
+def test_a_hot_spot_that_drains_many_tiles_takes_few_passes_and_only_small_tasks(spark, configure, monkeypatch, caplog):
+    def few_stations(ids, *arguments, **named):
+        if len(ids) > 5 * 60:
+            raise ValueError(f"one task holds {len(ids)} units")
+        return Stations(ids, *arguments, **named)
+
+    monkeypatch.setattr(matching, "Stations", few_stations)
+    monkeypatch.setattr(relay, "Stations", few_stations)
     configure(TILE_SITES_SETTING, 60)
     calls, units = calls_over_time(1300), scatter("unit_id", 1500, 11)
     with caplog.at_level(logging.DEBUG, matching.logger.name):
@@ -110,6 +128,12 @@ def test_a_hot_spot_that_drains_many_tiles_takes_few_passes(spark, configure, ca
     assert caplog.text.count("after pass") <= 12
 
 
+def test_waves_respect_a_radius_and_outlast_the_fleet(spark):
+    calls, units = calls_over_time(80), scatter("unit_id", 75, 12)
+    queue = frame(spark, calls, CALLS).withColumn("start", F.unix_micros("called_at"))
+    assert_same_rows(relay.match_in_waves(queue, frame(spark, units, UNITS), 32, 1500), serve_in_turn(calls, units, 1500))
+
+
 @pytest.mark.parametrize(("tile_sites", "chunk_rows"), [(100_000, 100_000), (100_000, 30), (12, 40)])
 def test_matching_with_release_and_a_radius(spark, configure, tile_sites, chunk_rows):
     configure(TILE_SITES_SETTING, tile_sites)

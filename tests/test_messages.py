@@ -29,6 +29,9 @@ EXPECTED = {
     payload('"accX":1,"diag":{"accX":5,"k":1,"k":["]"]},"seal":0'): ("OK", 1.0),
     payload('"accX":0.1234567890123456789012345678901234567890123'): ("OK", 0.12345678901234568),
     payload('"accX":123456789012345678901234567890123456789012345'): ("OK", 1.2345678901234567e44),
+    payload('"accX":{"a":1,"a":2},"accX":3'): ("OK", 3.0),
+    payload('"accX":3,"accX":{"a":1,"a":2}'): ("BAD_FIELD", None),
+    payload('"AccX":3,"accX":[{"a":1,"a":2}]'): ("BAD_FIELD", None),
     payload(time="0"): ("OK", 1.5),
     None: ("MALFORMED", None),
     "": ("MALFORMED", None),

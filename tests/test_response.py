@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from roadpulse.jobs import accident_logs
-from roadpulse.jobs.crash_response import read_crashes, respond_to_crashes
+from roadpulse.jobs.crash_response import log_crash_decisions, read_crashes, respond_to_crashes
 from roadpulse.models.classifier import Classifier, ModelNotFoundError
 from roadpulse.models.forest import ForestSettings
 from roadpulse.models.severity import SEVERITY
+from roadpulse.operators.cases import LIVE_FEATURES
 from roadpulse.plans import detection_sql, learning, live, tracks_sql
 from roadpulse.sources.run_logs import AUDIT_LOG
 from roadpulse.sources.tables import load
@@ -18,8 +19,8 @@ from roadpulse.streaming import response
 from roadpulse.streaming.feed import BUSY_ROWS_SETTING
 from roadpulse.streaming.replay import Replay
 from tests import brute_force
-from tests.builders import at, frame, loc, write_tables
-from tests.compare import assert_same_rows, column, records, run_sql
+from tests.builders import at, calm, frame, impact, loc, trip, write_tables
+from tests.compare import assert_same_rows, assert_valid_predictions, column, records, run_sql
 from tests.failures import run_despite_failure
 
 pytestmark = pytest.mark.slow
@@ -79,6 +80,40 @@ def test_the_batch_job_responds_logs_and_adds_nothing_when_rerun(spark, rough_di
     assert sorted(line["severity"] != "" for line in audit_lines(tmp_path / "readings.csv")) == sorted(crashed)
 
 
+def test_a_crash_that_arrives_late_gets_a_unit_that_is_still_unsent(spark, crush_model_path, tmp_path):
+    def run(*crashed: int) -> list[dict]:
+        data_dir = write_tables(
+            tmp_path / f"day-{len(crashed)}",
+            telemetry=[row for i in crashed for row in trip(calm(20) + impact(5), vehicle_id=i, start_s=100 * i)],
+            gps_fixes=[{"fix_id": i, "vehicle_id": i, "ts": at(0), **loc(1, 1)} for i in crashed],
+            ambulances=[{"ambulance_id": i, "loc": loc(1, 1 + i / 1e4), "unit_status": "AVAILABLE"} for i in (11, 12)],
+            vehicles=[{"vehicle_id": i, "loc": loc(1, 1)} for i in crashed],
+        )
+        respond_to_crashes(spark, data_dir, crush_model_path, str(tmp_path))
+        return records(read_crashes(spark, str(tmp_path)), "reading_id")
+
+    (first,), outcomes = run(2), run(1, 2)
+    assert outcomes[1] == first and [(row["ambulance_id"], row["n_alerts"]) for row in outcomes] == [(12, 6), (11, 3)]
+    dispatches, alerts = (spark.read.parquet(str(tmp_path / name)) for name in ("dispatches", "alerts"))
+    assert column(dispatches, "ambulance_id", "accident_id") == [12, 11]
+    assert column(alerts, "message_no", "ambulance_id", "message_no") == [1, 2, 3, 1, 2, 3, 4, 5, 6]
+
+
+def test_the_logged_evidence_explains_and_reproduces_each_decision(
+    spark, data_dir, severity_model_path, shared_models, tmp_path
+):
+    evidence = learning.crash_decision_evidence(spark, data_dir)
+    explained = f"""
+    SELECT c.* EXCLUDE (impact_duration), trigger_reason
+    FROM ({detection_sql.FIRST_CRASHES}) c JOIN ({detection_sql.CRASH_TRIGGER_REASONS}) USING (reading_id)"""
+    assert_same_rows(evidence.select(evidence.columns[:9]), run_sql(data_dir, explained))
+    assert_valid_predictions(records(evidence.withColumnRenamed("severity", "predicted")))
+    again = Classifier.load(spark, severity_model_path).score(evidence.select("reading_id", *LIVE_FEATURES).dropna())
+    assert column(again, "p_critical", "reading_id") == column(evidence, "p_critical", "reading_id")
+    logs = [log_crash_decisions(spark, data_dir, severity_model_path, str(tmp_path)).count() for _ in range(2)]
+    assert logs == [evidence.count()] * 2
+
+
 def test_the_batch_job_with_the_trained_model(spark, data_dir, shared_models):
     outcomes = records(learning.crash_response_job(spark, data_dir))
     assert_right_response(outcomes, data_dir, detection_sql.FIRST_CRASHES, turn="ts")
@@ -104,6 +139,7 @@ def test_the_live_response_sends_no_unit_twice_after_a_failure(spark, data_dir,
     assert column(fleet, "assigned_accident", "ambulance_id") == column(sent, "reading_id", "ambulance_id")
     corridors = response.corridor_table(spark, str(tmp_path)).read()
     assert sorted(column(corridors, "corridor_id")) == sorted(set(column(sent, "corridor_id")))
+    assert column(corridors, "corridor_mode", "activated_at")[0] == "NORMAL"
 
 
 def test_the_live_log_freezes_busy_and_ordinary_trips_and_survives_a_failure(
@@ -147,7 +183,7 @@ def test_later_runs_log_only_new_accidents_and_never_resend_a_unit(spark, tmp_pa
             {"ambulance_id": i, "loc": loc(1, 1 + i / 1000), "unit_status": status, "assigned_accident": 1}
             for i, status in statuses.items()
         ]
-        vehicles = [{"vehicle_id": 9, "loc": loc(1, 1.003)}]
+        vehicles = [{"vehicle_id": 10 - i, "loc": loc(1, 1.003)} for i in set(accident_ids)]
         data_dir = write_tables(
             tmp_path / f"day-{len(accident_ids)}", accidents=accidents, ambulances=ambulances, vehicles=vehicles
         )

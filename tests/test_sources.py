@@ -1,19 +1,22 @@
 """Tables, logs and the shared workspace."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark import SparkContext
 from pyspark.sql.conf import RuntimeConfig
+from pyspark.sql.types import StructType
 
 from roadpulse import workspace
+from roadpulse.operators.cleaning import conform
+from roadpulse.sources import files
 from roadpulse.sources.keyed_table import KeyedTable
 from roadpulse.sources.logs import logged
-from roadpulse.sources.run_logs import RUN_LOG, UNIT_LOG_ALIASES, read_run_logs, read_unit_logs
-from roadpulse.sources.schemas import LONG, record
+from roadpulse.sources.run_logs import AUDIT_LOG, RUN_LOG, read_audit_log, read_run_logs, write_audit_log
+from roadpulse.sources.schemas import LONG, TELEMETRY, record
 from roadpulse.sources.tables import store
-from tests.builders import INF, NAN, at, frame
+from tests.builders import INF, NAN, at, calm, frame, trip
 from tests.compare import assert_same_rows, column, records
 
 COUNTERS = record(key=LONG, value=LONG)
@@ -63,6 +66,15 @@ def test_a_keyed_table_shows_each_batch_what_came_before_it_even_on_a_rerun(spar
     assert (as_dict(table.known(asked, before=4)), as_dict(table.unknown(asked, before=4))) == ({0: 3, 100: -1}, {3: 0})
 
 
+def test_a_keyed_table_expires_the_old_versions_that_it_wrote_itself(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"], COUNTERS).seed(counters(spark, {-1: 0}))
+    table = KeyedTable(spark, str(tmp_path), ["key"], COUNTERS, changes_per_snapshot=2)
+    for batch_id in range(8):
+        table.upsert(counters(spark, {batch_id: 0}), batch_id)
+    assert [int(path.name[:12]) for path in sorted(tmp_path.iterdir())] == [0, 6, 7, 8, 8]
+    assert sorted(as_dict(table.read(before=7))) == list(range(-1, 7))
+
+
 def test_a_keyed_table_ignores_an_interrupted_write(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), ["key"], COUNTERS).upsert(counters(spark, {1: 1}), 0)
     (changes,) = tmp_path.iterdir()
@@ -87,19 +99,22 @@ def test_run_logs_get_their_date_back_and_move_on_at_midnight(spark, tmp_path):
     assert restored == [datetime.fromisoformat(f"2026-{day}T{time}Z") for day, time in zip(days, times)]
 
 
-def test_unit_logs_take_their_date_from_the_file_name(spark, tmp_path, configure):
-    configure("spark.sql.session.timeZone", "Asia/Tokyo")
-    header, cells = ",".join(UNIT_LOG_ALIASES), "1,2,3,4,5,6,7,8,NORMAL,NO_CRASH,0.1000,,12.5,77.5"
-    write_lines(tmp_path / "unit_20260302_235958.csv", header, f"23:59:58.250,{cells}", f"00:00:01.000,{cells}")
-    write_lines(tmp_path / "unit_20260304_235959.csv", header, f"00:00:00.100,{cells}")
-    write_lines(tmp_path / "unit_20260305_080000.csv", header)
-    rows = records(read_unit_logs(spark, str(tmp_path)), "log_ts")
-    assert column(rows, "log_ts") == [
-        datetime(2026, 3, 2, 23, 59, 58, 250_000, UTC),
-        datetime(2026, 3, 3, 0, 0, 1, 0, UTC),
-        datetime(2026, 3, 5, 0, 0, 0, 100_000, UTC),
-    ]
-    assert {(row["gyro_z"], row["confidence"], row["severity"], row["lon"]) for row in rows} == {(6, 0.1, None, 77.5)}
+def test_the_audit_log_comes_back_with_full_times(spark, tmp_path):
+    readings = trip(calm(3), start_s=43_199.95)
+    lines = conform(frame(spark, readings, TELEMETRY), StructType([*TELEMETRY[:4], *AUDIT_LOG]))
+    write_audit_log(lines, str(tmp_path))
+    rows = records(read_audit_log(spark, str(tmp_path)), "log_ts")
+    assert column(rows, "log_ts") == column(readings, "ts")
+    assert {(row["gyro_y"], row["drive_mode"], row["severity"]) for row in rows} == {(-0.1, "NORMAL", None)}
+
+
+def test_scratch_tables_go_when_their_block_ends_and_existing_folders_are_never_claimed(spark, tmp_path):
+    with workspace.scratch(spark, "trial") as stage:
+        (file,) = stage(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+    with pytest.raises(FileExistsError):
+        files.NewFolder(spark, str(tmp_path))
 
 
 def test_the_workspace_is_the_folder_that_the_cluster_names(spark, monkeypatch, tmp_path):

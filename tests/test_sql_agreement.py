@@ -17,6 +17,8 @@ from roadpulse.plans import (
     motion_sql,
     tracks,
     tracks_sql,
+    unit_logs,
+    unit_logs_sql,
 )
 from tests.compare import assert_same_rows, physical_plan, run_sql
 
@@ -92,6 +94,9 @@ STATEMENTS = {
     live.fleet_dispatch_stream: live_sql.DISPATCHED_FLEET,
     live.repeat_broadcast_stream: live_sql.REPEAT_BROADCASTS,
     live.live_traffic_alert_stream: live_sql.TRAFFIC_ALERTS,
+    live.corridor_release_stream: live_sql.SIGNAL_SWITCHES,
+    unit_logs.unit_log_readback: unit_logs_sql.LOGGED_READINGS,
+    unit_logs.unit_log_audit_job: unit_logs_sql.RUN_AUDIT,
 }
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 

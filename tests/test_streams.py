@@ -11,13 +11,14 @@ import pytest
 from roadpulse.operators.detector import ARRIVAL_ORDER, TRIP
 from roadpulse.operators.skew import CHUNK_ROWS_SETTING
 from roadpulse.plans import live, live_sql
-from roadpulse.sources.schemas import TELEMETRY
+from roadpulse.sources.schemas import ACCIDENTS, GPS_FIXES, TELEMETRY
 from roadpulse.sources.tables import load
-from roadpulse.streaming import archive, detection, devices, fleet, sessions, traffic
+from roadpulse.streaming import archive, detection, devices, fleet, sessions, signals, traffic
 from roadpulse.streaming.feed import BUSY_ROWS_SETTING, Feed
 from roadpulse.streaming.replay import Replay
+from roadpulse.streaming.routing import carried_folder, overtaken_log
 from tests import brute_force
-from tests.builders import NAN, arrow, at, calm, eventful_telemetry, frame, impact, trip
+from tests.builders import NAN, arrow, at, calm, eventful_telemetry, frame, impact, loc, trip, write_tables
 from tests.compare import assert_same_rows, assert_valid_predictions, column, records, run_sql
 from tests.failures import run_despite_failure
 
@@ -25,11 +26,11 @@ pytestmark = pytest.mark.slow
 with_and_without_busy_series = pytest.mark.parametrize("busy_rows", [100_000, 250], ids=["ordinary", "busy"])
 
 
-def deliver(folder: Path, *deliveries: list[dict]) -> Feed:
-    """Drop one file of readings per delivery into a folder, to be read as one micro-batch each."""
+def deliver(folder: Path, *deliveries: list[dict], schema=TELEMETRY) -> Feed:
+    """Drop one file of rows per delivery into a folder, to be read as one micro-batch each."""
     folder.mkdir(exist_ok=True)
     for number, readings in enumerate(deliveries, start=len(list(folder.iterdir()))):
-        pq.write_table(arrow(readings, TELEMETRY), folder / f"{number}.parquet")
+        pq.write_table(arrow(readings, schema), folder / f"{number}.parquet")
         os.utime(folder / f"{number}.parquet", (at(number).timestamp(),) * 2)
     return Feed(str(folder), max_bytes_per_batch=1)
 
@@ -43,6 +44,13 @@ def remembered_vehicles(spark, checkpoint: Path) -> list[int]:
     return sorted(column(spark.read.format("statestore").load(str(checkpoint)).select("key.*"), "vehicle_id"))
 
 
+def carried_vehicles(spark, checkpoint: Path) -> set[int]:
+    """The busy vehicles of which the last micro-batch kept readings."""
+    last_batch = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
+    folder = Path(carried_folder(str(checkpoint), last_batch), "readings")
+    return set(column(spark.read.parquet(str(folder)), "vehicle_id")) if folder.exists() else set()
+
+
 def test_a_replay_delivers_in_order_of_arrival(spark):
     replay = Replay.in_arrival_order(frame(spark, eventful_telemetry(seed=3), TELEMETRY), min_deliveries=4)
     (arrived,) = in_deliveries(eventful_telemetry(seed=3), 10_000)
@@ -81,6 +89,31 @@ def test_a_trip_that_stays_silent_can_be_forgotten(spark, tmp_path):
     assert remembered_vehicles(spark, tmp_path / "_checkpoints" / "detections") == [2]
 
 
+@pytest.mark.parametrize("busy_rows", [100_000, 10], ids=["ordinary", "busy"])
+def test_a_silence_restarts_a_trip_alike_on_both_paths(spark, configure, tmp_path, busy_rows):
+    configure(BUSY_ROWS_SETTING, busy_rows)
+    readings = trip(calm(1), vehicle_id=9, start_s=500)
+    for vehicle_id, (start_s, silence_s) in enumerate([(0, 60), (0, 61), (100, 61)]):
+        own = trip(calm(22) + impact(5), vehicle_id, start_s=start_s)
+        readings += own[:22] + [row | {"received_at": at(start_s + 1.3 + silence_s)} for row in own[22:]]
+    (arrived,) = in_deliveries(readings, 1_000)
+    feed = replace(deliver(tmp_path / "feed", arrived[:44], arrived[44:]), like=frame(spark, readings, TELEMETRY))
+    verdicts = records(detection.run_crash_detection(spark, feed, str(tmp_path), forget_after_s=60))
+    assert [row["vehicle_id"] for row in verdicts if row["crash_status"] == "CRASH_DETECTED"] == [0]
+    assert len(verdicts) == len(readings) and not carried_vehicles(spark, tmp_path / "_checkpoints" / "detections")
+
+
+@pytest.mark.parametrize(("busy_rows", "forget_after_s"), [(100_000, None), (100_000, 60), (10, None)])
+def test_files_that_land_out_of_order_are_accounted_for(spark, configure, tmp_path, busy_rows, forget_after_s):
+    configure(BUSY_ROWS_SETTING, busy_rows)
+    readings, later = trip(calm(40)), [trip(calm(1), vehicle_id, start_s=900) for vehicle_id in (8, 9)]
+    feed = deliver(tmp_path / "feed", readings[20:], *later[: 2 * bool(forget_after_s)], readings[:25])
+    feed = replace(feed, like=frame(spark, readings, TELEMETRY))
+    verdicts = detection.run_crash_detection(spark, feed, str(tmp_path), forget_after_s=forget_after_s)
+    assert column(verdicts.where("vehicle_id = 1"), "crash_status", "ts") == ["LATE"] * 20 + ["NO_CRASH"] * 20
+    assert spark.read.parquet(overtaken_log(str(tmp_path), "detections")).count() == 25
+
+
 @with_and_without_busy_series
 def test_sessions_are_reordered_released_and_kept_across_a_failure(spark, configure, tmp_path, busy_rows):
     configure(BUSY_ROWS_SETTING, busy_rows)
@@ -89,6 +122,7 @@ def test_sessions_are_reordered_released_and_kept_across_a_failure(spark, config
     found = run_despite_failure(lambda: sessions.run_session_detection(spark, feed, str(tmp_path)))
     assert_same_rows(found, run_sql(str(tmp_path), live_sql.LIVE_SESSIONS, telemetry=arrow(readings, TELEMETRY)))
     assert remembered_vehicles(spark, tmp_path / "_checkpoints" / "sessions") == [9]
+    assert not carried_vehicles(spark, tmp_path / "_checkpoints" / "sessions")
     n_usable, n_distinct = len(brute_force.usable(readings)), len(set(column(readings, "reading_id")))
     dropped = {"UNUSABLE": n_distinct - n_usable, "UNTIMELY": n_usable - sum(column(found, "n_readings"))}
     assert sessions.count_dropped(spark, str(tmp_path)) == dropped
@@ -132,12 +166,45 @@ def test_the_archive_holds_each_reading_once_whatever_the_order_of_deliveries(sp
     assert column(spark.read.parquet(str(tmp_path / "quarantine")), "reading_id") == [monday[-1]["reading_id"]]
 
 
+def test_traffic_alerts_release_their_state_through_a_spell_without_critical_accidents(spark, tmp_path):
+    def timed(minute: int) -> dict:
+        return dict.fromkeys(("ts", "received_at"), at(60 * minute))
+
+    fixes = [{"fix_id": minute, "vehicle_id": 1, **loc(1, 1), **timed(minute)} for minute in range(1_201)]
+    accidents = [{"accident_id": minute, "loc": loc(1, 1), **timed(minute)} for minute in range(0, 1_201, 100)]
+    accidents[0]["severity"] = "CRITICAL"
+    feeds = Replay.together([frame(spark, accidents, ACCIDENTS), frame(spark, fixes, GPS_FIXES)], min_deliveries=4)
+    alerts = traffic.run_traffic_alerts(spark, *feeds, write_tables(tmp_path / "tables"), str(tmp_path))
+    assert column(alerts, "n_fixes") == [31]
+    checkpoint = str(tmp_path / "_checkpoints" / "alerts")
+    for batch_id in (3, 7):
+        state = spark.read.format("statestore").options(joinSide="right", batchId=batch_id).load(checkpoint)
+        assert state.count() <= 125
+
+
+def test_a_corridor_is_held_through_touching_accidents_and_released_by_any_later_report(spark, tmp_path):
+    def report(second: int, cleared_s: int, severity: str = "CRITICAL", corridor_id: int = 1) -> dict:
+        times = {"ts": at(-1), "received_at": at(second), "cleared_at": at(cleared_s)}
+        return {"accident_id": second, "severity": severity, "corridor_id": corridor_id, **times}
+
+    lights = [{"signal_id": i, "corridor_id": i, "signal_state": "YELLOW", "cycle_index": 1} for i in (1, 2, 3)]
+    deliveries = [[report(0, 100)], [report(100, 200), report(150, 150, corridor_id=3)], [report(201, 0, "MINOR", 3)]]
+    feed = deliver(tmp_path / "feed", *deliveries, [*deliveries[1], report(300, 400, corridor_id=2)], schema=ACCIDENTS)
+    log = signals.run_signal_switching(spark, feed, write_tables(tmp_path / "in", traffic_signals=lights), str(tmp_path))
+    switches = [(row["accident_id"], row["switched_at"], row["signal_state"]) for row in records(log, "switched_at")]
+    assert switches == [(0, at(0), "GREEN"), (0, at(200), "RED"), (300, at(300), "GREEN")]
+    stored = signals.signal_table(spark, str(tmp_path)).read().orderBy("signal_id")
+    expected = [("NORMAL", "RED", 0), ("EMERGENCY", "GREEN", 1), ("NORMAL", "YELLOW", 1)]
+    assert stored.select("corridor_mode", "signal_state", "cycle_index").collect() == expected
+
+
 # Each job's feeds, whether it also reads static tables, and the SQL for its final result.
 RESUMABLE_JOBS = {
     devices.run_message_ingest: (["device_messages"], False, live_sql.MESSAGE_OUTCOMES),
     devices.run_device_crash_alerts: (["device_messages"], False, live_sql.DEVICE_CRASH_ALERTS),
     fleet.run_location_upsert: (["gps_fixes"], True, live_sql.UPDATED_REGISTER),
     fleet.run_fleet_dispatch: (["accidents"], True, live_sql.DISPATCHED_FLEET),
+    signals.run_signal_switching: (["accidents"], True, live_sql.SIGNAL_SWITCHES),
     traffic.run_repeat_broadcasts: (["accidents"], True, live_sql.REPEAT_BROADCASTS),
     traffic.run_traffic_alerts: (["accidents", "gps_fixes"], True, live_sql.TRAFFIC_ALERTS),
 }

@@ -100,6 +100,8 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., object]) -> No
         elif parameter.annotation in (str, int, float, int | None):
             kind = int if parameter.default is None else parameter.annotation
             command.add_argument(_flag(parameter.name), type=kind, default=parameter.default)
+        elif parameter.annotation is bool:
+            command.add_argument(_flag(parameter.name), action="store_true")
         elif parameter.annotation is ForestSettings:
             most = parameter.default.max_training_rows
             command.add_argument("--max-training-rows", type=int, default=most, help="default %(default)s")

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.operators.motion_features import FEATURE_TABLE, row_audit, window_features
 from roadpulse.sources.recordings import read_recordings
@@ -11,6 +12,9 @@ from roadpulse.sources.tables import read_checked, store
 
 logger = logging.getLogger(__name__)
 
+# Labels are free text, so the report names only the commonest. The table keeps all.
+REPORTED_CLASSES = 100
+
 
 @dataclass(frozen=True)
 class MotionFeatureReport:
@@ -21,15 +25,18 @@ class MotionFeatureReport:
     windows_per_class: dict[str, int]
 
 
-def build_motion_features(spark: SparkSession, samples_path: str, features_path: str) -> MotionFeatureReport:
+def build_motion_features(
+    spark: SparkSession, samples_path: str, features_path: str, multi_line: bool = False
+) -> MotionFeatureReport:
     """Turn labelled motion samples, usually CSV files with a header, into the window feature table."""
-    samples = read_recordings(spark, samples_path)
+    samples = read_recordings(spark, samples_path, multi_line)
     windows = store(window_features(samples), features_path)
     audit = row_audit(samples).first()
+    commonest = windows.groupBy("drive_class").count().orderBy(F.desc("count"), "drive_class").take(REPORTED_CLASSES)
     report = MotionFeatureReport(
         rows_dropped=audit.n_rows - audit.n_kept,
         rows_kept=audit.n_kept,
-        windows_per_class=dict(sorted(windows.groupBy("drive_class").count().collect())),
+        windows_per_class=dict(sorted(commonest)),
     )
     logger.info("%s", report)
     return report

@@ -14,6 +14,7 @@ from roadpulse.operators.series import Series, so_far
 from roadpulse.operators.skew import materialized_if_small
 from roadpulse.operators.sliding import Columns, WindowStatistics, with_window_statistics
 from roadpulse.sources.schemas import doubles, record
+from roadpulse.workspace import materialize
 
 TRIP = ("vehicle_id", "trip_id")
 TIME_ORDER = ("ts", "reading_id")
@@ -148,18 +149,18 @@ def shaken_trips(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETE
     """Telemetry that includes every trip on which a crash could be detected.
 
     A crash needs a few readings above the acceleration limit, which most trips never have. One scan
-    finds the trips that do, and if they are few enough to broadcast, only they need to be shuffled.
+    finds the trips that do, and if they are few enough to broadcast, a second one sets their readings aside.
     """
     if settings.min_impact < 1:
         return telemetry
     spikes = telemetry.where(magnitude(*ACC_AXES) > settings.acc_limit).groupBy(*TRIP).count()
     shaken = materialized_if_small(spikes.where(F.col("count") >= settings.min_impact).select(*TRIP))
-    return telemetry.join(F.broadcast(shaken), list(TRIP), "left_semi") if shaken else telemetry
+    return materialize(telemetry.join(F.broadcast(shaken), list(TRIP), "left_semi")) if shaken else telemetry
 
 
 def crash_readings(telemetry: DataFrame, settings: DetectorSettings = DEFAULT_DETECTOR) -> DataFrame:
     """Just the ``CRASH_DETECTED`` readings."""
-    series = reading_series(shaken_trips(telemetry, settings), settings.lookback, like=telemetry)
+    series = reading_series(shaken_trips(telemetry, settings), settings.lookback)
     return judge(series, settings).rows.where(rules.has_status(rules.CRASH_DETECTED))
 
 

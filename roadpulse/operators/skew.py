@@ -54,7 +54,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def materialized_if_small(rows: DataFrame) -> DataFrame | None:
     """Rows of a few short columns, computed once; None if there are too many to send to every executor."""
-    table, n_rows = measured(rows, F.count("*"))
+    table, (n_rows,) = measured(rows, F.count("*"))
     return table if n_rows <= _broadcast_rows(rows.sparkSession) else None
 
 
@@ -88,7 +88,7 @@ class _Sizes:
         if not rows.select().offset(fixed or MIN_HOT_ROWS).take(1):
             return None
         dense_share = _sampled_share(fixed or MIN_HOT_ROWS // _PIECES_PER_SHARE)
-        dense, n_drawn = measured(rows.sample(dense_share, seed=0), F.count("*"))
+        dense, (n_drawn,) = measured(rows.sample(dense_share, seed=0), F.count("*"))
         total, cores = n_drawn / dense_share, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         fair_share = min(max(int(total / cores), MIN_HOT_ROWS), MAX_HOT_ROWS)
         piece = max(fixed or fair_share // _PIECES_PER_SHARE, math.ceil(total / MAX_PIECES))

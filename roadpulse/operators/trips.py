@@ -93,7 +93,7 @@ def live_archive_agreement(telemetry: DataFrame, settings: DetectorSettings = DE
     suspects = detector.shaken_trips(telemetry, settings)
 
     def first_crash(readings: DataFrame, view: str) -> DataFrame:
-        judged = detector.judge(detector.reading_series(readings, settings.lookback, like=telemetry), settings)
+        judged = detector.judge(detector.reading_series(readings, settings.lookback), settings)
         found = [F.col(name).alias(f"{view}_{name}") for name in ("reading_id", "ts")]
         return first_crashes(judged.rows).select(*TRIP, *found)
 

@@ -22,13 +22,13 @@ AXIS_ALIASES = {
 SAMPLE_ALIASES = {**AXIS_ALIASES, "Class": "drive_class", "Timestamp": "tick"}
 
 
-def read_recordings(spark: SparkSession, path: str) -> DataFrame:
+def read_recordings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The samples with ``row_id``, ``recording_id`` and the required columns; fails naming any that are missing.
 
     Without a stored ``recording_id`` each file is one recording. Without a stored ``row_id`` rows keep
-    the order of their file.
+    the order of their file. Large CSV files are split among tasks, unless ``multi_line`` allows line breaks in cells.
     """
-    samples = read_checked(spark, path, MOTION_SAMPLES, REQUIRED_COLUMNS, aliases=SAMPLE_ALIASES)
+    samples = read_checked(spark, path, MOTION_SAMPLES, REQUIRED_COLUMNS, aliases=SAMPLE_ALIASES, multi_line=multi_line)
     stand_ins = {"row_id": F.monotonically_increasing_id(), "recording_id": F.xxhash64("_metadata.file_path")}
     missing = {name: value for name, value in stand_ins.items() if name not in samples.columns}
     samples = samples.withColumns(missing).select(*stand_ins, *REQUIRED_COLUMNS)

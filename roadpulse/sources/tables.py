@@ -4,7 +4,6 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -58,28 +57,25 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"no table {name} in {data_dir}")
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """CSV files with a header, typed by column name (in any case and order) from ``schema``.
 
-    The result has the files' columns. Those that the schema doesn't declare are text. Large files are
-    split among tasks, unless a cell holds a line break and so makes that unsafe.
+    The result has the files' columns. Those that the schema doesn't declare are text. With ``multi_line``
+    a quoted cell may hold line breaks; without, a large file can be split among tasks.
     """
-    reader = spark.read.options(**READ_OPTIONS["csv"]).option("multiLine", _has_quoted_line_breaks(spark, path))
+    reader = spark.read.options(**READ_OPTIONS["csv"]).option("multiLine", multi_line)
     declared = {field.name: field.dataType for field in schema}
     header = reader.csv(path).columns
     typed = StructType([StructField(name, declared.get(name.lower(), schemas.TEXT)) for name in header])
     return reader.schema(typed).csv(path)
 
 
-def read_as_stored(spark: SparkSession, path: str, schema: StructType, fmt: str | None = None) -> DataFrame:
+def read_as_stored(
+    spark: SparkSession, path: str, schema: StructType, fmt: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """A table with the columns it really has; ``schema`` types them where the format can't."""
     fmt = fmt or format_of(path)
-    return read_csv(spark, path, schema) if fmt == "csv" else spark.read.format(fmt).load(path)
+    return read_csv(spark, path, schema, multi_line) if fmt == "csv" else spark.read.format(fmt).load(path)
 
 
 def read_checked(
@@ -89,6 +85,7 @@ def read_checked(
     required: Iterable[str],
     fmt: str | None = None,
     aliases: Mapping[str, str] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """A table with lower-case column names, after checking that the required ones are there.
 
@@ -96,7 +93,7 @@ def read_checked(
     """
     declared = {alias.lower(): name for alias, name in (aliases or {}).items() if name in schema.names}
     with_aliases = schemas.extended(schema, **{alias: schema[name].dataType for alias, name in declared.items()})
-    stored = read_as_stored(spark, path, with_aliases, fmt)
+    stored = read_as_stored(spark, path, with_aliases, fmt, multi_line)
     table = stored.toDF(*[declared.get(name.lower(), name.lower()) for name in stored.columns])
     require_columns(table.columns, required, path)
     return table

@@ -15,9 +15,10 @@ from roadpulse.operators import detector, trips
 from roadpulse.operators.cleaning import top_per_key
 from roadpulse.operators.motion_features import LIVE_STATISTICS, WINDOW_SIZE
 from roadpulse.operators.series import last_known, running_count
+from roadpulse.operators.skew import join_bounded
 from roadpulse.operators.sliding import with_window_statistics
 from roadpulse.sources.schemas import LONG, TIME, record
-from roadpulse.streaming.routing import IS_NEW
+from roadpulse.streaming.routing import IS_NEW, IS_REVISED
 from roadpulse.workspace import materialize
 
 VERDICT_NOTES = record(reading_no=LONG, abnormal_run=LONG)
@@ -30,29 +31,39 @@ def _last(readings: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows
 
 
 def verdicts(
-    readings: DataFrame, keys: Sequence[str], order: Sequence[str], settings: DetectorSettings, skip_late: bool
+    readings: DataFrame, keys: Sequence[str], id_column: str, settings: DetectorSettings, skip_late: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """The crash detector in order of arrival. Numbers and runs continue from those of the carried readings."""
-    late = readings.limit(0)
+    """The crash detector, in order of arrival or, skipping late readings, of device time.
+
+    Numbers and runs continue from those noted on carried readings. Readings at the newest device time are
+    carried without notes and judged again, because a lower id with the same time may still come.
+    """
+    late, order = readings.limit(0), ["received_at", id_column]
     if skip_late:
         marked = materialize(trips.mark_late(readings, keys, order))
-        readings, late = marked.where(~F.col("is_late")), marked.where("is_late")
+        readings, late, order = marked.where(~F.col("is_late")), marked.where("is_late"), ["ts", id_column]
 
     counted = (
         detector.judge(detector.reading_series(readings, settings.lookback, keys, order), settings)
         .complete_runs("recent_run", F.col("abnormal"))
         .accumulate(
             n_new=running_count(F.col(IS_NEW)),
+            n_unnoted=running_count(F.isnull("reading_no")),
             n_before=last_known(F.col("reading_no")),
             run_before=last_known(F.col("abnormal_run")),
         )
         .rows.fillna(0, ["n_before", "run_before"])
     )
-    n_new, run = F.col("n_new"), F.col("recent_run")
-    whole_run = F.when(run >= n_new, F.col("run_before") + n_new).otherwise(run)
-    judged = materialize(counted.withColumns({"reading_no": F.col("n_before") + n_new, "abnormal_run": whole_run}))
-    results = judged.where(IS_NEW).unionByName(late.withColumn("crash_status", F.lit(LATE)), allowMissingColumns=True)
-    return results, _last(judged, keys, order, settings.lookback)
+    n_unnoted, run = F.col("n_unnoted"), F.col("recent_run")
+    whole_run = F.when(run >= n_unnoted, F.col("run_before") + n_unnoted).otherwise(run)
+    judged = materialize(counted.withColumns({"reading_no": F.col("n_before") + n_unnoted, "abnormal_run": whole_run}))
+    news = judged.where("n_new > 0").withColumn(IS_REVISED, ~F.col(IS_NEW))
+    results = news.unionByName(late.withColumn("crash_status", F.lit(LATE)), allowMissingColumns=True)
+
+    placed = join_bounded(judged, judged.groupBy(*keys).agg(F.max("ts").alias("newest_ts")), keys)
+    is_open = (F.col("ts") == F.col("newest_ts")) & F.lit(skip_late)
+    unnoted = placed.where(is_open).withColumns(dict.fromkeys(VERDICT_NOTES.names, F.lit(None)))
+    return results, _last(placed.where(~is_open), keys, order, settings.lookback).unionByName(unnoted)
 
 
 def behaviour_inputs(readings: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -86,6 +97,7 @@ def sessions(
     )
     tails = _last(judged.where("is_settled"), series.keys, series.order, settings.lookback)
     noted = tails.withColumns({"settled_in": F.col("session_start"), "settled_as": F.col("reading_no")})
-    still_open = judged.where(F.unix_micros("ts") + round(gap_s * SECOND_US) >= horizon).select("vehicle_id").distinct()
+    is_recent = F.unix_micros("ts") + round(gap_s * SECOND_US) >= horizon
+    still_open = judged.where(is_recent).select("vehicle_id").distinct()
     to_carry = noted.join(still_open, "vehicle_id", "left_semi").unionByName(judged.where(~F.col("is_settled")))
     return judged.where(~was_settled), to_carry

@@ -8,7 +8,7 @@ from roadpulse.models.classifier import Classifier, probability_column
 from roadpulse.sources.logs import BatchLog, read_log
 from roadpulse.sources.schemas import DOUBLE, INT, LONG, TELEMETRY, TEXT, TIME, doubles, extended, record
 from roadpulse.streaming.feed import Feed, run_streams
-from roadpulse.streaming.routing import follow, overtaken_log
+from roadpulse.streaming.routing import current_results, follow, overtaken_log
 from roadpulse.streaming.trailing import LiveSeries
 
 _READING = record(reading_id=LONG, vehicle_id=LONG, trip_id=LONG)
@@ -36,7 +36,8 @@ def run_crash_detection(
     detections = BatchLog(spark, f"{output_dir}/detections", DETECTIONS)
     readings, verdicts = telemetry.read(spark, TELEMETRY), LiveSeries(forget_after_s=forget_after_s).verdicts(settings)
     run_streams(spark, [telemetry], follow(telemetry, readings, verdicts, output_dir, "detections", detections.write))
-    judged, overtaken = detections.read(), read_log(spark, overtaken_log(output_dir, "detections"), DETECTIONS)
+    judged = current_results(detections, output_dir, "detections")
+    overtaken = read_log(spark, overtaken_log(output_dir, "detections"), DETECTIONS)
     return judged.unionByName(overtaken.join(judged, "reading_id", "left_anti").fillna(LATE, "crash_status"))
 
 

@@ -22,7 +22,7 @@ from roadpulse.sources.run_logs import AUDIT_LOG, write_audit_log
 from roadpulse.sources.schemas import LONG, TELEMETRY, TEXT, TIME, record
 from roadpulse.sources.tables import load
 from roadpulse.streaming.feed import Feed, run_streams
-from roadpulse.streaming.routing import follow
+from roadpulse.streaming.routing import current_results, follow
 from roadpulse.streaming.trailing import MAGNITUDES, LiveSeries
 from roadpulse.workspace import materialize
 
@@ -122,4 +122,4 @@ def run_telemetry_log(
     readings, logged = telemetry.read(spark, TELEMETRY), ["received_at", *AXES, *MAGNITUDES, "drive_mode"]
     judge = LiveSeries(forget_after_s=forget_after_s).verdicts(settings, response.IMPACT_AXES, keep=logged)
     run_streams(spark, [telemetry], follow(telemetry, readings, judge, output_dir, "log", log))
-    return reading_log.read()
+    return current_results(reading_log, output_dir, "log")

@@ -26,14 +26,16 @@ from roadpulse.operators.cleaning import conform
 from roadpulse.operators.series import Series, running_count
 from roadpulse.operators.skew import join_bounded
 from roadpulse.sources import files
-from roadpulse.sources.logs import append_once, read_log
+from roadpulse.sources.logs import BatchLog, append_once, read_log
+from roadpulse.sources.schemas import BOOLEAN, LONG, record
 from roadpulse.sources.tables import store, write_table
 from roadpulse.streaming.feed import Feed, checkpoint_folder, to_handler
 from roadpulse.workspace import materialize, measured
 
 logger = logging.getLogger(__name__)
 
-IS_NEW, IS_OVERTAKEN = "is_new", "is_overtaken"
+IS_NEW, IS_OVERTAKEN, IS_REVISED = "is_new", "is_overtaken", "is_revised"
+FLAGS = record(is_overtaken=BOOLEAN, is_revised=BOOLEAN)
 # Numbers the stretches of a busy series between the silences after which it is forgotten.
 SPELL = "_spell"
 
@@ -45,7 +47,7 @@ class SeriesStep:
     keys: Sequence[str]
     id_column: str
     stateful: Callable[[DataFrame], DataFrame]
-    """From a stream of readings to a stream of results and of readings that are ``is_overtaken``."""
+    """From a stream of readings to a stream of results with ``FLAGS``. A revised result replaces an earlier one."""
     chunked: Callable[[DataFrame, int], tuple[DataFrame, DataFrame]]
     """From carried and ``is_new`` readings and the feed's newest arrival to the results and the readings to carry."""
     notes: StructType
@@ -59,6 +61,17 @@ def overtaken_log(output_dir: str, name: str) -> str:
     return f"{output_dir}/overtaken/{name}"
 
 
+def _revisions(spark: SparkSession, output_dir: str, name: str) -> BatchLog:
+    return BatchLog(spark, f"{output_dir}/revised/{name}", record(id=LONG))
+
+
+def current_results(log: BatchLog, output_dir: str, name: str) -> DataFrame:
+    """A stream's log of results per ``reading_id``, without those that a later micro-batch revised."""
+    logged, revised = log.with_batch_ids(), _revisions(log.spark, output_dir, name).with_batch_ids()
+    is_replaced = (logged["reading_id"] == revised["id"]) & (logged["batch"] < revised["batch"])
+    return logged.join(revised, is_replaced, "left_anti").drop("batch")
+
+
 def follow(
     feed: Feed,
     readings: DataFrame,
@@ -70,12 +83,15 @@ def follow(
     """A writer that passes each micro-batch of the step's results, materialized, to ``handle``."""
 
     def set_aside_and_handle(batch: DataFrame, batch_id: int) -> None:
-        rows, n_overtaken = measured(batch, F.count_if(IS_OVERTAKEN))
+        rows, (n_overtaken, n_revised) = measured(batch, *map(F.count_if, FLAGS.names))
+        if n_revised:
+            revised = rows.where(IS_REVISED).select(F.col(step.id_column).alias("id"))
+            _revisions(batch.sparkSession, output_dir, name).write(revised, batch_id)
         if n_overtaken:
             logger.warning("%d readings were overtaken; see %s", n_overtaken, overtaken_log(output_dir, name))
             overtaken = rows.where(IS_OVERTAKEN).select(step.id_column, *step.keys, "ts").distinct()
             append_once(overtaken, overtaken_log(output_dir, name), [step.id_column])
-        handle(rows.where(~F.col(IS_OVERTAKEN)).drop(IS_OVERTAKEN), batch_id)
+        handle(rows.where(~F.col(IS_OVERTAKEN)).drop(*FLAGS.names), batch_id)
 
     checkpoint = checkpoint_folder(output_dir, name)
     busy = _busy_series(readings.sparkSession, feed, step.keys, checkpoint)
@@ -88,13 +104,13 @@ def follow(
     clock = readings.select(F.unix_micros("received_at").alias("_now")).mapInArrow(_newest, "_now long")
 
     def finish_and_handle(batch: DataFrame, batch_id: int) -> None:
-        mixed, now = measured(batch, F.max("_now"))
+        mixed, (now,) = measured(batch, F.max("_now"))
         # Two folders take turns, so a batch that runs again finds what the one before it left.
         before, after = (carried_folder(checkpoint, number) for number in (batch_id - 1, batch_id))
         arrived = mixed.where(F.isnotnull("_reading")).select("_reading.*")
         results = conform(_advance_busy(arrived, now or 0, step, before, after), finished.schema)
         ordinary = mixed.where(F.isnotnull(IS_OVERTAKEN)).select(*finished.columns)
-        set_aside_and_handle(ordinary.unionByName(results), batch_id)
+        set_aside_and_handle(ordinary.unionByName(results.fillna(False, FLAGS.names)), batch_id)
 
     stream = finished.unionByName(unfinished, allowMissingColumns=True).unionByName(clock, allowMissingColumns=True)
     return to_handler(stream, output_dir, name, finish_and_handle)
@@ -137,7 +153,7 @@ def _advance_busy(readings: DataFrame, now: int, step: SeriesStep, before: str,
     write_table(conform(to_carry, carried_schema), f"{after}/readings")
 
     overtaken = placed.where(arrival < F.col("_last")).select(*readings.columns, F.lit(True).alias(IS_OVERTAKEN))
-    return results.withColumn(IS_OVERTAKEN, F.lit(False)).unionByName(overtaken, allowMissingColumns=True)
+    return results.unionByName(overtaken, allowMissingColumns=True)
 
 
 def _with_spells(readings: DataFrame, step: SeriesStep) -> DataFrame:

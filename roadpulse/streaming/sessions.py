@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from roadpulse.functions.clock import SECOND_US, seconds_between, utc_date
 from roadpulse.functions.crash_rules import CRASH_DETECTED, DEFAULT_DETECTOR, DetectorSettings, has_status
@@ -26,12 +26,12 @@ from roadpulse.sources.logs import BatchLog, append_once, read_log
 from roadpulse.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, TELEMETRY, TEXT, TIME, extended, record
 from roadpulse.streaming import chunked
 from roadpulse.streaming.feed import Feed, run_streams, to_handler
-from roadpulse.streaming.routing import IS_OVERTAKEN, SeriesStep, follow
+from roadpulse.streaming.routing import FLAGS, IS_OVERTAKEN, SeriesStep, follow
 from roadpulse.streaming.trailing import (
     MAGNITUDES,
     MEMORY,
     Memory,
-    as_overtaken,
+    as_results,
     detector_schema,
     detector_statistics,
     pick,
@@ -58,11 +58,8 @@ DROPPED = record(reading_id=LONG, vehicle_id=LONG, reason=TEXT, received_date=DA
 
 _WAITING = {"reading_id": LONG, "ts": LONG, **dict.fromkeys(MAGNITUDES, DOUBLE)}
 _STATE = extended(MEMORY, session_start=LONG, **{name: ArrayType(kind) for name, kind in _WAITING.items()})
-_JUDGED = extended(
-    detector_schema(MAGNITUDES),
-    **dict.fromkeys(("vehicle_id", "reading_id", "ts", "session_start"), LONG),
-    **dict.fromkeys(("is_settled", IS_OVERTAKEN), BOOLEAN),
-)
+_READING = record(vehicle_id=LONG, reading_id=LONG, ts=LONG, session_start=LONG, is_settled=BOOLEAN)
+_JUDGED = StructType([*_READING, *detector_schema(MAGNITUDES), *FLAGS])
 
 
 @dataclass
@@ -93,11 +90,6 @@ class _Session(Memory):
                 yield pick(judged, matters) | {"session_start": self.session_start}
 
 
-def _results(judged: Columns, vehicle_id: int, is_settled: bool) -> pd.DataFrame:
-    columns = judged | {"vehicle_id": vehicle_id, "is_settled": is_settled, IS_OVERTAKEN: False}
-    return pd.DataFrame({name: columns[name] for name in _JUDGED.names})
-
-
 def judge_sessions_stream(
     readings: DataFrame,
     gap_s: float = SESSION_GAP_S,
@@ -120,7 +112,7 @@ def judge_sessions_stream(
         }
         if not state.hasTimedOut:
             arrived, overtaken = session.admit(pieces, "reading_id", state.getCurrentWatermarkMs() * 1000)
-            yield from as_overtaken(overtaken, _JUDGED)
+            yield from as_results([overtaken | {IS_OVERTAKEN: True}], _JUDGED)
             waiting = {name: np.append(values, arrived[name]) for name, values in waiting.items()}
             waiting = pick(waiting, np.lexsort((waiting["reading_id"], waiting["ts"])))
 
@@ -129,10 +121,10 @@ def judge_sessions_stream(
         is_settled = waiting["ts"] < horizon
         settled, waiting = pick(waiting, is_settled), pick(waiting, ~is_settled)
         for judged in session.advance(settled, gap, settings):
-            yield _results(judged, key[0], is_settled=True)
+            yield from as_results([judged | {"vehicle_id": key[0], "is_settled": True}], _JUDGED)
         preview = replace(session)
         for judged in preview.advance(waiting, gap, settings):
-            yield _results(judged, key[0], is_settled=False)
+            yield from as_results([judged | {"vehicle_id": key[0], "is_settled": False}], _JUDGED)
 
         if preview.newest_ts + gap < horizon:
             state.remove()

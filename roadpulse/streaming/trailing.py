@@ -5,7 +5,7 @@ Streams have no row-based window functions, so the statistics are taken with Num
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import pairwise
 
@@ -24,9 +24,9 @@ from roadpulse.functions.motion import CHANNELS, is_usable, magnitudes
 from roadpulse.operators.detector import TRIP
 from roadpulse.operators.motion_features import LIVE_STATISTICS, WINDOW_SIZE
 from roadpulse.operators.sliding import Columns
-from roadpulse.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, doubles, record
+from roadpulse.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, doubles, extended, record
 from roadpulse.streaming import chunked
-from roadpulse.streaming.routing import IS_OVERTAKEN, SPELL, SeriesStep
+from roadpulse.streaming.routing import FLAGS, IS_OVERTAKEN, IS_REVISED, SPELL, SeriesStep
 
 MAGNITUDES = ("acc_mag", "gyro_mag")
 MEMORY = record(last_arrival=LONG, last_id=LONG, newest_ts=LONG, seen=LONG, run=LONG, tail=ArrayType(DOUBLE))
@@ -52,11 +52,14 @@ def stretches(opens: np.ndarray) -> Iterator[tuple[slice, bool]]:
         yield slice(first, end), opens[first]
 
 
-def as_overtaken(rows: Columns, result: StructType) -> Iterator[pd.DataFrame]:
-    """Overtaken readings in the shape of a step's results, with zeros for all that was not worked out."""
-    if size := len(rows["ts"]):
-        blanks = {each.name: np.zeros(size, bool if each.dataType == BOOLEAN else int) for each in result}
-        yield pd.DataFrame({name: rows.get(name, blank) for name, blank in blanks.items()} | {IS_OVERTAKEN: True})
+def as_results(parts: Iterable[Columns], result: StructType) -> Iterator[pd.DataFrame]:
+    """The rows of all parts in the shape of a step's results, with zeros for whatever a part lacks."""
+    if parts := [part for part in parts if len(part["ts"])]:
+        columns = {}
+        for each in result:
+            values = (part.get(each.name, False if each.dataType == BOOLEAN else 0) for part in parts)
+            columns[each.name] = np.concatenate([np.full(len(part["ts"]), own) for part, own in zip(parts, values)])
+        yield pd.DataFrame(columns, copy=False)
 
 
 def with_arrival_clock(readings: DataFrame) -> DataFrame:
@@ -121,6 +124,9 @@ class Memory:
         return dict(zip(channels, sliding_window_view(values, fresh.shape[1], axis=1)))
 
 
+Advance = Callable[[Columns, Memory], Columns]
+
+
 def _runs(flags: np.ndarray, carried: int = 0) -> np.ndarray:
     """The length of the run of true values that ends at each place along the last axis."""
     place = np.arange(1, flags.shape[-1] + 1)
@@ -179,27 +185,24 @@ class LiveSeries:
         """The crash detector's verdict on each reading, with the window maxima of further ``peaks`` channels.
 
         A reading that arrives after one with a later device time gets the status ``LATE`` and affects nothing.
+        Equal device times go by id. So the verdicts at a series' newest time are provisional, and are given
+        again as ``is_revised`` if a lower id with that time comes in a later micro-batch.
         """
         channels = (*MAGNITUDES, *peaks)
         measured = detector_schema(channels)
 
         def judge(rows: Columns, memory: Memory) -> Columns:
-            on_time = ~memory.mark_late(rows["ts"])
-            statistics = {name: np.zeros(len(on_time)) for name in measured.names}
-            if on_time.any():
-                for name, values in detector_statistics(pick(rows, on_time), memory, channels, settings).items():
-                    statistics[name][on_time] = values
-            return rows | statistics
+            return rows | detector_statistics(rows, memory, channels, settings)
 
         def stateful(readings: DataFrame) -> DataFrame:
             is_late = F.col("reading_no") == 0
             unknown = {name: F.when(~is_late, F.col(name)) for name in (*measured.names, "confidence")}
             status = F.when(is_late, LATE).otherwise(F.col("crash_status"))
-            judged = with_verdict(self._with_memory(readings, judge, channels, measured, keep), settings)
-            return judged.withColumns({**unknown, "crash_status": status})
+            followed = self._with_memory(readings, judge, channels, measured, keep, by_device_time=True)
+            return with_verdict(followed, settings).withColumns({**unknown, "crash_status": status})
 
         def in_chunks(readings: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
-            return chunked.verdicts(readings, [*self.keys, SPELL], self._order, settings, skip_late=True)
+            return chunked.verdicts(readings, [*self.keys, SPELL], self.id_column, settings, skip_late=True)
 
         return SeriesStep(self.keys, self.id_column, stateful, in_chunks, chunked.VERDICT_NOTES, self.forget_after_s)
 
@@ -210,19 +213,15 @@ class LiveSeries:
         channels, is_crash = (*MAGNITUDES, *peaks), rules.has_status(rules.CRASH_DETECTED)
 
         def suspects(rows: Columns, memory: Memory) -> Columns:
-            if skip_late:
-                rows = pick(rows, ~memory.mark_late(rows["ts"]))
-            if not rows["ts"].size:
-                return rows
-            rows |= detector_statistics(rows, memory, channels, settings)
+            rows = rows | detector_statistics(rows, memory, channels, settings)
             return pick(rows, rows["abnormal_run"] >= settings.min_run)
 
         def stateful(readings: DataFrame) -> DataFrame:
-            measured = self._with_memory(readings, suspects, channels, detector_schema(channels), keep)
+            measured = self._with_memory(readings, suspects, channels, detector_schema(channels), keep, skip_late)
             return with_verdict(measured, settings).where(is_crash | F.col(IS_OVERTAKEN))
 
         def in_chunks(readings: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
-            judged, to_carry = chunked.verdicts(readings, [*self.keys, SPELL], self._order, settings, skip_late)
+            judged, to_carry = chunked.verdicts(readings, [*self.keys, SPELL], self.id_column, settings, skip_late)
             return judged.where(is_crash), to_carry
 
         return SeriesStep(self.keys, self.id_column, stateful, in_chunks, chunked.VERDICT_NOTES, self.forget_after_s)
@@ -236,22 +235,19 @@ class LiveSeries:
             return pick(rows, slice(incomplete, None))
 
         def in_chunks(readings: DataFrame, _: int) -> tuple[DataFrame, DataFrame]:
-            return chunked.behaviour_inputs(readings, [*self.keys, SPELL], self._order)
+            return chunked.behaviour_inputs(readings, [*self.keys, SPELL], ["received_at", self.id_column])
 
         stateful = partial(self._with_memory, advance=measure, channels=CHANNELS, measured=LIVE_STATISTICS.schema)
         return SeriesStep(self.keys, self.id_column, stateful, in_chunks, record(), self.forget_after_s)
 
-    @property
-    def _order(self) -> tuple[str, str]:
-        return "received_at", self.id_column
-
     def _with_memory(
         self,
         readings: DataFrame,
-        advance: Callable[[Columns, Memory], Columns],
+        advance: Advance,
         channels: Sequence[str],
         measured: StructType,
         keep: Sequence[str] = (),
+        by_device_time: bool = False,
     ) -> DataFrame:
         """Pass each series' new rows through ``advance``, which returns those to emit with ``measured`` added."""
         id_column, patience = self.id_column, (self.forget_after_s or 0) * SECOND_US
@@ -260,31 +256,59 @@ class LiveSeries:
         usable = readings.where(is_usable()).withColumns(magnitudes()).select(*needed)
         clocked = with_arrival_clock(usable) if patience else usable
         numeric = clocked.withColumns({name: F.unix_micros(name) for name in times})
-        result = StructType([*numeric.select(*passed_on).schema, *measured]).add(IS_OVERTAKEN, BOOLEAN)
+        result = StructType([*numeric.select(*passed_on).schema, *measured, *FLAGS])
+        stored = extended(MEMORY, **{name: ArrayType(numeric.schema[name].dataType) for name in needed})
 
         def step(_: tuple, pieces: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             if state.hasTimedOut:
                 state.remove()
                 return
-            memory = Memory(*state.get) if state.exists else Memory()
+            values = state.get if state.exists else ()
+            memory = Memory(*values[: len(MEMORY)])
+            newest = {name: np.array(column) for name, column in zip(needed, values[len(MEMORY) :]) if column}
             last_heard = memory.last_arrival
             closed_before = state.getCurrentWatermarkMs() * 1000 - patience if patience else _BEFORE_ALL
             arrived, overtaken = memory.admit(pieces, id_column, closed_before)
-            yield from as_overtaken(overtaken, result)
+            yield from as_results([overtaken | {IS_OVERTAKEN: True}], result)
 
             arrivals = arrived["received_at"]
             after_silence = (arrivals > np.append(last_heard, arrivals)[:-1] + patience) & bool(patience)
             for spell, is_fresh in stretches(after_silence):
                 if is_fresh:
                     memory.start_afresh()
-                for slab in slabs(pick(arrived, spell)):
-                    emitted = advance(slab, memory) | {IS_OVERTAKEN: False}
-                    if emitted["ts"].size:
-                        yield pd.DataFrame({name: emitted[name] for name in result.names})
-            state.update(memory.as_state())
+                    newest = {}
+                for slab in slabs({name: arrived[name][spell] for name in needed}):
+                    if by_device_time:
+                        parts, newest = _in_device_time(slab, newest, id_column, memory, advance)
+                    else:
+                        parts = [advance(slab, memory)]
+                    yield from as_results(parts, result)
+            state.update((*memory.as_state(), *[newest[name].tolist() if newest else [] for name in needed]))
             if patience:
                 state.setTimeoutTimestamp((max(memory.last_arrival, closed_before) + patience) // 1000 + 1)
 
         timeout = "EventTimeTimeout" if patience else "NoTimeout"
-        followed = numeric.groupBy(*self.keys).applyInPandasWithState(step, result, MEMORY, "append", timeout)
+        followed = numeric.groupBy(*self.keys).applyInPandasWithState(step, result, stored, "append", timeout)
         return followed.withColumns({name: F.timestamp_micros(name) for name in times if name in passed_on})
+
+
+def _in_device_time(
+    rows: Columns, newest: Columns, id_column: str, memory: Memory, advance: Advance
+) -> tuple[list[Columns], Columns]:
+    """The results for some arrivals, late ones included, and the readings that now have the newest device time.
+
+    Those may yet be joined by a lower id, so they are judged on a copy of the memory and come back as ``newest``.
+    """
+    is_late = memory.mark_late(rows["ts"])
+    late, rows = pick(rows, is_late), pick(rows, ~is_late)
+    if is_late.all():
+        return [late], newest
+    n_old = len(newest["ts"]) if newest else 0
+    rows |= {name: np.append(values, rows[name]) for name, values in newest.items()}
+    order = np.lexsort((rows[id_column], rows["ts"]))
+    rows, is_old = pick(rows, order), order < n_old
+    marked = rows | {IS_REVISED: is_old, "is_news": np.cumsum(~is_old) > 0}
+    is_settled = rows["ts"] < memory.newest_ts
+    parts = [advance(pick(marked, is_settled), memory)] if is_settled.any() else []
+    parts.append(advance(pick(marked, ~is_settled), replace(memory)))
+    return [late, *[pick(part, part["is_news"]) for part in parts]], pick(rows, ~is_settled)

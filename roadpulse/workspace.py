@@ -1,12 +1,12 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
+import atexit
 import itertools
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -26,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="roadpulse-")
+        own = tempfile.TemporaryDirectory(prefix="roadpulse-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -43,11 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """:func:`materialize` the rows, and take an aggregate of them on the way instead of in a job of its own."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize` the rows, and take aggregates of them on the way instead of in a job of their own."""
+    observation, named = Observation(), {f"value_{place}": value for place, value in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in named.items()]))
+    return stored, [observation.get[name] for name in named]
 
 
 @contextmanager

@@ -131,7 +131,8 @@ def test_a_hot_spot_that_drains_many_tiles_takes_few_passes_and_only_small_tasks
 def test_waves_respect_a_radius_and_outlast_the_fleet(spark):
     calls, units = calls_over_time(80), scatter("unit_id", 75, 12)
     queue = frame(spark, calls, CALLS).withColumn("start", F.unix_micros("called_at"))
-    assert_same_rows(relay.match_in_waves(queue, frame(spark, units, UNITS), 32, 1500), serve_in_turn(calls, units, 1500))
+    matches = relay.match_in_waves(queue, frame(spark, units, UNITS), 32, 1500)
+    assert_same_rows(matches, serve_in_turn(calls, units, 1500))
 
 
 @pytest.mark.parametrize(("tile_sites", "chunk_rows"), [(100_000, 100_000), (100_000, 30), (12, 40)])

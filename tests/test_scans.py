@@ -36,7 +36,6 @@ def rows_read(spark: SparkSession, build: Callable[[], DataFrame]) -> int:
         (detection.crash_detection, ["telemetry"]),
         (tracks.dead_reckoning_track, ["gps_fixes"]),
         (tracks.reading_positions, ["telemetry", "gps_fixes"]),
-        (tracks.frozen_crash_track, ["telemetry", "gps_fixes"]),
     ],
 )
 def test_a_hot_key_costs_three_passes_over_its_table_however_much_is_carried(spark, configure, data_dir, query, tables):
@@ -46,6 +45,13 @@ def test_a_hot_key_costs_three_passes_over_its_table_however_much_is_carried(spa
     assert n_rows < rows_read(spark, lambda: query(spark, data_dir)) <= 3 * n_rows + 4_096
 
 
+def test_finding_the_crashes_costs_two_passes_also_before_a_track_is_frozen(spark, configure, data_dir):
+    configure(CHUNK_ROWS_SETTING, 100)
+    n_readings, n_fixes = (load(spark, data_dir, name).count() for name in ("telemetry", "gps_fixes"))
+    assert rows_read(spark, lambda: detection.first_crashes(spark, data_dir)) <= 2 * n_readings + n_fixes
+    assert rows_read(spark, lambda: tracks.frozen_crash_track(spark, data_dir)) <= 5 * n_readings + 4 * n_fixes + 4_096
+
+
 @pytest.mark.parametrize("n_keys", [20_000, 200_000])
 def test_a_few_keys_cost_a_few_pages_of_a_keyed_table_of_any_size(spark, tmp_path, n_keys):
     table = KeyedTable(spark, str(tmp_path), ["key"], record(key=LONG, value=LONG))

@@ -81,6 +81,20 @@ def test_the_live_detector_equals_a_loop_over_the_accepted_readings(spark, confi
     assert (8 in remembered_vehicles(spark, tmp_path / "_checkpoints" / "detections")) == (len(rattling) <= busy_rows)
 
 
+@pytest.mark.parametrize("busy_rows", [100_000, 10], ids=["ordinary", "busy"])
+def test_equal_device_times_go_by_id_whichever_arrives_first(spark, configure, tmp_path, busy_rows):
+    configure(BUSY_ROWS_SETTING, busy_rows)
+    readings = trip(calm(20) + impact(2) + calm(2) + impact(6))
+    for first in (20, 25):
+        tied = readings[first : first + 4]
+        for row, reading_id in zip(tied, column(tied, "reading_id")[::-1]):
+            row |= {"ts": tied[0]["ts"], "reading_id": reading_id}
+    feed = deliver(tmp_path / "feed", readings[:22], readings[22:23], readings[23:])
+    feed = replace(feed, like=frame(spark, readings, TELEMETRY))
+    verdicts = detection.run_crash_detection(spark, feed, str(tmp_path))
+    assert_same_rows(verdicts, brute_force.detect(records(readings, "ts", "reading_id")))
+
+
 def test_a_trip_that_stays_silent_can_be_forgotten(spark, tmp_path):
     lasting = trip(calm(20) + impact(5), vehicle_id=2, start_s=100)
     feed = deliver(tmp_path / "feed", trip(calm(30)), lasting[:22], lasting[22:])
@@ -190,7 +204,8 @@ def test_a_corridor_is_held_through_touching_accidents_and_released_by_any_later
     lights = [{"signal_id": i, "corridor_id": i, "signal_state": "YELLOW", "cycle_index": 1} for i in (1, 2, 3)]
     deliveries = [[report(0, 100)], [report(100, 200), report(150, 150, corridor_id=3)], [report(201, 0, "MINOR", 3)]]
     feed = deliver(tmp_path / "feed", *deliveries, [*deliveries[1], report(300, 400, corridor_id=2)], schema=ACCIDENTS)
-    log = signals.run_signal_switching(spark, feed, write_tables(tmp_path / "in", traffic_signals=lights), str(tmp_path))
+    data_dir = write_tables(tmp_path / "tables", traffic_signals=lights)
+    log = signals.run_signal_switching(spark, feed, data_dir, str(tmp_path))
     switches = [(row["accident_id"], row["switched_at"], row["signal_state"]) for row in records(log, "switched_at")]
     assert switches == [(0, at(0), "GREEN"), (0, at(200), "RED"), (300, at(300), "GREEN")]
     stored = signals.signal_table(spark, str(tmp_path)).read().orderBy("signal_id")

@@ -13,7 +13,7 @@ HEADER = (
 )
 
 
-def line(time: str = "12:00:00.000", acc: object = 1, gyro: object = 0, status: str = "NO_CRASH", grade: str = "") -> str:
+def line(time: str = "12:00:00.000", acc=1, gyro=0, status: str = "NO_CRASH", grade: str = "") -> str:
     return f"{time},{acc},0,0,{gyro},0,0,7,8,NORMAL,{status},0.1000,{grade},12.5,77.5"
 
 
@@ -29,7 +29,8 @@ def test_each_line_gets_the_instant_nearest_to_the_one_before(spark, tmp_path, c
     write_log(tmp_path / "logs" / "vehicle_id=7", "20260302_235959", *[line(instant[3:]) for instant in instants])
     rows = records(import_unit_logs(spark, str(tmp_path / "logs"), str(tmp_path)), "reading_no")
     assert column(rows, "log_ts") == [datetime.fromisoformat(f"2026-03-{instant}Z") for instant in instants]
-    assert {(row["vehicle_id"], row["confidence"], row["severity"], row["lon"]) for row in rows} == {(7, 0.1, None, 77.5)}
+    assert {(row["confidence"], row["severity"], row["lon"]) for row in rows} == {(0.1, None, 77.5)}
+    assert set(column(rows, "vehicle_id")) == {7}
 
 
 def test_damaged_lines_and_misnamed_files_are_reported_and_spoil_nothing(spark, tmp_path):

@@ -38,8 +38,10 @@ _BUCKET_BITS = 21
 _LARGEST_WORD_SHARE = 0.01
 # Averages include so many neutral words, which keeps the vectors of very short texts moderate.
 _NEUTRAL_WORDS = 20
-# The likelihood-ratio statistic below which a subword's tie to the label is taken for chance.
-_LEAST_EVIDENCE = 6.0
+# The likelihood-ratio statistic below which a subword's tie to the label is taken for chance (p = 0.001),
+# and the length that every text counts with in it, so that long texts don't outvote short ones.
+_LEAST_EVIDENCE = 10.8
+_WORDS_PER_TEXT = 250
 _ROWS_PER_TASK = 2_000
 
 
@@ -122,33 +124,32 @@ class ToxicityModel:
         return over_texts(scored, "double", text)
 
 
-def _documents_per_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << _BUCKET_BITS), np.int64)
+def _uses_per_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bucket's summed weight in clean and in toxic texts, in whole millionths so that any order adds up alike."""
+    sums = np.zeros((2, 1 << _BUCKET_BITS), np.int64)
     for part in (batch[piece] for batch in batches for piece in slices(batch["text"], 1 << 18)):
-        text, bucket, _ = _bags(part["text"])
-        pairs = np.sort(text << 32 | bucket)
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        np.add.at(counts.reshape(-1), part["label"].to_numpy()[pairs >> 32] << _BUCKET_BITS | pairs & 0xFFFFFFFF, 1)
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch([seen, counts[0, seen], counts[1, seen]], ["bucket", "clean", "toxic"])
+        text, bucket, weight = _bags(part["text"])
+        cells = part["label"].to_numpy()[text] << _BUCKET_BITS | bucket
+        np.add.at(sums.reshape(-1), cells, (weight * 1e6).round().astype(np.int64))
+    seen = np.flatnonzero(sums.any(axis=0))
+    yield pa.record_batch([seen, sums[0, seen], sums[1, seen]], ["bucket", "clean", "toxic"])
 
 
 def _telling_subwords(sample: DataFrame, class_sizes: list[int], most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence says most about the label, by a G-test, and the log ratios of their rates."""
-    total, present = sum(class_sizes), F.col("clean") + F.col("toxic")
+    """The buckets that toxic texts most clearly use more, by a G-test, and the log ratios of their rates."""
     if min(class_sizes) == 0:
         return np.zeros(0, np.int64), np.zeros(0)
-    evidence, log_rates = F.lit(0.0), []
-    for name, size in zip(("clean", "toxic"), class_sizes):
-        for observed, margin in ((F.col(name), present), (size - F.col(name), total - present)):
-            evidence += F.when(observed > 0, 2 * observed * F.log(observed / margin * total / size)).otherwise(0.0)
-        log_rates.append(F.log(F.col(name) / size + 1 / total))
+    total, evidence, log_rates = sum(class_sizes), F.lit(0.0), []
+    for uses, size in zip((F.col("clean"), F.col("toxic")), class_sizes):
+        expected = (F.col("clean") + F.col("toxic")) * size / total
+        evidence += F.when(uses > 0, 2 * uses * F.log(uses / expected)).otherwise(0.0)
+        log_rates.append(F.log(uses / size + 1 / total))
     chosen = (
-        sample.mapInArrow(_documents_per_bucket, "bucket long, clean long, toxic long")
+        sample.mapInArrow(_uses_per_bucket, "bucket long, clean long, toxic long")
         .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .agg(*[(F.sum(name) / 1e6 * _WORDS_PER_TEXT).alias(name) for name in ("clean", "toxic")])
         .select("bucket", evidence.alias("evidence"), (log_rates[1] - log_rates[0]).alias("log_ratio"))
-        .where(F.col("evidence") > _LEAST_EVIDENCE)
+        .where((F.col("evidence") > _LEAST_EVIDENCE) & (F.col("log_ratio") > 0))
         .orderBy(F.desc("evidence"), "bucket")
         .limit(most)
         .toArrow()

@@ -3,12 +3,13 @@
 No step pairs up the members of a bucket or gathers them in one task:
 
 1. Documents with equal sets are replaced by one representative.
-2. Each representative that shares a bucket is compared with one document, the most central one of its
-   largest bucket. That joins most of a group of copies at a cost linear in its size.
+2. Each bucket elects a pivot, and a representative is compared with the few pivots that lead several of
+   its buckets. That joins most of a group of copies at a cost linear in its size.
 3. The members of buckets that still span several components go through an exact filtered join across
    components, so no link inside any bucket is lost.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,6 +21,8 @@ from roadpulse.llm.minhash import MinMaxHash, shingle_set
 from roadpulse.llm.set_join import confirmed, links_across_components
 from roadpulse.workspace import Stage, scratch, staged
 
+_MOST_PIVOTS = 8
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -39,6 +42,11 @@ class NearDuplicateSettings:
         if not (0 < self.similarity <= 1 and 0 < self.miss < 1):
             raise ValueError("similarity and miss must lie between 0 and 1")
 
+    @property
+    def hashing(self) -> MinMaxHash:
+        """The signature that these settings call for."""
+        return MinMaxHash.reaching(self.similarity, self.miss, self.permutations_per_band)
+
 
 def _shared_buckets(representatives: DataFrame, stage: Stage) -> DataFrame:
     """``bucket``, ``doc_id`` and the bucket's ``count``, for buckets with several members."""
@@ -46,21 +54,19 @@ def _shared_buckets(representatives: DataFrame, stage: Stage) -> DataFrame:
     return entries.join(stage(entries.groupBy("bucket").count().where("count > 1")), "bucket")
 
 
-def _pivot_pairs(members: DataFrame, stage: Stage) -> DataFrame:
-    """Each document with the pivot of its largest bucket: the member that shares the most buckets with others."""
-    standing = stage(
-        members.groupBy("doc_id").agg(
-            F.sum("count").alias("centrality"),
-            F.collect_list("bucket").alias("buckets"),
-            F.max(F.struct("count", "bucket"))["bucket"].alias("bucket"),
-        )
-    )
+def _pivot_pairs(members: DataFrame, least_votes: int, stage: Stage) -> DataFrame:
+    """Each document with the pivots that lead at least so many of its buckets.
+
+    A bucket's pivot is its most central member: the one whose buckets hold the most documents.
+    """
+    standing = members.groupBy("doc_id").agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("own"))
     pivots = stage(
-        standing.select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
+        standing.select("doc_id", "centrality", F.explode("own").alias("bucket"))
         .groupBy("bucket")
         .agg(F.min(F.struct(-F.col("centrality"), "doc_id"))["doc_id"].alias("other_id"))
     )
-    return standing.join(pivots, "bucket").select("doc_id", "other_id").where("doc_id != other_id")
+    votes = members.join(pivots, "bucket").where("doc_id != other_id").groupBy("doc_id", "other_id").count()
+    return votes.where(F.col("count") >= least_votes).drop("count")
 
 
 def _components(
@@ -75,7 +81,8 @@ def _components(
         .agg(F.min("text").alias("text"))
         .select("doc_id", shingle_set("text", settings.shingle_words).alias("shingles"))
     )
-    around_pivots = connected_components(confirmed(_pivot_pairs(members, stage), sets, similarity), stage)
+    proposed = _pivot_pairs(members, math.ceil(settings.hashing.bands / _MOST_PIVOTS), stage)
+    around_pivots = connected_components(confirmed(proposed, sets, similarity), stage)
 
     divided = stage(
         with_component(members, around_pivots)
@@ -96,9 +103,8 @@ def find_near_duplicates(documents: DataFrame, settings: NearDuplicateSettings =
     its result. A row without an id is compared with nothing, has no component and is kept.
     """
     texts = documents.select("doc_id", "text")
-    hashing = MinMaxHash.reaching(settings.similarity, settings.miss, settings.permutations_per_band)
     with scratch(documents.sparkSession, "near-duplicates") as stage:
-        sketch = hashing.sketch("text", settings.shingle_words).alias("sketch")
+        sketch = settings.hashing.sketch("text", settings.shingle_words).alias("sketch")
         sketches = stage(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         representatives = stage(

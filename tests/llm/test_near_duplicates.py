@@ -1,6 +1,7 @@
 """Groups of near duplicates equal those from comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -8,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadpulse.llm import set_join
+from roadpulse.llm import near_duplicates, set_join
 from roadpulse.llm.components import connected_components
 from roadpulse.llm.minhash import MinMaxHash, shingle_sets
 from roadpulse.llm.near_duplicates import NearDuplicateSettings, drop_near_duplicates, find_near_duplicates
@@ -61,17 +62,20 @@ def test_the_threshold_is_inclusive_and_odd_texts_have_defined_results(spark):
     assert column(found, "component_id", "doc_id") == [0, 0, 2, 3, 4, 5, 6, 7, 8, 8, 10, 11, 12, 13, 13, 15, 15]
 
 
-def test_a_large_cloud_of_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+def test_large_clouds_of_copies_that_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
     compared, confirmed = [], set_join.confirmed
 
     def counting(pairs, *arguments):
         compared.append(pairs.count())
         return confirmed(pairs, *arguments)
 
-    monkeypatch.setattr(set_join, "confirmed", counting)
-    texts = [edited(prose(8, 150), (2, 3, 8)[seed % 3], seed) for seed in range(1_500)] + [prose(8, 150)]
+    for module in (set_join, near_duplicates):
+        monkeypatch.setattr(module, "confirmed", counting)
+    originals = [prose(8, 120) + prose(version, 30) for version in range(20, 24)]
+    texts = [edited(originals[seed % 4], (2, 3, 8)[seed % 3], seed) for seed in range(3_000)] + originals
     groups = column(find_near_duplicates(documents(spark, numbered(texts)), CLOSE_COPIES), "component_id")
-    assert groups.count(0) == 1_001 and compared and sum(compared) < len(texts)
+    assert [size for _, size in Counter(groups).most_common(5)] == [501] * 4 + [1]
+    assert len(compared) == 2 and sum(compared) < 3 * len(texts)
 
 
 def test_dropping_keeps_other_columns_repeated_rows_and_rows_without_an_id(spark):

@@ -11,7 +11,7 @@ from roadpulse.llm.licenses import scan_licenses
 from roadpulse.llm.mixing import mix_sources
 from roadpulse.llm.near_duplicates import NearDuplicateSettings, find_near_duplicates
 from roadpulse.llm.substrings import mark_repeats
-from roadpulse.llm.tables import load
+from roadpulse.llm.tables import load, load_documents
 from roadpulse.llm.token_counts import Tokenizer, count_tokens
 from roadpulse.llm.top_k import top_inner_products
 from roadpulse.sources.tables import small_table
@@ -43,19 +43,19 @@ def _single_spaced(text: Column) -> Column:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document states."""
-    return scan_licenses(load(spark, data_dir, "documents")).withColumn("licenses", F.array_join("licenses", ","))
+    return scan_licenses(load_documents(spark, data_dir)).withColumn("licenses", F.array_join("licenses", ","))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat earlier passages of 20 words, and a digest of the rest."""
-    marked = mark_repeats(load(spark, data_dir, "documents"))
+    marked = mark_repeats(load_documents(spark, data_dir))
     kept = F.sha2(_single_spaced(F.col("repeats.text")), 256)
     return marked.select("doc_id", "repeats.n_words", "repeats.n_removed", kept.alias("kept_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from benchmark items, from which, and whether that contaminates it."""
-    marked = mark_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    marked = mark_contamination(load_documents(spark, data_dir), load(spark, data_dir, "benchmark"))
     return marked.select(
         "doc_id",
         "overlap.n_words",
@@ -74,19 +74,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality, by rules learned without the held-out labels."""
-    documents = load(spark, data_dir, "documents")
+    documents = load_documents(spark, data_dir)
     model = quality.fit_quality(documents, training_labels(spark, data_dir))
     return _predictions(quality.score_quality(documents, model), quality.THRESHOLD)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of close copies, and whether it is the one that stays."""
-    return find_near_duplicates(load(spark, data_dir, "documents"), CLOSE_COPIES)
+    return find_near_duplicates(load_documents(spark, data_dir), CLOSE_COPIES)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, by a model learned without the held-out labels."""
-    documents = load(spark, data_dir, "documents")
+    documents = load_documents(spark, data_dir)
     model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir))
     return _predictions(documents.withColumn("score", model.score()), toxicity.THRESHOLD)
 
@@ -103,7 +103,7 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Documents are inserted at once with an estimate from their stored length, revised when the tokenizer has
     run, and deleted if they turn out to have no text.
     """
-    documents, tokenizer = load(spark, data_dir, "documents"), Tokenizer.load(spark)
+    documents, tokenizer = load_documents(spark, data_dir), Tokenizer.load(spark)
     estimate = F.ceil(F.greatest("n_chars", F.lit(0)) / CHARS_PER_TOKEN)
     estimated = documents.withColumns({"tokenizer": F.lit("estimate"), "n_tokens": estimate})
     without_text = documents.where(F.coalesce("text", F.lit("")) == "")
@@ -117,4 +117,4 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mix as large as the corpus in which no source dominates, with one row per use of a document."""
-    return mix_sources(load(spark, data_dir, "documents"))
+    return mix_sources(load_documents(spark, data_dir))

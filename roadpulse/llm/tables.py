@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadpulse.sources import files
 from roadpulse.sources.tables import find_table, read_as_stored
 
 SCHEMAS = {
@@ -13,6 +14,8 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>",
 }
+# Spark cuts files into no smaller splits than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +23,13 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as_stored(spark, find_table(spark, data_dir, name), StructType.fromDDL(SCHEMAS[name]))
 
 
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. Texts are much work per byte, so a table too small to give every core a split is dealt out."""
+    documents, cores = load(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = files.total_bytes(spark, find_table(spark, data_dir, "documents"))
+    return documents.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else documents
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the table's own."""
     taken = {name.lower() for name in rows.columns}

@@ -17,7 +17,7 @@ from tests.llm import corpus
 from tests.llm.corpus import INSULTS, documents, labelled_corpus, numbered, prose
 
 QUERIES = pytest.mark.parametrize(
-    ("query", "label"), [(plans.quality_scores, "quality"), (plans.toxicity_scores, "toxic")], ids=["quality", "toxicity"]
+    ("query", "label"), [(plans.quality_scores, "quality"), (plans.toxicity_scores, "toxic")]
 )
 
 
@@ -113,4 +113,5 @@ def test_a_conjunction_is_learned_and_compiled_to_plain_columns(spark):
     points = frame(spark, corners, "x double, y double, noise double")
     scored = points.withColumn("score", model.probability(F.struct("x", "y", "noise")))
     assert [round(score) for score in column(scored, "score", "x", "y")] == [0, 0, 1, 0]
-    assert {condition.feature for condition in model.rules[0][0]} == {"x", "y"} and "Python" not in physical_plan(scored)
+    assert {condition.feature for condition in model.rules[0][0]} == {"x", "y"}
+    assert "Python" not in physical_plan(scored)

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from roadpulse.llm import plans, plans_sql
+from roadpulse.llm.__main__ import main
 from roadpulse.llm.tables import load
 from roadpulse.llm.token_counts import Tokenizer
 from roadpulse.workspace import staged
@@ -64,6 +65,12 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert records(query(spark, corpus.write_corpus(tmp_path))) == []
 
 
+def test_the_command_line_writes_a_query(spark, tmp_path):
+    folder = corpus.write_corpus(tmp_path, pages=[{"page_id": 1, "url": "https://example.net/de/"}])
+    main(["url_verdicts", folder, "--output", f"{tmp_path}/verdicts"])
+    assert column(spark.read.parquet(f"{tmp_path}/verdicts"), "verdict") == ["block"]
+
+
 def test_each_stage_catches_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     rows, labels = corpus.labelled_corpus(100)
     original, question = corpus.prose(500, 200), corpus.prose(501, 30)

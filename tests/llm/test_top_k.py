@@ -1,6 +1,7 @@
 """The search without random access returns what scoring every pair returns."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ def best_of_all_pairs(queries: list[dict], vectors: list[dict], k: int) -> list[
 
     found, stored = [], usable(vectors)
     for query_id, query in usable(queries).items():
-        scores = {vec_id: sum(a * b for a, b in zip(query, own)) for vec_id, own in stored.items() if vec_id != query_id}
+        scores = {vec_id: sum(map(mul, query, own)) for vec_id, own in stored.items() if vec_id != query_id}
         for rank, vec_id in enumerate(sorted(scores, key=lambda vec_id: (-scores[vec_id], vec_id))[:k], start=1):
             found.append({"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": scores[vec_id]})
     return found

@@ -42,7 +42,7 @@ def test_cutting_leaves_exactly_the_words_outside_the_spans(texts, seed):
 
 def test_a_hash_covers_every_byte_of_a_word_and_nothing_around_it():
     lengths = (1, 7, 8, 9, 16, 63, 64, 65, 200)
-    spellings = {"a" * place + letter + "a" * (n - place - 1) for n in lengths for place in range(n) for letter in "b\0"}
+    spellings = {"a" * i + letter + "a" * (n - i - 1) for n in lengths for i in range(n) for letter in "b\0"}
     hashes = Words.split(pa.array([" ".join(spellings), "\n\n".join(spellings)]), AS_WRITTEN).hashes().reshape(2, -1)
     assert len(set(hashes[0])) == len(spellings) and (hashes[0] == hashes[1]).all()
 

@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the benchmark.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.llm.decontamination import drop_contaminated
@@ -10,8 +12,9 @@ from roadpulse.llm.mixing import mix_sources
 from roadpulse.llm.near_duplicates import drop_near_duplicates
 from roadpulse.llm.plans import training_labels
 from roadpulse.llm.substrings import remove_repeats
-from roadpulse.llm.tables import load
+from roadpulse.llm.tables import load, load_documents
 from roadpulse.llm.toxicity import drop_toxic, fit_toxicity
+from roadpulse.session import build_session
 from roadpulse.workspace import staged
 
 
@@ -51,7 +54,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = load(spark, sf_dir, "documents")
+    docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a new folder for the mix")
+    given = parser.parse_args()
+    run(build_session("corpus pipeline"), given.data_dir).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

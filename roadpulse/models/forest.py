@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -49,16 +50,18 @@ def grove_path(path: str, grove: int) -> str:
     return f"{path}/grove-{grove}"
 
 
-def _side_by_side(spark: SparkSession, make: Callable[[int], Grove], n_groves: int) -> tuple[Grove, ...]:
+def _side_by_side[T](spark: SparkSession, work: Callable[[int], T], n_groves: int) -> list[T]:
     with ThreadPoolExecutor(n_groves) as threads:
-        return tuple(threads.map(inheritable_thread_target(spark)(make), range(n_groves)))
+        return list(threads.map(inheritable_thread_target(spark)(work), range(n_groves)))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A stored forest, ready to be applied."""
+    """A stored forest, with the number of tree nodes in each grove. It is read once, however often it is applied."""
 
-    groves: tuple[Grove, ...]
+    spark: SparkSession
+    path: str
+    grove_nodes: list[int]
 
     @classmethod
     def grow(cls, examples: DataFrame, n_rows: int, n_classes: int, settings: ForestSettings, path: str) -> "Forest":
@@ -81,7 +84,7 @@ class Forest:
             )
         )
 
-        def grown(grove: int) -> Grove:
+        def grown(grove: int) -> int:
             model = RandomForestClassifier(
                 weightCol="weight",
                 numTrees=len(range(grove, settings.trees, n_groves)),
@@ -94,27 +97,28 @@ class Forest:
                 seed=settings.seed + grove * (partitions + 1),
             ).fit(training)
             model.write().overwrite().save(grove_path(path, grove))
-            return model
+            # A model fresh from fitting drags its session along, so only the stored one is ever applied.
+            return model.totalNumNodes
 
-        return cls(_side_by_side(examples.sparkSession, grown, n_groves))
+        return cls(examples.sparkSession, path, _side_by_side(examples.sparkSession, grown, n_groves))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, grove_nodes: Sequence[int]) -> "Forest":
-        """Read the groves, which must have the :attr:`grove_nodes` that they were grown with."""
-        forest = cls(_side_by_side(spark, lambda grove: Grove.load(grove_path(path, grove)), len(grove_nodes)))
-        if forest.grove_nodes != list(grove_nodes):
+        """Read the groves, which must have the node counts that they were grown with."""
+        forest = cls(spark, path, list(grove_nodes))
+        if [grove.totalNumNodes for grove in forest.groves] != forest.grove_nodes:
             raise ValueError(f"the forest at {path} is incomplete; train it again")
         return forest
 
-    def __post_init__(self) -> None:
-        for number, grove in enumerate(self.groves):
-            grove.setFeaturesCol("_features").setProbabilityCol(f"_grove_{number}")
-            grove.setRawPredictionCol("").setPredictionCol("")
+    @cached_property
+    def groves(self) -> list[Grove]:
+        """The MLlib models, each set to add nothing but its own column of probabilities."""
 
-    @property
-    def grove_nodes(self) -> list[int]:
-        """The number of tree nodes in each grove."""
-        return [grove.totalNumNodes for grove in self.groves]
+        def read(grove: int) -> Grove:
+            model = Grove.load(grove_path(self.path, grove)).setFeaturesCol("_features")
+            return model.setProbabilityCol(f"_grove_{grove}").setRawPredictionCol("").setPredictionCol("")
+
+        return _side_by_side(self.spark, read, len(self.grove_nodes))
 
     def with_chances(self, rows: DataFrame, inputs: str, into: str) -> DataFrame:
         """Add the array of class probabilities for an array of inputs without nulls."""

@@ -23,7 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.tables import shortened, unused_name
-from roadpulse.llm.words import AS_WRITTEN, Words, covered, over_texts, scramble, slices, struct_array, window_hashes
+from roadpulse.llm.words import (
+    AS_WRITTEN,
+    Words,
+    covered,
+    over_texts,
+    scramble,
+    slices,
+    struct_array,
+    use_small_batches,
+    window_hashes,
+)
 from roadpulse.workspace import staged
 
 _RESULT = "struct<n_words: long, n_removed: long, spans: array<struct<start: long, end: long>>, text: string>"
@@ -81,6 +91,7 @@ def _places(rows: DataFrame, find: Callable[..., tuple[np.ndarray, ...]], *keys:
             columns = [part["doc_id"].take(owners), (starts - words.bounds[owners]).astype(np.int32)]
             yield pa.record_batch(columns + [key.view(np.int64) for key in hashes], ["doc_id", "position", *keys])
 
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(listed, ", ".join(["doc_id long", "position int", *(f"{key} long" for key in keys)]))
 
 

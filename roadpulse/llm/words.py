@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = ord(" ")
@@ -20,6 +20,7 @@ LETTERS_AND_DIGITS = bytes(byte if byte > 127 or bytes([byte]).isalnum() else SP
 # Working arrays take some tens of bytes per byte of text, so a batch is worked off in slices of this size.
 SLICE_BYTES = 1 << 20
 _BYTES_PER_ROW = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LANE = 8
 _LONG_WORD = 64
 
@@ -186,11 +187,18 @@ def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python a few slices at a time, unless the session sets its own size. A batch is copied several times."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def over_texts(function: Callable[..., pa.Array], result_type: str, text: str, *others: Column) -> Column:
     """A column that ``function`` computes from slices of the text column and of the other columns."""
 
     def over_batch(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in slices(columns[0])])
 
+    use_small_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the function into each filter on its result.
     return F.arrow_udf(over_batch, result_type).asNondeterministic()(F.col(text).cast("string"), *others)

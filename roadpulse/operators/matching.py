@@ -33,7 +33,7 @@ from roadpulse.operators.cleaning import first_per_key
 from roadpulse.operators.relay import count_waves, match_in_waves
 from roadpulse.operators.series import Series
 from roadpulse.operators.skew import CHUNK, cut_long_keys, join_bounded, spread
-from roadpulse.operators.stations import Stations
+from roadpulse.operators.stations import ALWAYS, NEVER, Stations
 from roadpulse.operators.tiling import TILE, Tiling, unit_vectors
 from roadpulse.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, record
 from roadpulse.sources.tables import small_table
@@ -42,15 +42,12 @@ from roadpulse.workspace import materialize
 logger = logging.getLogger(__name__)
 
 MERGED_TILES = 4
-# Waves rely on units never coming back. Where they do, tiles merge further instead.
-MAX_RETURNING_UNITS = 1_000_000
 # Two tiles are merged over this many stale bids after the first pass, and over half as many after each further one.
 _TOLERATED_DISPUTES = 256
 # A dispute is heavy if its stale bids reach this share of the units in a tile.
 _HEAVY_SHARE = 1 / 8
 # A call opens one new bid after the first pass, and twice as many after each further one, up to this.
 _MAX_NEW_BIDS = 64
-_ALWAYS, _NEVER = -(2**63), 2**63 - 1
 
 _CALL = record(call_id=LONG, lat=DOUBLE, lon=DOUBLE, start=LONG, until=LONG)
 # Offers compare by their leading fields. A tile with nothing to offer gives an infinite distance.
@@ -61,12 +58,11 @@ def match_in_turn(calls: DataFrame, units: DataFrame, max_distance_m: float = ma
     """The ``call_id``, ``unit_id`` and ``distance_m`` of every call that gets a unit.
 
     ``calls`` has ``call_id``, ``lat``, ``lon`` and ``called_at``; they are served by time, then id.
-    If it has ``released_at``, a unit is free again from then on, and otherwise never. ``units`` has
-    ``unit_id``, ``lat`` and ``lon``. Of equally near units the lowest id goes.
+    If it has ``released_at``, a unit is free again from then on; without it or if it is null, never.
+    ``units`` has ``unit_id``, ``lat`` and ``lon``. Of equally near units the lowest id goes.
     """
     tiling = Tiling.of(units, "unit_id")
-    queue, returns = _queue(calls, tiling.n_sites, max_distance_m), "released_at" in calls.columns
-    room = MAX_RETURNING_UNITS if returns else MERGED_TILES * tiling.tile_size
+    queue, room = _queue(calls, tiling.n_sites, max_distance_m), MERGED_TILES * tiling.tile_size
     opening = queue.withColumn("offer", _new_bid(tiling.home("call_id")))
     open_bids, settled = opening.select(*_CALL.names, "offer.*", *_rival(F.col("offer"))), None
     for passes in itertools.count():
@@ -81,7 +77,7 @@ def match_in_turn(calls: DataFrame, units: DataFrame, max_distance_m: float = ma
         if not disputes:
             return _matches(bids)
 
-        if tiling.is_split and not returns and _needs_waves(tiling, disputes, room, passes, queue):
+        if tiling.is_split and _needs_waves(tiling, disputes, room, passes, queue):
             return match_in_waves(queue, units, room, max_distance_m)
 
         quarrels = [(tile, rival) for tile, rival, n_bids in disputes if n_bids >= _TOLERATED_DISPUTES >> passes]
@@ -96,14 +92,17 @@ def match_in_turn(calls: DataFrame, units: DataFrame, max_distance_m: float = ma
 def _needs_waves(tiling: Tiling, disputes: list[tuple], room: int, passes: int, queue: DataFrame) -> bool:
     """Whether heavily disputing tiles are too large to merge, or passes have already cost what all waves would."""
     heavy = [(tile, rival) for tile, rival, n_bids in disputes if n_bids >= _HEAVY_SHARE * tiling.tile_size]
+    if not tiling.can_merge(heavy, room):
+        return True
     has_merged_long = passes > _TOLERATED_DISPUTES.bit_length()
-    return not tiling.can_merge(heavy, room) or (has_merged_long and passes >= count_waves(queue.count(), room))
+    n_turns = F.count("*") + F.count_if(F.col("until") < NEVER)
+    return has_merged_long and passes >= count_waves(queue.agg(n_turns).first()[0], room)
 
 
 def _queue(calls: DataFrame, n_units: int, max_distance_m: float) -> DataFrame:
     """The calls that may get a unit, each with the time ``until`` which it would hold it."""
     releases = "released_at" in calls.columns
-    until = F.unix_micros("released_at") if releases else F.lit(_NEVER)
+    until = F.coalesce(F.unix_micros("released_at"), F.lit(NEVER)) if releases else F.lit(NEVER)
     start = F.unix_micros("called_at")
     queue = materialize(calls.select("call_id", "lat", "lon", start.alias("start"), until.alias("until")))
     if releases or math.isfinite(max_distance_m) or queue.count() <= n_units:
@@ -154,7 +153,7 @@ def _run_tiles(bids: DataFrame, units: DataFrame, max_distance_m: float) -> tupl
 
     chunked = cut_long_keys(bids, [TILE], ["start", "call_id"])
     keys = [TILE, CHUNK] if chunked.is_cut else [TILE]
-    stock = _stock_per_chunk(chunked.rows, units) if chunked.is_cut else units.withColumn("free_at", F.lit(_ALWAYS))
+    stock = _stock_per_chunk(chunked.rows, units) if chunked.is_cut else units.withColumn("free_at", F.lit(ALWAYS))
     tiles = spread(chunked.rows, *keys).groupBy(*keys).cogroup(stock.groupBy(*keys))
     return tiles.applyInArrow(serve, StructType([*_CALL, *_OFFER])), chunked.is_cut
 
@@ -164,7 +163,7 @@ def _stock_per_chunk(bids: DataFrame, units: DataFrame) -> DataFrame:
     part = F.coalesce(CHUNK, F.lit(0)).alias("_part")
     holds = bids.where("taken").groupBy(TILE, part, "unit_id").agg(F.max("until").alias("held_until"))
     earlier = Window.partitionBy(TILE, "unit_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    free_at = F.coalesce(F.max("held_until").over(earlier), F.lit(_ALWAYS)).alias("free_at")
+    free_at = F.coalesce(F.max("held_until").over(earlier), F.lit(ALWAYS)).alias("free_at")
     return (
         bids.select(TILE, CHUNK, part)
         .distinct()

@@ -1,9 +1,12 @@
 """First come, first served matching in waves, for hot spots that drain more units than one task should hold.
 
 A unit that a wave of calls leaves untaken within part of the fleet is also left untaken within the whole,
-because more choice only lowers the demand for it. So the fleet is dealt into groups of a bounded size, each
-group serves the whole wave on its own, and only the units that were taken go on to the next heat. The last
-heat is one group, and its matches are exactly those of one loop over the whole fleet.
+because more choice only lowers the demand for it. So the free units are dealt into groups of a bounded size,
+each group serves the whole wave on its own, and only the units that were taken go on to the next heat. The
+last heat is one group, and its matches are exactly those of one loop over the whole fleet.
+
+Units that come back are more choice too. The earlier heats therefore let none return, and the last heat adds
+those that do. They are few, because a release takes up a place in a wave just as a call does.
 """
 
 import math
@@ -14,56 +17,77 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.series import Series
 from roadpulse.operators.skew import spread
-from roadpulse.operators.stations import Stations
+from roadpulse.operators.stations import ALWAYS, NEVER, Stations
 from roadpulse.operators.tiling import unit_vectors
 from roadpulse.sources.logs import BatchLog
-from roadpulse.sources.schemas import DOUBLE, LONG, record
-from roadpulse.workspace import materialize, new_folder
+from roadpulse.sources.schemas import DOUBLE, LONG, extended, record
+from roadpulse.workspace import measured, new_folder
 
-_MATCH = record(unit_id=LONG, lat=DOUBLE, lon=DOUBLE, call_id=LONG, distance_m=DOUBLE)
+_UNIT = record(unit_id=LONG, lat=DOUBLE, lon=DOUBLE, free_at=LONG)
+_MATCH = extended(_UNIT, call_id=LONG, until=LONG, distance_m=DOUBLE)
 
 
 def _heat(wave: DataFrame, units: DataFrame, n_groups: int, max_distance_m: float) -> DataFrame:
     """The matches that the wave would get from each group of the units."""
 
     def serve(calls: pa.Table, fleet: pa.Table) -> pa.Table:
-        calls, fleet, taken = calls.sort_by("turn"), fleet.sort_by("unit_id"), []
-        ids, *places = (fleet[name].to_numpy() for name in ("unit_id", "lat", "lon"))
-        asking = [calls[name].to_numpy() for name in ("call_id", "lat", "lon")]
-        stations = Stations(ids, *places, free_at=0 * ids) if len(ids) else None
-        for call_id, lat, lon, vector in zip(*asking, unit_vectors(*asking[1:])) if stations else ():
-            if (found := stations.nearest(0, lat, lon, vector)) and found[0] <= max_distance_m:
-                taken.append((found[1], call_id, found[0]))
-                stations.send(found[2], 1)
-        unit_ids, call_ids, distances = zip(*taken) if taken else ((), (), ())
-        matched = fleet.select(_MATCH.names[:3]).take(ids.searchsorted(unit_ids)).columns
-        return pa.table([*matched, pa.array(call_ids, pa.int64()), pa.array(distances, pa.float64())], _MATCH.names)
+        calls, fleet, taken = calls.sort_by("turn"), fleet.select(_UNIT.names).sort_by("unit_id"), []
+        ids, *places_and_times = (values.to_numpy() for values in fleet.columns)
+        asking = [calls[name].to_numpy() for name in ("call_id", "until", "start", "lat", "lon")]
+        stations = Stations(ids, *places_and_times) if len(ids) else None
+        for call_id, until, *when_and_where in zip(*asking, unit_vectors(*asking[3:])) if stations else ():
+            if (found := stations.nearest(*when_and_where)) and found[0] <= max_distance_m:
+                taken.append((found[1], call_id, until, found[0]))
+                stations.send(found[2], until)
+        unit_ids, call_ids, ends, distances = zip(*taken) if taken else ((), (), (), ())
+        jobs = pa.array(call_ids, pa.int64()), pa.array(ends, pa.int64()), pa.array(distances, pa.float64())
+        return pa.table([*fleet.take(ids.searchsorted(unit_ids)).columns, *jobs], _MATCH.names)
 
     dealt = units.withColumn("group", F.pmod(F.xxhash64("unit_id", F.lit(n_groups)), F.lit(n_groups)).cast("int"))
     copied = wave.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
     return spread(copied, "group").groupBy("group").cogroup(dealt.groupBy("group")).applyInArrow(serve, _MATCH)
 
 
-def count_waves(n_calls: int, group_size: int) -> int:
-    """How many waves so many calls take. A wave is half a group, so every heat halves the units."""
-    return math.ceil(n_calls / (group_size // 2))
+def _finalists(wave: DataFrame, free: DataFrame, n_groups: int, max_distance_m: float) -> DataFrame:
+    """About one group of the free units, among them all that the wave can take."""
+    keeping = wave.withColumn("until", F.lit(NEVER))
+    while n_groups > 1:
+        free = _heat(keeping, free, n_groups, max_distance_m).select(*_UNIT.names)
+        n_groups = math.ceil(n_groups / 2)
+    return free
+
+
+def _in_turn(queue: DataFrame) -> DataFrame:
+    """The calls with their ``turn`` from 1 among all calls and releases. At equal times, releases go first."""
+    calls = queue.withColumns({"moment": F.col("start"), "is_call": F.lit(True)})
+    releases = queue.where(F.col("until") < NEVER).withColumns({"moment": F.col("until"), "is_call": F.lit(False)})
+    events = Series.of(calls.unionByName(releases), [], ["moment", "is_call", "call_id"]).numbered("turn")
+    return events.rows.where("is_call").drop("moment", "is_call")
+
+
+def count_waves(n_turns: int, group_size: int) -> int:
+    """How many waves so many calls and releases take. A wave is half a group, so every heat halves the units."""
+    return math.ceil(n_turns / (group_size // 2))
 
 
 def match_in_waves(queue: DataFrame, units: DataFrame, group_size: int, max_distance_m: float) -> DataFrame:
-    """The ``call_id``, ``unit_id`` and ``distance_m`` of calls that keep their unit, served by ``start`` and id.
+    """The ``call_id``, ``unit_id`` and ``distance_m`` of calls that hold a unit from ``start`` to ``until``.
 
-    No task holds more than about ``group_size`` units and half as many calls.
+    Calls are served by ``start`` and id. No task holds more than about ``group_size`` units and half as many calls.
     """
-    spark, wave_size, n_units = units.sparkSession, group_size // 2, units.count()
-    turns = materialize(Series.of(queue, [], ["start", "call_id"]).numbered("turn").rows)
-    matches, free = BatchLog(spark, new_folder(spark, "waves"), _MATCH), units.select(*_MATCH.names[:3])
-    for number in range(count_waves(turns.count(), group_size)):
+    spark, wave_size, free_at = units.sparkSession, group_size // 2, F.col("free_at")
+    turns, (last_turn,) = measured(_in_turn(queue), F.max("turn"))
+    fleet, (n_units,) = measured(units.withColumn("free_at", F.lit(ALWAYS)).select(*_UNIT.names), F.count("*"))
+    matches = BatchLog(spark, new_folder(spark, "waves"), _MATCH)
+    for number in range(count_waves(last_turn or 0, group_size)):
         wave = turns.where(F.floor((F.col("turn") - 1) / wave_size) == number)
-        contenders, n_groups = free, max(math.ceil(n_units / group_size), 1)
-        while n_groups > 1:
-            contenders = _heat(wave, contenders, n_groups, max_distance_m).select(*free.columns)
-            n_groups = math.ceil(n_groups / 2)
-        sent = matches.write(_heat(wave, contenders, 1, max_distance_m), number)
-        free = materialize(free.join(F.broadcast(sent), "unit_id", "left_anti"))
-        n_units = free.count()
+        opens, closes = wave.agg(F.min("start"), F.max("start")).first()
+        if opens is None:
+            continue
+        finalists = _finalists(wave, fleet.where(free_at <= opens), math.ceil(n_units / group_size), max_distance_m)
+        returning = fleet.where((free_at > opens) & (free_at <= closes))
+        sent = matches.write(_heat(wave, finalists.unionByName(returning), 1, max_distance_m), number)
+        held = F.broadcast(sent.groupBy("unit_id").agg(F.max("until").alias("until")))
+        updated = fleet.join(held, "unit_id", "left").withColumn("free_at", F.coalesce("until", free_at))
+        fleet, (n_units,) = measured(updated.where(free_at < NEVER).select(*_UNIT.names), F.count("*"))
     return matches.read().select("call_id", "unit_id", "distance_m")

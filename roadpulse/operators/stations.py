@@ -7,6 +7,9 @@ import numpy as np
 
 from roadpulse.operators.tiling import SHORTLIST_MARGIN, distances_m, unit_vectors
 
+# The times from which a unit is free that was never sent, and one that doesn't come back.
+ALWAYS, NEVER = -(2**63), 2**63 - 1
+
 _BLOCK_STATIONS = 256
 # Covers the error of a chord that is worked out from a dot product.
 _CHORD_MARGIN = 1e-7

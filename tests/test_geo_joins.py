@@ -12,7 +12,7 @@ from roadpulse.operators import matching, nearest, proximity, relay, skew
 from roadpulse.operators.matching import match_in_turn
 from roadpulse.operators.nearest import SiteIndex
 from roadpulse.operators.skew import CHUNK_ROWS_SETTING
-from roadpulse.operators.stations import Stations
+from roadpulse.operators.stations import NEVER, Stations
 from roadpulse.operators.tiling import TILE, TILE_SITES_SETTING, Tiling
 from tests.brute_force import metres, serve_in_turn
 from tests.builders import at, frame
@@ -21,6 +21,7 @@ from tests.compare import assert_same_rows, column, records
 # Longitude 0, longitude 180, the far north, and both poles.
 TOWNS = [(27, 0), (-44, 180), (71, -168), (90, 0), (-89.99, 50)]
 CALLS = "call_id long, lat double, lon double, called_at timestamp"
+RELEASED_CALLS = f"{CALLS}, released_at timestamp"
 UNITS = "unit_id long, lat double, lon double"
 
 
@@ -40,6 +41,24 @@ def calls_over_time(n_calls: int, towns=TOWNS) -> list[dict]:
     return [{**call, "called_at": at(rng.randrange(n_calls // 2))} for call in scatter("call_id", n_calls, 5, towns)]
 
 
+def released_after(calls: list[dict], seconds: list[int | None]) -> list[dict]:
+    """The calls, each of which holds its unit for one of these times; None is for good."""
+    rng = random.Random(9)
+    spans = (rng.choice(seconds) for _ in calls)
+    ends = (None if span is None else call["called_at"] + (at(span) - at(0)) for call, span in zip(calls, spans))
+    return [{**call, "released_at": end} for call, end in zip(calls, ends)]
+
+
+def allow_units_per_task(monkeypatch: pytest.MonkeyPatch, most: int) -> None:
+    def few_stations(ids, *arguments, **named):
+        if len(ids) > most:
+            raise ValueError(f"one task holds {len(ids)} units")
+        return Stations(ids, *arguments, **named)
+
+    monkeypatch.setattr(matching, "Stations", few_stations)
+    monkeypatch.setattr(relay, "Stations", few_stations)
+
+
 @pytest.mark.parametrize("radius_m", [300, 1000, 9_000_000])
 def test_radius_join_finds_every_pair_once(spark, monkeypatch, radius_m):
     monkeypatch.setattr(proximity, "POINTS_PER_SALT", 20)
@@ -113,13 +132,7 @@ def test_matching_equals_serving_calls_one_by_one(spark, configure, monkeypatch,
 
 
 def test_a_hot_spot_that_drains_many_tiles_takes_few_passes_and_only_small_tasks(spark, configure, monkeypatch, caplog):
-    def few_stations(ids, *arguments, **named):
-        if len(ids) > 5 * 60:
-            raise ValueError(f"one task holds {len(ids)} units")
-        return Stations(ids, *arguments, **named)
-
-    monkeypatch.setattr(matching, "Stations", few_stations)
-    monkeypatch.setattr(relay, "Stations", few_stations)
+    allow_units_per_task(monkeypatch, 5 * 60)
     configure(TILE_SITES_SETTING, 60)
     calls, units = calls_over_time(1300), scatter("unit_id", 1500, 11)
     with caplog.at_level(logging.DEBUG, matching.logger.name):
@@ -128,9 +141,28 @@ def test_a_hot_spot_that_drains_many_tiles_takes_few_passes_and_only_small_tasks
     assert caplog.text.count("after pass") <= 12
 
 
+def test_a_hot_spot_whose_units_come_back_takes_only_small_tasks(spark, configure, monkeypatch):
+    allow_units_per_task(monkeypatch, 5 * 60)
+    configure(TILE_SITES_SETTING, 60)
+    calls = released_after(calls_over_time(600, TOWNS[:1]), [0, 3, 100, 400, 400, None])
+    units = scatter("unit_id", 420, 11, TOWNS[:1])
+    matches = match_in_turn(frame(spark, calls, RELEASED_CALLS), frame(spark, units, UNITS), 10_000)
+    assert_same_rows(matches, serve_in_turn(calls, units, 10_000))
+
+
+def test_waves_take_back_a_whole_fleet_that_returns_at_one_moment(spark, monkeypatch):
+    allow_units_per_task(monkeypatch, 75)
+    units, places = scatter("unit_id", 90, 12), scatter("call_id", 120, 13)
+    calls = [{**call, "called_at": at(0), "released_at": at(5)} for call in places[:90]]
+    calls += released_after([{**call, "called_at": at(5 + n // 4)} for n, call in enumerate(places[90:])], [0, 1, 9])
+    times = {"start": F.unix_micros("called_at"), "until": F.unix_micros("released_at")}
+    queue = frame(spark, calls, RELEASED_CALLS).withColumns(times)
+    assert_same_rows(relay.match_in_waves(queue, frame(spark, units, UNITS), 64, math.inf), serve_in_turn(calls, units))
+
+
 def test_waves_respect_a_radius_and_outlast_the_fleet(spark):
     calls, units = calls_over_time(80), scatter("unit_id", 75, 12)
-    queue = frame(spark, calls, CALLS).withColumn("start", F.unix_micros("called_at"))
+    queue = frame(spark, calls, CALLS).withColumns({"start": F.unix_micros("called_at"), "until": F.lit(NEVER)})
     matches = relay.match_in_waves(queue, frame(spark, units, UNITS), 32, 1500)
     assert_same_rows(matches, serve_in_turn(calls, units, 1500))
 
@@ -139,13 +171,10 @@ def test_waves_respect_a_radius_and_outlast_the_fleet(spark):
 def test_matching_with_release_and_a_radius(spark, configure, tile_sites, chunk_rows):
     configure(TILE_SITES_SETTING, tile_sites)
     configure(CHUNK_ROWS_SETTING, chunk_rows)
-    rng, units = random.Random(9), scatter("unit_id", 30, 10, TOWNS[:4])
-    calls = [
-        {**c, "released_at": c["called_at"] + (at(rng.choice([1, 2, 9, 70])) - at(0))} for c in calls_over_time(140)
-    ]
+    calls, units = released_after(calls_over_time(140), [1, 2, 9, 70]), scatter("unit_id", 30, 10, TOWNS[:4])
     expected = serve_in_turn(calls, units, 2500)
     assert 30 < len(expected) < len(calls)
-    matches = match_in_turn(frame(spark, calls, f"{CALLS}, released_at timestamp"), frame(spark, units, UNITS), 2500)
+    matches = match_in_turn(frame(spark, calls, RELEASED_CALLS), frame(spark, units, UNITS), 2500)
     assert_same_rows(matches, expected)
 
 

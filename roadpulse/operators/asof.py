@@ -34,5 +34,6 @@ def as_of_join(
     timeline = events.select("*", *place(event_order, inclusive)).unionByName(
         updates.select(*keys, content, *place(update_order, not inclusive)), allowMissingColumns=True
     )
-    filled = Series.of(timeline, keys, _PLACE).accumulate(**{into: last_known(F.col(into))})
+    # Only updates are carried across cuts, so storing a hot key's events would save no scan of them.
+    filled = Series.of(timeline, keys, _PLACE, store_hot=False).accumulate(**{into: last_known(F.col(into))})
     return filled.where(F.col("_goes_last") == inclusive).distinct().rows.select(*events.columns, into)

@@ -88,13 +88,15 @@ class Series:
         order: Sequence[str],
         lookback: int = 0,
         like: DataFrame | None = None,
+        store_hot: bool = True,
     ) -> "Series":
         """Cut the long series in ``rows``, measured on the cheaper table ``like`` if one is given.
 
         Expressions over :attr:`window` may reach ``lookback`` rows back in total, but not to the
         running values of earlier rows. If ``rows`` may hold copies, follow up with :meth:`distinct`.
+        Turn ``store_hot`` off if all that crosses a cut comes from a small part of the input.
         """
-        chunked = cut_long_keys(rows, keys, order, like)
+        chunked = cut_long_keys(rows, keys, order, like, store_hot)
         frame = chunked.rows.withColumn(_BORROWED, F.lit(False))
         if chunked.has_heavy_ties:
             # One row has enough copies to overload a task, so they are merged before the shuffle.

@@ -118,14 +118,17 @@ class Chunked:
     has_heavy_ties: bool = False
 
 
-def cut_long_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Chunked:
+def cut_long_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None, store_hot: bool = True
+) -> Chunked:
     """Cut each hot key into chunks of consecutive rows.
 
     Cut points are evenly spaced rows of a sample, so chunks are balanced even when a clock is stuck
     or a burst is dense. Rows that tie on ``order`` stay together. If ``rows`` are costly to compute,
     pass as ``like`` a cheap table with about the same keys and order, such as the one they come from.
 
-    The hot keys' rows are stored. A step that keeps only rows with a chunk therefore never reads the table again.
+    With ``store_hot``, the hot keys' rows are stored at the price of one more pass. A step that keeps only
+    rows with a chunk then never reads the table again.
     """
     whole = Chunked(rows.withColumns(dict.fromkeys((CHUNK, LAST_CHUNK), F.lit(None).cast("int"))), is_cut=False)
     sizes = _Sizes.of((like or rows).select(*keys, F.struct(*order).alias("_cut")))
@@ -144,10 +147,11 @@ def cut_long_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], li
         return whole
 
     most_cuts, has_heavy_ties = cuts.agg(F.max(LAST_CHUNK), F.bool_or(F.col("_drawn") > F.col(LAST_CHUNK))).first()
-    is_hot = F.col(LAST_CHUNK).isNotNull()
-    hot = _count_cuts_passed(join_bounded(rows, cuts.drop("_drawn"), keys).where(is_hot), F.struct(*order), most_cuts)
-    others = join_bounded(rows, cuts.select(*keys, LAST_CHUNK), keys).where(~is_hot).drop(LAST_CHUNK)
-    located = others.unionByName(materialize(hot), allowMissingColumns=True)
+    located = _count_cuts_passed(join_bounded(rows, cuts.drop("_drawn"), keys), F.struct(*order), most_cuts)
+    if store_hot:
+        is_hot = F.col(LAST_CHUNK).isNotNull()
+        others = join_bounded(rows, cuts.select(*keys, LAST_CHUNK), keys).where(~is_hot).drop(LAST_CHUNK)
+        located = others.unionByName(materialize(located.where(is_hot)), allowMissingColumns=True)
     return Chunked(located, is_cut=True, has_heavy_ties=has_heavy_ties)
 
 

@@ -45,11 +45,17 @@ def test_a_hot_key_costs_three_passes_over_its_table_however_much_is_carried(spa
     assert n_rows < rows_read(spark, lambda: query(spark, data_dir)) <= 3 * n_rows + 4_096
 
 
+def test_locating_all_readings_costs_two_passes_over_them(spark, configure, data_dir):
+    configure(CHUNK_ROWS_SETTING, 100)
+    n_readings, n_fixes = (load(spark, data_dir, name).count() for name in ("telemetry", "gps_fixes"))
+    assert rows_read(spark, lambda: tracks.reading_positions(spark, data_dir)) <= 2 * n_readings + 3 * n_fixes + 4_096
+
+
 def test_finding_the_crashes_costs_two_passes_also_before_a_track_is_frozen(spark, configure, data_dir):
     configure(CHUNK_ROWS_SETTING, 100)
     n_readings, n_fixes = (load(spark, data_dir, name).count() for name in ("telemetry", "gps_fixes"))
     assert rows_read(spark, lambda: detection.first_crashes(spark, data_dir)) <= 2 * n_readings + n_fixes
-    assert rows_read(spark, lambda: tracks.frozen_crash_track(spark, data_dir)) <= 5 * n_readings + 4 * n_fixes + 4_096
+    assert rows_read(spark, lambda: tracks.frozen_crash_track(spark, data_dir)) <= 4 * n_readings + 4 * n_fixes + 4_096
 
 
 @pytest.mark.parametrize("n_keys", [20_000, 200_000])

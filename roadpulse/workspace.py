@@ -66,7 +66,8 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table at ``path``, and free the shuffle files that took."""
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -77,7 +78,7 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed, is read by column and tells the planner its true size.
     """
-    return _written(rows, new_folder(rows.sparkSession, label))
+    return written(rows, new_folder(rows.sparkSession, label))
 
 
 @contextmanager
@@ -85,4 +86,4 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Stage]:
     """A function like :func:`staged` whose tables lie in a new folder, which goes when the block ends."""
     numbers = itertools.count()
     with files.temporary_folder(spark, shared_folder(spark), label) as folder:
-        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: written(rows, f"{folder}/{next(numbers)}")

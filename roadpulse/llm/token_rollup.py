@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadpulse.llm.token_counts import Tokenizer, count_tokens
+from roadpulse.operators.skew import broadcast_if_small
 from roadpulse.sources import files
 from roadpulse.sources.tables import small_table
+from roadpulse.workspace import staged
 
 KEYS = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
@@ -39,6 +42,21 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
     return deleted(before).unionByName(inserted(after))
 
 
+def changes_between(before: DataFrame, after: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The changes from one snapshot of the documents to the next. Only rows that differ are tokenized.
+
+    ``before`` must have been booked with this tokenizer. Rows are compared by a digest of id, source, language
+    and text, so one with another count of repeats differs too, and null differs from empty.
+    """
+    content = ("doc_id", "source", "lang", "text")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256)).alias("digest")
+    before, after = (rows.select(digest, *content) for rows in (before, after))
+    signs = before.select("digest", F.lit(-1).alias("sign")).union(after.select("digest", F.lit(1)))
+    balances = signs.groupBy("digest").agg(F.sum("sign").alias("balance"))
+    differing = broadcast_if_small(staged(balances.where("balance != 0").select("digest"), "changed-documents"))
+    return revised(*(count_tokens(rows.join(differing, "digest", "left_semi"), tokenizer) for rows in (before, after)))
+
+
 @dataclass(frozen=True)
 class TokenRollup:
     """The totals after each batch, in a folder with one writer. A null source or language is a key of its own."""

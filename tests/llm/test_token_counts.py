@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.llm.token_counts import Tokenizer, count_tokens
-from roadpulse.llm.token_rollup import KEYS, TokenRollup, deleted, inserted, revised
+from roadpulse.llm.token_rollup import KEYS, TokenRollup, changes_between, deleted, inserted, revised
+from roadpulse.operators.skew import BROADCAST_ROWS_SETTING
 from tests.builders import frame
 from tests.compare import assert_same_rows, column, records
 from tests.llm.corpus import assert_clashing_columns_survive, documents, numbered, prose, with_clashing_columns
@@ -62,6 +63,22 @@ def test_inserts_deletes_and_revisions_equal_a_recount_however_often_they_come(s
     assert_same_rows(rollup.totals(as_of=1), history[1])
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_the_changes_between_snapshots_touch_only_what_differs(spark, tmp_path, configure, tokenizer, broadcast_rows):
+    configure(BROADCAST_ROWS_SETTING, broadcast_rows)
+    old = [row | {"source": "a"} for row in numbered([None, "an", "en en", "gone", "twice", *["same"] * 30])]
+    edits = [old[0] | {"text": ""}, old[1] | {"source": None, "lang": "a"}, old[2] | {"text": "en " * 100_000}]
+    new = [*edits, *old[4:], old[4], {"text": "without an id"}]
+    rollup, sizes = TokenRollup(spark, f"{tmp_path}/totals"), []
+    snapshots = [with_clashing_columns(documents(spark, rows)) for rows in ([], old, new, new, [])]
+    for batch_id, (before, after) in enumerate(zip(snapshots, snapshots[1:])):
+        changes = changes_between(before, after, tokenizer)
+        rollup.commit(changes, batch_id)
+        sizes.append(changes.count())
+        assert_same_rows(rollup.totals(), recount(records(count_tokens(after, tokenizer))))
+    assert sizes == [len(old), 11, 0, len(new)]
+
+
 def test_failed_overdrawn_and_overtaken_batches_leave_the_totals_alone(spark, tmp_path):
     rollup, rows = TokenRollup(spark, str(tmp_path)), [{"source": "a", "lang": "en", "tokenizer": "1", "n_tokens": 3}]
     counts = frame(spark, rows, COUNTS)

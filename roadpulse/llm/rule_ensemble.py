@@ -4,6 +4,7 @@ Shallow boosted trees propose rules, one for the path to each node. A lasso logi
 of them, and these compile into one Spark expression that a person can read.
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -11,9 +12,11 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.sources import files
+
 _SHRINKAGE = 0.2
 _ROWS_PER_TREE = 4_000
 _LEAST_LEAF_ROWS = 3
@@ -56,6 +59,17 @@ class RuleEnsemble:
         terms = (F.when(_applies(rule, features), weight).otherwise(0.0) for rule, weight in self.rules)
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, on any file system that Spark can reach."""
+        files.write_text(spark, path, json.dumps({"intercept": self.intercept, "rules": self.rules}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RuleEnsemble":
+        """Read a saved model, which gives exactly the scores that it gave before."""
+        stored = json.loads(files.read_text(spark, path))
+        rules = ((tuple(map(Condition._make, rule)), weight) for rule, weight in stored["rules"])
+        return cls(stored["intercept"], tuple(rules))
+
     def __str__(self) -> str:
         lines = (f"{weight:+.2f} if {' and '.join(map(str, rule))}" for rule, weight in self.rules)
         return "\n".join([f"{self.intercept:+.2f}", *lines])

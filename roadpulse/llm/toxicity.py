@@ -6,13 +6,14 @@ turns it into a probability. Spark counts the subwords and builds the bags; vect
 fitted together in NumPy, on a matrix whose size the settings bound.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.labelled import training_sample
@@ -28,6 +29,7 @@ from roadpulse.llm.words import (
     slices,
     struct_array,
 )
+from roadpulse.sources import files
 from roadpulse.workspace import scratch
 
 THRESHOLD = 0.3
@@ -123,6 +125,17 @@ class ToxicityModel:
 
         return over_texts(scored, "double", text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, on any file system that Spark can reach."""
+        files.write_text(spark, path, json.dumps({name: values.tolist() for name, values in vars(self).items()}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a saved model, which gives exactly the scores that it gave before."""
+        stored = {name: np.array(values) for name, values in json.loads(files.read_text(spark, path)).items()}
+        vectors = stored["vectors"].reshape(-1, len(stored["output"]))
+        return cls(stored["vocabulary"].astype(np.int64), vectors, stored["output"], stored["bias"])
+
 
 def _uses_per_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each bucket's summed weight in clean and in toxic texts, in whole millionths so that any order adds up alike."""

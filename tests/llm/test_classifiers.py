@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm import plans, quality, toxicity
 from roadpulse.llm.labelled import training_sample
-from roadpulse.llm.rule_ensemble import fit_rule_ensemble, lasso_logistic
+from roadpulse.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, lasso_logistic
 from roadpulse.llm.tables import SCHEMAS
 from roadpulse.llm.text_statistics import STATISTICS, text_statistics
 from tests.builders import frame
@@ -80,6 +80,21 @@ def test_labels_of_one_class_give_every_text_that_class(spark, training, value):
     assert scores == pytest.approx([value] * len(scores), abs=0.01)
 
 
+@pytest.mark.parametrize("has_labels", [True, False])
+def test_saved_models_score_exactly_as_before(spark, tmp_path, training, has_labels):
+    table, labels = training[0], training[1].where(F.lit(has_labels))
+
+    def scores(rules: RuleEnsemble, subwords: toxicity.ToxicityModel) -> list[dict]:
+        scored = quality.score_quality(table, rules).select("doc_id", "score", subwords.score().alias("toxicity"))
+        return records(scored, "doc_id")
+
+    rules, subwords = quality.fit_quality(table, labels), toxicity.fit_toxicity(table, labels)
+    rules.save(spark, rules_path := f"{tmp_path}/quality.json")
+    subwords.save(spark, subwords_path := f"{tmp_path}/toxicity.json")
+    loaded = RuleEnsemble.load(spark, rules_path), toxicity.ToxicityModel.load(spark, subwords_path)
+    assert loaded[0] == rules and scores(*loaded) == scores(rules, subwords)
+
+
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     marks = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (4, 0), (5, 0), (None, 1), (99, 1)]
     labels = frame(spark, [{"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in marks], SCHEMAS["labels"])

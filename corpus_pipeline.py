@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,12 @@ from roadpulse.llm.decontamination import drop_contaminated
 from roadpulse.llm.mixing import mix_sources
 from roadpulse.llm.near_duplicates import drop_near_duplicates
 from roadpulse.llm.plans import training_labels
+from roadpulse.llm.stages import run_stages, stage_yields
 from roadpulse.llm.substrings import remove_repeats
-from roadpulse.llm.tables import load, load_documents
+from roadpulse.llm.tables import load
 from roadpulse.llm.toxicity import drop_toxic, fit_toxicity
 from roadpulse.session import build_session
-from roadpulse.workspace import staged
+from roadpulse.workspace import new_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,19 +56,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = load_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    *_, mix = run_stages(spark, sf_dir, STAGES, new_folder(spark, "pipeline")).values()
+    return mix
 
 
-def main() -> None:
-    """Run the pipeline from the command line."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and show what each stage left."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir")
     parser.add_argument("output", help="a new folder for the mix")
-    given = parser.parse_args()
-    run(build_session("corpus pipeline"), given.data_dir).write.parquet(given.output)
+    parser.add_argument("--work-dir", help="keep the stages' results here, and go on from those that are there")
+    given, spark = parser.parse_args(argv), build_session("corpus pipeline")
+    results = run_stages(spark, given.data_dir, STAGES, given.work_dir or new_folder(spark, "pipeline"))
+    *_, mix = results.values()
+    mix.write.parquet(given.output)
+    stage_yields(results).orderBy("step").show()
 
 
 if __name__ == "__main__":

@@ -24,7 +24,6 @@ URL_RULES = (
     (urls.ALLOW, "org", "/fr/"),
 )
 CLOSE_COPIES = NearDuplicateSettings(shingle_words=3, similarity=0.85)
-CHARS_PER_TOKEN = 4
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,20 +97,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, booked as an intake of the corpus books them.
+    """Documents and tokens by source, language and tokenizer, as the first batch of a new rollup.
 
-    Documents are inserted at once with an estimate from their stored length, revised when the tokenizer has
-    run, and deleted if they turn out to have no text.
+    A null or empty text is a document without tokens.
     """
-    documents, tokenizer = load_documents(spark, data_dir), Tokenizer.load(spark)
-    estimate = F.ceil(F.greatest("n_chars", F.lit(0)) / CHARS_PER_TOKEN)
-    estimated = documents.withColumns({"tokenizer": F.lit("estimate"), "n_tokens": estimate})
-    without_text = documents.where(F.coalesce("text", F.lit("")) == "")
-
+    counts = count_tokens(load_documents(spark, data_dir), Tokenizer.load(spark))
     rollup = token_rollup.TokenRollup(spark, new_folder(spark, "token-totals"))
-    rollup.commit(token_rollup.inserted(estimated), 0)
-    rollup.commit(token_rollup.revised(estimated, count_tokens(documents, tokenizer)), 1)
-    rollup.commit(token_rollup.deleted(count_tokens(without_text, tokenizer)), 2)
+    rollup.commit(token_rollup.inserted(counts), 0)
     return rollup.totals()
 
 

@@ -52,12 +52,12 @@ def test_a_query_agrees_with_its_sql(spark, spoiled_dir, query):
 @needs_vocabulary
 def test_token_totals_equal_a_direct_count(spark, spoiled_dir):
     encoding = Tokenizer.load(spark).encoding.value
-    rows = [row for row in corpus.read_corpus(spoiled_dir)["documents"].to_pylist() if row["text"]]
+    rows = corpus.read_corpus(spoiled_dir)["documents"].to_pylist()
     totals = records(plans.token_totals(spark, spoiled_dir))
     assert sum(column(totals, "n_docs")) == len(rows) and set(column(totals, "tokenizer")) == {encoding.name}
     for total in totals:
         texts = [row["text"] for row in rows if (row["source"], row["lang"]) == (total["source"], total["lang"])]
-        assert total["n_tokens"] == sum(len(encoding.encode_ordinary(text)) for text in texts)
+        assert total["n_tokens"] == sum(len(encoding.encode_ordinary(text or "")) for text in texts)
 
 
 @pytest.mark.parametrize("query", [*STATED_IN_SQL, *OTHERS, pytest.param(plans.token_totals, marks=needs_vocabulary)])
@@ -71,6 +71,16 @@ def test_the_command_line_writes_a_query(spark, tmp_path):
     assert column(spark.read.parquet(f"{tmp_path}/verdicts"), "verdict") == ["block"]
 
 
+def test_the_pipeline_command_gives_the_same_mix_from_its_work_folder(spark, tmp_path, capsys, monkeypatch):
+    rows, labels = corpus.labelled_corpus(100)
+    folder, keep = corpus.write_corpus(tmp_path, documents=rows, labels=labels), ["--work-dir", f"{tmp_path}/work"]
+    corpus_pipeline.main([folder, f"{tmp_path}/first", *keep])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    corpus_pipeline.main([folder, f"{tmp_path}/second", *keep])
+    first, second = (records(spark.read.parquet(f"{tmp_path}/{name}"), "doc_id") for name in ("first", "second"))
+    assert first == second and len(first) == 80 and "decontamination" in capsys.readouterr().out
+
+
 def test_each_stage_catches_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     rows, labels = corpus.labelled_corpus(100)
     original, question = corpus.prose(500, 200), corpus.prose(501, 30)

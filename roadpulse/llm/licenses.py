@@ -5,6 +5,9 @@ wholly in some window. A text that contains a share of a notice has that share o
 a floor under the Jaccard similarity of that piece and a window. From this floor, each piece gets the longest
 MinHash bands that still collide all but surely (Zhu et al., VLDB 2016). Notices that a band retrieves are
 then verified by their exact containment in the text's shingles.
+
+Equal minima under a permutation come from the same shingle hash. A window that has none of the notices' hashes
+can thus collide with nothing, and its signature is never worked out.
 """
 
 import math
@@ -20,6 +23,8 @@ from roadpulse.llm.license_notices import NOTICES
 from roadpulse.operators.skew import broadcast_if_small, fits_broadcast
 from roadpulse.workspace import staged
 
+_BITMAP_LONGS = 1 << 14
+
 
 @dataclass(frozen=True)
 class LicenseSettings:
@@ -143,7 +148,26 @@ def _index(notices: DataFrame, settings: LicenseSettings) -> DataFrame:
     return banded.select("notice", F.col("band").alias("piece_band"), _bucket(points).alias("bucket"), *further)
 
 
-def _retrieved(texts: DataFrame, index: DataFrame, bands: int, settings: LicenseSettings) -> DataFrame:
+def _bitmap_place(point: Column) -> tuple[Column, Column]:
+    """Which long of a bitmap stands for a shingle hash, and which bit of it."""
+    return F.shiftright(point, 6).bitwiseAND(_BITMAP_LONGS - 1).cast("int"), point.bitwiseAND(63).cast("int")
+
+
+def _bitmap(notices: DataFrame, width: int) -> Column:
+    """A constant array of a fixed size in which the bit of each of the notices' shingle hashes is set."""
+    slot, bit = _bitmap_place(F.col("point"))
+    points = notices.select(F.explode(_points(width)).alias("point"))
+    filled = dict(points.groupBy(slot).agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit))).collect())
+    # Spark folds this into one literal, where a list would cost a call to the JVM per element.
+    return F.split(F.lit(",".join(str(filled.get(n, 0)) for n in range(_BITMAP_LONGS))), ",").cast("array<long>")
+
+
+def _is_set(bitmap: Column, point: Column) -> Column:
+    slot, bit = _bitmap_place(point)
+    return F.getbit(bitmap[slot], bit) == 1
+
+
+def _retrieved(texts: DataFrame, index: DataFrame, bitmap: Column, bands: int, settings: LicenseSettings) -> DataFrame:
     """Each ``row`` and ``notice`` of which a window and a piece agree in a whole band."""
     n_windows = F.greatest(F.ceil(F.size("points") / settings.stride) - 1, F.least(F.size("points"), F.lit(1)))
     windows = _each(n_windows, lambda number: F.slice("points", number * settings.stride + 1, settings.window))
@@ -159,6 +183,7 @@ def _retrieved(texts: DataFrame, index: DataFrame, bands: int, settings: License
         .select("row", _words(F.col("text")).alias("words"))
         .select("row", _points(settings.shingle_words).alias("points"))
         .select("row", F.explode(windows).alias("window"))
+        .where(F.exists("window", lambda point: _is_set(bitmap, point)))
         .select("row", *_padded("window", settings.window))
         .toDF("row", *names)
         .select("*", F.posexplode(settings.multipliers(0, bands)).alias("band", "multiplier"))
@@ -183,13 +208,13 @@ def scan_licenses(
     notices = (standard_notices(spark) if notices is None else notices).select("license", "text").dropna().distinct()
     notices = notices.select(F.xxhash64("text").alias("notice"), "license", _words(F.col("text")).alias("words"))
     index = staged(_index(notices, settings), "license-index")
-    bands = (index.agg(F.max("piece_band")).first()[0] or 0) + 1
+    bands, bitmap = (index.agg(F.max("piece_band")).first()[0] or 0) + 1, _bitmap(notices, width)
     notices = notices.select("notice", "license", F.array_distinct(_shingles(width)).alias("wording"))
     if fits_broadcast(index):
         index, notices = F.broadcast(index), F.broadcast(notices)
 
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    retrieved = staged(_retrieved(texts, index, bands, settings), "license-candidates")
+    retrieved = staged(_retrieved(texts, index, bitmap, bands, settings), "license-candidates")
     shared, size = F.size(F.array_intersect("shingles", "wording")), F.size("wording")
     is_contained = shared.cast("long") * settings.share.denominator >= size.cast("long") * settings.share.numerator
     ranking = F.struct((-shared / size).alias("lack"), (-size).alias("brevity"), "license")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from roadpulse.llm import licenses
 from roadpulse.llm.license_notices import NOTICES
 from roadpulse.llm.licenses import LicenseSettings, scan_licenses
 from roadpulse.operators.skew import BROADCAST_ROWS_SETTING
@@ -25,7 +26,9 @@ def licenses_by_trying_all(row: dict, notices) -> dict:
     return {"doc_id": row["doc_id"], **best, "licenses": list(dict.fromkeys(name for *_, name in found))}
 
 
-def test_every_notice_is_found_at_every_offset_whole_or_edited(spark):
+@pytest.mark.parametrize("bitmap_longs", [licenses._BITMAP_LONGS, 1], ids=["sparse bitmap", "full bitmap"])
+def test_every_notice_is_found_at_every_offset_whole_or_edited(spark, monkeypatch, bitmap_longs):
+    monkeypatch.setattr(licenses, "_BITMAP_LONGS", bitmap_longs)
     texts = []
     for number, (_, notice) in enumerate(NOTICES):
         words = notice.split()

@@ -111,7 +111,9 @@ def judge_sessions_stream(
             for (name, kind), values in zip(_WAITING.items(), stored[-len(_WAITING) :])
         }
         if not state.hasTimedOut:
-            arrived, overtaken = session.admit(pieces, "reading_id", state.getCurrentWatermarkMs() * 1000)
+            pieces = list(pieces)
+            rows = {name: np.concatenate([piece[name].to_numpy() for piece in pieces]) for name in pieces[0]}
+            arrived, overtaken = session.admit(rows, "reading_id", state.getCurrentWatermarkMs() * 1000)
             yield from as_results([overtaken | {IS_OVERTAKEN: True}], _JUDGED)
             waiting = {name: np.append(values, arrived[name]) for name, values in waiting.items()}
             waiting = pick(waiting, np.lexsort((waiting["reading_id"], waiting["ts"])))

@@ -1,7 +1,8 @@
 """Repeated broadcasts while an ambulance drives to its accident and the traffic moves on.
 
-This is a radius join in space and time, keyed by the second and the grid cell. To avoid placing
-every vehicle at every second, a coarse pass first finds the minutes in which it is near any sender.
+This is a radius join in space and time, keyed by the minute and the grid cell. A sender brings its broadcasts
+of that minute as one row, and a vehicle its course. Only a pair that may meet is expanded to single
+broadcasts, and those are counted where they arise, so no row per vehicle and broadcast is stored or shuffled.
 """
 
 import math
@@ -15,6 +16,7 @@ from roadpulse.functions.geo import Vector, point
 from roadpulse.functions.numbers import is_positive
 from roadpulse.operators import dispatch
 from roadpulse.operators.alerts import RADIO_RANGE_M, WARNING_ZONE_M, is_addressed, listeners, transmitters
+from roadpulse.operators.cleaning import computed_once
 from roadpulse.operators.proximity import CELL, POINTS_PER_SALT, Grid
 from roadpulse.operators.skew import broadcast_if_small, salt_both_sides, spread
 from roadpulse.operators.tracks import is_moving
@@ -24,8 +26,12 @@ INTERVAL_S = 2
 LONGEST_RESPONSE_S = 1800
 
 _SLOT_S = 60
-# How far a vehicle may stray from its mid-slot position. Faster ones skip the coarse pass.
+# How far a vehicle may stray from its mid-slot position. Faster ones are placed at every broadcast.
 _STRAY_M = 1000.0
+_REACH_M = RADIO_RANGE_M + _STRAY_M
+# A sender's reach touches about four of these cells.
+_GRID = Grid(2 * _REACH_M)
+_SLACK_M = 1.0
 # Ranges are inclusive, and steady speeds do land right on them. This keeps floating-point error from deciding.
 TIE_M = 2e-8
 
@@ -55,16 +61,21 @@ def repeat_broadcasts(responding: DataFrame, vehicles: DataFrame) -> DataFrame:
             "site_lon",
         )
     )
-    senders, sender, grid = transmitters(schedule, point("unit_")), point("sender_"), Grid(RADIO_RANGE_M)
-    placed = senders.select("*", *_named(geo.unit_vector(sender), "sender_"))
-    sending = grid.with_cells_near(placed, sender, RADIO_RANGE_M)
-    listening = _traffic_near(senders, vehicles).withColumn(CELL, grid.cell_of(geo.position_of(_vector())))
-    sending, listening, keys = salt_both_sides(sending, materialize(listening), ["elapsed_s", CELL], POINTS_PER_SALT)
-    from_unit = F.col("from_unit")
+    senders = transmitters(spread(schedule, "ambulance_id"), point("unit_"))
+    sending = materialize(_broadcasts_by_slot(senders))
+    listening = materialize(_traffic_near(transmitters(schedule, point("unit_")), sending, vehicles))
+    sending, listening, keys = salt_both_sides(sending, listening, ["slot", CELL], POINTS_PER_SALT)
+    # The vectors are worked out behind the shuffle, because they take more room than the course they come from.
+    placed = _coasted(_with_course(spread(listening, *keys)), F.col("middle_s"), "middle_")
     # Spark's size estimates ignore the rows that explode adds, so without the hint it might broadcast a large side.
+    pairs = sending.join(placed.hint("merge"), keys).where(_may_meet() & is_addressed())
+    moments = pairs.select("*", F.inline("broadcasts")).drop("broadcasts")
+    elapsed, from_unit = F.col("elapsed_s"), F.col("from_unit")
     counts = (
-        sending.join(listening.hint("merge"), keys)
-        .where(_is_within(RADIO_RANGE_M) & is_addressed())
+        _coasted(moments.where(F.abs(elapsed - F.col("middle_s")) <= _half_leg_s()), elapsed)
+        .withColumn("gap", _squared_gap(_vector(), _vector("sender_")))
+        .transform(computed_once, "gap")
+        .where(_is_within(RADIO_RANGE_M))
         .groupBy("ambulance_id", "elapsed_s")
         .agg(
             F.count_if(from_unit).alias("n_approaching"),
@@ -85,17 +96,65 @@ def _named(vector: Vector, prefix: str = "") -> list[Column]:
     return [axis.alias(prefix + name) for axis, name in zip(vector, "xyz")]
 
 
+def _squared_gap(a: Vector, b: Vector) -> Column:
+    return sum((own - other) * (own - other) for own, other in zip(a, b))
+
+
 def _is_within(radius_m: float) -> Column:
-    """The great-circle test on straight chords, which needs no trigonometry per pair."""
-    gaps = [own - sender for own, sender in zip(_vector(), _vector("sender_"))]
-    return sum(gap * gap for gap in gaps) <= (2 * math.sin((radius_m + TIE_M) / (2 * geo.EARTH_RADIUS_M))) ** 2
+    """The great-circle test on ``gap``, the square of the straight chord."""
+    return F.col("gap") <= (2 * math.sin((radius_m + TIE_M) / (2 * geo.EARTH_RADIUS_M))) ** 2
+
+
+def _arc(seconds: Column) -> Column:
+    return F.when(is_moving(), geo.travelled_m("speed_kmh", seconds) / geo.EARTH_RADIUS_M).otherwise(0.0)
+
+
+def _strays() -> Column:
+    return is_moving() & (geo.travelled_m("speed_kmh", F.lit(_SLOT_S / 2)) > _STRAY_M)
+
+
+def _half_leg_s() -> Column:
+    """How long a vehicle's leg lasts on either side of its ``middle_s``."""
+    return F.when(_strays(), 0).otherwise(_SLOT_S // 2)
+
+
+def _may_meet() -> Column:
+    """False only if a vehicle is out of range of all of a sender's broadcasts throughout its leg."""
+    reach = (RADIO_RANGE_M + _SLACK_M) / geo.EARTH_RADIUS_M + F.col("extent") + _arc(_half_leg_s())
+    return F.sqrt(_squared_gap(_vector("middle_"), _vector("centre_"))) <= reach
+
+
+def _with_course(traffic: DataFrame) -> DataFrame:
+    """Add the vectors of each vehicle's ``start_`` position and of the ``way_`` that it is heading."""
+    way = geo.heading_vector(point(), F.when(is_moving(), F.col("heading_deg")).otherwise(0.0))
+    return traffic.select("*", *_named(geo.unit_vector(point()), "start_"), *_named(way, "way_"))
 
 
-def _coasted(traffic: DataFrame, seconds: Column) -> DataFrame:
+def _coasted(traffic: DataFrame, seconds: Column, prefix: str = "") -> DataFrame:
     """Add the vector of each vehicle's position after it has held its course for some seconds."""
-    arc = F.when(is_moving(), geo.travelled_m("speed_kmh", seconds) / geo.EARTH_RADIUS_M).otherwise(0.0)
+    turned = traffic.withColumns({"cos": F.cos(_arc(seconds)), "sin": F.sin(_arc(seconds))})
     moved = [start * F.col("cos") + way * F.col("sin") for start, way in zip(_vector("start_"), _vector("way_"))]
-    return traffic.withColumns({"cos": F.cos(arc), "sin": F.sin(arc)}).select(*traffic.columns, *_named(moved))
+    return turned.select(*traffic.columns, *_named(moved, prefix))
+
+
+def _slot_of(seconds: str) -> Column:
+    return F.floor(F.col(seconds) / _SLOT_S).cast("int")
+
+
+def _broadcasts_by_slot(senders: DataFrame) -> DataFrame:
+    """Per sender, slot and cell in reach: its ``broadcasts``, none further than ``extent`` from their ``centre_``."""
+    sender, axes = point("sender_"), _vector("sender_")
+    placed = senders.select("*", _slot_of("elapsed_s").alias("slot"), *_named(geo.unit_vector(sender), "sender_"))
+    lowest, highest = tuple(map(F.min, axes)), tuple(map(F.max, axes))
+    return (
+        _GRID.with_cells_near(placed, sender, _REACH_M)
+        .groupBy("ambulance_id", "from_unit", "slot", CELL)
+        .agg(
+            F.collect_list(F.struct("elapsed_s", *axes)).alias("broadcasts"),
+            *_named([(low + high) / 2 for low, high in zip(lowest, highest)], "centre_"),
+            (F.sqrt(_squared_gap(lowest, highest)) / 2).alias("extent"),
+        )
+    )
 
 
 def _starting_within(traffic: DataFrame, spots: DataFrame, reach_m: float) -> DataFrame:
@@ -105,28 +164,23 @@ def _starting_within(traffic: DataFrame, spots: DataFrame, reach_m: float) -> Da
     return traffic.withColumn(CELL, grid.cell_of(point())).join(broadcast_if_small(areas), CELL, "left_semi").drop(CELL)
 
 
-def _traffic_near(senders: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Each vehicle's vector at every broadcast time at which it might be in range of a sender."""
-    grid, slot = Grid(RADIO_RANGE_M + _STRAY_M), F.col("slot")
-    sending_slot = F.floor(F.col("elapsed_s") / _SLOT_S).cast("int").alias("slot")
-    spots = senders.select(sending_slot, *point("sender_")).distinct()
-    watched = materialize(grid.with_cells_near(spots, point("sender_"), grid.cell_m).select("slot", CELL).distinct())
-    last_slot = watched.agg(F.max(slot)).first()[0] or 0
+def _traffic_near(senders: DataFrame, sending: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The legs on which vehicles might be in range of a sender, with the slot and cell of their ``middle_s``.
+
+    A leg is a whole slot or, for a fast vehicle, the moment of one broadcast.
+    """
+    slot_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot"))
+    watched = materialize(sending.groupBy(CELL).agg(F.bit_or(slot_bit).alias("slots")))
+    n_slots = (watched.agg(F.max("slots")).first()[0] or 1).bit_length()
 
-    way = geo.heading_vector(point(), F.when(is_moving(), F.col("heading_deg")).otherwise(0.0))
-    strays = is_moving() & (geo.travelled_m("speed_kmh", F.lit(_SLOT_S / 2)) > _STRAY_M)
     traffic = listeners(vehicles, "speed_kmh", "heading_deg")
-    in_reach = _starting_within(traffic.where(~strays), spots, RADIO_RANGE_M + 2 * _STRAY_M * (last_slot + 1))
-    courses = in_reach.unionByName(traffic.where(strays)).select(
-        "*", *_named(geo.unit_vector(point()), "start_"), *_named(way, "way_")
-    )
-    slots = courses.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(last_slot))))
-    nearby = (
-        _coasted(slots.where(~strays), (slot + 0.5) * _SLOT_S)
-        .withColumn(CELL, grid.cell_of(geo.position_of(_vector())))
-        .join(broadcast_if_small(watched), ["slot", CELL], "left_semi")
-        .select(*slots.columns)
+    in_reach = _starting_within(traffic.where(~_strays()), senders, RADIO_RANGE_M + 2 * _STRAY_M * n_slots)
+    courses = _with_course(spread(in_reach.unionByName(traffic.where(_strays())), "vehicle_id"))
+    middles = F.sequence(_half_leg_s(), F.lit(n_slots * _SLOT_S - 1), F.when(_strays(), INTERVAL_S).otherwise(_SLOT_S))
+    return (
+        _coasted(courses.withColumn("middle_s", F.explode(middles)), F.col("middle_s"))
+        .withColumns({"slot": _slot_of("middle_s"), CELL: _GRID.cell_of(geo.position_of(_vector()))})
+        .join(broadcast_if_small(watched), CELL)
+        .where(F.col("slots").bitwiseAND(slot_bit) != 0)
+        .select(*traffic.columns, "middle_s", "slot", CELL)
     )
-    times = F.sequence(slot * _SLOT_S, (slot + 1) * _SLOT_S - 1, F.lit(INTERVAL_S))
-    moments = spread(nearby.unionByName(slots.where(strays)), "vehicle_id").withColumn("elapsed_s", F.explode(times))
-    return _coasted(moments, F.col("elapsed_s")).select("vehicle_id", "is_ordinary", "elapsed_s", *_vector())

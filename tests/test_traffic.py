@@ -6,6 +6,7 @@ from roadpulse.plans import emergency, emergency_sql
 from roadpulse.sources.schemas import ACCIDENTS, AMBULANCES, VEHICLES
 from tests.builders import at, frame, loc, write_tables
 from tests.compare import assert_has_rank, column, records, run_sql
+from tests.costs import rows_shuffled
 
 SCENE = {"accident_id": 1, "ts": at(0), "loc": loc(27, 0.1), "severity": "CRITICAL", "corridor_id": 1}
 STALLED_UNIT = {"ambulance_id": 1, "loc": loc(27, 0.001), "unit_status": "EN_ROUTE", "assigned_accident": 1}
@@ -22,6 +23,17 @@ def test_a_vehicle_exactly_on_the_edge_of_a_range_is_inside_it(spark):
         assert row["n_approaching"] == (len(leaving) if row["elapsed_s"] <= 72 else 0)
 
 
+def test_broadcasts_shuffle_no_row_per_vehicle_and_broadcast_and_still_reach_fast_ones(spark):
+    parked = [{"vehicle_id": 10 + i, "loc": loc(27, 0.002)} for i in range(300)]
+    # At 100 m/s, from 11,119 m to the south, this one is in range from 102 to 120 seconds.
+    racing = {"vehicle_id": 2, "loc": loc(26.9, 0.001), "speed_kmh": 360.0, "heading_deg": 0.0}
+    responding = responses(frame(spark, [STALLED_UNIT], AMBULANCES), frame(spark, [SCENE], ACCIDENTS))
+    vehicles, broadcasts = frame(spark, [*parked, racing], VEHICLES), []
+    n_shuffled = rows_shuffled(spark, lambda: broadcasts.extend(records(repeat_broadcasts(responding, vehicles))))
+    assert column(broadcasts, "n_approaching", "elapsed_s") == [300 + (102 <= s <= 120) for s in range(0, 1801, 2)]
+    assert n_shuffled < len(parked) * len(broadcasts) / 10
+
+
 def test_message_numbers_outgrow_four_digits(spark, tmp_path):
     crowd = [{"vehicle_id": i, "loc": STALLED_UNIT["loc"]} for i in range(5002)]
     data_dir = write_tables(tmp_path, accidents=[SCENE], ambulances=[STALLED_UNIT], vehicles=crowd)

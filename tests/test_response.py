@@ -3,10 +3,11 @@
 import csv
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from roadpulse.jobs import accident_logs
+from roadpulse.jobs import accident_logs, crash_response
 from roadpulse.jobs.crash_response import log_crash_decisions, read_crashes, respond_to_crashes
 from roadpulse.models.classifier import Classifier, ModelNotFoundError
 from roadpulse.models.forest import ForestSettings
@@ -114,6 +115,15 @@ def test_the_logged_evidence_explains_and_reproduces_each_decision(
     assert logs == [evidence.count()] * 2
 
 
+def test_the_batch_job_logs_magnitudes_without_carrying_them_or_the_peaks_along(spark, crush_model_path, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", telemetry=trip(calm(25)))
+    with patch.object(crash_response, "attach_positions", wraps=crash_response.attach_positions) as locate:
+        respond_to_crashes(spark, data_dir, crush_model_path, str(tmp_path))
+    assert not [name for name in locate.call_args.args[0].columns if name.endswith("_mag") or name.startswith("max_")]
+    logged = [(line["acc_mag"], line["gyro_mag"]) for line in audit_lines(tmp_path / "readings.csv")]
+    assert logged == [("1.000000", "0.100000")] * 25
+
+
 def test_the_batch_job_with_the_trained_model(spark, data_dir, shared_models):
     outcomes = records(learning.crash_response_job(spark, data_dir))
     assert_right_response(outcomes, data_dir, detection_sql.FIRST_CRASHES, turn="ts")
